@@ -59,18 +59,23 @@ def record_hash(columns: Iterable[tuple[str, DataType]]) -> Column:
     return sha256(F.concat_ws(FIELD_SEPARATOR, *texts))
 
 
-def rows_checksum(schema: StructType) -> Column:
-    """An aggregate that changes with any value, but not with row order or file layout.
-
-    It is the sum of a 64-bit hash of each row, so the checksums of disjoint parts add up to the
-    checksum of the whole. It detects edits and damage; it is not meant to withstand forgery.
-    """
+def row_hash(schema: StructType) -> Column:
+    """A 64-bit hash of all values of a row, whatever the order of its columns."""
     parts = []
     for field in sorted(schema, key=lambda field: field.name):
         name = "`" + field.name.replace("`", "``") + "`"
         # xxhash64 skips nulls, so their positions are hashed too.
         parts += [name if isinstance(field.dataType, AtomicType) else f"string({name})", f"isnull({name})"]
-    return F.expr(f"coalesce(sum(cast(xxhash64({', '.join(parts)}) AS decimal(28,0))), 0)")
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
+def checksum(row_hashes: Column) -> Column:
+    """An aggregate that changes with any value, but not with row order or file layout.
+
+    It is the sum of the rows' hashes, so the checksums of disjoint parts add up to the checksum of
+    the whole. It detects edits and damage; it is not meant to withstand forgery.
+    """
+    return F.zeroifnull(F.sum(row_hashes.cast("decimal(28,0)")))
 
 
 def digest_sums(digest: Column) -> Column:

@@ -34,18 +34,23 @@ def percent(part: Column, whole: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int, per: int = 1) -> Column:
     """``per`` times an exact quotient of integers or decimals, rounded half-even; null over 0.
 
-    Dividing first and rounding afterwards rounds twice, which goes wrong next to a tie. Here the
-    remainder modulo two units of the last place says how far the quotient lies above an even
-    neighbour, so only exact operations decide the result.
+    Dividing first and rounding afterwards goes wrong next to a tie. So a quick division of doubles
+    is trusted only where its error cannot matter, and exact decimal arithmetic does the rest.
     """
-    scaled = numerator * F.lit(Decimal(per * 10**places))
-    dividend = F.when(denominator < 0, -scaled).otherwise(scaled)
-    divisor = F.when(denominator != 0, F.abs(denominator * F.lit(Decimal(1))))
-    excess = F.pmod(dividend, divisor + divisor)
+    factor = per * 10**places
+    rough = F.try_divide(numerator.cast("double") * factor, denominator.cast("double"))
+    is_clear = (F.abs(rough) < 1e11) & (F.abs(rough - F.rint(rough)) < 0.499)
+    exact = _nearest_whole_quotient(numerator * F.lit(Decimal(factor)), denominator * F.lit(Decimal(1)))
+    return F.when(is_clear, F.rint(rough).try_cast("bigint")).otherwise(exact) * F.lit(Decimal(1).scaleb(-places))
+
+
+def _nearest_whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """The remainder modulo two divisors says how far the quotient lies above an even number."""
+    dividend = F.when(denominator < 0, -numerator).otherwise(numerator)
+    divisor = F.when(denominator != 0, F.abs(denominator))
+    excess = F.pmod(dividend, divisor * 2)
     even_below = ((dividend - excess) / divisor).cast("decimal(30,0)")
-    twice = excess + excess
-    steps = F.when(twice <= divisor, 0).when(twice < divisor * 3, 1).otherwise(2)
-    return (even_below + steps) * F.lit(Decimal(1).scaleb(-places))
+    return even_below + F.when(excess * 2 <= divisor, 0).when(excess * 2 < divisor * 3, 1).otherwise(2)
 
 
 def differs(stored: Column, expected: Column, tolerance: float = RELATIVE_TOLERANCE) -> Column:

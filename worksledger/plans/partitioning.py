@@ -16,14 +16,14 @@ def partition(warehouse: Warehouse, run_id: str, contracts: Table, job: JobRun,
     """Publish the folders and their 'manifest', once what reads back adds up to the input."""
 
     def write(draft: Draft) -> Report:
-        folders = write_folders(draft, contracts.verified())
+        rows, checksum = contracts.fingerprint
+        folders = write_folders(draft, contracts.verified(), rows)
         read_back = Observation()
         totals = (
             F.zeroifnull(F.sum("row_count")).alias("rows"),
             F.zeroifnull(F.sum(F.col("checksum").cast("decimal(38,0)"))).alias("checksum"),
         )
         manifest = draft.write("manifest", manifest_of(folders.read()).observe(read_back, *totals))
-        rows, checksum = contracts.fingerprint
         require_accounting("partitioning", rows, in_folders=read_back.get["rows"])
         if read_back.get["checksum"] != checksum:
             raise ChecksumMismatch("the folders do not hold the values that were given")

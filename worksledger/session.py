@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache holds, and would compile them twice.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM interprets longer methods instead of compiling them, which makes wide rows 3 times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +38,7 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session(conf={**local, **(conf or {})})

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput
-from worksledger.functions.hashing import rows_checksum
+from worksledger.functions.hashing import checksum, row_hash
 from worksledger.session import in_parallel
 from worksledger.sources.files import Files, NewFolder
 from worksledger.sources.scratch import scratch_folder
@@ -50,12 +50,12 @@ class Fingerprint(NamedTuple):
 
 def fingerprint_columns(schema: StructType) -> tuple[Column, Column]:
     """The aggregates ``rows`` and ``checksum``."""
-    return F.expr("count(*) AS rows"), rows_checksum(schema).alias("checksum")
+    return F.expr("count(*) AS rows"), checksum(row_hash(schema)).alias("checksum")
 
 
 def fingerprint_of(frame: DataFrame) -> Fingerprint:
-    rows, checksum = frame.agg(*fingerprint_columns(frame.schema)).first()
-    return Fingerprint(rows, int(checksum))
+    rows, total = frame.agg(*fingerprint_columns(frame.schema)).first()
+    return Fingerprint(rows, int(total))
 
 
 class GivenTable:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.errors import ChecksumMismatch, MissingInput
-from worksledger.sources.layers import Draft, StoredTable, Version, fingerprint_columns
+from worksledger.functions.hashing import checksum, row_hash
+from worksledger.sources.layers import Draft, StoredTable, Version
 
 YEAR, MONTH = "start_year", "start_month"
 # The folder name that Spark and Hive give to a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,29 +43,32 @@ class Slice:
         return self.covers(F.year(day), F.month(day))
 
 
-def write_folders(draft: Draft, contracts: DataFrame) -> StoredTable:
-    """Write the table 'contracts' as folders, each file in order of id.
+def write_folders(draft: Draft, contracts: DataFrame, rows: int) -> StoredTable:
+    """Write the table 'contracts', which has so many rows, as folders with each file in order of id.
 
-    Rebalancing gives a small month one file and splits a large one over as many tasks as it needs.
+    Tasks take equal ranges of month and id, so a quiet month gets one file and a busy one is split.
+    The partition that a row was read from splits even the copies of a single id.
     """
+    tasks = max(contracts.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_FILE)
     dated = contracts.withColumns({YEAR: F.year("start_date"), MONTH: F.month("start_date")})
-    arranged = dated.hint("rebalance", YEAR, MONTH).sortWithinPartitions(YEAR, MONTH, "contract_id")
-    return draft.write("contracts", arranged, partition_by=[YEAR, MONTH])
+    order = [YEAR, MONTH, "contract_id"]
+    arranged = dated.withColumn("_split", F.spark_partition_id()).repartitionByRange(tasks, *order, "_split")
+    return draft.write("contracts", arranged.drop("_split").sortWithinPartitions(*order), partition_by=[YEAR, MONTH])
 
 
 def manifest_of(stored: DataFrame) -> DataFrame:
     """One row per folder of the rows read back: its path, row count, range of ids and checksum."""
-    rows, checksum = fingerprint_columns(stored.drop(YEAR, MONTH).schema)
-    folders = (F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER))) for name in (YEAR, MONTH))
+    year, month = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)) for name in (YEAR, MONTH))
     return (
-        stored.groupBy(YEAR, MONTH)
+        stored.select(YEAR, MONTH, "contract_id", row_hash(stored.drop(YEAR, MONTH).schema).alias("row_hash"))
+        .groupBy(YEAR, MONTH)
         .agg(
-            rows.alias("row_count"),
+            F.count("*").alias("row_count"),
             F.min("contract_id").alias("first_contract_id"),
             F.max("contract_id").alias("last_contract_id"),
-            checksum.cast("string").alias("checksum"),
+            checksum(F.col("row_hash")).cast("string").alias("checksum"),
         )
-        .select(F.concat_ws("/", *folders).alias("partition_path"), "*")
+        .select(F.format_string(f"{YEAR}=%s/{MONTH}=%s", year, month).alias("partition_path"), "*")
     )
 
 

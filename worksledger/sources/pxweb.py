@@ -49,7 +49,7 @@ def _label_index(variable: Column) -> Column:
     return F.when(F.array_size(variable["values"]) > 0, sorted_index(variable["values"], labels))
 
 
-def _cell(item: Column) -> Column:
+def _cell(item: Column, label_indexes: Column) -> Column:
     def label(code: Column, index: Column) -> Column:
         return F.when(index.isNull(), code).otherwise(look_up(index, code))
 
@@ -57,7 +57,7 @@ def _cell(item: Column) -> Column:
         F.when(F.array_size(item["values"]) == 1, strip(item["values"][0])),
         lambda text: record(
             codes=_or_none(item["key"]),
-            labels=F.zip_with(_or_none(item["key"]), "label_indexes", label),
+            labels=F.zip_with(_or_none(item["key"]), label_indexes, label),
             cell_value=parse_plain_number(text),
             is_missing=text.isin(*MISSING_MARKERS),
         ),
@@ -86,6 +86,10 @@ def _selection_outcome(item: Column) -> Column:
 
 @cache
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
+    items = let(
+        F.transform(F.transform("dimension_ids", _variable_called), _label_index),
+        lambda label_indexes: F.transform(at("body", "data", ITEMS_TYPE), lambda item: _cell(item, label_indexes)),
+    )
     is_readable = (
         (F.array_size(F.filter("columns", lambda column: column["type"] == CONTENT_TYPE)) == 1)
         & (F.array_size("variables") > 0)
@@ -100,8 +104,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
             "variables": F.transform(at(_document("table_metadata"), "variables", VARIABLES_TYPE), _variable),
         },
         {"dimension_ids": F.filter("columns", lambda column: column["type"].isin(*DIMENSION_TYPES))["code"]},
-        {"label_indexes": F.transform(F.transform("dimension_ids", _variable_called), _label_index)},
-        {"items": F.transform(at("body", "data", ITEMS_TYPE), _cell)},
+        {"items": items},
         {"table_cells": F.when(is_readable, F.col("items"))},
     )
 
