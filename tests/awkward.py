@@ -181,7 +181,8 @@ def _page_body(random: Random) -> object:
         "extra": [None, {"a": 1}],
     }
     records = [
-        rows.listed(f"22AB{random.randrange(120):04d}", **_some(random, pools, 0.2)) for _ in range(random.randint(1, 3))
+        rows.listed(f"22AB{random.randrange(120):04d}", **_some(random, pools, 0.2))
+        for _ in range(random.randint(1, 3))
     ]
     if random.random() < 0.2:
         del records[0]["region"]
@@ -194,10 +195,11 @@ def _page_body(random: Random) -> object:
         {"a": {"b": {"c": {"deep": {"lastPage": pages, "too_deep": decoy}, "d": records}}}, "total_count": count},
         {"data": [], "more": records, "totalPages": True, "total": count},
     ]
+    text = json.dumps(records)
     failures = [
-        *[{"records": []}, {"a": {"b": {"c": {"d": {"items": []}}}}}, {"a": {"b": {"c": {"d": {"e": {"items": []}}}}}}],
-        *[{"other": [], "totalPages": 1}, [], "", "null", "<html>busy</html>"],
-        *[json.dumps(records)[:-3], json.dumps(records) + " x", json.dumps(records) + ",1", f"\n {json.dumps(records)}\n"],
+        *[{"a": {"b": {"c": {"d": {"items": []}}}}}, {"a": {"b": {"c": {"d": {"e": {"items": []}}}}}}],
+        *[{"records": []}, {"other": [], "totalPages": 1}, [], "", "null", "<html>busy</html>"],
+        *[text[:-3], f"{text} x", f"{text},1", f"\n {text}\n"],
     ]
     return random.choice(envelopes if random.random() < 0.75 else failures)
 
@@ -211,7 +213,8 @@ def landed_files(random: Random) -> list[dict]:
     table = []
     for source in ["Portal", "portal ", *(f"portal {number}" for number in range(25))]:
         for run in random.sample(["r1", "r10", "r2", "R3"], random.randint(1, 3)):
-            table += [rows.page(number, _page_body(random), source, run) for number in range(5) if random.random() < 0.85]
+            numbers = [number for number in range(5) if random.random() < 0.85]
+            table += [rows.page(number, _page_body(random), source, run) for number in numbers]
             table.append(rows.landed("stats.json", random.choice([*map(json.dumps, totals), "{torn"]), source, run))
     for run, contents in {"r1": "a\xf1", "r2": "\xf1a", "r3": "a\xf1", "r4": "aa"}.items():
         names = ["projects/page_1.json", "projects/page_00001.json\n"]

@@ -56,6 +56,17 @@ def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+def write_deliveries(root: Path, files: list[dict]) -> None:
+    """Lay files out as a downloader does, each with its line in the run's manifest."""
+    for file in files:
+        run = root / f"source={file['source_name']}" / f"run_id={file['run_id']}"
+        (run / file["file_name"]).parent.mkdir(parents=True, exist_ok=True)
+        (run / file["file_name"]).write_bytes(file["content"].encode())
+        line = {"file": file["file_name"], "sha256": digest(file["content"]), "fetched_at_utc": "2026-01-22T12:00:00Z"}
+        with open(run / "manifest.jsonl", "a") as manifest:
+            print(json.dumps(line), file=manifest)
+
+
 def published(contract_id, **changes) -> dict:
     """A published row that earns no code at all."""
     return {

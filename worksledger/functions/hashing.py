@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from worksledger.functions.text import quoted
+
 FIELD_SEPARATOR = "\x1f"
 SHA256_HEX = r"\A[0-9a-f]{64}\z"
 
@@ -63,7 +65,7 @@ def row_hash(schema: StructType) -> Column:
     """A 64-bit hash of all values of a row, whatever the order of its columns."""
     parts = []
     for field in sorted(schema, key=lambda field: field.name):
-        name = "`" + field.name.replace("`", "``") + "`"
+        name = quoted(field.name)
         # xxhash64 skips nulls, so their positions are hashed too.
         parts += [name if isinstance(field.dataType, AtomicType) else f"string({name})", f"isnull({name})"]
     return F.expr(f"xxhash64({', '.join(parts)})")

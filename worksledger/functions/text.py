@@ -12,6 +12,11 @@ WHITE_SPACE = (
 )
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

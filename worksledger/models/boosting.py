@@ -21,7 +21,8 @@ PROBABILITY = "delay_probability"
 ABSENT = -1e30
 # One training row in this many only watches for the point where more trees stop helping.
 WATCH_ONE_IN = 10
-MIN_IMPROVEMENT = 1e-4
+# Each tree costs several passes over the data, so it has to lower their loss by this share.
+MIN_IMPROVEMENT = 5e-4
 # With fewer rows none can be spared for watching, and a few trees are all that the data supports.
 MIN_ROWS_TO_WATCH = 500
 TREES_WITHOUT_WATCHING = 5

@@ -31,7 +31,8 @@ def roc_auc(scored: DataFrame, score: str, label: str = LABEL, groups: Sequence[
     positives = F.col("positives").cast("decimal(18,0)")
     half_points = F.sum(positives * (F.col("total_before") * 2 + F.col("negatives")))
     pairs = F.sum(positives) * F.sum("negatives")
-    return ranked.groupBy(*groups).agg(F.try_divide(half_points.cast("double"), pairs.cast("double") * 2).alias("roc_auc"))
+    share = F.try_divide(half_points.cast("double"), pairs.cast("double") * 2)
+    return ranked.groupBy(*groups).agg(share.alias("roc_auc"))
 
 
 def confusion_matrix(scored: DataFrame, predicted: Column, label: str = LABEL) -> DataFrame:
@@ -55,7 +56,8 @@ def evaluate(scored: DataFrame, score: str, predicted: Column, label: str = LABE
 
 def age_baseline(contracts: DataFrame, year: int) -> DataFrame:
     """How well the age of an ongoing contract alone tells whether it is delayed."""
-    aged = ongoing(contracts).where(F.col("infra_year").isNotNull()).withColumn("age", year - F.col("infra_year").cast("decimal(20,0)"))
+    age = year - F.col("infra_year").cast("decimal(20,0)")
+    aged = ongoing(contracts).where(F.col("infra_year").isNotNull()).withColumn("age", age)
     return evaluate(aged, "age", F.col("age") >= OLD_CONTRACT_YEARS)
 
 

@@ -15,14 +15,16 @@ from worksledger.operators.rules import where_computed
 
 
 def with_members(frame: DataFrame) -> DataFrame:
-    """Parse ``contractor_raw`` into ``listed_firms`` and, without repeats, ``members``."""
-    listed, members = _member_lists()
-    return frame.withColumn("listed_firms", listed).withColumn("members", members)
+    """Parse ``contractor_raw`` into its distinct ``members`` and the number of firms ``listed``."""
+    return frame.withColumn("firms", _parsed_firms()).select("*", "firms.*").drop("firms")
 
 
 @cache
-def _member_lists() -> tuple[Column, Column]:
-    return contractors.listed_firms(F.col("contractor_raw")), contractors.distinct_firms(F.col("listed_firms"))
+def _parsed_firms() -> Column:
+    return let(
+        contractors.listed_firms(F.col("contractor_raw")),
+        lambda firms: record(members=contractors.distinct_firms(firms), listed=F.array_size(firms)),
+    )
 
 
 def member_rows(frame: DataFrame, *parent_columns: str) -> DataFrame:

@@ -18,13 +18,17 @@ FIRM = "contractor_source_id"
 SMALL_VENTURE = 16
 
 
+def _registered(members: DataFrame) -> DataFrame:
+    return members.where(F.col(FIRM).isNotNull())
+
+
 def portfolios(members: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per registered firm, its curated contracts summed up. A joint award counts in full for each.
 
     Everything is aggregated in steps, so a firm with a large share of the work fills no one task.
     """
     details = ["is_joint_venture", "is_delayed", "implementing_office", "award_amount_php"]
-    registered = members.where(F.col(FIRM).isNotNull()).select("contract_id", FIRM, "contractor_name", "has_revoked_marker")
+    registered = _registered(members).select("contract_id", FIRM, "contractor_name", "has_revoked_marker")
     listings = join_skewed(registered, contracts.select("contract_id", *details), ["contract_id"], "inner")
 
     names = (
@@ -54,7 +58,7 @@ def portfolios(members: DataFrame, contracts: DataFrame) -> DataFrame:
             money_total("awarded").alias("total_award"),
         )
     )
-    return names.join(work, FIRM).select(FIRM, "contractor_name", *counts, "offices", "total_award", "has_revoked_marker")
+    return names.join(work, FIRM).select(FIRM, "contractor_name", *work.drop(FIRM).columns, "has_revoked_marker")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 def venture_networks(members: DataFrame) -> DataFrame:
     """Per registered firm: its network of direct and indirect partners, and its direct partners."""
-    seats = checkpointed(members.where(F.col(FIRM).isNotNull()).select("contract_id", F.col(FIRM).alias("node")).distinct())
+    seats = checkpointed(_registered(members).select("contract_id", F.col(FIRM).alias("node")).distinct())
     ventures = seats.groupBy("contract_id").agg(F.min("node").alias("lead"), F.count("*").alias("firms"))
     shared = join_lookup(seats, ventures.where(F.col("firms") > 1), ["contract_id"], "inner")
     # Linking each firm to one firm of its contract connects the same firms as linking all of them.
@@ -105,7 +109,8 @@ def _partner_counts(shared: DataFrame) -> DataFrame:
 
     seated = join_skewed(large, circles, ["node"], "inner").select("contract_id", "circle").distinct()
     meeting = ["circle", "other_circle"]
-    met = checkpointed(seated.join(seated.toDF("contract_id", "other_circle"), "contract_id").select(*meeting).distinct())
+    together = seated.join(seated.toDF("contract_id", "other_circle"), "contract_id")
+    met = checkpointed(together.select(*meeting).distinct())
     sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
     reach = join_skewed(met, sizes, ["other_circle"]).groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
     on_large = join_lookup(circles, reach, ["circle"]).select("node", "partners")
@@ -120,13 +125,15 @@ def identity_groups(members: DataFrame) -> DataFrame:
 
     A former name that the source cut short is left out rather than guessed at.
     """
-    written = members.groupBy("contractor_name", F.when(~F.col("name_truncated"), F.col("former_name")).alias("former"), FIRM)
+    whole_former_name = F.when(~F.col("name_truncated"), F.col("former_name")).alias("former")
+    keys = name_key("contractor_name").alias("node"), null_if_empty(name_key("former")).alias("former")
     mentions = checkpointed(
-        written.count()
-        .select(name_key("contractor_name").alias("node"), null_if_empty(name_key("former")).alias("former"), FIRM, "count")
+        members.groupBy("contractor_name", whole_former_name, FIRM)
+        .count()
+        .select(*keys, FIRM, "count")
         .where(F.col("node") != "")
     )
-    registered = mentions.where(F.col(FIRM).isNotNull())
+    registered = _registered(mentions)
     renamed_firms = (
         registered.groupBy(FIRM)
         .agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -136,7 +143,11 @@ def identity_groups(members: DataFrame) -> DataFrame:
     components = connected_components(mentions.select("node", "former").union(same_number))
 
     former_names = mentions.where(F.col("former").isNotNull()).select("former", F.lit(0))
-    names = mentions.select("node", "count").union(former_names).groupBy("node").agg(F.sum("count").alias("member_rows"))
+    uses = mentions.select("node", "count").union(former_names)
+    names = uses.groupBy("node").agg(F.sum("count").alias("member_rows"))
     return _with_component(names, components).select(
-        F.col("node").alias("name_key"), F.col("component").alias("group_key"), F.col("size").alias("group_size"), "member_rows"
+        F.col("node").alias("name_key"),
+        F.col("component").alias("group_key"),
+        F.col("size").alias("group_size"),
+        "member_rows",
     )

@@ -131,7 +131,9 @@ def with_disposition(members: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def curation_report(staged: DataFrame, members: DataFrame, matches: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
+def curation_report(
+    staged: DataFrame, members: DataFrame, matches: DataFrame, as_of: date = DEFAULTS.as_of
+) -> DataFrame:
     """One row of accounting, region coverage and delays. ``members`` must have their disposition."""
     curated = with_region(with_metrics(staged, as_of), "region", matches)
     disposition = F.col("disposition")

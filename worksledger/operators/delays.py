@@ -91,12 +91,15 @@ def per_capita(contracts: DataFrame, population: DataFrame) -> DataFrame:
     inhabited = population.where(F.col("population") > 0).select("region_code", "region_name", "population")
     counts = contracts.groupBy("region_code").agg(*_contract_counts())
     rates = {
-        f"{name}_per_100k": rounded_ratio(F.col(name), F.col("population"), 2, PER_PEOPLE).cast("double") for name in measures
+        f"{name}_per_100k": rounded_ratio(F.col(name), F.col("population"), 2, PER_PEOPLE).cast("double")
+        for name in measures
     }
     return inhabited.join(counts, "region_code", "left").fillna(0, list(measures)).withColumns(rates)
 
 
-def _extremes(candidates: DataFrame, measure: Column, ties: list[str], finding: Column, top: str, bottom: str) -> DataFrame:
+def _extremes(
+    candidates: DataFrame, measure: Column, ties: list[str], finding: Column, top: str, bottom: str
+) -> DataFrame:
     """The finding of the greatest and of the least candidate, as two facts or none."""
     ends = (
         record(fact=F.lit(fact), finding=F.min_by(finding, F.struct(order.alias("order"), *ties)))
@@ -135,7 +138,8 @@ def regional_findings(rates: DataFrame, per_person: DataFrame) -> DataFrame:
 def cost_histogram(contracts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal bins of log10 cost over the range of each class, delayed or not, empty bins included."""
     cost, x = F.col("project_cost").cast("double"), F.col("x")
-    values = ongoing(contracts).where(is_finite(cost)).select("is_delayed", F.log10(F.greatest(cost, F.lit(1.0))).alias("x"))
+    log_cost = F.log10(F.greatest(cost, F.lit(1.0)))
+    values = ongoing(contracts).where(is_finite(cost)).select("is_delayed", log_cost.alias("x"))
     margin = F.when(F.min(x) == F.max(x), 0.5).otherwise(0.0)
     ranges = values.groupBy("is_delayed").agg((F.min(x) - margin).alias("low"), (F.max(x) + margin).alias("high"))
     low, high = F.col("low"), F.col("high")
@@ -163,12 +167,13 @@ def cost_histogram(contracts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
 
 def cost_quantiles(contracts: DataFrame) -> DataFrame:
     """Estimated cost quantiles per region label and class, from sketches merged across tasks."""
-    estimates = F.percentile_approx(F.col("project_cost").cast("double"), list(COST_QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.percentile_approx(F.col("project_cost").cast("double"), [*COST_QUANTILES.values()], QUANTILE_ACCURACY)
+    estimates = (sketch[index].alias(name) for index, name in enumerate(COST_QUANTILES))
     return (
         ongoing(contracts)
         .where(F.col("project_cost").isNotNull())
         .groupBy(or_unknown("region"), "is_delayed")
-        .agg(F.count("*").alias("contracts"), *(estimates[index].alias(name) for index, name in enumerate(COST_QUANTILES)))
+        .agg(F.count("*").alias("contracts"), *estimates)
     )
 
 
@@ -180,6 +185,7 @@ def delay_summary(contracts: DataFrame, as_of: date) -> DataFrame:
         F.max(F.when(~F.col("is_delayed"), F.col("median"))).alias("median_cost_on_schedule"),
     )
     exact_ratio = rounded_ratio(delayed.try_cast("decimal(22,4)"), on_schedule.try_cast("decimal(22,4)"), 4)
+    delay_rate = rounded_ratio(F.col("delayed"), F.col("ongoing"), places=2, per=100)
     ratio = F.col("ratio")
     comparison = (
         F.when(ratio >= 1 + SIMILAR_COST_MARGIN, "higher")
@@ -194,7 +200,7 @@ def delay_summary(contracts: DataFrame, as_of: date) -> DataFrame:
             "contracts",
             "ongoing",
             "delayed",
-            F.zeroifnull(rounded_ratio(F.col("delayed"), F.col("ongoing"), 2, 100).cast("double")).alias("delay_rate_pct"),
+            F.zeroifnull(delay_rate.cast("double")).alias("delay_rate_pct"),
             delayed.cast("double"),
             on_schedule.cast("double"),
             ratio.cast("double").alias("median_cost_ratio"),

@@ -39,7 +39,7 @@ PARSERS = {
     Kind.TIMESTAMP: parsing.parse_datetime,
 }
 # A column that is delivered in one of these types needs no parsing.
-NATIVE_TYPES = {Kind.NUMBER: "double", Kind.INTEGER: "bigint", Kind.BOOLEAN: "boolean"}
+NATIVE_TYPES = {Kind.NUMBER: ("double", "bigint"), Kind.INTEGER: ("bigint",), Kind.BOOLEAN: ("boolean",)}
 # The codes under which an unreadable value makes its row unusable.
 ERROR_CODES = {
     Kind.NUMBER: "Q_BAD_NUMBER",
@@ -97,12 +97,7 @@ class Typing:
         self._parsed: dict[str, Column] = {}
         self._values: dict[str, Column] = {}
         for field, delivered_type in zip(fields, delivered):
-            published = raw(field.source)
-            if NATIVE_TYPES.get(field.kind) == delivered_type:
-                self._values[field.name] = without_nan(published) if field.kind is Kind.NUMBER else published
-                continue
-            text = clean_text(published if delivered_type == "string" else published.cast("string"))
-            self._values[field.name] = text if field.kind is Kind.TEXT else self._parse(field, text)
+            self._values[field.name] = self._typed(field, delivered_type)
 
     @classmethod
     def of(cls, frame: DataFrame, fields: Sequence[Field]) -> Typing:
@@ -118,6 +113,13 @@ class Typing:
         published = frame.toDF(*(RAW_PREFIX + name for name in frame.columns))
         return published.withColumns(self._texts).withColumns(self._parsed).withColumns(self._values)
 
+    def _typed(self, field: Field, delivered_type: str) -> Column:
+        published = raw(field.source)
+        if delivered_type in NATIVE_TYPES.get(field.kind, ()):
+            return without_nan(published.cast("double")) if field.kind is Kind.NUMBER else published
+        text = clean_text(published if delivered_type == "string" else published.cast("string"))
+        return text if field.kind is Kind.TEXT else self._parse(field, text)
+
     def _parse(self, field: Field, text: Column) -> Column:
         self._texts[f"text__{field.source}"] = text
         self._parsed[f"parsed__{field.source}"] = PARSERS[field.kind](field.text)
@@ -153,8 +155,7 @@ def parsing_outcomes(frame: DataFrame, fields: Sequence[Field], *row_columns: st
     sources_by_parser: dict[Callable[[Column], Column], list[str]] = {}
     for field in fields:
         sources_by_parser.setdefault(PARSERS[field.kind], []).append(field.source)
-    parsed = F.coalesce(
-        *(F.when(F.col("column_name").isin(sources), parse(F.col("text"))) for parse, sources in sources_by_parser.items())
-    )
-    is_bad = F.col("text").isNotNull() & F.col("parsed").isNull()
+    name, text = F.col("column_name"), F.col("text")
+    parsed = F.coalesce(*(F.when(name.isin(sources), parse(text)) for parse, sources in sources_by_parser.items()))
+    is_bad = text.isNotNull() & F.col("parsed").isNull()
     return values.withColumn("text", clean_text("raw_text")).withColumn("parsed", parsed).withColumn("is_bad", is_bad)

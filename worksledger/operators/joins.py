@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from worksledger.functions.text import quoted
 from worksledger.session import byte_setting
 from worksledger.sources.scratch import checkpointed
 
@@ -28,7 +29,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_by_size(facts, lookup, keys, measured.get["bytes"], how)
 
 
-def join_by_size(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int, how: str = "left") -> DataFrame:
+def join_by_size(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int, how: str = "left"
+) -> DataFrame:
     """``join_lookup`` for a lookup that is already known to take no more than ``max_bytes``."""
     if max_bytes <= byte_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return facts.join(F.broadcast(lookup), list(keys), how)
@@ -86,5 +89,5 @@ def total_bytes(schema: StructType) -> Column:
     sizes = [str(16 * len(schema))]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(bigint(octet_length(string(`{field.name}`))), 0)")
+            sizes.append(f"coalesce(bigint(octet_length(string({quoted(field.name)}))), 0)")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")

@@ -27,7 +27,9 @@ def listing_completeness(files: DataFrame) -> DataFrame:
     decoded = checkpointed(read_pages(files).select(*RUN, "page", "total_pages", "total_count", ids.alias("ids")))
     usable = decoded.where(F.col("ids").isNotNull())
     contracts = (
-        usable.select(*RUN, F.explode("ids").alias("id")).groupBy(*RUN).agg(F.count_distinct("id").alias("distinct_contracts"))
+        usable.select(*RUN, F.explode("ids").alias("id"))
+        .groupBy(*RUN)
+        .agg(F.count_distinct("id").alias("distinct_contracts"))
     )
 
     page, total_pages = F.col("page"), F.col("total_pages")
@@ -124,7 +126,11 @@ def run_outcomes(runs: DataFrame, walked: DataFrame) -> DataFrame:
         .when(pages_stored >= F.col("total_pages"), "last_page")
         .otherwise("absent_page")
     )
-    status = F.when(reason == "absent_page", "interrupted").when(reason == "unreadable_page", "stopped").otherwise("complete")
+    status = (
+        F.when(reason == "absent_page", "interrupted")
+        .when(reason == "unreadable_page", "stopped")
+        .otherwise("complete")
+    )
     return (
         runs.join(ends, list(RUN), "left")
         .withColumn("stop_reason", stop_reason)

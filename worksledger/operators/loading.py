@@ -64,7 +64,8 @@ def _stored_hashes(target: DataFrame) -> DataFrame:
 
 
 def _action(hash_before: Column) -> Column:
-    return F.when(hash_before.isNull(), INSERTED).when(hash_before != F.col("record_hash"), UPDATED).otherwise(UNCHANGED)
+    has_changed = hash_before != F.col("record_hash")
+    return F.when(hash_before.isNull(), INSERTED).when(has_changed, UPDATED).otherwise(UNCHANGED)
 
 
 def with_action(rows: DataFrame, target: DataFrame) -> DataFrame:
@@ -79,7 +80,23 @@ def failed_slices(audit_log: DataFrame) -> DataFrame:
         F.max(F.struct("load_id", "status", "curated_run_id", "partition_path")).alias("last")
     )
     return last_attempts.where(F.col("last.status") == "failed").select(
-        F.col("last.load_id").alias("failed_load_id"), "load_year", "load_month", "last.curated_run_id", "last.partition_path"
+        F.col("last.load_id").alias("failed_load_id"),
+        "load_year",
+        "load_month",
+        "last.curated_run_id",
+        "last.partition_path",
+    )
+
+
+def slice_history(audit_log: DataFrame) -> DataFrame:
+    """Per slice: how often it was tried, how often that failed, and when it last got through."""
+    succeeded = F.col("status") == "success"
+    return audit_log.groupBy("load_year", "load_month").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("status") == "failed").alias("failures"),
+        F.max_by("status", "load_id").alias("last_status"),
+        F.max(F.when(succeeded, F.col("finished_at_utc"))).alias("last_success_at_utc"),
+        *(F.sum(name).alias(name) for name in ("records_inserted", "records_updated", "records_quarantined")),
     )
 
 
@@ -122,7 +139,7 @@ def compare_with_target(expected: DataFrame, target: DataFrame, scope: Slice | N
     """
     if scope is not None:
         expected = expected.where(scope.holds(F.col("start_date")))
-    compared = expected.select(KEY, "record_hash").join(_stored_hashes(target), KEY, "full" if scope is None else "left")
+    compared = expected.select(KEY, "record_hash").join(_stored_hashes(target), KEY, "left" if scope else "full")
     problem = (
         F.when(F.col("record_hash").isNull(), "extra")
         .when(F.col("stored_hash").isNull(), "missing")

@@ -29,7 +29,8 @@ def latest_runs(files: DataFrame) -> DataFrame:
     return (
         runs.groupBy("source_name")
         .agg(F.max(F.struct("run_id", "files", "size_bytes")).alias("latest"), F.count("*").alias("runs"))
-        .select("source_name", F.col("latest.run_id").alias("latest_run_id"), "runs", "latest.files", "latest.size_bytes")
+        .select("source_name", "latest.run_id", "runs", "latest.files", "latest.size_bytes")
+        .withColumnRenamed("run_id", "latest_run_id")
     )
 
 
@@ -72,7 +73,11 @@ def run_fingerprints(files: DataFrame) -> DataFrame:
     )
     first_run_id = F.coalesce("first_run_id", "run_id")
     return join_lookup(runs, repeated, same_run).select(
-        *RUN, "files", "fingerprint", first_run_id.alias("first_run_id"), (first_run_id != F.col("run_id")).alias("is_repeat")
+        *RUN,
+        "files",
+        "fingerprint",
+        first_run_id.alias("first_run_id"),
+        (first_run_id != F.col("run_id")).alias("is_repeat"),
     )
 
 

@@ -42,7 +42,8 @@ def with_rank(
     if ranges is None:
         counted = with_running_total(frame, order, F.lit(1), groups)
     else:
-        counted = _running_total_by_range(frame.withColumns({"_range": ranges, "_amount": F.lit(1)}), order, list(groups))
+        ranged = frame.withColumns({"_range": ranges, "_amount": F.lit(1)})
+        counted = _running_total_by_range(ranged, order, list(groups))
     return counted.withColumn(name, F.col("total_before") + 1).drop("total_before", "group_total")
 
 

@@ -10,6 +10,7 @@ from worksledger.functions.text import strip
 from worksledger.operators.regions import Aliases, match_labels, with_region
 from worksledger.settings import DEFAULTS
 
+AREA_DIMENSION = "Geographic Location"
 MATCH_MODES = ("code", "label")
 USABLE_VERDICTS = ("ok", "incomplete")
 PERIOD_PREFIX = "Parameter: "
@@ -17,7 +18,26 @@ POPULATION_SCHEMA = """
     region_code string, region_name string, source_label string, population bigint, census_period string"""
 
 
-def match_cells(cells: DataFrame, regions: DataFrame, mode: str, aliases: Aliases = DEFAULTS.region_aliases) -> DataFrame:
+def census_from_cubes(cube_cells: DataFrame, area_dimension: str = AREA_DIMENSION) -> DataFrame:
+    """The cells of decoded cubes as census cells, each cube a run. Cubes without areas give none.
+
+    A cell's measure is its place in all other dimensions, so a cube that selects more than one
+    value of any of them has several measures.
+    """
+    area_at = F.array_position("dimension_ids", area_dimension).cast("int") - 1
+    others = F.filter("labels", lambda _, position: position != area_at)
+    return cube_cells.select(
+        F.col("cube_id").cast("string").alias("run_id"),
+        F.get("codes", area_at).alias("geo_code"),
+        F.get("labels", area_at).alias("geo_label"),
+        F.array_join(others, "; ").alias("measure_name"),
+        F.col("cell_value").alias("figure"),
+    ).where(F.col("geo_code").isNotNull())
+
+
+def match_cells(
+    cells: DataFrame, regions: DataFrame, mode: str, aliases: Aliases = DEFAULTS.region_aliases
+) -> DataFrame:
     """Census cells with ``source_label``, ``population`` and the region found by code or by label."""
     # Leading dots show how deep in the hierarchy an area lies.
     source_label = strip(F.ltrim(strip("geo_label"), F.lit(".")))

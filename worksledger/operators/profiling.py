@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from worksledger import register
 from worksledger.functions.contracts import COMPLETED, FULL_PROGRESS
+from worksledger.functions.hashing import checksum, row_hash
 from worksledger.functions.nested import record
 from worksledger.functions.numeric import percent, without_nan
 from worksledger.functions.text import clean_text
 from worksledger.operators.joins import join_lookup
-from worksledger.operators.releases import release_sequence
-from worksledger.sources.scratch import checkpointed
+from worksledger.operators.releases import with_previous_release
 
 DRIFT_POINTS = 5
 EMPTIEST_COLUMNS = 10
@@ -40,7 +40,7 @@ def release_profile(releases: DataFrame) -> DataFrame:
     originals = register.COPIES.values()
     per_id = releases.groupBy("run_id", clean_text("contract_id").alias("id")).agg(
         F.count("*").alias("rows"),
-        *(F.count_if(F.col(copy).eqNullSafe(F.col(original))).alias(original) for copy, original in register.COPIES.items()),
+        *(F.count_if(F.equal_null(copy, original)).alias(original) for copy, original in register.COPIES.items()),
     )
     rows = F.sum("rows")
     return per_id.groupBy("run_id").agg(
@@ -53,6 +53,16 @@ def release_profile(releases: DataFrame) -> DataFrame:
     )
 
 
+def release_fingerprints(releases: DataFrame) -> DataFrame:
+    """The rows and checksum of each release, and whether it only repeats the release before."""
+    content = row_hash(T.StructType(_source_fields(releases)))
+    taken = releases.groupBy("run_id").agg(
+        F.count("*").alias("row_count"), checksum(content).cast("string").alias("checksum")
+    )
+    is_repeat = F.equal_null("checksum", "previous.checksum") & F.equal_null("row_count", "previous.row_count")
+    return with_previous_release(taken).select(*taken.columns, is_repeat.alias("repeats_previous"))
+
+
 def repeated_ids(releases: DataFrame) -> DataFrame:
     """Ids that occur more than once in a release, with their rows and their different versions.
 
@@ -98,15 +108,15 @@ def _value_unless_empty(field: T.StructField) -> Column:
 def empty_share_drift(releases: DataFrame, points: int = DRIFT_POINTS) -> DataFrame:
     """Each column's share of empty values against the release before, and whether it jumped."""
     fields = _source_fields(releases)
-    per_run = checkpointed(
-        releases.groupBy("run_id").agg(
-            F.count("*").alias("rows"), F.array(*(F.count(_value_unless_empty(field)) for field in fields)).alias("filled")
-        )
+    filled = F.array(*(F.count(_value_unless_empty(field)) for field in fields))
+    per_run = releases.groupBy("run_id").agg(F.count("*").alias("rows"), filled.alias("filled"))
+    per_column = F.arrays_zip(F.lit([field.name for field in fields]), "filled", "previous.filled")
+    compared = (
+        with_previous_release(per_run)
+        .where(F.col("previous").isNotNull())
+        .select("run_id", "previous.run_id", "rows", "previous.rows", F.inline(per_column))
+        .toDF("run_id", "previous_run_id", "rows", "previous_rows", "column_name", "filled", "previous_filled")
     )
-    before = per_run.toDF("previous_run_id", "previous_rows", "previous_filled")
-    pairs = release_sequence(per_run).join(per_run, "run_id").join(before, "previous_run_id")
-    columns = F.arrays_zip(F.lit([field.name for field in fields]).alias("column_name"), "filled", "previous_filled")
-    compared = pairs.select("run_id", "previous_run_id", "rows", "previous_rows", F.inline(columns))
 
     rows, previous_rows = (F.col(name).cast("decimal(17,0)") for name in ("rows", "previous_rows"))
     empty, previous_empty = F.col("rows") - F.col("filled"), F.col("previous_rows") - F.col("previous_filled")
@@ -138,18 +148,22 @@ def distinct_text_profile(releases: DataFrame) -> DataFrame:
         .select("run_id", F.inline("sketches"))
         .withColumn("run_id", F.explode(F.array("run_id", F.lit(ALL_RUNS))))
         .groupBy("run_id", "column_name")
-        .agg(F.sum("filled").alias("filled_values"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
+        .agg(
+            F.sum("filled").alias("filled_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
 
 
-def _type_family(data_type: T.DataType) -> str:
-    return next((family for types, family in TYPE_FAMILIES if isinstance(data_type, types)), data_type.typeName())
+def _type_family(field: T.StructField) -> str:
+    families = (family for types, family in TYPE_FAMILIES if isinstance(field.dataType, types))
+    return next(families, field.dataType.typeName())
 
 
 def null_profile(table: DataFrame) -> DataFrame:
     """The type and null count of every column of a table, ranked from the emptiest."""
     columns = (
-        record(filled=F.count(field.name), column_name=F.lit(field.name), type_family=F.lit(_type_family(field.dataType)))
+        record(filled=F.count(field.name), column_name=F.lit(field.name), type_family=F.lit(_type_family(field)))
         for field in table.schema
     )
     counted = table.agg(F.count("*").alias("row_count"), F.sort_array(F.array(*columns)).alias("columns"))

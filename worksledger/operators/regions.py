@@ -56,13 +56,15 @@ def _regions_by_key(regions: DataFrame, aliases: Aliases) -> DataFrame:
     )
 
 
-def match_labels(frame: DataFrame, label: str, regions: DataFrame, aliases: Aliases = DEFAULTS.region_aliases) -> DataFrame:
+def match_labels(
+    frame: DataFrame, label: str, regions: DataFrame, aliases: Aliases = DEFAULTS.region_aliases
+) -> DataFrame:
     """One row per distinct non-null value of a column: its match, and how many ``rows`` hold it.
 
     A label is 'matched' if exactly one region shares a key with it, 'ambiguous' if several do and
     'unmatched' if none does. Only the distinct labels are normalised, never the rows.
     """
-    labels = frame.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("region_label")).agg(F.count("*").alias("rows"))
+    labels = frame.where(F.col(label).isNotNull()).groupBy(label).count().toDF("region_label", "rows")
     name = F.col("normalised")
     keyed = labels.withColumn("normalised", normalise_name("region_label")).select(
         "region_label", "rows", F.explode(F.array_append(match_keys(name), _alias_key(name))).alias("match_key")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from worksledger import register
 from worksledger.functions import documents
+from worksledger.functions.nested import record
 from worksledger.functions.numeric import percent, without_nan
 from worksledger.functions.text import clean_text, null_if_empty
 from worksledger.operators.fields import raw, with_types
@@ -19,16 +20,11 @@ PORTAL_TOTALS_FILE = "stats.json"
 HALF_A_CENT = 0.005
 
 
-def release_sequence(releases: DataFrame) -> DataFrame:
-    """Each run_id with the ``previous_run_id`` and ``next_run_id``, null at either end."""
-    numbered = with_rank(releases.select("run_id").distinct(), ["run_id"], "position")
-    seen_from = F.explode(F.lit([-1, 0, 1])).alias("offset")
-    neighbours = numbered.select("run_id", "position", seen_from).groupBy(F.col("position") - F.col("offset"))
-    names = {0: "run_id", -1: "previous_run_id", 1: "next_run_id"}
-    sequence = neighbours.agg(
-        *(F.max(F.when(F.col("offset") == offset, F.col("run_id"))).alias(name) for offset, name in names.items())
-    )
-    return sequence.where(F.col("run_id").isNotNull()).select(*names.values())
+def with_previous_release(per_release: DataFrame) -> DataFrame:
+    """Add to a table of one row per run_id the ``previous`` release's row; null for the first."""
+    numbered = with_rank(per_release, ["run_id"], "position")
+    earlier = numbered.select(F.col("position") + 1, F.struct(*per_release.columns)).toDF("position", "previous")
+    return numbered.join(earlier, "position", "left").drop("position")
 
 
 def _unambiguous_contracts(releases: DataFrame, *sources: str) -> DataFrame:
@@ -45,11 +41,17 @@ def _unambiguous_contracts(releases: DataFrame, *sources: str) -> DataFrame:
 def release_changes(releases: DataFrame) -> DataFrame:
     """The contracts that each release added, dropped or changed against the release before."""
     contracts = _unambiguous_contracts(releases, *TRACKED_COLUMNS)
-    placed = join_lookup(contracts, release_sequence(releases), ["run_id"])
-    values = F.struct(*TRACKED_COLUMNS)
-    new = placed.where(F.col("previous_run_id").isNotNull()).select("run_id", "contract_id", values.alias("new"))
-    old = placed.where(F.col("next_run_id").isNotNull()).select(
-        F.col("next_run_id").alias("run_id"), "contract_id", values.alias("old")
+    steps = with_previous_release(releases.select("run_id").distinct()).where(F.col("previous").isNotNull())
+    # A release is the new side of its own step and the old side of the next one.
+    sides = (
+        steps.select(F.col("run_id").alias("step"), F.explode(F.array("run_id", "previous.run_id")).alias("run_id"))
+        .groupBy("run_id")
+        .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"))
+    )
+    placed, values = join_lookup(contracts, sides, ["run_id"], "inner"), F.struct(*TRACKED_COLUMNS)
+    new = placed.where(F.col("first_step") == F.col("run_id")).select("run_id", "contract_id", values.alias("new"))
+    old = placed.where(F.col("last_step") > F.col("run_id")).select(
+        F.col("last_step").alias("run_id"), "contract_id", values.alias("old")
     )
     differences = codes_in_order(
         Rule(name, ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))) for name in TRACKED_COLUMNS
@@ -75,7 +77,7 @@ def listing_crosscheck(release: DataFrame, newest_records: DataFrame) -> DataFra
         "contract_id", F.struct("status", "budget").alias("release")
     )
     listed = newest_records.select(
-        "contract_id", F.struct(clean_text("status").alias("status"), without_nan("budget").alias("budget")).alias("listing")
+        "contract_id", record(status=clean_text("status"), budget=without_nan("budget")).alias("listing")
     )
     in_release, in_listing = F.col("release"), F.col("listing")
     budgets_agree = in_release["budget"].eqNullSafe(in_listing["budget"]) | (

@@ -15,7 +15,11 @@ def money_total(amount: str) -> Column:
 
 def spending_rollup(contracts: DataFrame) -> DataFrame:
     """Contracts, delays, cost and award savings by official region and year, region, and overall."""
-    grain = F.when(F.grouping("region_code") == 1, "total").when(F.grouping("infra_year") == 1, "region").otherwise("region_year")
+    grain = (
+        F.when(F.grouping("region_code") == 1, "total")
+        .when(F.grouping("infra_year") == 1, "region")
+        .otherwise("region_year")
+    )
     # Rolling up the finest groups spares copying every contract once per grain.
     finest = contracts.groupBy("region_code", "infra_year").agg(
         F.count("*").alias("contracts"),

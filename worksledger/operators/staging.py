@@ -49,7 +49,8 @@ class Staging:
     def contracts(self) -> DataFrame:
         """One row per usable contract: typed fields, member and list counts, JSON and warnings."""
         usable = self._with_warnings(where_computed(self._judged, F.col("error_codes").isNull()))
-        lists = [column for name in register.LISTS for column in _list_columns(name, self._releases.schema[name].dataType)]
+        schema = self._releases.schema
+        lists = [column for name in register.LISTS for column in _list_columns(name, schema[name].dataType)]
         return usable.select(
             *(field.name for field in register.FIELDS),
             "contractor_count",

@@ -54,7 +54,7 @@ def contractor_rules() -> tuple[Rule, ...]:
         Rule("W_WINNER_NAMES_MISMATCH", winners != contractors.winner_list(members)),
         Rule("W_CONTRACTOR_ID_MISSING", F.exists(members["contractor_source_id"], F.isnull)),
         Rule("W_CONTRACTOR_NAME_TRUNCATED", F.exists(members["display_name"], contractors.is_truncated)),
-        Rule("W_CONTRACTOR_DUPLICATE_MEMBER", F.array_size(members) < F.array_size("listed_firms")),
+        Rule("W_CONTRACTOR_DUPLICATE_MEMBER", F.array_size(members) < F.col("listed")),
     )
 
 

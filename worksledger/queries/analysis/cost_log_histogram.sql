@@ -1,6 +1,8 @@
 -- uses: ongoing_contracts
 WITH points AS (
-    SELECT is_delayed, log10(greatest(project_cost::DOUBLE, 1)) AS x FROM ongoing_contracts WHERE project_cost IS NOT NULL
+    SELECT is_delayed, log10(greatest(project_cost::DOUBLE, 1)) AS x
+    FROM ongoing_contracts
+    WHERE project_cost IS NOT NULL
 ),
 ranges AS (
     SELECT

@@ -72,3 +72,9 @@ def region_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash of each curated contract's business values, by which loads skip unchanged rows."""
     return inputs.curated_contracts(spark, data_dir, spread=True).select("contract_id", "record_hash")
+
+
+def curate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the staged contracts whose progress is impossible, for their offices to correct."""
+    stored = publish_table(Warehouse.scratch(spark), "curation_quarantine", curation.rejected(_staged(spark, data_dir)))
+    return stored.select("contract_id", "implementing_office", "status", "progress_pct", "error_codes")

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksledger.operators.loading import KEY, LOAD_COLUMNS, loadable, rejected, target_problems, with_load_errors
+from worksledger.operators.loading import (
+    KEY,
+    LOAD_COLUMNS,
+    loadable,
+    rejected,
+    slice_history,
+    target_problems,
+    with_load_errors,
+)
 from worksledger.plans import loading
 from worksledger.plans.layout import publish_table
 from worksledger.plans.partitioning import partition
@@ -95,3 +103,8 @@ def target_reconcile(spark: SparkSession, data_dir: str, month: Slice = BUSY_MON
     """What the target lacks, holds in another version or holds in excess: in full and for one month."""
     expected, target = loadable(with_load_errors(_batch(spark, data_dir))), _target(spark, data_dir)
     return target_problems(expected, target).union(target_problems(expected, target, month))
+
+
+def slice_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit log summed up per slice, to find those that keep failing or have gone stale."""
+    return slice_history(read_table(spark, data_dir, "partition_loads"))

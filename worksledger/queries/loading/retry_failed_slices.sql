@@ -17,8 +17,9 @@ offered AS (
 compared AS (
     SELECT
         offered.*,
-        coalesce(lag(offered.record_hash) OVER (PARTITION BY contract_id, is_accepted ORDER BY turn), target.record_hash)
-            AS hash_before
+        coalesce(
+            lag(offered.record_hash) OVER (PARTITION BY contract_id, is_accepted ORDER BY turn), target.record_hash
+        ) AS hash_before
     FROM offered LEFT JOIN loaded_contracts AS target USING (contract_id)
 )
 SELECT

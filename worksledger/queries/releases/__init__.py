@@ -50,3 +50,8 @@ def listing_release_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract by contract, whether the newest release agrees with the portal's listings."""
     listed = newest_records(read_records(read_pages(read_table(spark, data_dir, "landed_files", spread=True))))
     return releases.listing_crosscheck(latest_run(read_table(spark, data_dir, "raw_contracts")), listed)
+
+
+def release_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A checksum of each release that ignores row order, to notice one that was published twice."""
+    return profiling.release_fingerprints(read_table(spark, data_dir, "raw_contracts"))

@@ -1,5 +1,7 @@
 WITH texts AS (
-    SELECT run_id, if(typeof(COLUMNS(* EXCLUDE (run_id))) = 'VARCHAR', coalesce(COLUMNS(* EXCLUDE (run_id))::VARCHAR, ''), NULL)
+    SELECT
+        run_id,
+        if(typeof(COLUMNS(* EXCLUDE (run_id))) = 'VARCHAR', coalesce(COLUMNS(* EXCLUDE (run_id))::VARCHAR, ''), NULL)
     FROM raw_contracts
 )
 SELECT

@@ -1,6 +1,7 @@
 -- uses: published_rows
 WITH parts AS (
-    SELECT row_id, run_id, contract_id, generate_subscripts(parts, 1) AS place, trim(unnest(parts), $white_space) AS part
+    SELECT
+        row_id, run_id, contract_id, generate_subscripts(parts, 1) AS place, trim(unnest(parts), $white_space) AS part
     FROM (SELECT *, string_split(trim(contractor, $white_space), ' / ') AS parts FROM published_rows)
 ),
 firms AS (

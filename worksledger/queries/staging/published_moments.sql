@@ -19,10 +19,12 @@ moments AS (
             ['day', 'clock', 'seconds', 'fraction', 'sign', 'hours', 'minutes']
         ) AS iso,
         try_cast(
-            iso['day'] || ' ' || coalesce(nullif(iso['clock'], ''), '00:00') || coalesce(nullif(iso['seconds'], ''), ':00')
+            iso['day'] || ' ' || coalesce(nullif(iso['clock'], ''), '00:00')
+            || coalesce(nullif(iso['seconds'], ''), ':00')
             || iso['fraction'] AS TIMESTAMP
         ) - to_minutes(
-            if(iso['sign'] = '-', -1, 1) * coalesce(try_cast(iso['hours'] AS INT) * 60 + try_cast(iso['minutes'] AS INT), 0)
+            if(iso['sign'] = '-', -1, 1)
+            * coalesce(try_cast(iso['hours'] AS INT) * 60 + try_cast(iso['minutes'] AS INT), 0)
         ) AS as_iso,
         if(
             regexp_full_match(upper(text), '\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:[0-5]\d [AP]M'),

@@ -6,7 +6,8 @@ WITH items AS (
             'rows_in', 'rows_staged', 'rows_quarantined', 'contractor_member_rows', 'joint_ventures',
             'members_with_revoked_marker'
         ]) AS item,
-        unnest([1, staged, 1 - staged, staged * contractor_count, staged * is_joint_venture::INT, staged * revoked]) AS n
+        unnest([1, staged, 1 - staged, staged * contractor_count, staged * is_joint_venture::INT, staged * revoked])
+            AS n
     FROM (SELECT *, (error_codes IS NULL)::INT AS staged FROM judged_rows)
     UNION ALL
     SELECT run_id, 'quarantine', unnest(string_split(error_codes, '|')), 1 FROM judged_rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worksledger.operators import population
 from worksledger.plans import curation, landing
@@ -10,6 +11,7 @@ from worksledger.queries import inputs
 from worksledger.settings import JobRun
 from worksledger.sources import jsonstat, pxweb
 from worksledger.sources.layers import Warehouse
+from worksledger.sources.scratch import checkpointed
 from worksledger.sources.tables import latest_run, read_table, summary_table
 
 
@@ -56,3 +58,18 @@ def population_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, regions = read_table(spark, data_dir, "census_cells"), inputs.regions(spark, data_dir)
     by_code, by_label = (population.match_cells(cells, regions, mode) for mode in population.MATCH_MODES)
     return population.population_guards(by_code.unionByName(by_label), regions)
+
+
+def cube_population_guards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each decoded statistics response, in either format, could give the regions' population."""
+    cells = jsonstat_cells(spark, data_dir).unionByName(pxweb_cells(spark, data_dir))
+    regions = inputs.regions(spark, data_dir)
+    matched = population.match_cells(checkpointed(population.census_from_cubes(cells)), regions, "code")
+    return population.population_guards(matched, regions).select(
+        F.col("run_id").cast("bigint").alias("cube_id"),
+        "measures",
+        "regions_matched",
+        "regions_repeated",
+        "regions_without_value",
+        "verdict",
+    )

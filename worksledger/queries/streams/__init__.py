@@ -4,50 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worksledger.sources.layers import Layer, Warehouse
-from worksledger.sources.tables import read_table, stream_table
-from worksledger.streaming import changes, evolution, gaps, health, listings, quality
-from worksledger.streaming.commits import drain
-
-
-def _new_layer(spark: SparkSession) -> Layer:
-    return Warehouse.scratch(spark).layer("stream")
+from worksledger.sources.layers import Warehouse
+from worksledger.streaming import jobs
+from worksledger.streaming.changes import LIVE_CONTRACTS
+from worksledger.streaming.health import HOURLY_HEALTH
+from worksledger.streaming.listings import LISTED_CONTRACTS
 
 
 def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest listing pages as they land, keeping the newest record of every contract."""
-    ingested = drain(stream_table(spark, data_dir, "landed_files"), _new_layer(spark), listings.ingest_pages)
-    return listings.LISTED_CONTRACTS.read(ingested).select(
-        "contract_id", "source_name", "run_id", "page", "status", "budget", "progress", "times_seen"
-    )
+    listed = LISTED_CONTRACTS.read(jobs.LANDED_PAGES.run(Warehouse.scratch(spark), data_dir))
+    return listed.select("contract_id", "source_name", "run_id", "page", "status", "budget", "progress", "times_seen")
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest listing records while their fields change, and return the registry of schema versions."""
-    files = stream_table(spark, data_dir, "landed_files")
-    return drain(files, _new_layer(spark), evolution.ingest_evolving).read("fields")
+    return jobs.SCHEMA_EVOLUTION.run(Warehouse.scratch(spark), data_dir).read("fields")
 
 
 def stream_release_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each release's quarantine counts current while its rows arrive."""
-    rows = stream_table(spark, data_dir, "raw_contracts")
-    return drain(rows, _new_layer(spark), quality.count_release_rows).read("counts")
+    return jobs.RELEASE_QUALITY.run(Warehouse.scratch(spark), data_dir).read("counts")
 
 
 def stream_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed to a copy of the keyed target, and return the final table."""
-    layer = _new_layer(spark)
-    changes.adopt_contracts(layer, read_table(spark, data_dir, "loaded_contracts"))
-    applied = drain(stream_table(spark, data_dir, "contract_changes"), layer, changes.apply_changes)
-    return changes.LIVE_CONTRACTS.read(applied).drop("changed_at_utc")
+    return LIVE_CONTRACTS.read(jobs.CHANGE_UPSERT.run(Warehouse.scratch(spark), data_dir)).drop("changed_at_utc")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed's deliveries, distinct events and lag per shard and hour."""
-    blocks = health.event_blocks(stream_table(spark, data_dir, "contract_changes"))
-    return health.HOURLY_HEALTH.read(drain(blocks, _new_layer(spark), health.update_health))
+    return HOURLY_HEALTH.read(jobs.FEED_HEALTH.run(Warehouse.scratch(spark), data_dir))
 
 
 def stream_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of log offsets that the change feed never delivered."""
-    return drain(stream_table(spark, data_dir, "contract_changes"), _new_layer(spark), gaps.track_gaps).read("gaps")
+    return jobs.SEQUENCE_GAPS.run(Warehouse.scratch(spark), data_dir).read("gaps")

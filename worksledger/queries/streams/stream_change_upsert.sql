@@ -13,7 +13,8 @@ WITH winners AS (
 SELECT
     contract_id,
     if(is_deleted, NULL, COLUMNS([
-        'project_cost', 'physical_accomplishment', 'start_date', 'infra_year', 'is_delayed', 'status_name', 'record_hash'
+        'project_cost', 'physical_accomplishment', 'start_date', 'infra_year', 'is_delayed', 'status_name',
+        'record_hash'
     ])),
     is_deleted, change_id AS last_change_id
 FROM winners

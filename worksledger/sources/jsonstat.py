@@ -58,7 +58,8 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
         "sparse": at(dataset, "value", "map<string,variant>"),
     }
     categories = F.transform(
-        "dimension_ids", lambda name: let(at(F.col("described")[name], "category"), lambda entry: _categories(entry, name))
+        "dimension_ids",
+        lambda name: let(at(F.col("described")[name], "category"), lambda entry: _categories(entry, name)),
     )
     is_valid = (
         (at(dataset, "class", "string") == "dataset")

@@ -65,8 +65,8 @@ def _cell(item: Column, label_indexes: Column) -> Column:
 
 
 def _is_sound(cell: Column) -> Column:
-    fits_dimensions = (F.array_size(cell["codes"]) == F.array_size("dimension_ids")) & ~F.exists(cell["labels"], F.isnull)
-    return fits_dimensions & (cell["cell_value"].isNotNull() | cell["is_missing"])
+    has_all_keys = F.array_size(cell["codes"]) == F.array_size("dimension_ids")
+    return has_all_keys & ~F.exists(cell["labels"], F.isnull) & (cell["cell_value"].isNotNull() | cell["is_missing"])
 
 
 def _selection_outcome(item: Column) -> Column:
@@ -119,7 +119,8 @@ def _checking_steps() -> tuple[dict[str, Column], ...]:
     )
     counted = F.when(holds(F.col("expected_rows") == F.col("actual_rows")), "complete").otherwise("wrong_count")
     return (
-        {"actual_rows": F.array_size("table_cells").cast("bigint"), "selections": F.transform(query, _selection_outcome)},
+        {"actual_rows": F.array_size("table_cells").cast("bigint")},
+        {"selections": F.transform(query, _selection_outcome)},
         {"obstacle": obstacle},
         {"expected_rows": F.when(F.col("obstacle").isNull(), product(F.col("selections.selected")))},
         {"verdict": F.coalesce("obstacle", counted)},
@@ -150,7 +151,8 @@ def completeness(responses: DataFrame) -> DataFrame:
 def read_cells(responses: DataFrame) -> DataFrame:
     """One labelled row per data item. One unknown code or bad figure voids its whole response."""
     tables = _decoded(responses.where(F.col("response_format") == FORMAT))
-    cells = tables.select("cube_id", "dimension_ids", F.posexplode(_or_none(F.col("table_cells"))).alias("index", "cell"))
-    return cells.select(
-        "cube_id", F.col("index").cast("bigint").alias("cell_index"), "dimension_ids", "cell.codes", "cell.labels", "cell.cell_value"
+    items = F.posexplode(_or_none(F.col("table_cells"))).alias("index", "cell")
+    cell_index = F.col("index").cast("bigint").alias("cell_index")
+    return tables.select("cube_id", "dimension_ids", items).select(
+        "cube_id", cell_index, "dimension_ids", "cell.codes", "cell.labels", "cell.cell_value"
     )

@@ -20,6 +20,8 @@ CSV_DIALECT = {
     **ISO_TEXT,
     "header": "true",
     "escape": '"',
+    # The default is the NUL character, which a reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -12,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from worksledger.sources.layers import Draft, Layer, Report, Version
 
 BatchWriter = Callable[[Draft, DataFrame], Report]
 
 
-def start(stream: DataFrame, layer: Layer, write_batch: BatchWriter, every: str | None = None) -> StreamingQuery:
+def run_stream(stream: DataFrame, layer: Layer, write_batch: BatchWriter, every: str | None = None) -> Version:
     """Commit a version per micro-batch: ``every`` so often, or else until nothing is waiting."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -31,11 +30,6 @@ def start(stream: DataFrame, layer: Layer, write_batch: BatchWriter, every: str
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{layer.path}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(commit).trigger(**trigger).start()
-
-
-def drain(stream: DataFrame, layer: Layer, write_batch: BatchWriter) -> Version:
-    """Process everything that has arrived since the checkpoint, and return the layer as it then is."""
-    start(stream, layer, write_batch).awaitTermination()
+    writer.foreachBatch(commit).trigger(**trigger).start().awaitTermination()
     # A stream in which nothing has arrived yet still gets its tables, empty.
     return layer.create(lambda draft: write_batch(draft, layer.spark.createDataFrame([], stream.schema)))
