@@ -117,4 +117,5 @@ def test_each_invariant_finds_its_own_damage(spark, regions):
         }
     )
     single = dict.fromkeys(["progress_range", "award_savings", "award_pct", "delay_rule", "region_flag"], 1)
-    assert by_key(check_invariants(damaged), "check_name", "violations") == {"unique_ids": 2, "record_hash": 6, **single}
+    violations = by_key(check_invariants(damaged), "check_name", "violations")
+    assert violations == {"unique_ids": 2, "record_hash": 6, **single}

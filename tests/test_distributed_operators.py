@@ -95,6 +95,7 @@ def test_components_of_long_chains_cycles_and_hubs(as_if_large, spark):
 
 def test_partners_on_huge_overlapping_ventures_are_counted_without_listing_them(spark):
     ventures = {"big": range(6000), "bigger": range(3000, 10_000), "inside": [1, 2], "across": [1, 9999, 20_000]}
+    ventures |= {f"medium {start}": [1, *range(start, 12_000, 500)] for start in range(2, 40)}
     members = [rows.member(name, at, firm) for name, firms in ventures.items() for at, firm in enumerate(firms)]
     seats = defaultdict(list)
     for row in members:

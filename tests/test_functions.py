@@ -55,7 +55,8 @@ def test_integers_are_exact_to_64_bits(check):
 
 
 def test_booleans(check):
-    check(parsing.parse_boolean, {"TRUE": True, "t": True, "Yes": True, "0": False, "No": False, "Y": None, "1.0": None})
+    good = {"TRUE": True, "t": True, "Yes": True, "0": False, "No": False}
+    check(parsing.parse_boolean, good | dict.fromkeys(["Y", "1.0"]))
 
 
 def test_datetimes(check):
@@ -138,7 +139,8 @@ def test_record_hash_spells_each_type_one_way(spark):
     }
     schema = ", ".join(f"c{position} {data_type}" for position, data_type in enumerate(values))
     table = spark.createDataFrame([[value for value, _ in values.values()]], schema)
-    hashed = table.select(hashing.record_hash((field.name, field.dataType) for field in table.schema)).first()[0]
+    columns = tuple((field.name, field.dataType) for field in table.schema)
+    hashed = table.select(hashing.record_hash(columns)).first()[0]
     assert hashed == digest("\x1f".join(spelling for _, spelling in values.values()))
 
 
@@ -168,4 +170,5 @@ def test_bisection_finds_what_a_dictionary_finds(apply):
         return F.transform(F.sequence(F.lit(-1), F.lit(40)), lambda key: nested.look_up(index, key))
 
     positions = [{key: position for position, key in enumerate(keys)} for keys in key_lists]
-    assert apply(find_all, key_lists, "array<int>") == [[known.get(key) for key in range(-1, 41)] for known in positions]
+    expected = [[known.get(key) for key in range(-1, 41)] for known in positions]
+    assert apply(find_all, key_lists, "array<int>") == expected

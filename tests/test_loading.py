@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
-import pytest
+from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_same_rows, by_key, run_sql
@@ -60,6 +60,14 @@ def test_a_load_writes_and_stamps_only_what_changed(spark, warehouse):
     assert version.report["rejections"] == dict.fromkeys(codes, 1) and version.report["target_rows"] == 5
 
 
+def test_a_batch_takes_on_the_column_types_of_the_target(spark, warehouse):
+    loading.adopt_target(warehouse, rows.frame(spark, "loaded_contracts", [rows.loaded("old")]))
+    batch = rows.frame(spark, "load_batch", [rows.offered("new")]).withColumn("project_cost", F.lit(12.5))
+    loading.load(warehouse, batch, JobRun("today"))
+    costs = by_key(loading.read_target(warehouse), "contract_id", "project_cost")
+    assert costs == {"old": 1000, "new": Decimal("12.5")}
+
+
 def test_a_load_that_breaks_is_logged_and_leaves_the_target_alone(spark, warehouse, monkeypatch):
     job, batch = JobRun("today"), rows.frame(spark, "load_batch", [rows.offered("new", start_date=date(2020, 1, 1))])
     loading.adopt_target(warehouse, rows.frame(spark, "loaded_contracts", [rows.loaded("old")]))

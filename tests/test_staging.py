@@ -67,7 +67,8 @@ def test_staging_publishes_contracts_members_quarantine_and_report(warehouse, re
 
     contracts = staged.read("contracts")
     assert by_key(contracts, "contract_id", "warning_codes") == {name: codes for name, (_, codes) in WARNINGS.items()}
-    typed = by_key(contracts, "contract_id", "abc_php", "amount_paid_php", "start_date", "date_of_award", "staged_at_utc")
+    columns = ("abc_php", "amount_paid_php", "start_date", "date_of_award", "staged_at_utc")
+    typed = by_key(contracts, "contract_id", *columns)
     assert typed["clean"] == (4950000.0, 0.0, date(2023, 5, 24), datetime(2023, 5, 1, 9, 30), rows.NOON)
 
     partners = staged.read("members").where(F.col("contract_id") == "joint")
@@ -78,7 +79,8 @@ def test_staging_publishes_contracts_members_quarantine_and_report(warehouse, re
     assert quarantine.select(release.columns).exceptAll(release).count() == 0
 
     assert_same_rows(staged.read("report").collect(), Staging(release).report().collect())
-    assert [staged.report[name] for name in ("rows_in", "rows_out", "rows_quarantined", "member_rows")] == [17, 12, 5, 10]
+    counts = ("rows_in", "rows_out", "rows_quarantined", "member_rows")
+    assert [staged.report[name] for name in counts] == [17, 12, 5, 10]
     assert stage(warehouse, rows.RUN, GivenTable(release.repartition(3)), JOB).reused
 
 
@@ -103,7 +105,8 @@ def test_staging_shuffles_no_rows_and_runs_no_python(release):
 
 def test_another_register_needs_only_its_fields(spark):
     table = spark.createDataFrame([("a", "1,5", 2.0), ("b", "x", 2.5)], "key string, price string, units double")
-    typing = Typing.of(table, [Field("key", Kind.TEXT), Field("price", Kind.NUMBER, "cost"), Field("units", Kind.INTEGER)])
+    fields = [Field("key", Kind.TEXT), Field("price", Kind.NUMBER, "cost"), Field("units", Kind.INTEGER)]
+    typing = Typing.of(table, fields)
     typed = typing.apply(table).withColumn("errors", sorted_codes(typing.errors))
     assert by_key(typed, "key", "cost", "units", "errors") == {
         "a": (15.0, 2, None),

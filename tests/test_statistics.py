@@ -74,9 +74,9 @@ def test_jsonstat_cells_come_back_from_every_encoding(spark):
         dataset(index=None),
         unlabelled,
     ]
-    responses = rows.frame(spark, "stat_cubes", [rows.response(at, "json-stat2", body) for at, body in enumerate(bodies)])
+    responses = [rows.response(at, "json-stat2", body) for at, body in enumerate(bodies)]
     assert_same_rows(
-        jsonstat.read_cells(responses).collect(),
+        jsonstat.read_cells(rows.frame(spark, "stat_cubes", responses)).collect(),
         cells_of(0, DIMENSIONS, [1.0, 2.5, 30.0, None, None, None])
         + cells_of(1, DIMENSIONS, [-1.0, None, None, None, None, 7.0])
         + cells_of(2, DIMENSIONS, map(float, range(6)))

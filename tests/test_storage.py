@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, physical_plan, run_sql
-from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput
+from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput, SchemaMismatch
 from worksledger.plans import formats, layout
 from worksledger.plans.export import export_sample
 from worksledger.plans.partitioning import partition
@@ -79,6 +79,13 @@ def test_lost_and_garbled_files_are_noticed(spark, warehouse, damage):
         table.verified()
 
 
+def test_rows_of_other_types_cannot_be_appended(spark, warehouse):
+    layer = warehouse.layer("things")
+    layer.publish(_writes(spark.range(1)))
+    with pytest.raises(SchemaMismatch):
+        layer.publish(lambda draft: {"rows": draft.append("numbers", spark.sql("SELECT 'x' AS id")).rows})
+
+
 def test_a_fingerprint_sees_values_but_not_their_order(spark):
     def fingerprint(*values):
         return fingerprint_of(spark.createDataFrame(list(values), "a string, b string"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,6 +14,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import quoted
 
 FIELD_SEPARATOR = "\x1f"
@@ -54,7 +53,8 @@ def _without_trailing_zeros(text: Column) -> Column:
     return F.when(short.endswith("."), F.concat(short, F.lit("0"))).otherwise(short)
 
 
-def record_hash(columns: Iterable[tuple[str, DataType]]) -> Column:
+@built_once
+def record_hash(columns: tuple[tuple[str, DataType], ...]) -> Column:
     """The SHA-256 of the named columns' canonical texts. A null is empty and keeps its place."""
     empty = F.lit("")
     texts = (F.coalesce(canonical_text(F.col(name), data_type), empty) for name, data_type in columns)

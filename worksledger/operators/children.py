@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions import contractors
 from worksledger.functions.nested import first_item, let, record
 from worksledger.functions.numeric import is_finite
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import clean_text
 from worksledger.operators.rules import where_computed
 
@@ -19,7 +18,7 @@ def with_members(frame: DataFrame) -> DataFrame:
     return frame.withColumn("firms", _parsed_firms()).select("*", "firms.*").drop("firms")
 
 
-@cache
+@built_once
 def _parsed_firms() -> Column:
     return let(
         contractors.listed_firms(F.col("contractor_raw")),

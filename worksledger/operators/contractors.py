@@ -92,8 +92,9 @@ def _partner_counts(shared: DataFrame) -> DataFrame:
     """The exact number of distinct partners of each firm, without pairing up large ventures.
 
     Firms that sit on exactly the same large contracts form a circle and have the same partners
-    there, so those are counted circle by circle. Partners on small contracts, a bounded number per
-    seat, are then added unless a large contract has counted them already.
+    there: everyone on the largest of those contracts, which is the circle's anchor and is counted
+    by its size alone, and the circles that it meets elsewhere. Partners on small contracts, a
+    bounded number per seat, are added unless they have been counted already.
     """
     large, small = shared.where(F.col("firms") > SMALL_VENTURE), shared.where(F.col("firms") <= SMALL_VENTURE)
     listed = (
@@ -103,21 +104,35 @@ def _partner_counts(shared: DataFrame) -> DataFrame:
         .select("node", F.explode(F.array_remove("nodes", F.col("node"))).alias("partner"))
         .distinct()
     )
-    circles = checkpointed(large.groupBy("node").agg(digest_sums(sha256("contract_id")).alias("circle")))
+    circles = checkpointed(
+        large.groupBy("node").agg(
+            digest_sums(sha256("contract_id")).alias("circle"),
+            F.max_by("contract_id", F.struct("firms", "contract_id")).alias("anchor"),
+            F.max("firms").alias("on_anchor"),
+        )
+    )
     if circles.isEmpty():
         return listed.groupBy("node").agg(F.count("*").alias("partners"))
 
-    seated = join_skewed(large, circles, ["node"], "inner").select("contract_id", "circle").distinct()
-    meeting = ["circle", "other_circle"]
-    together = seated.join(seated.toDF("contract_id", "other_circle"), "contract_id")
-    met = checkpointed(together.select(*meeting).distinct())
+    seated = checkpointed(join_skewed(large, circles, ["node"]).select("contract_id", "circle", "anchor").distinct())
+    attendance = seated.select("contract_id", F.col("circle").alias("other_circle"))
+
+    def off_the_anchor(meetings: DataFrame) -> DataFrame:
+        return join_lookup(meetings, attendance.toDF("anchor", "other_circle"), ["anchor", "other_circle"], "left_anti")
+
+    elsewhere = seated.where(F.col("contract_id") != F.col("anchor")).join(attendance, "contract_id")
+    met = checkpointed(off_the_anchor(elsewhere).select("circle", "other_circle").distinct())
     sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
-    reach = join_skewed(met, sizes, ["other_circle"]).groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
-    on_large = join_lookup(circles, reach, ["circle"]).select("node", "partners")
+    reach = join_lookup(met, sizes, ["other_circle"]).groupBy("circle").agg(F.sum("count").alias("elsewhere"))
+    on_large = join_lookup(circles, reach, ["circle"]).select(
+        "node", (F.col("on_anchor") - 1 + F.zeroifnull("elsewhere")).alias("partners")
+    )
 
-    placed = join_lookup(join_lookup(listed, circles, ["node"]), circles.toDF("partner", "other_circle"), ["partner"])
-    on_small_only = join_lookup(placed, met, meeting, "left_anti").select("node", F.lit(1).alias("partners"))
-    return on_large.union(on_small_only).groupBy("node").agg(F.sum("partners").alias("partners"))
+    partner_circles = circles.select(F.col("node").alias("partner"), F.col("circle").alias("other_circle"))
+    placed = join_skewed(join_skewed(checkpointed(listed), circles, ["node"]), partner_circles, ["partner"])
+    on_small_only = join_lookup(off_the_anchor(placed), met, ["circle", "other_circle"], "left_anti")
+    counts = on_large.union(on_small_only.select("node", F.lit(1)))
+    return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
 def identity_groups(members: DataFrame) -> DataFrame:

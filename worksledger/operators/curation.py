@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.types import DataType
 from worksledger.functions import contracts as business
 from worksledger.functions.hashing import record_hash
 from worksledger.functions.parsing import date_literal
+from worksledger.functions.reuse import built_once
 from worksledger.operators.joins import join_lookup, side_by_side
 from worksledger.operators.regions import match_labels, with_region
 from worksledger.operators.rules import Rule, codes_in_order, merge_codes
@@ -55,7 +55,7 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.where(outside).select(F.lit(OUT_OF_RANGE).alias("error_codes"), "*")
 
 
-@cache
+@built_once
 def derived_metrics(amount_type: DataType) -> dict[str, Column]:
     """The award metrics and the delay flag in terms of curated columns, by column name."""
     approved, awarded = F.col("abc_php"), F.col("award_amount_php")
@@ -78,13 +78,10 @@ def region_matches(staged: DataFrame, regions: DataFrame, settings: Settings = D
     return match_labels(staged, "region", regions, settings.region_aliases).withColumnRenamed("rows", "contracts")
 
 
-_cached_record_hash = cache(record_hash)
-
-
 def business_hash(contracts: DataFrame) -> Column:
     """The record hash for a frame that has all ``BUSINESS_COLUMNS``."""
     schema = contracts.schema
-    return _cached_record_hash(tuple((name, schema[name].dataType) for name in BUSINESS_COLUMNS))
+    return record_hash(tuple((name, schema[name].dataType) for name in BUSINESS_COLUMNS))
 
 
 def curate(staged: DataFrame, matches: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:

@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions import parsing
 from worksledger.functions.numeric import without_nan
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import clean_text
 from worksledger.operators.rules import Rule
 
@@ -102,7 +102,7 @@ class Typing:
     @classmethod
     def of(cls, frame: DataFrame, fields: Sequence[Field]) -> Typing:
         delivered = dict(frame.dtypes)
-        return _cached_typing(tuple(fields), tuple(delivered[field.source] for field in fields))
+        return _typing(tuple(fields), tuple(delivered[field.source] for field in fields))
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """One typed column per field. The frame's own columns stay available through ``raw``.
@@ -138,7 +138,9 @@ class Typing:
         return moment.cast("date") if field.kind is Kind.DATE else moment
 
 
-_cached_typing = cache(Typing)
+@built_once
+def _typing(fields: tuple[Field, ...], delivered: tuple[str, ...]) -> Typing:
+    return Typing(fields, delivered)
 
 
 def with_types(frame: DataFrame, fields: Sequence[Field]) -> DataFrame:

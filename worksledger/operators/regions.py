@@ -71,7 +71,7 @@ def match_labels(
     )
     is_direct = ~F.col("match_key").startswith(ALIAS_PREFIX)
     candidates = (
-        join_lookup(keyed, _regions_by_key(regions, aliases), ["match_key"])
+        keyed.join(_regions_by_key(regions, aliases), "match_key", "left")
         .groupBy("region_label", "rows")
         .agg(
             F.coalesce(F.min(F.when(is_direct, F.col("first"))), F.min("first")).alias("first"),

@@ -7,7 +7,6 @@ read; everything else is kept and flagged.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql.types import DataType
 
 from worksledger import register
 from worksledger.functions.nested import to_canonical_json
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import clean_text
 from worksledger.operators import warnings
 from worksledger.operators.children import with_members
@@ -92,7 +92,7 @@ def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
-@cache
+@built_once
 def _list_columns(name: str, data_type: DataType) -> Sequence[Column]:
     return list_summary(raw(name), name, data_type)
 

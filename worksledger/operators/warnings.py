@@ -6,7 +6,6 @@ They look at a frame typed by ``register.FIELDS``. Rules hold no data, so they a
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,13 @@ from worksledger.functions import contractors
 from worksledger.functions.contracts import FOR_PROCUREMENT, STATUSES, is_impossible_progress
 from worksledger.functions.numeric import without_nan
 from worksledger.functions.parsing import parse_plain_number
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import clean_text, holds
 from worksledger.operators.fields import raw
 from worksledger.operators.rules import Rule, codes_in_order, split_codes
 
 
-@cache
+@built_once
 def value_rules() -> tuple[Rule, ...]:
     """Unknown status, impossible progress, negative amounts, stray coordinates, ends before starts."""
     status, latitude, longitude = F.col("status"), F.col("latitude"), F.col("longitude")
@@ -39,7 +39,7 @@ def value_rules() -> tuple[Rule, ...]:
     )
 
 
-@cache
+@built_once
 def contractor_rules() -> tuple[Rule, ...]:
     """A contractor field that is missing, incomplete, cut short or at odds with the winner names.
 
@@ -70,7 +70,7 @@ def copy_rules(releases: DataFrame) -> tuple[Rule, ...]:
     )
 
 
-@cache
+@built_once
 def _disagree(copy: str, original: str, both_doubles: bool) -> Column:
     if both_doubles:
         return ~without_nan(raw(copy)).eqNullSafe(without_nan(raw(original)))

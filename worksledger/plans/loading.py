@@ -72,9 +72,12 @@ def _last_load_id(audit_log: Version) -> int:
     return audit_log.report.get("last_load_id", 0)
 
 
-def _as_loaded(rows: DataFrame, job: JobRun) -> DataFrame:
-    loaded_at = timestamp_literal(job.started_at).alias("loaded_at_utc")
-    return rows.select(*LOAD_COLUMNS, F.lit(job.run_id).alias("load_run_id"), loaded_at)
+def _upsert(draft: Draft, rows: DataFrame, job: JobRun) -> None:
+    """Write changed rows with the load's stamp, in the column types that the target already has."""
+    types = draft.base.tables.get(TARGET.name, rows).schema
+    values = (F.col(name).cast(types[name].dataType) for name in LOAD_COLUMNS)
+    stamp = F.lit(job.run_id).alias("load_run_id"), timestamp_literal(job.started_at).alias("loaded_at_utc")
+    TARGET.upsert(draft, rows.select(*values, *stamp))
 
 
 def _write_quarantine(draft: Draft, judged: DataFrame, job: JobRun) -> Report:
@@ -99,7 +102,7 @@ def load(warehouse: Warehouse, batch: DataFrame, job: JobRun, inputs: Mapping[st
         changed = compared_with(draft.base).observe(actions, *counts).where(F.col("action") != UNCHANGED)
         _, quarantine, rows_read = in_parallel(
             warehouse.spark,
-            lambda: TARGET.upsert(draft, _as_loaded(changed, job)),
+            lambda: _upsert(draft, changed, job),
             lambda: _write_quarantine(draft, judged, job),
             batch.count,
         )
@@ -170,7 +173,7 @@ def retry_failed_slices(warehouse: Warehouse, batch: DataFrame, job: JobRun) ->
         )
         _, quarantine, written = in_parallel(
             warehouse.spark,
-            lambda: TARGET.upsert(draft, _as_loaded(loading.last_changes(accepted), job)),
+            lambda: _upsert(draft, loading.last_changes(accepted), job),
             lambda: _write_quarantine(draft, judged, job),
             lambda: draft.write("slices", outcomes),
         )

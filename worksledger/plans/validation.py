@@ -48,8 +48,10 @@ class _StoredRelease:
     intact: dict[tuple[str, str], bool]
 
     @classmethod
-    def read_back(cls, warehouse: Warehouse, run_id: str) -> _StoredRelease:
+    def read_back(cls, warehouse: Warehouse, run_id: str, with_target: bool) -> _StoredRelease:
         layers = {name: warehouse.layer(name, run_id).current() for name in CHAIN}
+        if with_target:
+            layers[layout.TARGET] = warehouse.layer(layout.TARGET).current()
         tables = {(layer, name): table for layer, version in layers.items() for name, table in version.tables.items()}
         verdicts = in_parallel(warehouse.spark, *(table.is_intact for table in tables.values()))
         return cls(layers, dict(zip(tables, verdicts)))
@@ -94,8 +96,9 @@ class _StoredRelease:
         violations = violation_counts(self.layers[layout.CURATED].read("contracts")).first()
         return {check: Counts(0, violations[check]) for check in CALCULATION_CHECKS}
 
-    def target(self, target: Version, scope: Slice | None) -> Findings:
-        if not self.has(layout.CURATED):
+    def target(self, scope: Slice | None) -> Findings:
+        target = self.layers.get(layout.TARGET)
+        if target is None or not self.has(layout.CURATED) or (target.exists and not self.has(layout.TARGET)):
             return {}
         curated = self.layers[layout.CURATED].read("contracts")
         expected = loading.loadable(loading.with_load_errors(curated))
@@ -123,12 +126,10 @@ def validate(
     A check whose input is absent or has failed its checksum is skipped, since its result would
     mean nothing.
     """
-    release = _StoredRelease.read_back(warehouse, run_id)
+    release = _StoredRelease.read_back(warehouse, run_id, check_target)
     inspections = [release.integrity, release.lineage, release.accounting, release.population, release.calculations]
-    if check_target:
-        inspections.append(lambda: release.target(warehouse.layer(layout.TARGET).current(), scope))
     findings: Findings = {}
-    for part in in_parallel(warehouse.spark, *inspections):
+    for part in in_parallel(warehouse.spark, *inspections, lambda: release.target(scope)):
         findings |= part
     statuses = {check: _status(check, findings.get(check)) for check in CHECKS}
     rows = [

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from worksledger.functions import documents
 from worksledger.functions.documents import at
 from worksledger.functions.nested import let, look_up, product, record, sorted_index
 from worksledger.functions.parsing import parse_plain_number
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import strip
 
 FORMAT = "json-stat2"
@@ -48,7 +47,7 @@ def _figure(value: Column) -> Column:
     return parse_plain_number(strip(value.try_cast("string")))
 
 
-@cache
+@built_once
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
     dataset, dense, sparse, sizes = map(F.col, ("dataset", "dense", "sparse", "sizes"))
     parts = {
@@ -86,7 +85,7 @@ def with_datasets(responses: DataFrame) -> DataFrame:
     return responses
 
 
-@cache
+@built_once
 def _batch_of_cells() -> Column:
     def cell(position: Column) -> Column:
         def category(of_dimension: Column, stride: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput
+from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput, SchemaMismatch
 from worksledger.functions.hashing import checksum, row_hash
 from worksledger.session import in_parallel
 from worksledger.sources.files import Files, NewFolder
@@ -270,8 +270,10 @@ class Draft:
 
     def append(self, name: str, frame: DataFrame) -> StoredTable:
         """Add rows to what the table held before, and return only the added part."""
-        added = self.write(name, frame)
-        earlier = self.base.tables[name].segments if name in self.base.tables else ()
+        before = self.base.tables.get(name)
+        if before and frame.dtypes != [(column.name, column.dataType.simpleString()) for column in before.schema]:
+            raise SchemaMismatch(f"{name} holds {before.schema.simpleString()}, not {frame.schema.simpleString()}")
+        added, earlier = self.write(name, frame), before.segments if before else ()
         filled = tuple(segment for segment in earlier + added.segments if segment.rows)
         self.tables[name] = replace(added, segments=filled or added.segments)
         return added

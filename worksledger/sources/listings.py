@@ -6,13 +6,12 @@ written order, and the records and totals are picked out of that list.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions import documents
 from worksledger.functions.nested import first_item, let, record
+from worksledger.functions.reuse import built_once
 
 # How the portal names its pages, and the keys under which it has published each thing so far.
 PAGE_NAME = r"\Aprojects/page_([0-9]{5})\.json\z"
@@ -83,7 +82,7 @@ def _has_empty_list(objects: Column) -> Column:
     return F.exists(objects, lambda members: F.exists(keys, lambda key: is_empty(members, key)))
 
 
-@cache
+@built_once
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
     values, objects = F.col("values"), F.col("objects")
     return (

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions.documents import at, parse_document, without_byte_order_mark
 from worksledger.functions.nested import first_item, let, look_up, product, record, sorted_index
 from worksledger.functions.parsing import parse_plain_number
+from worksledger.functions.reuse import built_once
 from worksledger.functions.text import holds, strip
 
 FORMAT = "json"
@@ -84,7 +83,7 @@ def _selection_outcome(item: Column) -> Column:
     return let(_variable_called(item["code"]), outcome)
 
 
-@cache
+@built_once
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
     items = let(
         F.transform(F.transform("dimension_ids", _variable_called), _label_index),
@@ -109,7 +108,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
     )
 
 
-@cache
+@built_once
 def _checking_steps() -> tuple[dict[str, Column], ...]:
     query = parse_document(F.col("request_query")).try_cast(QUERY_TYPE)
     obstacle = (

@@ -94,9 +94,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its agreed schema. Ask for ``spread`` before costly per-row work."""
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread_small_table(table, path) if spread else table
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _spread_if_small(table, table, table_path(data_dir, name)) if spread else table
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -112,26 +111,25 @@ def require_columns(found: Iterable[str], agreed: Iterable[str]) -> None:
         raise SchemaMismatch(f"missing columns {sorted(agreed - found)}, unexpected {sorted(found - agreed)}")
 
 
-def _spread_small_table(table: DataFrame, path: str) -> DataFrame:
-    """Share out a table that has too few splits to occupy the cores. Large ones are not shuffled."""
+def _spread_if_small(rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of a table whose splits would leave most cores idle. Others are not shuffled."""
     spark = table.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, len(table.inputFiles())
-    if files >= cores:
-        return table
+    if files * 2 >= cores:
+        return rows
     size = Files(spark, path).size(path)
     splits = max(files, size // byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
     tasks = min(cores, size // MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks > splits else table
+    return rows.repartition(tasks) if tasks > splits * 2 else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: Any) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, **options: Any) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with the file source's options."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    if Files(spark, path).is_file(path):
-        # The file source takes folders and patterns only, so name a single file by a pattern.
-        return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return reader.parquet(path)
+    # The file source takes folders and patterns only, so a single file is named by a pattern.
+    watched = table_path(data_dir, f"{{{name}}}") if Files(spark, path).is_file(path) else path
+    stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(watched)
+    return _spread_if_small(stream, read_table(spark, data_dir, name), path) if spread else stream
 
 
 def latest_run_id(table: DataFrame, column: str = "run_id") -> str | None:

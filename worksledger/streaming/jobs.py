@@ -19,13 +19,18 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``prepare`` shapes the stream before it is cut into batches; ``seed`` fills a new layer."""
+    """A table to follow and the writer of its micro-batches.
+
+    ``prepare`` shapes the stream before it is cut into batches, ``seed`` fills a new layer, and
+    ``parses`` says that the work per row is worth sharing out even a small input.
+    """
 
     name: str
     table: str
     write_batch: BatchWriter
     prepare: Callable[[DataFrame], DataFrame] | None = None
     seed: Callable[[Layer, str], Version] | None = None
+    parses: bool = False
 
     def run(self, warehouse: Warehouse, data_dir: str, every: str | None = None, **source_options: Any) -> Version:
         """Go on from the job's checkpoint in a warehouse: ``every`` so often, or until nothing waits."""
@@ -33,7 +38,7 @@ class StreamJob:
         if self.seed:
             self.seed(layer, data_dir)
         options = source_options or {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-        stream = stream_table(warehouse.spark, data_dir, self.table, **options)
+        stream = stream_table(warehouse.spark, data_dir, self.table, spread=self.parses and not every, **options)
         return run_stream(self.prepare(stream) if self.prepare else stream, layer, self.write_batch, every)
 
 
@@ -41,9 +46,9 @@ def _copy_target(layer: Layer, data_dir: str) -> Version:
     return changes.adopt_contracts(layer, read_table(layer.spark, data_dir, "loaded_contracts"))
 
 
-LANDED_PAGES = StreamJob("landed-pages", "landed_files", listings.ingest_pages)
-SCHEMA_EVOLUTION = StreamJob("schema-evolution", "landed_files", evolution.ingest_evolving)
-RELEASE_QUALITY = StreamJob("release-quality", "raw_contracts", quality.count_release_rows)
+LANDED_PAGES = StreamJob("landed-pages", "landed_files", listings.ingest_pages, parses=True)
+SCHEMA_EVOLUTION = StreamJob("schema-evolution", "landed_files", evolution.ingest_evolving, parses=True)
+RELEASE_QUALITY = StreamJob("release-quality", "raw_contracts", quality.count_release_rows, parses=True)
 CHANGE_UPSERT = StreamJob("change-upsert", "contract_changes", changes.apply_changes, seed=_copy_target)
 FEED_HEALTH = StreamJob("feed-health", "contract_changes", health.update_health, prepare=health.event_blocks)
 SEQUENCE_GAPS = StreamJob("sequence-gaps", "contract_changes", gaps.track_gaps)
