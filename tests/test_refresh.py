@@ -162,6 +162,11 @@ def test_analysis_and_export_work_from_the_stored_layers(refreshed, run):
     assert exported["sample_rows"] == 2
 
 
+def test_an_existing_target_is_adopted_only_once(run, awkward_dir):
+    first, second = (run("adopt", "--data", awkward_dir) for _ in range(2))
+    assert (first["target_rows"], first["reused"], second["reused"]) == (70, False, True)
+
+
 def test_downloads_are_landed_from_disk(run, tmp_path):
     rows.write_deliveries(tmp_path / "inbox", [rows.page(1, [rows.listed("A")]), rows.page(2, {"records": []})])
     assert run("land-files", "--deliveries", str(tmp_path / "inbox"))["stored"] == 2

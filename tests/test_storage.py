@@ -102,6 +102,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, ware
         version = layer.publish(lambda draft, upserted=upserted: {"written": keyed.upsert(draft, upserted).rows})
         expected |= dict.fromkeys(ids, step)
         assert by_key(keyed.read(version), "id", "step") == expected
+        some = by_key(keyed.candidates_for(version, spark.range(2, 5)), "id", "step")
+        assert some == {key: expected[key] for key in range(2, 5)}
         segments.append(len(version.tables["rows"].segments))
     assert segments == [1, 2, 3, 3, 4, 1, 1]
 

@@ -156,6 +156,13 @@ def _partition(call: Invocation) -> Version:
     return call.refresh(after=layout.CURATED).partition(call.arguments.rebuild)
 
 
+@command("adopt", "--data", "--warehouse")
+def _adopt(call: Invocation) -> Version:
+    """Start the target and its audit log as copies of existing tables."""
+    loading.adopt_audit_log(call.warehouse, call.table("partition_loads"))
+    return loading.adopt_target(call.warehouse, call.table("loaded_contracts"))
+
+
 @command("load", "--warehouse", "--run-id")
 def _load(call: Invocation) -> Version:
     """Upsert all curated contracts into the target."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
@@ -33,7 +33,7 @@ def join_by_size(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int, how: str = "left"
 ) -> DataFrame:
     """``join_lookup`` for a lookup that is already known to take no more than ``max_bytes``."""
-    if max_bytes <= byte_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    if _fits_broadcast(facts.sparkSession, max_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_skewed(facts, lookup, keys, how)
 
@@ -53,6 +53,11 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.where(~is_hot).join(lookup, keys, how).unionByName(hot)
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Measure whether a frame may be broadcast."""
+    return _fits_broadcast(frame.sparkSession, frame.agg(total_bytes(frame.schema)).first()[0])
+
+
 def with_repeated_flag(frame: DataFrame, keys: Sequence[str], flag: str = "is_repeated") -> DataFrame:
     """Flag every row whose non-null key occurs more than once, the first copy included.
 
@@ -70,6 +75,10 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 
+def _fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def _key_hash(facts: DataFrame, keys: list[str]) -> Column:
     # Equal keys of different integer widths must hash alike on both sides.
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

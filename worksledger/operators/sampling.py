@@ -36,30 +36,33 @@ def with_drawn_flag(
     find the last winner, so the table itself is neither sorted nor shuffled.
     """
     drawn = lot(key, seed)
-    stratum = F.to_json(F.struct(*strata)) if strata else F.lit("all")
-    entrants = frame.withColumns({"_stratum": stratum, "_ticket": record(lot=drawn, key=F.col(key))})
-    tickets = entrants.select("_stratum", "_ticket", lot_range(drawn).alias("range"))
+    # As one struct, the strata match in a join even where they are null.
+    stratum = {"_stratum": F.struct(*strata)} if strata else {}
+    entrants = frame.withColumns({**stratum, "_ticket": record(lot=drawn, key=F.col(key))})
+    tickets = entrants.select(*stratum, "_ticket", lot_range(drawn).alias("range"))
 
-    ranges = Window.partitionBy("_stratum")
+    # This window sees the histogram, which has no more than 2^LOT_RANGE_BITS rows.
+    ranges = Window.partitionBy(*stratum)
     before = F.sum("count").over(ranges.orderBy("range")) - F.col("count")
     last_ranges = (
-        tickets.groupBy("_stratum", "range")
+        tickets.groupBy(*stratum, "range")
         .count()
         .withColumn("places_left", quota(F.sum("count").over(ranges)) - before)
         .where(F.col("places_left").between(1, F.col("count")))
     )
-    place = F.row_number().over(Window.partitionBy("_stratum", "range").orderBy("_ticket"))
+    place = F.row_number().over(Window.partitionBy(*stratum, "range").orderBy("_ticket"))
     last_winners = (
-        join_lookup(tickets, last_ranges, ["_stratum", "range"], "inner")
+        join_lookup(tickets, last_ranges, [*stratum, "range"], "inner")
         .withColumn("place", place)
         .where(F.col("place") == F.col("places_left"))
-        .select("_stratum", F.col("_ticket").alias("_last_winner"))
-    )
-    return (
-        join_lookup(entrants, last_winners, ["_stratum"])
-        .withColumn("is_drawn", holds(F.col("_ticket") <= F.col("_last_winner")))
-        .drop("_stratum", "_ticket", "_last_winner")
+        .select(*stratum, F.col("_ticket").alias("_last_winner"))
     )
+    if strata:
+        judged = join_lookup(entrants, last_winners, list(stratum))
+    else:
+        judged = entrants.withColumn("_last_winner", last_winners.scalar())
+    is_drawn = holds(F.col("_ticket") <= F.col("_last_winner"))
+    return judged.select(*frame.columns, is_drawn.alias("is_drawn"))
 
 
 def seeded_sample(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:

@@ -58,7 +58,7 @@ def write_contracts(draft: Draft, staged: DataFrame, regions: DataFrame, job: Jo
     matches, quarantine = in_parallel(
         staged.sparkSession,
         lambda: draft.write("region_matches", curation.region_matches(staged, regions, settings)),
-        lambda: draft.write("quarantine", layout.stamped(curation.rejected(staged), job, "quarantined_at_utc")),
+        lambda: draft.write("quarantine", layout.quarantined(curation.rejected(staged), job)),
     )
     curated = layout.stamped(curation.curate(staged, matches.read(), settings.as_of), job, "processed_at_utc")
     counts = Observation()
@@ -86,7 +86,7 @@ def write_members(draft: Draft, members: DataFrame, job: JobRun) -> Report:
     curated, set_aside = draft.write_all(
         {
             "members": layout.stamped(kept.drop("disposition", "error_codes"), job, "processed_at_utc"),
-            "member_quarantine": layout.stamped(members.where(~is_curated), job, "quarantined_at_utc"),
+            "member_quarantine": layout.quarantined(members.where(~is_curated), job),
         }
     ).values()
     return {"member_rows": {"curated": curated.rows, "quarantined": set_aside.rows}}

@@ -22,6 +22,11 @@ def stamped(frame: DataFrame, job: JobRun, time_column: str) -> DataFrame:
     return frame.withColumns({"job_run_id": F.lit(job.run_id), time_column: timestamp_literal(job.started_at)})
 
 
+def quarantined(rejected: DataFrame, job: JobRun) -> DataFrame:
+    """Rejected rows ready to store. Without rebalancing, every task would write a tiny file of them."""
+    return stamped(rejected, job, "quarantined_at_utc").hint("rebalance")
+
+
 def publish_table(warehouse: Warehouse, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
     """Publish one table as a layer of the same name, and return it as stored."""
     return warehouse.layer(name).publish(lambda draft: {"rows": draft.write(name, table, partition_by).rows}).read(name)

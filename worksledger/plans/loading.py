@@ -83,23 +83,24 @@ def _upsert(draft: Draft, rows: DataFrame, job: JobRun) -> None:
 def _write_quarantine(draft: Draft, judged: DataFrame, job: JobRun) -> Report:
     codes = Observation()
     per_code = (F.count_if(F.col("error_codes").contains(rule.code)).alias(rule.code) for rule in loading.load_rules())
-    rejected = layout.stamped(loading.rejected(judged), job, "quarantined_at_utc").observe(codes, *per_code)
+    rejected = layout.quarantined(loading.rejected(judged), job).observe(codes, *per_code)
     rows = draft.write("quarantine", rejected).rows
     return {"rows_quarantined": rows, "rejections": {code: count for code, count in codes.get.items() if count}}
 
 
 def load(warehouse: Warehouse, batch: DataFrame, job: JobRun, inputs: Mapping[str, str] | None = None) -> Load:
     """Upsert a batch in one commit, together with the 'quarantine' of this load and its report."""
-    judged = loading.with_load_errors(batch)
-    accepted = loading.loadable(judged)
-
-    def compared_with(target: Version) -> DataFrame:
-        return loading.with_action(accepted, TARGET.read_or_empty(target, like=batch))
+    layer = warehouse.layer(layout.TARGET)
+    before = layer.current()
+    judged, stored = in_parallel(
+        warehouse.spark, lambda: loading.with_load_errors(batch), lambda: TARGET.candidates_for(before, batch)
+    )
+    compared = loading.with_action(loading.loadable(judged), stored)
 
     def write(draft: Draft) -> Report:
         actions = Observation()
         counts = (F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, UNCHANGED))
-        changed = compared_with(draft.base).observe(actions, *counts).where(F.col("action") != UNCHANGED)
+        changed = compared.observe(actions, *counts).where(F.col("action") != UNCHANGED)
         _, quarantine, rows_read = in_parallel(
             warehouse.spark,
             lambda: _upsert(draft, changed, job),
@@ -117,9 +118,7 @@ def load(warehouse: Warehouse, batch: DataFrame, job: JobRun, inputs: Mapping[st
             "target_rows": draft.base.report.get("target_rows", 0) + done[INSERTED],
         }
 
-    layer = warehouse.layer(layout.TARGET)
-    version = layer.publish(write, inputs)
-    return Load(version, compared_with(layer.version(version.number - 1)).select(KEY, "action"))
+    return Load(layer.publish(write, inputs, base=before), compared.select(KEY, "action"))
 
 
 def load_slice(warehouse: Warehouse, run_id: str, wanted: Slice, job: JobRun) -> Report:
@@ -165,7 +164,7 @@ def retry_failed_slices(warehouse: Warehouse, batch: DataFrame, job: JobRun) ->
 
     def write(draft: Draft) -> Report:
         judged = loading.with_load_errors(loading.rows_of_slices(batch, slices), "turn")
-        target = TARGET.read_or_empty(draft.base, like=batch)
+        target = TARGET.candidates_for(draft.base, judged)
         accepted = checkpointed(loading.with_action_in_turn(loading.loadable(judged), target))
         totals = Observation()
         outcomes = _slice_outcomes(slices, accepted, loading.rejected(judged)).observe(

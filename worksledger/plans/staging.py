@@ -18,8 +18,7 @@ MEMBER_LINEAGE = ("source_name", "raw_run_id", "job_run_id", "staged_at_utc")
 
 def quarantine_rows(staging: Staging, job: JobRun, settings: Settings = DEFAULTS) -> DataFrame:
     """The rejected rows with their lineage, as the quarantine table holds them."""
-    rejected = staging.rejected().withColumn("source_name", F.lit(settings.source_name))
-    return layout.stamped(rejected, job, "quarantined_at_utc")
+    return layout.quarantined(staging.rejected().withColumn("source_name", F.lit(settings.source_name)), job)
 
 
 def stage(

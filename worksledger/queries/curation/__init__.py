@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worksledger.operators import curation
 from worksledger.operators.regions import region_keys
 from worksledger.plans.curation import curate, write_members
-from worksledger.plans.layout import publish_table
+from worksledger.plans.layout import publish_table, quarantined
 from worksledger.queries import inputs
 from worksledger.settings import JobRun
 from worksledger.sources.layers import GivenTable, Warehouse
@@ -76,5 +76,6 @@ def record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the staged contracts whose progress is impossible, for their offices to correct."""
-    stored = publish_table(Warehouse.scratch(spark), "curation_quarantine", curation.rejected(_staged(spark, data_dir)))
+    rows = quarantined(curation.rejected(_staged(spark, data_dir)), JobRun.manual())
+    stored = publish_table(Warehouse.scratch(spark), "curation_quarantine", rows)
     return stored.select("contract_id", "implementing_office", "status", "progress_pct", "error_codes")

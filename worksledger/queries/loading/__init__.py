@@ -15,7 +15,7 @@ from worksledger.operators.loading import (
     with_load_errors,
 )
 from worksledger.plans import loading
-from worksledger.plans.layout import publish_table
+from worksledger.plans.layout import publish_table, quarantined
 from worksledger.plans.partitioning import partition
 from worksledger.session import in_parallel
 from worksledger.settings import JobRun
@@ -50,7 +50,7 @@ def load_full_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the batch rows that the target cannot accept, with every reason."""
-    rows = rejected(with_load_errors(_batch(spark, data_dir)))
+    rows = quarantined(rejected(with_load_errors(_batch(spark, data_dir))), JobRun.manual())
     stored = publish_table(Warehouse.scratch(spark), "load_quarantine", rows)
     return stored.select(KEY, "project_cost", "physical_accomplishment", "status_name", "record_hash", "error_codes")
 

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksledger.sources.layers import Draft, StoredTable, Version
+from worksledger.operators.joins import is_small
+from worksledger.sources.layers import Draft, Segment, StoredTable, Version
 
 MAX_PENDING_UPSERTS = 8
 
@@ -33,9 +34,19 @@ class KeyedTable:
         """Like ``read``, with no rows and the columns of ``like`` before the first upsert."""
         return self.read(version) if self.name in version.tables else like.limit(0)
 
+    def candidates_for(self, version: Version, arrived: DataFrame) -> DataFrame:
+        """At least the stored rows whose key occurs in ``arrived``, a frame with the table's columns.
+
+        If those keys are few, they filter the scan, so that a small batch never shuffles the table.
+        """
+        keys = arrived.select(*self.keys)
+        if self.name in version.tables and is_small(keys):
+            return self._newest_rows(version.tables[self.name], among=F.broadcast(keys.distinct()))
+        return self.read_or_empty(version, like=arrived)
+
     def rows_for(self, version: Version, arrived: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``arrived``, a frame with the table's columns."""
-        return self.read_or_empty(version, like=arrived).join(arrived.select(*self.keys), list(self.keys), "left_semi")
+        """Exactly the stored rows whose key occurs in ``arrived``."""
+        return self.candidates_for(version, arrived).join(arrived.select(*self.keys), list(self.keys), "left_semi")
 
     def upsert(self, draft: Draft, rows: DataFrame) -> StoredTable:
         """Insert or replace rows, of which there is one per key, and return them as stored."""
@@ -46,13 +57,16 @@ class KeyedTable:
             draft.write(self.name, self._newest_rows(table).hint("rebalance").sortWithinPartitions(*self.keys))
         return written
 
-    def _newest_rows(self, table: StoredTable) -> DataFrame:
-        oldest, *upserts = (replace(table, segments=(part,)).read() for part in table.segments)
-        if not upserts:
-            return oldest
-        replaced_keys = replace(table, segments=table.segments[1:]).read().select(*self.keys)
-        untouched = oldest.join(replaced_keys, list(self.keys), "left_anti")
-        return self._last_upserted(upserts).unionByName(untouched)
+    def _newest_rows(self, table: StoredTable, among: DataFrame | None = None) -> DataFrame:
+        def rows_of(*segments: Segment) -> DataFrame:
+            rows = replace(table, segments=segments).read()
+            return rows if among is None else rows.join(among, list(self.keys), "left_semi")
+
+        oldest, *pending = table.segments
+        if not pending:
+            return rows_of(oldest)
+        untouched = rows_of(oldest).join(rows_of(*pending).select(*self.keys), list(self.keys), "left_anti")
+        return self._last_upserted([rows_of(segment) for segment in pending]).unionByName(untouched)
 
     def _last_upserted(self, upserts: list[DataFrame]) -> DataFrame:
         if len(upserts) == 1:

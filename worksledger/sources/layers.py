@@ -203,9 +203,15 @@ class Layer:
         }
         return Version(number, tables, commit["report"], commit["inputs"])
 
-    def publish(self, write: Callable[[Draft], Report], inputs: Mapping[str, str] | None = None) -> Version:
-        """Let ``write`` fill a draft and return its report, then commit both as the next version."""
-        draft = Draft(self, self.current())
+    def publish(
+        self, write: Callable[[Draft], Report], inputs: Mapping[str, str] | None = None, base: Version | None = None
+    ) -> Version:
+        """Let ``write`` fill a draft and return its report, then commit both as the next version.
+
+        A caller that has already read the layer passes that version as ``base``, so that a commit
+        by someone else in the meantime is a conflict.
+        """
+        draft = Draft(self, base or self.current())
         with _discarded_on_error(draft.folder):
             report = write(draft)
         tables = {

@@ -10,6 +10,7 @@ from worksledger.operators.rules import Rule, codes_in_order
 from worksledger.session import in_parallel
 from worksledger.sources.keyed import KeyedTable
 from worksledger.sources.layers import Draft, Layer, Report, Version
+from worksledger.sources.scratch import checkpointed
 
 LIVE_CONTRACTS = KeyedTable("contracts", (KEY,))
 INVALID_EVENTS = KeyedTable("quarantine", ("change_id",))
@@ -50,9 +51,9 @@ def apply_changes(draft: Draft, events: DataFrame) -> Report:
     Tombstones stay in the table, or an older event that comes late would bring a contract back.
     """
     judged, is_valid, recency = with_event_errors(events), F.col("error_codes").isNull(), _recency("last_change_id")
-    candidates = latest_events(judged.where(is_valid))
-    stored = LIVE_CONTRACTS.read_or_empty(draft.base, like=candidates).select(KEY, recency.alias("stored"))
-    newer = candidates.join(stored, KEY, "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
+    latest = checkpointed(latest_events(judged.where(is_valid)))
+    stored = LIVE_CONTRACTS.candidates_for(draft.base, latest).select(KEY, recency.alias("stored"))
+    newer = latest.join(stored, KEY, "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
     changed, invalid = in_parallel(
         events.sparkSession,
         lambda: LIVE_CONTRACTS.upsert(draft, newer.drop("stored")),
