@@ -94,8 +94,7 @@ def test_a_fingerprint_sees_values_but_not_their_order(spark):
     assert len({fingerprint(("x", None)), fingerprint((None, "x")), fingerprint(("x", ""))}) == 3
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("worksledger.sources.keyed.MAX_PENDING_UPSERTS", 3)
+def test_a_keyed_table_behaves_like_a_dictionary_through_merges(spark, warehouse):
     keyed, layer, expected, segments = KeyedTable("rows", ("id",)), warehouse.layer("things"), {}, []
     for step, ids in enumerate([range(50), range(3), range(2, 4), range(0), range(49, 52), range(1), range(200)]):
         upserted = spark.range(ids.start, ids.stop).withColumn("step", F.lit(step))
@@ -104,8 +103,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, ware
         assert by_key(keyed.read(version), "id", "step") == expected
         some = by_key(keyed.candidates_for(version, spark.range(2, 5)), "id", "step")
         assert some == {key: expected[key] for key in range(2, 5)}
-        segments.append(len(version.tables["rows"].segments))
-    assert segments == [1, 2, 3, 3, 4, 1, 1]
+        segments.append([segment.rows for segment in version.tables["rows"].segments])
+    assert segments == [[50], [50, 3], [50, 3, 2], [50, 3, 2], [50, 7], [50, 7, 1], [200]]
 
 
 def test_the_manifest_lists_every_start_month(spark, data_dir):

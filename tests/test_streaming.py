@@ -12,6 +12,7 @@ import pytest
 from tests import rows
 from tests.compare import assert_same_rows, by_key, run_sql
 from worksledger.queries.streams import stream_schema_evolution
+from worksledger.sources.listings import AGREED_FIELDS
 from worksledger.sources.tables import table_path
 from worksledger.streaming import changes, evolution, gaps, health, jobs, listings
 
@@ -76,12 +77,13 @@ def test_gaps_cross_blocks_at_every_level(spark):
     assert sorted(gaps.gaps_between(gaps.merge_ranges(ranges)).collect()) == expected
 
 
-def test_additions_make_new_versions_and_changed_types_are_quarantined(warehouse, tmp_path):
+def test_additions_make_new_versions_and_changed_fields_are_quarantined(warehouse, tmp_path):
     deliveries = [
         [
             rows.page(1, [rows.listed("plain", later=None), {"contractId": None}]),
             rows.page(2, [rows.listed("two more", office="North", tags=["a"]), rows.listed("retyped", budget="12")]),
             rows.page(3, "<html>"),
+            rows.page(4, [{"contractId": "renamed", "Progress": 5}]),
         ],
         [rows.page(1, [rows.listed("third", later=True), rows.listed("clash", office=7)], run="r0")],
     ]
@@ -89,10 +91,10 @@ def test_additions_make_new_versions_and_changed_types_are_quarantined(warehouse
         rows.write_table(tmp_path, "landed_files", files)
         version = jobs.SCHEMA_EVOLUTION.run(warehouse, str(tmp_path))
 
-    columns = ("schema_version", "field_type", "records_accepted", "type_conflicts")
+    columns = ("schema_version", "field_type", "records_accepted", "records_in_conflict")
     assert by_key(version.read("fields"), "field_name", *columns) == {
         **dict.fromkeys(["contractId", "status", "region"], (1, "string", 3, 0)),
-        "progress": (1, "number", 3, 0),
+        "progress": (1, "number", 3, 1),
         "budget": (1, "number", 3, 1),
         "office": (2, "string", 1, 1),
         "tags": (2, "array", 1, 0),
@@ -105,11 +107,12 @@ def test_additions_make_new_versions_and_changed_types_are_quarantined(warehouse
         "third": (3, None),
     }
     assert len(evolution.records_as_of(version, 1).select("record.*").columns) == 5
-    assert by_key(version.read("quarantine"), "conflicting_field", "run_id") == {"budget": "r1", "office": "r0"}
+    assert by_key(version.read("quarantine"), "conflicting_field", "page") == {"budget": 2, "progress": 4, "office": 1}
     assert by_key(version.read("invalid_pages"), "page", "content") == {3: "<html>"}
 
 
-def test_the_registry_has_every_field_that_drifted(spark, sample_dir):
+def test_the_registry_has_every_field_that_was_added(spark, sample_dir):
     registered = by_key(stream_schema_evolution(spark, sample_dir), "field_name", "schema_version")
     drifted = {row[2] for row in run_sql("listing_schema_drift", sample_dir)[1] if row[3] == "unexpected"}
-    assert {name for name, version in registered.items() if version > 1} == drifted
+    renamed = {name for name in drifted if name.lower() in map(str.lower, AGREED_FIELDS)}
+    assert {name for name, version in registered.items() if version > 1} == drifted - renamed

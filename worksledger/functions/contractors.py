@@ -40,10 +40,9 @@ def distinct_firms(firms: Column) -> Column:
         return F.concat_ws(":", F.coalesce(firm["contractor_source_id"], F.lit(-1)), firm["display_name"])
 
     def first_listings(identities: Column) -> Column:
-        return F.transform(
-            F.array_distinct(identities),
-            lambda known: F.element_at(firms, F.array_position(identities, known).cast("int")),
-        )
+        distinct = F.array_distinct(identities)
+        firsts = F.transform(distinct, lambda known: firms[F.array_position(identities, known).cast("int") - 1])
+        return F.when(F.array_size(distinct) < F.array_size(firms), firsts).otherwise(firms)
 
     return F.when(F.array_size(firms) > 1, let(F.transform(firms, identity), first_listings)).otherwise(firms)
 

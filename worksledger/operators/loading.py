@@ -51,6 +51,11 @@ def with_load_errors(batch: DataFrame, *within: str) -> DataFrame:
     return flagged.select(*batch.columns, codes_in_order(load_rules()).alias("error_codes"))
 
 
+def with_value_errors(curated: DataFrame) -> DataFrame:
+    """Like ``with_load_errors`` for curated contracts, whose ids staging has already made unique."""
+    return curated.withColumn("error_codes", codes_in_order(constraint_rules()))
+
+
 def loadable(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("error_codes").isNull()).drop("error_codes")
 

@@ -27,8 +27,8 @@ def curate(
 ) -> Version:
     """Publish the curated layer of one release.
 
-    ``inputs`` holds the staged 'contracts' and the 'geo_codes', and may hold staged 'members' and
-    the 'census_cells' of one census run.
+    ``inputs`` holds the staged 'contracts', one row per id, and the 'geo_codes'. It may also hold
+    staged 'members' and the 'census_cells' of one census run.
     """
     spark = warehouse.spark
 

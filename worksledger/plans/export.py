@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,13 @@ def export_sample(
     population: DataFrame | None,
     size: int = SAMPLE_ROWS,
     seed: int = SAMPLE_SEED,
+    enrich: Callable[[DataFrame], DataFrame] = lambda sample: sample,
 ) -> Version:
     """Publish one folder, named in the report, that holds everything needed to review the data.
 
     That is the sample as Parquet and CSV, the region population, the documents of the newest
     analysis if there is one, 'manifest.json', and 'SHA256SUMS' as ``sha256sum -c`` reads it.
+    ``enrich`` is for work that would be wasted on the contracts that are not drawn.
     """
     spark = warehouse.spark
 
@@ -41,7 +44,7 @@ def export_sample(
         return sample.orderBy("contract_id").limit(size)
 
     def write(draft: Draft) -> Report:
-        drawn = in_order(seeded_sample(contracts, "contract_id", size, seed))
+        drawn = in_order(enrich(seeded_sample(contracts, "contract_id", size, seed)))
         sample, curated_rows = in_parallel(spark, partial(draft.write, "contracts", drawn), contracts.count)
         as_csv = {"contracts_csv": in_order(sample.read())}
         if population is not None:

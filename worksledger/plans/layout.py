@@ -30,3 +30,8 @@ def quarantined(rejected: DataFrame, job: JobRun) -> DataFrame:
 def publish_table(warehouse: Warehouse, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
     """Publish one table as a layer of the same name, and return it as stored."""
     return warehouse.layer(name).publish(lambda draft: {"rows": draft.write(name, table, partition_by).rows}).read(name)
+
+
+def publish_by_release(warehouse: Warehouse, name: str, table: DataFrame) -> DataFrame:
+    """Like ``publish_table``, with a folder per ``run_id``. The column itself stays in the files."""
+    return publish_table(warehouse, name, table.withColumn("release", F.col("run_id")), "release").drop("release")

@@ -5,7 +5,7 @@ A load writes only the rows whose record hash is new to the target, and never de
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -88,13 +88,17 @@ def _write_quarantine(draft: Draft, judged: DataFrame, job: JobRun) -> Report:
     return {"rows_quarantined": rows, "rejections": {code: count for code, count in codes.get.items() if count}}
 
 
-def load(warehouse: Warehouse, batch: DataFrame, job: JobRun, inputs: Mapping[str, str] | None = None) -> Load:
-    """Upsert a batch in one commit, together with the 'quarantine' of this load and its report."""
+def load(
+    warehouse: Warehouse,
+    batch: DataFrame,
+    job: JobRun,
+    inputs: Mapping[str, str] | None = None,
+    screen: Callable[[DataFrame], DataFrame] = loading.with_load_errors,
+) -> Load:
+    """Upsert a batch in one commit, with its report and the 'quarantine' of what ``screen`` rejects."""
     layer = warehouse.layer(layout.TARGET)
     before = layer.current()
-    judged, stored = in_parallel(
-        warehouse.spark, lambda: loading.with_load_errors(batch), lambda: TARGET.candidates_for(before, batch)
-    )
+    judged, stored = in_parallel(warehouse.spark, lambda: screen(batch), lambda: TARGET.candidates_for(before, batch))
     compared = loading.with_action(loading.loadable(judged), stored)
 
     def write(draft: Draft) -> Report:

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worksledger.operators.loading import with_value_errors
 from worksledger.plans import curation, landing, layout, loading, partitioning, staging, validation
 from worksledger.session import in_parallel
 from worksledger.settings import DEFAULTS, JobRun, Settings
@@ -63,8 +64,8 @@ class Refresh:
 
     def load(self) -> Version:
         """Upsert all curated contracts. Doing so again commits a load that changes nothing."""
-        curated = self.stored(layout.CURATED).tables["contracts"]
-        return loading.load(self.warehouse, curated.verified(), self.job, self._load_inputs(None)).version
+        curated = self.stored(layout.CURATED).tables["contracts"].verified()
+        return loading.load(self.warehouse, curated, self.job, self._load_inputs(None), with_value_errors).version
 
     def load_slice(self, wanted: Slice) -> Report:
         return loading.load_slice(self.warehouse, self.run_id, wanted, self.job)

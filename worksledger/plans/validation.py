@@ -101,7 +101,7 @@ class _StoredRelease:
         if target is None or not self.has(layout.CURATED) or (target.exists and not self.has(layout.TARGET)):
             return {}
         curated = self.layers[layout.CURATED].read("contracts")
-        expected = loading.loadable(loading.with_load_errors(curated))
+        expected = loading.loadable(loading.with_value_errors(curated))
         compared = loading.compare_with_target(expected, TARGET.read_or_empty(target, like=curated), scope)
         problems = (F.count_if(F.col("problem") == problem) for problem in ("missing", "hash_differs", "extra"))
         ids, missing, differing, extra = compared.agg(F.count("*"), *problems).first()

@@ -12,7 +12,7 @@ from worksledger.operators import children, warnings
 from worksledger.operators.fields import DATED_KINDS, parsing_outcomes, with_types
 from worksledger.operators.staging import Staging, list_summary
 from worksledger.plans import staging
-from worksledger.plans.layout import publish_table
+from worksledger.plans.layout import publish_by_release
 from worksledger.queries import inputs
 from worksledger.settings import JobRun
 from worksledger.sources.layers import GivenTable, Warehouse
@@ -46,14 +46,14 @@ def stage_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the unusable rows of every release, as published and with the reasons."""
     rejected = staging.quarantine_rows(Staging(_checked_releases(spark, data_dir)), JobRun.manual())
-    stored = publish_table(Warehouse.scratch(spark), "quarantine", rejected, "raw_run_id")
+    stored = publish_by_release(Warehouse.scratch(spark), "quarantine", rejected)
     return stored.select(*ROW, "error_codes", "abc", "award_amount", "infra_year", "start_date")
 
 
 def stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the row accounting, rule counts and status counts of staging each release."""
     report = Staging(_checked_releases(spark, data_dir)).report()
-    return publish_table(Warehouse.scratch(spark), "staging_report", report, "run_id")
+    return publish_by_release(Warehouse.scratch(spark), "staging_report", report)
 
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +110,13 @@ def contractor_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def bidder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per bid, by release."""
     bids = children.bidder_rows(_releases(spark, data_dir))
-    return publish_table(Warehouse.scratch(spark), "bidders", bids, "run_id")
+    return publish_by_release(Warehouse.scratch(spark), "bidders", bids)
 
 
 def component_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per component with its coordinates, by release."""
     components = children.component_rows(_releases(spark, data_dir))
-    return publish_table(Warehouse.scratch(spark), "components", components, "run_id")
+    return publish_by_release(Warehouse.scratch(spark), "components", components)
 
 
 def value_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

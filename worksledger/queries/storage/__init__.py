@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from worksledger.errors import MissingInput
 from worksledger.functions.contracts import ONGOING
-from worksledger.operators.curation import accepted
+from worksledger.operators.curation import accepted, curate, region_matches
 from worksledger.plans import formats
 from worksledger.plans.export import export_sample
 from worksledger.plans.partitioning import partition
@@ -79,6 +79,8 @@ def benchmark_storage_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a repeatable sample of 1,000 curated contracts with a manifest and checksums."""
-    contracts, population = inputs.curated_contracts(spark, data_dir), inputs.latest_population(spark, data_dir)
-    sample = export_sample(Warehouse.scratch(spark), contracts, population).read("contracts")
+    staged = read_table(spark, data_dir, "staged_contracts")
+    curated = partial(curate, matches=region_matches(staged, inputs.regions(spark, data_dir)))
+    population = inputs.latest_population(spark, data_dir)
+    sample = export_sample(Warehouse.scratch(spark), accepted(staged), population, enrich=curated).read("contracts")
     return sample.select("contract_id", "status_name", "region", "infra_year", "project_cost", "start_date")

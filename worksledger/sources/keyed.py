@@ -1,8 +1,9 @@
 """Tables with one row per key that take upserts, on plain Parquet.
 
-An upsert writes only the rows that changed. A reader lays those over the older rows, and once
-they are many the table is written afresh, so reads stay cheap and writes stay proportional to the
-change.
+An upsert writes only the rows that changed, as a new segment, and a reader lays newer segments over
+older ones. A segment is merged with the newer ones once they outweigh it. So there are never many
+segments, a row is rewritten only a logarithmic number of times, and small upserts leave the bulk of
+the table alone.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from worksledger.operators.joins import is_small
 from worksledger.sources.layers import Draft, Segment, StoredTable, Version
 
-MAX_PENDING_UPSERTS = 8
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -52,9 +51,12 @@ class KeyedTable:
         """Insert or replace rows, of which there is one per key, and return them as stored."""
         written = draft.append(self.name, rows.sortWithinPartitions(*self.keys))
         table = draft.tables[self.name]
-        oldest, *pending = table.segments
-        if len(pending) > MAX_PENDING_UPSERTS or sum(part.rows for part in pending) > oldest.rows:
-            draft.write(self.name, self._newest_rows(table).hint("rebalance").sortWithinPartitions(*self.keys))
+        for position, segment in enumerate(table.segments):
+            tail = replace(table, segments=table.segments[position:])
+            if tail.rows > 2 * segment.rows:
+                merged = self._newest_rows(tail).hint("rebalance").sortWithinPartitions(*self.keys)
+                draft.append(self.name, merged, onto=table.segments[:position])
+                break
         return written
 
     def _newest_rows(self, table: StoredTable, among: DataFrame | None = None) -> DataFrame:

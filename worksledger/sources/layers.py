@@ -274,13 +274,15 @@ class Draft:
         writes = (partial(self.write, name, frame) for name, frame in frames.items())
         return dict(zip(frames, in_parallel(self.layer.spark, *writes)))
 
-    def append(self, name: str, frame: DataFrame) -> StoredTable:
-        """Add rows to what the table held before, and return only the added part."""
+    def append(self, name: str, frame: DataFrame, onto: tuple[Segment, ...] | None = None) -> StoredTable:
+        """Add rows to what the table held before, or ``onto`` some of that, and return the added part."""
         before = self.base.tables.get(name)
         if before and frame.dtypes != [(column.name, column.dataType.simpleString()) for column in before.schema]:
             raise SchemaMismatch(f"{name} holds {before.schema.simpleString()}, not {frame.schema.simpleString()}")
-        added, earlier = self.write(name, frame), before.segments if before else ()
-        filled = tuple(segment for segment in earlier + added.segments if segment.rows)
+        if onto is None:
+            onto = before.segments if before else ()
+        added = self.write(name, frame)
+        filled = tuple(segment for segment in onto + added.segments if segment.rows)
         self.tables[name] = replace(added, segments=filled or added.segments)
         return added
 

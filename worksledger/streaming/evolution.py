@@ -2,8 +2,10 @@
 
 Version 1 of the schema is the agreed fields. A new field is a compatible addition: it is registered
 with the JSON type of its first value, and fields that first appear on the same page make one new
-version. A registered field never changes type or goes away. Records may lack fields, but one that
-gives a field another type is incompatible and goes to quarantine as it came.
+version. A registered field never changes or goes away, though records may lack it.
+
+A record is incompatible, and goes to quarantine as it came, if it gives a field another type or
+spells its name in another case. The latter is a rename that readers of the old name would miss.
 """
 
 from __future__ import annotations
@@ -26,19 +28,21 @@ from worksledger.streaming.listings import invalid_pages
 FIRST_SEEN = ("first_run_id", "first_source_name", "first_page")
 REGISTRY_SCHEMA = """
     schema_version int, field_name string, field_type string, first_run_id string, first_source_name string,
-    first_page int, records_accepted bigint, type_conflicts bigint"""
+    first_page int, records_accepted bigint, records_in_conflict bigint"""
 COLUMN_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "array": "variant", "object": "variant"}
 MAX_COLUMNS = 1000
 
 
 def _agreed_registry(spark: SparkSession) -> DataFrame:
-    fields = [
-        {"schema_version": 1, "field_name": name, "field_type": field_type, "records_accepted": 0, "type_conflicts": 0}
-        for name, (_, field_type) in AGREED_FIELDS.items()
-    ]
+    unused = {"schema_version": 1, "records_accepted": 0, "records_in_conflict": 0}
+    fields = [{"field_name": name, "field_type": kind, **unused} for name, (_, kind) in AGREED_FIELDS.items()]
     return summary_table(spark, fields, REGISTRY_SCHEMA)
 
 
+def _keyed(fields: DataFrame, name: str = "field_name") -> DataFrame:
+    return fields.withColumn("field_key", F.lower(name))
+
+
 def _shape(fields: Column) -> Column:
     """The names and types of a record's non-null fields. Few shapes cover very many records."""
     types = F.transform_values(fields, lambda _, value: json_type(value))
@@ -47,32 +51,33 @@ def _shape(fields: Column) -> Column:
 
 def _with_additions(registry: DataFrame, usage: DataFrame) -> DataFrame:
     """The registry with the fields that it lacked, under versions in order of first appearance."""
-    first_uses = usage.groupBy("field_name").agg(F.min(F.struct("first_record.*", "found_type")).alias("first"))
-    new_fields = first_uses.join(registry, "field_name", "left_anti").select(
-        "field_name",
+    first_use = F.min(F.struct("first_record.*", "found_name", "found_type")).alias("first")
+    new_fields = usage.groupBy("field_key").agg(first_use).join(_keyed(registry), "field_key", "left_anti")
+    new_fields = new_fields.select(
+        F.col("first.found_name").alias("field_name"),
         F.col("first.found_type").alias("field_type"),
         *(F.col("first")[name.removeprefix("first_")].alias(name) for name in FIRST_SEEN),
     )
     steps = with_rank(new_fields.select(*FIRST_SEEN).distinct(), FIRST_SEEN, "step")
     version = (registry.agg(F.max("schema_version")).scalar() + F.col("step")).cast("int")
     additions = new_fields.join(steps, list(FIRST_SEEN)).withColumns(
-        {"schema_version": version, "records_accepted": F.lit(0), "type_conflicts": F.lit(0)}
+        {"schema_version": version, "records_accepted": F.lit(0), "records_in_conflict": F.lit(0)}
     )
     return registry.union(additions.select(registry.columns))
 
 
 def _with_counts(registry: DataFrame, judged_usage: DataFrame) -> DataFrame:
-    """Add to each field the accepted records that fill it and the records that break its type."""
+    """Add to each field the accepted records that fill it and the records that contradict it."""
     records = F.col("records")
-    counts = judged_usage.groupBy("field_name").agg(
+    counts = judged_usage.groupBy("field_key").agg(
         F.sum(F.when(F.col("conflicting_field").isNull(), records)).alias("accepted"),
         F.sum(F.when(F.col("is_conflict"), records)).alias("conflicts"),
     )
     totals = {
         "records_accepted": F.col("records_accepted") + F.zeroifnull("accepted"),
-        "type_conflicts": F.col("type_conflicts") + F.zeroifnull("conflicts"),
+        "records_in_conflict": F.col("records_in_conflict") + F.zeroifnull("conflicts"),
     }
-    return registry.join(counts, "field_name", "left").withColumns(totals).select(registry.columns)
+    return _keyed(registry).join(counts, "field_key", "left").withColumns(totals).select(registry.columns)
 
 
 def ingest_evolving(draft: Draft, files: DataFrame) -> Report:
@@ -86,12 +91,12 @@ def ingest_evolving(draft: Draft, files: DataFrame) -> Report:
     shapes = records.groupBy("shape").agg(
         F.count("*").alias("records"), F.min(F.struct(*RECENCY)).alias("first_record")
     )
-    usage = checkpointed(shapes.select("*", F.inline("shape").alias("field_name", "found_type")))
+    usage = checkpointed(_keyed(shapes.select("*", F.inline("shape").alias("found_name", "found_type")), "found_name"))
     known = draft.base.read("fields") if draft.base.exists else _agreed_registry(spark)
     registry = checkpointed(_with_additions(known, usage))
 
-    usage = join_lookup(usage, registry, ["field_name"])
-    usage = usage.withColumn("is_conflict", F.col("found_type") != F.col("field_type"))
+    is_conflict = (F.col("found_name") != F.col("field_name")) | (F.col("found_type") != F.col("field_type"))
+    usage = join_lookup(usage, _keyed(registry), ["field_key"]).withColumn("is_conflict", is_conflict)
     verdicts = usage.groupBy("shape").agg(
         F.max("schema_version").alias("schema_version"),
         F.min(F.when(F.col("is_conflict"), F.col("field_name"))).alias("conflicting_field"),
