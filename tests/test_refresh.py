@@ -178,7 +178,11 @@ def test_a_query_can_be_written_out(spark, data, tmp_path):
     assert by_key(spark.read.parquet(str(tmp_path / "out")), "run_id", "row_count") == {EARLIER_RUN: 2, rows.RUN: 6}
 
 
-@pytest.mark.parametrize("arguments", [["load-slice"], ["validate", "--month", "5"], ["load-slice", "--month", "13"]])
-def test_an_incomplete_slice_is_refused(run, arguments):
+def test_a_missing_input_table_is_named(run, tmp_path):
+    assert f"no table at {tmp_path}/raw_contracts.parquet" in run("refresh", "--data", str(tmp_path), status=1)
+
+
+@pytest.mark.parametrize("line", ["load-slice", "validate --month 5", "load-slice --month 13", "benchmark --runs 0"])
+def test_senseless_options_are_refused(run, line):
     with pytest.raises(SystemExit):
-        run(*arguments)
+        run(*line.split())

@@ -33,6 +33,13 @@ from worksledger.sources.partitions import Slice
 from worksledger.sources.tables import latest_run_id, read_checked_table, read_table
 from worksledger.streaming.jobs import STREAMS
 
+
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--warehouse": {"required": True, "help": "folder of the stored layers"},
@@ -44,11 +51,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--month": {"type": int, "choices": range(1, 13), "metavar": "1..12", "help": "start month (default: all)"},
     "--skip-target": {"action": "store_true", "help": "do not check the keyed target"},
     "--tune": {"action": "store_true", "help": "choose the model's settings by cross-validation"},
-    "--rows": {"type": int, "default": export.SAMPLE_ROWS, "help": "size of the sample"},
-    "--runs": {"type": int, "default": formats.RUNS, "help": "timings per format and task"},
+    "--rows": {"type": positive, "default": export.SAMPLE_ROWS, "help": "size of the sample"},
+    "--runs": {"type": positive, "default": formats.RUNS, "help": "timings per format and task"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--out": {"help": "new folder for the result as Parquet (default: show its first rows)"},
-    "--local-cores": {"type": int, "help": "run on this machine with so many cores"},
+    "--local-cores": {"type": positive, "help": "run on this machine with so many cores"},
     "--job-run-id": {"help": "the id to stamp on what is written, such as the scheduler's"},
     "--as-of": {"type": date.fromisoformat, "default": DEFAULTS.as_of, "help": "snapshot date for judging delay"},
     "--source-name": {"default": DEFAULTS.source_name, "help": "name of the register in lineage columns"},

@@ -10,12 +10,13 @@ from functools import cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from worksledger.errors import SchemaMismatch
+from worksledger.errors import MissingInput, SchemaMismatch
 from worksledger.session import byte_setting
 from worksledger.sources.files import Files
 
@@ -94,13 +95,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its agreed schema. Ask for ``spread`` before costly per-row work."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return _spread_if_small(table, table, table_path(data_dir, name)) if spread else table
+    path = table_path(data_dir, name)
+    table = _parquet(spark.read.schema(SCHEMAS[name]), path)
+    return _spread_if_small(table, table, path) if spread else table
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Like ``read_table``, but stop if the files lack an agreed column or have another."""
-    require_columns(spark.read.parquet(table_path(data_dir, name)).columns, schema_of(name).names)
+    require_columns(_parquet(spark.read, table_path(data_dir, name)).columns, schema_of(name).names)
     return read_table(spark, data_dir, name, spread=spread)
 
 
@@ -111,6 +113,15 @@ def require_columns(found: Iterable[str], agreed: Iterable[str]) -> None:
         raise SchemaMismatch(f"missing columns {sorted(agreed - found)}, unexpected {sorted(found - agreed)}")
 
 
+def _parquet(reader: DataFrameReader, path: str) -> DataFrame:
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInput(f"there is no table at {path}") from error
+        raise
+
+
 def _spread_if_small(rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
     """Share out the rows of a table whose splits would leave most cores idle. Others are not shuffled."""
     spark = table.sparkSession
