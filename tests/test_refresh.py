@@ -129,6 +129,14 @@ def test_an_edited_table_is_caught_and_a_rebuild_loads_nothing_new(refreshed, ru
     run("validate")
 
 
+def test_a_newer_census_makes_the_curated_layer_stale(refreshed, run, data, tmp_path):
+    newer = shutil.copytree(data, tmp_path / "newer")
+    rows.write_table(newer, "census_cells", [rows.census_cell("04", "..Kalderun", 300_000.0, run="d1")])
+    run("land", "--data", str(newer))
+    assert run("stage")["reused"]
+    assert "failed checks: lineage" in run("validate", status=1)
+
+
 def test_a_stopped_backfill_goes_on_with_the_first_unfinished_release(warehouse, run, data, monkeypatch):
     load = Refresh.load
 

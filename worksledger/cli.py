@@ -35,6 +35,7 @@ from worksledger.streaming.jobs import STREAMS
 
 
 def positive(text: str) -> int:
+    """An option's value as a whole number above zero."""
     if int(text) < 1:
         raise ValueError(text)
     return int(text)
@@ -114,6 +115,7 @@ class Invocation:
 
 
 def command(name: str, *options: str) -> Callable[[Callable[[Invocation], Any]], Callable[[Invocation], Any]]:
+    """Make a function a command that takes the named ``OPTIONS``. Its docstring is the help text."""
     def register(run: Callable[[Invocation], Any]) -> Callable[[Invocation], Any]:
         COMMANDS[name] = run, options
         return run
@@ -255,6 +257,7 @@ def _query(call: Invocation) -> Report:
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
+    """The arguments of one command; exits with status 2 if they make no sense."""
     parser = ArgumentParser(prog="worksledger", description="Jobs over a register of public-works contracts.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
@@ -271,6 +274,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return the exit status."""
     arguments = parse_arguments(argv)
     if spark is None:
         spark = local_session(arguments.local_cores) if arguments.local_cores else build_session()

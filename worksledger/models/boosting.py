@@ -23,9 +23,9 @@ ABSENT = -1e30
 WATCH_ONE_IN = 10
 # Each tree costs several passes over the data, so it has to lower their loss by this share.
 MIN_IMPROVEMENT = 5e-4
-# With fewer rows none can be spared for watching, and a few trees are all that the data supports.
-MIN_ROWS_TO_WATCH = 500
-TREES_WITHOUT_WATCHING = 5
+# With fewer rows the watchers are so noisy that they stop too early, and a fixed number does better.
+MIN_ROWS_TO_WATCH = 5000
+TREES_WITHOUT_WATCHING = 10
 MIN_LEAF_ROWS = 20
 MIN_LEAF_SHARE = 0.01
 

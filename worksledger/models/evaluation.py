@@ -62,4 +62,5 @@ def age_baseline(contracts: DataFrame, year: int) -> DataFrame:
 
 
 def auc_band(auc: float) -> str:
+    """A ROC AUC in words."""
     return next((words for limit, words in AUC_BANDS if auc < limit), BEST_AUC_BAND)

@@ -26,6 +26,8 @@ CONTRACT_COLUMNS = ("contract_id", "status", "progress_pct", "start_date", "expi
 
 
 class Release(NamedTuple):
+    """A release and the day on which it was published."""
+
     run_id: str
     day: date
 

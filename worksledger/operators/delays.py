@@ -27,10 +27,12 @@ QUANTILE_ACCURACY = 2000
 
 
 def ongoing(contracts: DataFrame) -> DataFrame:
+    """The curated contracts that are under way, and so can be delayed."""
     return contracts.where(F.col("status_name") == ONGOING)
 
 
 def or_unknown(name: str) -> Column:
+    """A text column with its nulls as a group of their own."""
     return F.coalesce(name, F.lit(UNKNOWN)).alias(name)
 
 

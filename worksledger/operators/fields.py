@@ -22,6 +22,8 @@ RAW_PREFIX = "raw__"
 
 
 class Kind(Enum):
+    """What a published column holds, which decides its parser and its rules."""
+
     TEXT = auto()
     NUMBER = auto()
     INTEGER = auto()

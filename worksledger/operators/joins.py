@@ -62,7 +62,7 @@ def with_repeated_flag(frame: DataFrame, keys: Sequence[str], flag: str = "is_re
     """Flag every row whose non-null key occurs more than once, the first copy included.
 
     A window over the key would shuffle whole rows and put all copies in one task. Counting moves
-    only the keys, and the repeated ones are few enough to broadcast in all but broken deliveries.
+    only the keys, and only the repeated ones are joined back.
     """
     copies = frame.select(*keys).groupBy(*keys).count()
     repeated = copies.where(F.col("count") > 1).select(*keys, F.lit(True).alias(flag))

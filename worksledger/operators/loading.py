@@ -27,6 +27,7 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def missing_id_rule() -> Rule:
+    """The one constraint that holds for every row and event, even a deletion."""
     return Rule("Q_LOAD_MISSING_CONTRACT_ID", is_blank(KEY))
 
 
@@ -57,10 +58,12 @@ def with_value_errors(curated: DataFrame) -> DataFrame:
 
 
 def loadable(judged: DataFrame) -> DataFrame:
+    """The rows without ``error_codes``."""
     return judged.where(F.col("error_codes").isNull()).drop("error_codes")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
+    """The rows with ``error_codes``."""
     return judged.where(F.col("error_codes").isNotNull())
 
 

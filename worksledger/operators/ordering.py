@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from worksledger.sources.scratch import checkpointed
@@ -23,8 +23,14 @@ def with_running_total(
     """
     # Range bounds are estimated, so the checkpoint pins each row to its range across task retries.
     ranged = frame.repartitionByRange(*groups, *order)
-    ranged = checkpointed(ranged.withColumns({"_range": F.spark_partition_id(), "_amount": amount}))
-    return _running_total_by_range(ranged, order, list(groups))
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_amount": amount})
+    ranges = Observation()
+    ranged = checkpointed(ranged.observe(ranges, F.max("_range").alias("last")))
+    if ranges.get["last"]:
+        return _running_total_by_range(ranged, order, list(groups))
+    # Spark found the rows few enough for a single range, which starts at nothing.
+    group_total = F.sum("_amount").over(Window.partitionBy(*groups, "_range"))
+    return _from_range_starts(ranged.withColumns({"_start": F.lit(0), "group_total": group_total}), order, groups)
 
 
 def with_rank(
@@ -60,13 +66,13 @@ def _running_total_by_range(ranged: DataFrame, order: Sequence[Column | str], gr
             F.sum("in_range").over(all_ranges).alias("group_total"),
         )
     )
+    return _from_range_starts(ranged.join(starts, [*groups, "_range"]), order, groups)
+
+
+def _from_range_starts(ranged: DataFrame, order: Sequence[Column | str], groups: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total_before = F.col("_start") + F.sum("_amount").over(so_far) - F.col("_amount")
-    return (
-        ranged.join(starts, [*groups, "_range"])
-        .withColumn("total_before", total_before)
-        .drop("_range", "_amount", "_start")
-    )
+    return ranged.withColumn("total_before", total_before).drop("_range", "_amount", "_start")
 
 
 def exact_medians(frame: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:

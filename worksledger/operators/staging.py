@@ -28,8 +28,8 @@ MISSING_STATUS = "Missing"
 class Staging:
     """The staging of any number of releases, each judged on its own.
 
-    Creating it finds the repeated ids. After that, every output is one pass without a shuffle that
-    reads only the columns it needs.
+    Creating it finds the repeated ids. After that, every output is one pass that reads only the
+    columns it needs, and shuffles nothing as long as those ids are few enough to broadcast.
     """
 
     def __init__(self, releases: DataFrame):

@@ -43,10 +43,12 @@ class Load(NamedTuple):
 
 
 def read_target(warehouse: Warehouse) -> DataFrame:
+    """The keyed target as of its newest commit."""
     return TARGET.read(warehouse.layer(layout.TARGET).require())
 
 
 def read_audit_log(warehouse: Warehouse) -> DataFrame:
+    """One row for every attempt to load a slice."""
     return warehouse.layer(layout.AUDIT).require().read("attempts")
 
 

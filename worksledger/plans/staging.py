@@ -61,4 +61,5 @@ def stage(
             "member_rows": members.rows,
         }
 
-    return warehouse.layer(layout.STAGED, run_id).build(write, {"contracts": str(release.fingerprint)}, rebuild)
+    recipe = {"contracts": str(release.fingerprint), "source_name": settings.source_name}
+    return warehouse.layer(layout.STAGED, run_id).build(write, recipe, rebuild)

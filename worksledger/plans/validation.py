@@ -33,6 +33,8 @@ ADVISORY_CHECKS = ("population_coverage", "target_extra_rows")
 
 
 class Counts(NamedTuple):
+    """The two figures of a check. It passes if they are equal."""
+
     expected: int
     actual: int
 
@@ -63,12 +65,15 @@ class _StoredRelease:
         return {"output_checksums": Counts(0, list(self.intact.values()).count(False))}
 
     def lineage(self) -> Findings:
-        """Count the layers that were not built from what the layer before now holds."""
-        stale = 0
-        for upstream, name in zip(CHAIN, CHAIN[1:]):
-            source, built = self.layers[upstream].tables.get("contracts"), self.layers[name]
-            if built.exists or name != layout.PARTITIONED:
-                stale += source is None or built.inputs.get("contracts") != str(source.fingerprint)
+        """Count the layers that were not built from what the layers before them now hold."""
+        stale, upstream = 0, {}
+        for before, name in zip(CHAIN, CHAIN[1:]):
+            upstream |= {table: str(stored.fingerprint) for table, stored in self.layers[before].tables.items()}
+            built = self.layers[name]
+            if built.exists:
+                stale += any(built.inputs[table] != upstream[table] for table in built.inputs.keys() & upstream.keys())
+            else:
+                stale += name != layout.PARTITIONED
         return {"lineage": Counts(0, stale)}
 
     def accounting(self) -> Findings:

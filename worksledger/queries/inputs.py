@@ -15,11 +15,13 @@ EMPTY_RUN = "empty"
 
 
 def newest_run(table: DataFrame, column: str = "run_id") -> str:
+    """The id under which to process the newest rows of a table."""
     run_id = latest_run_id(table, column)
     return EMPTY_RUN if run_id is None else run_id
 
 
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official regions in the classification of areas."""
     return official_regions(read_table(spark, data_dir, "geo_codes"))
 
 

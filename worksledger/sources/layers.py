@@ -54,6 +54,7 @@ def fingerprint_columns(schema: StructType) -> tuple[Column, Column]:
 
 
 def fingerprint_of(frame: DataFrame) -> Fingerprint:
+    """Scan a frame for its row count and checksum."""
     rows, total = frame.agg(*fingerprint_columns(frame.schema)).first()
     return Fingerprint(rows, int(total))
 

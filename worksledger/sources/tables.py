@@ -90,6 +90,7 @@ def schema_of(name: str) -> StructType:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies within the input folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
