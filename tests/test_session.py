@@ -6,7 +6,7 @@ import pytest
 
 from worksledger.errors import LedgerError
 from worksledger.session import byte_setting, in_parallel
-from worksledger.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
+from worksledger.sources.scratch import SHARED_FOLDER_SETTING, SHARED_MOUNT_SETTING, shared_folder
 
 
 def _session(master, conf):
@@ -25,6 +25,13 @@ def test_a_cluster_never_gets_a_local_folder(master):
         shared_folder(_session(master, {}))
 
 
+def test_a_cluster_takes_a_local_path_only_if_it_is_declared_a_mount():
+    conf = {SHARED_FOLDER_SETTING: "file:///mnt/shared"}
+    with pytest.raises(LedgerError, match=SHARED_FOLDER_SETTING):
+        shared_folder(_session("yarn", conf))
+    assert shared_folder(_session("yarn", {**conf, SHARED_MOUNT_SETTING: "true"})) == "file:///mnt/shared"
+
+
 @pytest.mark.parametrize(("text", "size"), [("10485760b", 10 * 2**20), ("64MB", 2**26), ("1g", 2**30), ("-1", -1)])
 def test_sizes_are_read_in_any_unit(text, size):
     assert byte_setting(_session("local", {"size": text}), "size") == size

@@ -18,6 +18,10 @@ class Files:
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -42,12 +46,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear with all of its text at once. An existing file is never replaced."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Make a new file appear with all of its content at once. An existing file is never replaced."""
         folder, _, name = path.rpartition("/")
         pending = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(pending, self._path(path)):

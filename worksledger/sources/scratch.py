@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from worksledger.errors import LedgerError
 from worksledger.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Set this to true if the shared folder is a network drive that every machine mounts at the same path.
+SHARED_MOUNT_SETTING = "spark.worksledger.sharedMount"
+ONE_MACHINE = ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,15 +22,27 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise LedgerError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="worksledger-")
+    manager = context.master.partition("[")[0]
+    if folder is None and manager == "local":
+        folder = _folder_of_this_process().name
+    if folder is None or not (manager in ONE_MACHINE or _is_reachable(spark, folder)):
+        raise LedgerError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _is_reachable(spark: SparkSession, folder: str) -> bool:
+    is_mounted = spark.conf.get(SHARED_MOUNT_SETTING, "false").lower() == "true"
+    return is_mounted or (urlsplit(folder).scheme or Files(spark, folder).scheme) != "file"
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="worksledger-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new folder inside the shared one."""
     return NewFolder(spark, shared_folder(spark), label)

@@ -101,6 +101,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return _spread_if_small(table, table, path) if spread else table
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Like ``read_table``, for a table without an agreed schema."""
+    path = table_path(data_dir, name)
+    table = _parquet(spark.read, path)
+    return _spread_if_small(table, table, path) if spread else table
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Like ``read_table``, but stop if the files lack an agreed column or have another."""
     require_columns(_parquet(spark.read, table_path(data_dir, name)).columns, schema_of(name).names)
