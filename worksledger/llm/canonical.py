@@ -50,7 +50,7 @@ LISTED_KINDS = {
 }
 
 # Kana and Han are written without spaces, so each character is a token.
-UNSPACED = "぀-ヿ一-鿿"
+UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
 TOKEN = re.compile(rf"[^\W\d_{UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥](?=\d)|(?<=\d)[%°€]|[{UNSPACED}]")
 
 ROLLING_FACTOR = 0x2545F4914F6CDD1D

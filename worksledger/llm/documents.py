@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A to Z lower-cased and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a document row."""
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]

@@ -2,16 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksledger.llm import decontamination, mixing, quality, sharding, simhash
+from worksledger.errors import MissingInput
+from worksledger.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    urls,
+    wordpiece,
+)
 from worksledger.llm.documents import whole_text
+from worksledger.llm.license_templates import BASE_NAMES, TEMPLATES
+from worksledger.llm.tokenizing import tokenize
 from worksledger.sources.scratch import scratch_folder
 from worksledger.sources.tables import read_as_stored
 
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+WORD_PIECE_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mentions of the four base licenses, and the labels, best score and spans of all findings."""
+    scanned = licenses.scan_licenses(read_as_stored(spark, data_dir, "documents", spread=True))
+    base = F.filter("spans", lambda span: span["template"].isin(*map(TEMPLATES.index, BASE_NAMES)))
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{spans}.label")), ",")
+
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("spans").alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
+        "spans",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL. The model learns from the hosts that name an unwanted trade."""
+    pages = read_as_stored(spark, data_dir, "pages")
+    return urls.judge_urls(pages, urls.train_model(urls.label_by_terms(pages)), URL_RULES)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +83,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the laid-out visible text of each page."""
+    return html_text.extract_text(read_as_stored(spark, data_dir, "pages", spread=True))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, and whether the base policy and the current one keep it."""
     docs = read_as_stored(spark, data_dir, "documents", spread=True)
@@ -55,6 +114,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, leaks)
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's words, word pieces and unknown words."""
+    vocabulary = wordpiece.read_vocabulary(_tokenizer_file(tokenizer_dir, WORD_PIECE_FILE))
+    return wordpiece.count_tokens(read_as_stored(spark, data_dir, "documents", spread=True), vocabulary)
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to a new store, and read back each one's start, length and checksum."""
+    docs, store = read_as_stored(spark, data_dir, "documents", spread=True), scratch_folder(spark, "token-store").path
+    token_files.write_tokens(tokenize(docs, _tokenizer_file(tokenizer_dir, TOKENIZER_FILE), END_OF_DOCUMENT), store)
+    documents = token_files.read_tokens(spark, store)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_as_stored(spark, data_dir, "documents", spread=True))
@@ -68,3 +141,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixing.count_copies(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    folder = folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE)
+    if not folder:
+        raise MissingInput(f"pass the folder that holds {name}, or name it in {TOKENIZER_FOLDER_VARIABLE}")
+    return os.path.join(folder, name)
