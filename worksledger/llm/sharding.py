@@ -104,7 +104,7 @@ def _scaled(axis: int, least: float | None, greatest: float | None) -> Column:
 
 
 def _key() -> Column:
-    return F.shiftleft(F.col("coordinates")[F.col("axis")], TIE_BITS) + F.col("tie")
+    return F.shiftleft(F.get("coordinates", "axis"), TIE_BITS) + F.col("tie")
 
 
 def _splits(points: DataFrame, axes: int, shard_bytes: float) -> DataFrame:
