@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import redirect_stdout
 from io import StringIO
@@ -62,3 +63,19 @@ def physical_plan(result) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def read_metrics(folder: Path) -> dict[str, list[dict]]:
+    """The lines of a published metrics document, by section."""
+    sections = {}
+    for file in folder.glob("metrics.jsonl/part-*"):
+        for line in map(json.loads, file.read_bytes().splitlines()):
+            sections.setdefault(line.pop("section"), []).append(line)
+    return sections
+
+
+def garble(table) -> None:
+    """Overwrite the files of a stored table with made-up junk."""
+    for folder in table.paths:
+        for file in Path(folder).glob("*.parquet"):
+            file.write_bytes(b"made-up damage, not Parquet")

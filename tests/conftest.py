@@ -13,21 +13,27 @@ from worksledger.sources.scratch import SHARED_FOLDER_SETTING
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving and a half-hour offset shows up any dependence on the session's zone.
-    session = local_session(4, {"spark.sql.session.timeZone": "America/St_Johns"})
+    zone, catalog = "America/St_Johns", str(tmp_path_factory.mktemp("catalog"))
+    session = local_session(4, {"spark.sql.session.timeZone": zone, "spark.sql.warehouse.dir": catalog})
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
+def _sample_tables(scale):
+    root = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+    return os.path.join(root, scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
