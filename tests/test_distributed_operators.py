@@ -108,6 +108,30 @@ def test_partners_on_huge_overlapping_ventures_are_counted_without_listing_them(
     }
 
 
+def _shuffled_records(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    jobs = tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_partner_counts_grow_with_the_seats_when_every_firm_has_other_contracts(spark):
+    per_seat = []
+    for bits in (9, 11):
+        # Firm i sits on contract b if bit b of i is set.
+        firms = range(1, 2**bits)
+        members = [rows.member(f"C{bit}", firm, firm) for firm in firms for bit in range(bits) if firm >> bit & 1]
+        spark.sparkContext.setJobGroup(f"partners {bits}", "")
+        networks = contractors.venture_networks(rows.frame(spark, "staged_members", members))
+        expected = {firm: sum(firm & other > 0 for other in firms) - 1 for firm in firms}
+        assert by_key(networks, "contractor_source_id", "partners") == expected
+        per_seat.append(_shuffled_records(spark) / len(members))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < per_seat[1] < 1.2 * per_seat[0]
+
+
 @pytest.mark.parametrize(
     "name", ["stage_quarantine", "curate_members", "contractor_portfolio", "retry_failed_slices", "land_source_files"]
 )

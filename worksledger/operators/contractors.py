@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions.hashing import digest_sums, sha256
-from worksledger.functions.text import name_key, null_if_empty
+from worksledger.functions.text import holds, name_key, null_if_empty
 from worksledger.operators.graph import connected_components
 from worksledger.operators.joins import join_lookup, join_skewed
+from worksledger.operators.ordering import with_rank
 from worksledger.operators.spending import money_total
 from worksledger.session import in_parallel
 from worksledger.sources.scratch import checkpointed
@@ -91,10 +92,9 @@ def venture_networks(members: DataFrame) -> DataFrame:
 def _partner_counts(shared: DataFrame) -> DataFrame:
     """The exact number of distinct partners of each firm, without pairing up large ventures.
 
-    Firms that sit on exactly the same large contracts form a circle and have the same partners
-    there: everyone on the largest of those contracts, which is the circle's anchor and is counted
-    by its size alone, and the circles that it meets elsewhere. Partners on small contracts, a
-    bounded number per seat, are added unless they have been counted already.
+    Firms that sit on exactly the same large contracts form a circle and have the same partners there.
+    Those are a bitmap per block of firms: the union of the contracts' own bitmaps. Partners on small
+    contracts, a bounded number per seat, are listed, and added unless their bit is set already.
     """
     large, small = shared.where(F.col("firms") > SMALL_VENTURE), shared.where(F.col("firms") <= SMALL_VENTURE)
     listed = (
@@ -107,34 +107,40 @@ def _partner_counts(shared: DataFrame) -> DataFrame:
     circles = checkpointed(
         large.groupBy("node").agg(
             digest_sums(sha256("contract_id")).alias("circle"),
-            F.max_by("contract_id", F.struct("firms", "contract_id")).alias("anchor"),
-            F.max("firms").alias("on_anchor"),
+            F.max_by("contract_id", F.struct("firms", "contract_id")).alias("largest"),
         )
     )
     if circles.isEmpty():
         return listed.groupBy("node").agg(F.count("*").alias("partners"))
 
-    seated = checkpointed(join_skewed(large, circles, ["node"]).select("contract_id", "circle", "anchor").distinct())
-    attendance = seated.select("contract_id", F.col("circle").alias("other_circle"))
-
-    def off_the_anchor(meetings: DataFrame) -> DataFrame:
-        return join_lookup(meetings, attendance.toDF("anchor", "other_circle"), ["anchor", "other_circle"], "left_anti")
-
-    elsewhere = seated.where(F.col("contract_id") != F.col("anchor")).join(attendance, "contract_id")
-    met = checkpointed(off_the_anchor(elsewhere).select("circle", "other_circle").distinct())
-    sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
-    reach = join_lookup(met, sizes, ["other_circle"]).groupBy("circle").agg(F.sum("count").alias("elsewhere"))
-    on_large = join_lookup(circles, reach, ["circle"]).select(
-        "node", (F.col("on_anchor") - 1 + F.zeroifnull("elsewhere")).alias("partners")
-    )
-
-    partner_circles = circles.select(F.col("node").alias("partner"), F.col("circle").alias("other_circle"))
-    placed = join_skewed(join_skewed(checkpointed(listed), circles, ["node"]), partner_circles, ["partner"])
-    on_small_only = join_lookup(off_the_anchor(placed), met, ["circle", "other_circle"], "left_anti")
+    # Numbered by their largest contract, the firms of one contract lie in few blocks.
+    numbered = with_rank(circles, ["largest", "node"], "number")
+    place = F.bitmap_bucket_number("number").alias("block"), F.bitmap_bit_position("number").alias("bit")
+    firms = checkpointed(numbered.select("node", "circle", *place))
+    reach = checkpointed(_reach(checkpointed(join_skewed(large, firms, ["node"]))))
+    sizes = reach.groupBy("circle").agg((F.sum(F.bitmap_count("firms")) - 1).alias("partners"))
+    on_large = join_lookup(firms, sizes, ["circle"]).select("node", "partners")
+
+    pairs = join_skewed(checkpointed(listed), firms.select("node", "circle"), ["node"])
+    pairs = join_skewed(pairs, firms.select(F.col("node").alias("partner"), "block", "bit"), ["partner"])
+    byte = F.conv(F.hex(F.substring("firms", F.shiftright("bit", 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_counted = holds(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
+    on_small_only = join_skewed(pairs, reach, ["circle", "block"]).where(~is_counted)
     counts = on_large.union(on_small_only.select("node", F.lit(1)))
     return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
+def _reach(seats: DataFrame) -> DataFrame:
+    """For each circle and block, the bitmap of ``firms`` that share a contract with it, its own included."""
+    on_contract = seats.groupBy("contract_id", "block").agg(F.bitmap_construct_agg("bit").alias("firms"))
+    blocks = seats.groupBy("contract_id").agg(F.collect_set("block").alias("blocks"))
+    # With a circle's seats together, its bitmaps are merged before anything more is shuffled.
+    attended = seats.select("circle", "contract_id").distinct().hint("rebalance", "circle")
+    wanted = join_lookup(attended, blocks, ["contract_id"]).withColumn("block", F.explode("blocks"))
+    met = join_lookup(wanted, on_contract, ["contract_id", "block"])
+    return met.groupBy("circle", "block").agg(F.bitmap_or_agg("firms").alias("firms"))
+
+
 def identity_groups(members: DataFrame) -> DataFrame:
     """Group the spellings and former names of a firm, following renames and registration numbers.
 
