@@ -147,6 +147,7 @@ def test_record_hash_spells_each_type_one_way(spark):
 def test_a_document_is_exactly_one_json_value(check):
     valid = {' {"a": 1}\n': True, "[]": True, "null": True}
     invalid = dict.fromkeys(['{"a": 1} x', '{"a": 1}{}', "1,2", '{"a": 1}]', '{"a":', "", None], False)
+    invalid |= dict.fromkeys(['{},"end of text"', "{},0]", '{},"end of text"] x'], False)
     check(lambda value: documents.parse_document(value).isNotNull(), valid | invalid)
 
 

@@ -6,20 +6,33 @@ give null for a value of another JSON type instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.functions.nested import let
 
 BYTE_ORDER_MARK = "\ufeff"
-_END_OF_TEXT = "end of text"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take an object that repeats a key, as JSON allows. The last value wins.
+
+    Spark has this only as a setting, so every reader of documents sets it before it builds its plan.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: Column) -> Column:
-    """The VARIANT for a text that is exactly one JSON value without repeated keys, else null."""
-    # parse_json ignores whatever follows the first value. Inside a list, that is a syntax error.
-    listed = as_list(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]'))))
-    return let(listed, lambda items: F.when(F.get(items, 1).try_cast("string") == _END_OF_TEXT, items[0]))
+    """The VARIANT for a text that is exactly one JSON value, else null. See ``accept_repeated_keys``."""
+    # parse_json ignores whatever follows the first value. So the text goes into a list, before an end
+    # mark that no text can imitate because it is the text's own hash.
+    mark = F.xxhash64(text)
+    listed = as_list(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+
+    def only_item(items: Column) -> Column:
+        return F.when((F.array_size(items) == 2) & (F.get(items, 1).try_cast("bigint") == mark), items[0])
+
+    return let(listed, only_item)
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -71,5 +84,17 @@ def _type_name(value: Column) -> Column:
 
 
 def members_as_written(object_text: Column) -> Column:
-    """The members of a JSON object as text, in written order, which a VARIANT does not keep."""
-    return F.from_json(object_text, "map<string,string>")
+    """The members of a JSON object as text, in written order, which a VARIANT does not keep.
+
+    A repeated key has the place of its first mention and the value of its last.
+    """
+
+    def once_each(members: Column) -> Column:
+        def last_value(key: Column) -> Column:
+            return F.element_at(F.map_values(F.map_filter(members, lambda other, _: other == key)), -1)
+
+        keys = F.array_distinct(F.map_keys(members))
+        has_repeats = F.array_size(keys) < F.size(members)
+        return F.when(has_repeats, F.map_from_arrays(keys, F.transform(keys, last_value))).otherwise(members)
+
+    return let(F.from_json(object_text, "map<string,string>"), once_each)

@@ -108,6 +108,7 @@ def _status_key(label: str) -> Column:
 
 def baseline_coverage(release: DataFrame, landed_files: DataFrame) -> DataFrame:
     """One release's rows per status against the totals that the portal last reported."""
+    documents.accept_repeated_keys(landed_files.sparkSession)
     newest_totals = (
         landed_files.where(F.col("file_name") == PORTAL_TOTALS_FILE)
         .groupBy("source_name")

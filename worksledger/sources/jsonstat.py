@@ -29,7 +29,7 @@ def _codes(category: Column, dimension_id: Column) -> Column:
     return F.coalesce(
         at(category, "index", "array<string>"),
         F.sort_array(positions)["code"],
-        F.when(at(category, "index", "string").isNull(), F.json_object_keys(labels_text)),
+        F.when(at(category, "index", "string").isNull(), F.array_distinct(F.json_object_keys(labels_text))),
     )
 
 
@@ -80,6 +80,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
 
 def with_datasets(responses: DataFrame) -> DataFrame:
     """Decode the responses. ``dataset_cells`` counts the cells of a valid dataset, else it is null."""
+    documents.accept_repeated_keys(responses.sparkSession)
     for columns in _decoding_steps():
         responses = responses.withColumns(columns)
     return responses
@@ -98,18 +99,27 @@ def _batch_of_cells() -> Column:
         )
 
     first = F.col("first_cell")
-    return F.transform(F.sequence(first, F.least(first + CELLS_PER_BATCH, "dataset_cells") - 1), cell)
+    return F.transform(F.sequence(first, F.least(first + F.col("batch_cells"), "dataset_cells") - 1), cell)
 
 
-def read_cells(responses: DataFrame) -> DataFrame:
-    """One labelled row per cell of each valid dataset, the last dimension varying fastest."""
+def read_cells(responses: DataFrame, *carried: str) -> DataFrame:
+    """One labelled row per cell of each valid dataset, the last dimension varying fastest.
+
+    ``carried`` may name further columns of the responses, and the dimensions' ``titles``. The batches
+    of one dataset are expanded by different tasks.
+    """
+    spark = responses.sparkSession
     strides = F.transform("sizes", lambda _, position: product(F.slice("sizes", position + 2, F.array_size("sizes"))))
-    first_cells = F.sequence(F.lit(0), F.col("dataset_cells") - 1, F.lit(CELLS_PER_BATCH))
+    titles = F.transform("dimension_ids", lambda key: F.coalesce(at(F.col("described")[key], "label", "string"), key))
+    # Each batch takes along all that its dataset lists, so it makes at least as many cells as that.
+    listed = F.aggregate("sizes", F.array_size("figures").cast("bigint"), lambda total, size: total + size)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         with_datasets(responses.where(F.col("response_format") == FORMAT))
-        .withColumn("strides", strides)
-        .withColumn("first_cell", F.explode(first_cells))
-        .select("cube_id", "dimension_ids", F.inline(_batch_of_cells()))
+        .withColumns({"strides": strides, "titles": titles, "batch_cells": F.greatest(listed, F.lit(CELLS_PER_BATCH))})
+        .withColumn("first_cell", F.explode(F.sequence(F.lit(0), F.col("dataset_cells") - 1, "batch_cells")))
+        .repartition(tasks, "cube_id", "first_cell")
+        .select("cube_id", "dimension_ids", *carried, F.inline(_batch_of_cells()))
         .select(
             "cube_id",
             "cell_index",
@@ -117,5 +127,6 @@ def read_cells(responses: DataFrame) -> DataFrame:
             F.col("coordinates.code").alias("codes"),
             F.col("coordinates.label").alias("labels"),
             "cell_value",
+            *carried,
         )
     )

@@ -110,6 +110,7 @@ def read_pages(files: DataFrame) -> DataFrame:
     ``is_empty`` says that it has an empty record list instead, which is how a listing ends.
     ``is_json``, ``total_pages`` and ``total_count`` are what their names say.
     """
+    documents.accept_repeated_keys(files.sparkSession)
     pages = page_files(files)
     for columns in _decoding_steps():
         pages = pages.withColumns(columns)

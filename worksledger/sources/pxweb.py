@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worksledger.functions.documents import at, parse_document, without_byte_order_mark
+from worksledger.functions.documents import accept_repeated_keys, at, parse_document, without_byte_order_mark
 from worksledger.functions.nested import first_item, let, look_up, product, record, sorted_index
 from worksledger.functions.parsing import parse_plain_number
 from worksledger.functions.reuse import built_once
@@ -20,7 +20,7 @@ MISSING_MARKERS = ("", ".", "..", "...", "-")
 
 COLUMNS_TYPE = "array<struct<code: string, type: string>>"
 ITEMS_TYPE = "array<struct<key: array<string>, values: array<string>>>"
-VARIABLES_TYPE = "array<struct<code: string, values: array<string>, valueTexts: array<string>>>"
+VARIABLES_TYPE = "array<struct<code: string, text: string, values: array<string>, valueTexts: array<string>>>"
 QUERY_TYPE = "array<struct<code: string, selection: struct<filter: string, values: array<string>>>>"
 
 
@@ -35,7 +35,7 @@ def _or_none(items: Column) -> Column:
 def _variable(written: Column) -> Column:
     values = _or_none(written["values"])
     labels = F.when(F.array_size(written["valueTexts"]) > 0, written["valueTexts"]).otherwise(values)
-    return record(code=written["code"], values=values, labels=labels)
+    return record(code=written["code"], title=written["text"], values=values, labels=labels)
 
 
 def _variable_called(code: Column) -> Column:
@@ -127,6 +127,7 @@ def _checking_steps() -> tuple[dict[str, Column], ...]:
 
 
 def _decoded(responses: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+    accept_repeated_keys(responses.sparkSession)
     for columns in (*_decoding_steps(), *steps):
         responses = responses.withColumns(columns)
     return responses
@@ -147,11 +148,15 @@ def completeness(responses: DataFrame) -> DataFrame:
     return checked.select("cube_id", "verdict", "expected_rows", "actual_rows")
 
 
-def read_cells(responses: DataFrame) -> DataFrame:
-    """One labelled row per data item. One unknown code or bad figure voids its whole response."""
-    tables = _decoded(responses.where(F.col("response_format") == FORMAT))
+def read_cells(responses: DataFrame, *carried: str) -> DataFrame:
+    """One labelled row per data item. One unknown code or bad figure voids its whole response.
+
+    ``carried`` may name further columns of the responses, and the dimensions' ``titles``.
+    """
+    titles = F.transform("dimension_ids", lambda code: F.coalesce(_variable_called(code)["title"], code))
+    tables = _decoded(responses.where(F.col("response_format") == FORMAT), {"titles": titles})
     items = F.posexplode(_or_none(F.col("table_cells"))).alias("index", "cell")
     cell_index = F.col("index").cast("bigint").alias("cell_index")
-    return tables.select("cube_id", "dimension_ids", items).select(
-        "cube_id", cell_index, "dimension_ids", "cell.codes", "cell.labels", "cell.cell_value"
+    return tables.select("cube_id", "dimension_ids", *carried, items).select(
+        "cube_id", cell_index, "dimension_ids", "cell.codes", "cell.labels", "cell.cell_value", *carried
     )
