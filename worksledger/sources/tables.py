@@ -5,11 +5,15 @@ A table called ``name`` is the Parquet file or folder ``<data_dir>/<name>.parque
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,10 @@ LOAD_SCHEMA = """
     contract_id string, project_cost decimal(18,2), physical_accomplishment decimal(7,2),
     start_date date, infra_year int, is_delayed boolean, status_name string, record_hash string"""
 
+RESPONSE_SCHEMA = """
+    cube_id bigint, source_name string, fetched_at_utc timestamp_ntz, response_format string,
+    response_body string, table_metadata string, request_query string, expected_sha256 string"""
+
 # The columns of each input table, in the order in which they are delivered.
 SCHEMAS = {
     "raw_contracts": """
@@ -72,15 +80,17 @@ SCHEMAS = {
     "contract_changes": f"""
         change_id bigint, shard_id bigint, shard_offset bigint, changed_at_utc timestamp_ntz,
         logged_at_utc timestamp_ntz, is_deleted boolean, {LOAD_SCHEMA}""",
-    "stat_cubes": """
-        cube_id bigint, source_name string, fetched_at_utc timestamp_ntz, response_format string,
-        response_body string, table_metadata string, request_query string, expected_sha256 string""",
+    "stat_cubes": RESPONSE_SCHEMA,
+    "census_responses": f"""
+        {RESPONSE_SCHEMA}, region_dimension string, region_match string, url string, revision string,
+        licence string""",
     "geo_codes": "geo_code string, area_name string, geo_level string",
     "census_cells": "run_id string, geo_code string, geo_label string, measure_name string, figure double",
 }
 
 # Less compressed input than this is not worth a task of its own.
 MIN_TASK_BYTES = 32 * 1024
+FOOTERS_PER_TASK = 200
 
 
 @cache
@@ -108,12 +118,52 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str, *, spread: boo
     return _spread_if_small(table, table, path) if spread else table
 
 
-def read_checked_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Like ``read_table``, but stop if the files lack an agreed column or have another."""
-    require_columns(_parquet(spark.read, table_path(data_dir, name)).columns, schema_of(name).names)
+def read_checked_table(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, run_id: str | None = None
+) -> DataFrame:
+    """Like ``read_table``, but stop if any file lacks an agreed column or has another.
+
+    Given a ``run_id``, files that hold only other runs may differ.
+    """
+    agreed, path = schema_of(name).names, table_path(data_dir, name)
+    table = _parquet(spark.read, path)
+    files = table.inputFiles()
+    suspects = (_read_file(spark, uri, path) for uri in _files_unlike(spark, files, agreed)) if files[1:] else [table]
+    for file in suspects:
+        is_excused = run_id is not None and "run_id" in file.columns
+        if set(file.columns) != set(agreed) and not (is_excused and file.where(F.col("run_id") == run_id).isEmpty()):
+            require_columns(file.columns, agreed)
     return read_table(spark, data_dir, name, spread=spread)
 
 
+def _files_unlike(spark: SparkSession, files: list[str], agreed: list[str]) -> Iterator[str]:
+    """The files whose footer, read on the executors, does not show the agreed columns.
+
+    Spark itself looks at one footer, or merges them all and so hides a missing column. A file that
+    Arrow cannot reach is reported too, and is then opened by Spark.
+    """
+
+    def is_unlike(uri: str) -> bool:
+        try:
+            system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            in_folder_names = {name for name in agreed if f"/{name}=" in path}
+            return in_folder_names.union(pq.read_schema(path, filesystem=system).names) != set(agreed)
+        except (OSError, pa.ArrowException):
+            return True
+
+    def check(uris: pa.Array) -> pa.Array:
+        return pa.array([is_unlike(uri) for uri in uris.to_pylist()], pa.bool_())
+
+    listed = summary_table(spark, [{"uri": uri} for uri in files], "uri string")
+    listed = listed.repartition(len(files) // FOOTERS_PER_TASK + 1)
+    return (row.uri for row in listed.where(F.arrow_udf(check, "boolean")("uri")).toLocalIterator())
+
+
+def _read_file(spark: SparkSession, uri: str, table_folder: str) -> DataFrame:
+    # Spark lists files as escaped URIs, but reads patterns.
+    return spark.read.option("basePath", table_folder).parquet(re.sub(r"([][*?{}\\])", r"\\\1", unquote(uri)))
+
+
 def require_columns(found: Iterable[str], agreed: Iterable[str]) -> None:
     """Stop unless exactly the agreed column names were found, in any order."""
     found, agreed = set(found), set(agreed)
