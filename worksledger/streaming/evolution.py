@@ -10,10 +10,11 @@ spells its name in another case. The latter is a rename that readers of the old
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksledger.errors import LedgerError
 from worksledger.functions.documents import json_type
 from worksledger.operators.joins import join_lookup
 from worksledger.operators.listings import RECENCY
@@ -30,7 +31,6 @@ REGISTRY_SCHEMA = """
     schema_version int, field_name string, field_type string, first_run_id string, first_source_name string,
     first_page int, records_accepted bigint, records_in_conflict bigint"""
 COLUMN_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "array": "variant", "object": "variant"}
-MAX_COLUMNS = 1000
 
 
 def _agreed_registry(spark: SparkSession) -> DataFrame:
@@ -113,16 +113,19 @@ def ingest_evolving(draft: Draft, files: DataFrame) -> Report:
     return {"fields": fields.rows, "records_accepted": accepted.rows, "records_quarantined": rejected.rows}
 
 
-def records_as_of(ingested: Version, schema_version: int | None = None) -> DataFrame:
+def records_as_of(
+    ingested: Version, schema_version: int | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
     """All accepted records, with a typed ``record`` struct in a version of the schema, or the newest.
 
-    A reader written for an older version keeps working: later fields are simply not shown.
+    A reader written for an older version keeps working: later fields are simply not shown. One that
+    needs only some fields of a wide schema passes their ``names``.
     """
     registry = ingested.read("fields")
     if schema_version is not None:
         registry = registry.where(F.col("schema_version") <= schema_version)
-    fields = registry.orderBy("schema_version", "field_name").select("field_name", "field_type").take(MAX_COLUMNS + 1)
-    if len(fields) > MAX_COLUMNS:
-        raise LedgerError(f"the schema has over {MAX_COLUMNS} fields; read the 'fields' map of the records instead")
+    if names is not None:
+        registry = registry.where(F.col("field_name").isin(list(names)))
+    fields = registry.orderBy("schema_version", "field_name").select("field_name", "field_type").collect()
     typed = (F.col("fields")[name].try_cast(COLUMN_TYPES[field_type]).alias(name) for name, field_type in fields)
     return ingested.read("records").select(*RECENCY, "schema_version", F.struct(*typed).alias("record"))
