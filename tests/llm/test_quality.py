@@ -20,7 +20,7 @@ SPOILED = {
     "odd_word_length": " ".join(word * 3 for word in WORDS),
     "many_symbols": " ".join(f"{word}#" for word in WORDS),
     "few_alphabetic_words": " ".join(WORDS + [str(number) for number in range(40)]),
-    "repeated_lines": prose(4, 60) + "".join(f"\n{a} {b}\n{c}\n{a} {b}\n{a} {b}" for a, b, c in zip(*[iter(WORDS)] * 3)),
+    "repeated_lines": "\n".join(f"read more\n{word}" for word in WORDS),
     "mostly_bullets": "\n".join(f"- {prose(seed, 12)}" for seed in range(10)),
     "trailing_off": "\n".join(f"{prose(seed, 12)}..." for seed in range(10)),
     "dominant_word": " buy ".join(WORDS),
@@ -63,7 +63,7 @@ def test_policies_and_ablations_need_only_the_ledger(spark, tmp_path):
     ledger = quality.write_ledger(docs, str(tmp_path / "ledger"))
     policies = (quality.BASE_POLICY, quality.SHAPE_POLICY, quality.CURRENT_POLICY)
     assert [quality.apply_policy(ledger, policy).where("kept").count() for policy in policies] == [4, 2, 1]
-    worth = by_key(quality.ablate(ledger), "rule", "failed_documents", "regained_documents", "regained_words", "overlaps")
+    worth = {row.rule: row[1:] for row in quality.ablate(ledger).collect()}
     assert worth["shouting"] == (3, 2, 240, 1)
     assert worth["too_few_words"] == (1, 0, 0, 1 << 9)
     assert worth["garbled"] == (0, 0, 0, 0)
@@ -93,7 +93,7 @@ def test_two_rules_cannot_share_a_bit(spark):
 
 
 def test_the_current_policy_agrees_with_the_labels(spark, large_sample_dir):
-    labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
-    judged = quality_verdicts(spark, large_sample_dir).where("NOT base_failed").join(labels.where("toxic = 0"), "doc_id")
+    labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet").where("toxic = 0")
+    judged = quality_verdicts(spark, large_sample_dir).where("NOT base_failed").join(labels, "doc_id")
     shares = by_key(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg(), "quality", "avg(kept)")
     assert shares[1] > 0.995 and shares[0] < 0.01

@@ -81,7 +81,7 @@ def test_a_long_chain_and_a_hub_become_stars_across_many_tasks(spark, as_if_larg
     chain = random.Random(2).sample(range(1, 300), 299)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(node, 1000) for node in range(1001, 1200)]
     forest = components.star_forest(spark.createDataFrame(links * 2, components.LINK_SCHEMA))
-    assert by_key(forest, "high", "low") == {**dict.fromkeys(range(2, 300), 1), **dict.fromkeys(range(1001, 1200), 1000)}
+    assert by_key(forest, "high", "low") == dict.fromkeys(range(2, 300), 1) | dict.fromkeys(range(1001, 1200), 1000)
 
 
 def test_the_query_matches_brute_force(spark, tmp_path):
