@@ -1,17 +1,18 @@
 """Landing files and pages across reruns. All files and their faults are made up for the tests."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import rows
-from tests.compare import assert_matches_sql, assert_same_rows, by_key
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, garble
 from worksledger.errors import ChecksumMismatch
 from worksledger.operators import manifests
 from worksledger.plans.landing import land_files, land_pages
-from worksledger.queries.landing import run_fingerprints
-from worksledger.settings import JobRun
+from worksledger.queries.landing import land_onto_existing_store, run_fingerprints, validate_raw_sources
+from worksledger.settings import JobRun, Settings
 from worksledger.sources import deliveries
 from worksledger.sources.listings import read_pages, read_records
 from worksledger.sources.tables import read_table
@@ -38,6 +39,75 @@ def test_a_rerun_stores_only_what_is_missing_and_overwrites_nothing(spark, wareh
     }
 
 
+def test_landing_records_provenance_and_stops_over_a_damaged_copy(spark, warehouse):
+    file = rows.landed("a", "one")
+    offer = rows.frame(spark, "landed_files", [file]), rows.frame(spark, "landing_manifest", [rows.manifest_line(file)])
+    store = land_files(warehouse, *offer, JOB, Settings(revision="rev-7", licence="CC0"))
+    assert by_key(store.read("manifest"), "file_name", "url", "fetched_at_utc", "revision", "licence") == {
+        "a": ("https://portal.example.test/", rows.NOON, "rev-7", "CC0")
+    }
+    garble(store.tables["content"])
+    with pytest.raises(ChecksumMismatch, match="run r1 of portal"):
+        land_files(warehouse, *offer, JOB)
+
+
+def test_a_delivery_is_judged_by_the_earliest_run_that_lists_its_content(spark, tmp_path):
+    kept = rows.landed("a", "kept")
+    spoiled, gone = rows.landed("b", "spoiled", run="r2"), rows.landed("c", "gone", run="r2")
+    copies = [rows.landed(name, text, run="r3") for name, text in (("a", "kept"), ("b", "spoiled"))]
+    contents = {"same": "kept", "relies": "spoiled", "new": "new", "twin": "new", "edited": "x", "unlisted": "y"}
+    *listed, edited, unlisted = (rows.landed(name, text, run="r4") for name, text in contents.items())
+    early = rows.NOON - timedelta(hours=1)
+    lines = [
+        *map(rows.manifest_line, [kept, spoiled, gone, *copies, *listed]),
+        *(rows.manifest_line(kept, url=url, fetched_at_utc=early) for url in ("second", "first")),
+        rows.manifest_line(edited, sha256=rows.digest("other")),
+    ]
+    rows.write_table(tmp_path, "landed_files", [kept, spoiled, *copies, *listed, edited, unlisted])
+    rows.write_table(tmp_path, "landing_manifest", lines)
+    usual = ("https://portal.example.test/", rows.NOON)
+    assert {row.file_name: row[3:] for row in land_onto_existing_store(spark, str(tmp_path)).collect()} == {
+        "same": ("unchanged", "r1", "first", early),
+        "relies": ("store_damaged", "r2", *usual),
+        **dict.fromkeys(["new", "twin"], ("stored", "r4", *usual)),
+        "edited": ("checksum_mismatch", None, None, None),
+        "unlisted": ("no_checksum", None, None, None),
+    }
+
+
+def test_only_the_newest_run_of_each_raw_source_counts(spark, tmp_path):
+    fine, old, bare = (rows.landed("a", "x", source) for source in ("fine", "lost", "bare"))
+    lines = map(rows.manifest_line, [fine, old, rows.landed("a", "x", "lost", "r2")])
+    rows.write_table(tmp_path, "landed_files", [fine, old, bare])
+    rows.write_table(tmp_path, "landing_manifest", list(lines))
+    cube = {"class": "dataset", "id": ["d"], "size": [1], "dimension": {"d": {"category": {"index": ["x"]}}}}
+    first, revised = (json.dumps({**cube, "value": [value]}) for value in (1, 2))
+    responses = [
+        rows.response(1, "json-stat2", first, source_name="fine", expected_sha256=f" {rows.digest(first).upper()}"),
+        rows.response(2, "json-stat2", "{", source_name="torn"),
+        rows.response(3, "json-stat2", first, source_name="revised"),
+        rows.response(4, "json-stat2", revised, source_name="revised", expected_sha256=None),
+    ]
+    rows.write_table(tmp_path, "stat_cubes", responses)
+    assert sorted(validate_raw_sources(spark, str(tmp_path)).collect()) == [
+        ("files", "bare", "r1", 0, 0, "no_files"),
+        ("files", "fine", "r1", 1, 0, "ok"),
+        ("files", "lost", "r2", 0, 1, "damaged"),
+        ("statistics", "fine", "1", 1, 0, "ok"),
+        ("statistics", "revised", "3", 1, 0, "unexpected_digest"),
+        ("statistics", "torn", None, 0, 0, "no_run"),
+    ]
+
+
+def test_a_page_that_repeats_a_key_is_read_in_any_session(spark):
+    pages = [
+        rows.page(1, '{"data":[{"contractId":"A"},{"contractId":"old","contractId":"B","note":1,"note":1}]}'),
+        rows.page(2, '{"a":[],"z":[{"contractId":"later"}],"a":{"items":[{"contractId":"C"}]}}'),
+    ]
+    records = read_records(read_pages(rows.frame(spark.newSession(), "landed_files", pages)))
+    assert by_key(records, "contract_id", "page") == {"A": 1, "B": 1, "C": 2}
+
+
 def test_records_are_the_first_fitting_list_in_written_order(spark):
     wanted, decoy = [rows.listed("WANTED")], [rows.listed("DECOY")]
     bodies = [

@@ -54,7 +54,7 @@ def test_a_load_writes_and_stamps_only_what_changed(spark, warehouse):
         **dict.fromkeys(["absent", "refused"], (1000, "earlier", rows.NOON)),
         **dict.fromkeys(["changed", "new"], (1000, "today", job.started_at)),
     }
-    assert [segment.rows for segment in version.tables["contracts"].segments] == [4, 2]
+    assert spark.read.parquet(*version.tables["contracts"].paths).count() == 5
     codes = ["Q_LOAD_PROGRESS_OUT_OF_RANGE", "Q_LOAD_BAD_RECORD_HASH"]
     assert by_key(version.read("quarantine"), "contract_id", "error_codes") == {"refused": "|".join(codes)}
     assert version.report["rejections"] == dict.fromkeys(codes, 1) and version.report["target_rows"] == 5
@@ -82,12 +82,30 @@ def test_a_load_that_breaks_is_logged_and_leaves_the_target_alone(spark, warehou
     assert (attempt["status"], attempt["error_message"]) == ("failed", "OSError: made-up outage")
     assert warehouse.layer(layout.TARGET).current().number == 1
 
-    assert loading.retry_failed_slices(warehouse, batch, job).count() == 1
-    assert loading.retry_failed_slices(warehouse, batch, job).count() == 0
-    assert by_key(loading.read_audit_log(warehouse), "load_id", "status") == {1: "failed", 2: "success"}
+    assert loading.retry_failed_slices(warehouse, "r2", batch, job).count() == 1
+    assert loading.retry_failed_slices(warehouse, "r2", batch, job).count() == 0
+    logged = by_key(loading.read_audit_log(warehouse), "load_id", "status", "curated_run_id")
+    assert logged == {1: ("failed", "r1"), 2: ("success", "r2")}
     assert by_key(loading.read_target(warehouse), "contract_id", "load_run_id") == {"old": "earlier", "new": "today"}
 
 
+def test_the_quarantine_keeps_the_rejected_rows_of_every_load(spark, warehouse):
+    june = {"start_date": date(2023, 6, 1)}
+    batch = [rows.offered("may", status_name=" "), rows.offered("june", record_hash="x", **june), rows.offered("good")]
+    job = JobRun("today")
+    partition(warehouse, "r1", GivenTable(rows.frame(spark, "load_batch", batch)), job)
+    for wanted in (Slice(2023, 5), Slice(1999), Slice(2023, 6), Slice(2023)):
+        loading.load_slice(warehouse, "r1", wanted, job)
+
+    target = warehouse.layer(layout.TARGET)
+    quarantine = target.current().tables["quarantine"].verified()
+    assert_same_rows(
+        quarantine.select("load_id", "load_scope", F.get_json_object("offered", "$.contract_id")).collect(),
+        [(1, "2023-5", "may"), (3, "2023-6", "june"), (4, "2023", "may"), (4, "2023", "june")],
+    )
+    assert target.current().tables["contracts"].paths == target.version(1).tables["contracts"].paths
+
+
 def test_audited_slices_see_each_others_changes(spark, data_dir):
     expected, _ = load_one_by_one(spark, data_dir, [(wanted.year, wanted.month) for wanted in AUDITED_SLICES])
     audit = load_slices_audited(spark, data_dir).orderBy("attempt").collect()
@@ -106,7 +124,7 @@ def test_retrying_in_one_pass_equals_loading_in_turn(spark, warehouse, data_dir)
     failed = [wanted for wanted, status in last_status.items() if status == "failed"]
     audit, target = load_one_by_one(spark, data_dir, sorted(failed, key=lambda wanted: (wanted[0], wanted[1] or 99)))
 
-    loading.retry_failed_slices(warehouse, read_table(spark, data_dir, "load_batch"), JobRun("retry"))
+    loading.retry_failed_slices(warehouse, "r2", read_table(spark, data_dir, "load_batch"), JobRun("retry"))
 
     log = loading.read_audit_log(warehouse).orderBy("load_id").collect()
     assert log[: len(old_attempts)] == old_attempts

@@ -4,22 +4,26 @@ import json
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
-from tests.compare import by_key, run_sql
+from tests.compare import by_key, read_metrics, run_sql
+from worksledger.models.boosting import BoostedTrees, Boosting, Encoder
 from worksledger.models.evaluation import auc_band, roc_auc
 from worksledger.models.features import FEATURES
 from worksledger.models.forecast import forecast_delays
 from worksledger.models.importance import permutation_importance, with_donors
 from worksledger.models.study import DelayStudy
 from worksledger.operators.delays import COST_QUANTILES
-from worksledger.plans.analysis import analyze, read_documents, tune_delay_model
+from worksledger.plans import layout
+from worksledger.plans.analysis import analyze, tune_delay_model
+from worksledger.plans.curation import Curated
 from worksledger.queries import analysis, inputs, modelling
-from worksledger.settings import DEFAULTS
+from worksledger.settings import DEFAULTS, StudySettings
 from worksledger.sources.tables import read_table
 
 
@@ -81,6 +85,22 @@ def test_the_model_beats_contract_age_on_held_out_contracts(spark, large_sample_
     assert share_of_pairs_won(held_out) > max(0.67, modelling.score_evaluation(spark, large_sample_dir).first().roc_auc)
 
 
+@pytest.mark.parametrize("size", [4999, 5000])
+def test_every_fit_grows_the_asked_trees_on_all_its_rows(spark, size):
+    examples = spark.range(size).selectExpr("id AS contract_id", "id % 7 = 0 AS is_delayed", "0 AS constant")
+    model = BoostedTrees.fit(examples, Encoder.fit(examples, ["constant"], ()), Boosting(rounds=15))
+    assert model.trees.getNumTrees == 15
+    # With nothing to split on, the first tree is the mean label of exactly the rows that were fitted.
+    mean_label = float(model.trees.trees[0].toDebugString.split("Predict: ")[1])
+    assert mean_label == pytest.approx(2 * len(range(0, size, 7)) / size - 1, abs=1e-12)
+
+
+def test_a_study_follows_its_settings(spark, sample_dir):
+    study = DelayStudy.of(inputs.contract_metrics(spark, sample_dir), StudySettings(0.5, 2, 4, 3))
+    assert abs(study.test_rows - study.contracts / 2) <= 1 and study.fit().trees.getNumTrees == 3
+    assert [len(values) for values in study.encoder.pools.kept.values()] == [3, 3]
+
+
 def test_shuffling_hurts_only_the_features_that_matter(fitted):
     study, model = fitted
     ranking = permutation_importance(model, study.held_out.withColumn("category", F.lit("constant")))
@@ -101,14 +121,15 @@ def test_every_repeat_is_another_permutation_of_all_rows(as_if_large, spark):
         assert sum(taker // 100 != donor // 100 for taker, donor in donors.items()) > 250
 
 
-def test_tuning_reports_held_out_quality_for_the_winner_only(spark, warehouse, sample_dir):
-    tuned = tune_delay_model(warehouse, inputs.contract_metrics(spark, sample_dir))
+def test_tuning_reports_held_out_quality_for_the_winner_only(spark, warehouse, large_sample_dir):
+    tuned = tune_delay_model(warehouse, inputs.contract_metrics(spark, large_sample_dir))
     best, *others = tuned.read("settings").orderBy(F.desc("is_best")).collect()
     grid = {(Decimal(rate), depth) for rate in ("0.05", "0.1") for depth in (3, 6)}
     assert {row[:2] for row in (best, *others)} == grid
     assert best.is_best and all(row.cv_roc_auc <= best.cv_roc_auc for row in others)
     assert [row[5:] for row in others] == [(False, None, None, None)] * 3
-    assert best.test_roc_auc > 0.6 and best.auc_band == auc_band(best.test_roc_auc)
+    assert 0.67 <= best.test_roc_auc <= 0.9 and best.auc_band == auc_band(best.test_roc_auc)
+    assert tuned.report["test_rows"] >= 1000 and tuned.report["trees"] == DEFAULTS.study.rounds
     assert tuned.report["features"] == list(FEATURES) and "expiry_date" in tuned.report["excluded_features"]
 
 
@@ -133,14 +154,21 @@ def test_the_forecast_is_good_and_blind_to_the_release_it_predicts(spark, sample
     assert forecast_delays(releases.where(~is_newest)).collect() == []
 
 
-def test_the_metrics_document_holds_every_part_of_the_analysis(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr("worksledger.plans.analysis.MAX_INLINE_ROWS", 50)
+@pytest.mark.parametrize("more_statuses", [0, 20_000])
+def test_the_metrics_hold_every_row_of_the_analysis_at_any_size(spark, warehouse, awkward_dir, more_statuses):
     contracts, population = inputs.curated_contracts(spark, awkward_dir), inputs.latest_population(spark, awkward_dir)
-    published = analyze(warehouse, contracts, population, DEFAULTS.as_of)
-    documents = read_documents(warehouse)
-    metrics = json.loads(documents["metrics.json"])
-    assert metrics["summary"]["ongoing"] == metrics["model"]["population"]
-    for section in ("regional_delay_rates", "per_capita", "status_counts", "regional_findings", "feature_importance"):
-        assert 0 < len(metrics[section]) == published.tables[section].rows
-    assert metrics["cost_histogram"] == {"rows": 80, "stored_in": published.tables["cost_histogram"].paths}
-    assert "has the highest delay rate" in documents["findings.md"] and "It leans most on" in documents["findings.md"]
+    others = spark.range(more_statuses).selectExpr("'status ' || id AS status_name", "false AS is_delayed")
+    curated = Curated(contracts.unionByName(others, allowMissingColumns=True), population, "r1", DEFAULTS.as_of)
+    published = analyze(warehouse, curated, StudySettings(rounds=5))
+    folder = Path(warehouse.layer(layout.ANALYSIS).path, published.report["folder"])
+    metrics, findings = read_metrics(folder), (folder / "findings.md").read_text()
+
+    assert metrics["summary"][0]["ongoing"] == metrics["model"][0]["population"]
+    assert metrics["lineage"][0]["curated_run_id"] == "r1" and len(metrics["status_counts"]) > more_statuses
+    assert {section: len(lines) for section, lines in metrics.items()} == {
+        "lineage": 1,
+        "model": 1,
+        **{name: table.rows for name, table in published.tables.items() if name != "metrics"},
+    }
+    assert {"regional_delay_rates", "per_capita", "cost_histogram", "feature_importance"} < metrics.keys()
+    assert "has the highest delay rate" in findings and "It leans most on" in findings

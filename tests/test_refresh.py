@@ -12,14 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import rows
-from tests.compare import assert_matches_sql, by_key
+from tests.compare import assert_matches_sql, by_key, garble, read_metrics
 from worksledger.cli import main
 from worksledger.functions.hashing import SHA256_HEX
 from worksledger.plans import layout
 from worksledger.plans.loading import read_audit_log, read_target
 from worksledger.plans.refresh import Refresh
 from worksledger.plans.validation import CALCULATION_CHECKS, CHAIN, TARGET_CHECKS
-from worksledger.queries.refresh import daily_refresh_full
+from worksledger.queries.refresh import daily_refresh_full, publish_data_product
 from worksledger.sources.layers import Warehouse
 
 EARLIER_RUN = "20251020T000000Z"
@@ -33,6 +33,17 @@ RELEASES = [
     rows.published("may", run_id=EARLIER_RUN, budget=1.0),
     rows.published("withdrawn", run_id=EARLIER_RUN),
 ]
+CENSUS_DIMENSIONS = {"Area": {"category": {"label": {"04": "Kalderun"}}}, "Year": {"category": {"index": ["2020"]}}}
+CENSUS = rows.response(
+    5,
+    "json-stat2",
+    {"class": "dataset", "id": ["Area", "Year"], "size": [1, 1], "dimension": CENSUS_DIMENSIONS, "value": [400_000]},
+    source_name="census_0000000",
+    region_dimension="Area",
+    url="https://census.example.test/",
+    revision="rev-2",
+    licence="CC BY 4.0",
+)
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +52,7 @@ def data(spark, tmp_path_factory):
     rows.write_table(folder, "raw_contracts", RELEASES)
     rows.write_table(folder, "geo_codes", rows.GEO_CODES)
     rows.write_table(folder, "census_cells", [rows.census_cell("04", "..Kalderun", 200_000.0)])
+    rows.write_table(folder, "census_responses", [CENSUS])
     return str(folder)
 
 
@@ -137,6 +149,72 @@ def test_a_newer_census_makes_the_curated_layer_stale(refreshed, run, data, tmp_
     assert "failed checks: lineage" in run("validate", status=1)
 
 
+def test_a_newer_release_makes_an_older_one_stale(refreshed, run, data, tmp_path):
+    newer = shutil.copytree(data, tmp_path / "newer")
+    rows.write_table(newer, "raw_contracts", [rows.published("may", run_id="20270101T000000Z")])
+    run("land", "--data", str(newer))
+    assert "failed checks: lineage" in run("validate", "--run-id", rows.RUN, status=1)
+
+
+def test_a_target_last_loaded_from_an_older_release_is_stale(refreshed, run, data):
+    run("land", "--data", data, "--run-id", EARLIER_RUN)
+    for step in ("stage", "curate", "load"):
+        run(step, "--run-id", EARLIER_RUN)
+    assert "lineage" in run("validate", status=1)
+
+
+def test_a_damaged_release_is_not_reused_but_can_be_landed_anew(refreshed, run, data):
+    garble(refreshed.layer(layout.RAW, rows.RUN).current().tables["contracts"])
+    assert "changed after it was written" in run("land", "--data", data, status=1)
+    assert "changed after it was written" in run("stage", "--rebuild", status=1)
+    run("land", "--data", data, "--rebuild")
+    run("validate")
+
+
+@pytest.mark.parametrize("store", [layout.DELIVERIES, layout.LISTINGS, layout.STATISTICS])
+def test_validation_covers_every_raw_store(refreshed, run, data, tmp_path, store):
+    rows.write_deliveries(tmp_path / "inbox", [rows.page(1, [rows.listed("A")])])
+    landing = {
+        layout.DELIVERIES: ("land-files", "--deliveries", str(tmp_path / "inbox")),
+        layout.LISTINGS: ("land-pages", "--deliveries", str(tmp_path / "inbox")),
+        layout.STATISTICS: ("land-statistics", "--data", data, "--table", "census_responses"),
+    }
+    run(*landing[store])
+    run("validate")
+    garble(refreshed.layer(store).current().tables["content"])
+    assert "failed checks: raw_sources" in run("validate", status=1)
+
+
+def test_the_product_takes_its_population_from_a_landed_response_and_names_its_sources(spark, data):
+    (product,) = publish_data_product(spark, data).collect()
+    assert product.curated_checksum.startswith("4:")
+    assert product[:1] + product[2:] == (
+        *(rows.RUN, rows.NOON.date(), 4, 1, 1, 4),
+        *(5, "Year: 2020", "rev-2", "CC BY 4.0", CENSUS["expected_sha256"], 1),
+        *("Region IV-A (KALDERUN)", 0.25),
+    )
+
+
+def test_a_product_goes_on_without_population_but_not_without_regions(run, data, tmp_path):
+    published = run("publish", "--data", data, "--population-source", "never landed")
+    assert (published["regions_with_population"], published["census_period"]) == (0, None)
+
+    bare = shutil.copytree(data, tmp_path / "bare", ignore=shutil.ignore_patterns("geo_codes.parquet"))
+    rows.write_table(bare, "geo_codes", rows.GEO_CODES[-2:])
+    assert "has no region" in run("publish", "--data", str(bare), status=1)
+
+
+def test_a_query_follows_the_snapshot_date_or_refuses_it(spark, awkward_dir, tmp_path):
+    def delayed(as_of):
+        out = str(tmp_path / as_of)
+        assert main(["query", "delayed_contracts", "--data", awkward_dir, "--as-of", as_of, "--out", out], spark) == 0
+        return spark.read.parquet(out).count()
+
+    assert delayed("1800-01-01") < delayed("2026-01-22")
+    with pytest.raises(SystemExit):
+        main(["query", "release_profile", "--data", awkward_dir, "--as-of", "2019-01-01"], spark)
+
+
 def test_a_stopped_backfill_goes_on_with_the_first_unfinished_release(warehouse, run, data, monkeypatch):
     load = Refresh.load
 
@@ -148,11 +226,11 @@ def test_a_stopped_backfill_goes_on_with_the_first_unfinished_release(warehouse,
     with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
         stop.setattr(Refresh, "load", stop_at_the_newest)
         run("backfill", "--data", data)
-    submissions = run("backfill", "--data", data)
+    submissions = run("backfill", "--data", data, "--job-run-id", "second try")
 
-    assert [(done["run_id"], done["inserted"], done["updated"]) for done in submissions] == [
-        (EARLIER_RUN, 2, 0),
-        (rows.RUN, 2, 1),
+    assert [(done["run_id"], done["inserted"], done["updated"], done["job_run_id"]) for done in submissions] == [
+        (EARLIER_RUN, 2, 0, f"refresh__{EARLIER_RUN}"),
+        (rows.RUN, 2, 1, "second try"),
     ]
     assert [version.number for version in _versions(warehouse)] == [1, 1, 1, 0, 2]
     costs = by_key(read_target(warehouse), "contract_id", "project_cost")
@@ -160,11 +238,16 @@ def test_a_stopped_backfill_goes_on_with_the_first_unfinished_release(warehouse,
 
 
 def test_analysis_and_export_work_from_the_stored_layers(refreshed, run):
+    assert "has not been analysed" in run("export-sample", status=1)
     run("analyze")
     exported = run("export-sample", "--rows", "2")
     folder = Path(refreshed.layer(layout.SAMPLE).path, exported["folder"])
-    metrics = json.loads((folder / "metrics.json").read_text())
-    assert (metrics["summary"]["ongoing"], metrics["summary"]["delayed"]) == (1, 1) and "skipped" in metrics["model"]
+    metrics = read_metrics(folder)
+    (summary,), (model,), (lineage,) = (metrics[section] for section in ("summary", "model", "lineage"))
+    assert (summary["ongoing"], summary["delayed"]) == (1, 1) and "skipped" in model
+    assert lineage.items() <= json.loads((folder / "manifest.json").read_text()).items()
+    curated = refreshed.layer(layout.CURATED, rows.RUN).current().tables["contracts"]
+    assert (lineage["curated_run_id"], lineage["curated_checksum"]) == (rows.RUN, str(curated.fingerprint))
     assert [region["contracts_per_100k"] for region in metrics["per_capita"]] == [2.0]
     assert "No model was fitted" in (folder / "findings.md").read_text()
     assert exported["sample_rows"] == 2
@@ -190,7 +273,17 @@ def test_a_missing_input_table_is_named(run, tmp_path):
     assert f"no table at {tmp_path}/raw_contracts.parquet" in run("refresh", "--data", str(tmp_path), status=1)
 
 
-@pytest.mark.parametrize("line", ["load-slice", "validate --month 5", "load-slice --month 13", "benchmark --runs 0"])
+@pytest.mark.parametrize(
+    "line",
+    [
+        "load-slice",
+        "validate --month 5",
+        "load-slice --month 13",
+        "benchmark --runs 0",
+        "load --as-of 2020-01-01",
+        "analyze --folds 1",
+    ],
+)
 def test_senseless_options_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(*line.split())

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from math import isnan
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,8 +86,8 @@ def test_staging_publishes_contracts_members_quarantine_and_report(warehouse, re
 
 
 def test_nothing_is_published_if_rows_go_missing(warehouse, release, monkeypatch):
-    rejected = Staging.rejected
-    monkeypatch.setattr(Staging, "rejected", lambda self: rejected(self).limit(0))
+    both = Staging.both
+    monkeypatch.setattr(Staging, "both", lambda self, rejected_as: both(self, rejected_as).where(F.isnull(rejected_as)))
     with pytest.raises(RowAccountingError):
         stage(warehouse, rows.RUN, GivenTable(release), JOB)
     assert not warehouse.layer(layout.STAGED, rows.RUN).current().exists
@@ -98,8 +99,38 @@ def test_other_columns_than_the_agreed_ones_stop_the_job(spark, release, tmp_pat
         staging.stage_release(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "drift",
+    [
+        lambda file: file.drop("abc"),
+        lambda file: file.withColumn("abc_new", F.lit("1")),
+        lambda file: file.withColumnRenamed("abc", "ABC"),
+    ],
+    ids=["missing", "extra", "renamed"],
+)
+def test_drift_in_one_file_stops_only_the_release_in_it(spark, release, tmp_path, drift):
+    folder = tmp_path / "a folder"
+    for run_id in ("1", "2"):
+        rows.write_table(folder, "raw_contracts", [rows.published("old", run_id=run_id)])
+    pq.write_table(drift(release).toArrow(), folder / "raw_contracts.parquet" / "part-[2].parquet")
+    data_dir = str(folder)
+    with pytest.raises(SchemaMismatch, match="abc"):
+        staging.stage_release(spark, data_dir)
+
+    rows.write_table(folder, "raw_contracts", [rows.published("sound again", run_id="3000")])
+    assert [row.contract_id for row in staging.stage_release(spark, data_dir).collect()] == ["sound again"]
+    with pytest.raises(SchemaMismatch, match="abc"):
+        staging.stage_report(spark, data_dir)
+
+
+def test_a_release_without_a_usable_row_is_staged_empty(spark, warehouse):
+    release = rows.frame(spark, "raw_contracts", [row for row, _ in REJECTED])
+    staged = stage(warehouse, rows.RUN, GivenTable(release), JOB)
+    assert [staged.tables[name].verified().count() for name in ("contracts", "quarantine")] == [0, len(REJECTED)]
+
+
 def test_staging_shuffles_no_rows_and_runs_no_python(release):
-    plan = physical_plan(Staging(release).contracts())
+    plan = physical_plan(Staging(release).both("rejected"))
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 

@@ -13,11 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
-from tests.compare import assert_same_rows, by_key
+from tests.compare import assert_same_rows, by_key, garble
+from worksledger.errors import ChecksumMismatch
 from worksledger.plans.landing import land_statistics
+from worksledger.plans.population import build_population
+from worksledger.plans.raw_stores import check_raw_stores
 from worksledger.queries import statistics
-from worksledger.settings import JobRun
+from worksledger.settings import JobRun, Settings
 from worksledger.sources import jsonstat, pxweb
+from worksledger.sources.layers import GivenTable
 
 AREA = "Geographic Location"
 DIMENSIONS = {AREA: {"13": "..Capital", "01": " North ", "04": "\xd1"}, "Year.x": {"b": "2024", "a": "2020"}}
@@ -205,7 +209,89 @@ def test_cubes_are_judged_as_sources_of_population(spark, tmp_path):
         (2, 1, 3, 0, 1, "incomplete"),
         (3, 2, 3, 3, 0, "several_measures"),
         (4, 1, 0, 0, 0, "no_region"),
+        (5, 1, 0, 0, 0, "no_area_dimension"),
     ]
+    by_year = statistics.cube_population_guards(spark, str(tmp_path), Settings(area_dimension="Year"))
+    assert by_key(by_year, "cube_id", "verdict")[5] == "no_region"
+
+
+def census(cube_id, source, body, metadata=None, **changes):
+    settings = {"source_name": source, "region_dimension": AREA, "url": "https://census.example.test/", **changes}
+    query = metadata and [select(AREA, "top", "9")]
+    return rows.response(cube_id, "json" if metadata else "json-stat2", body, metadata, query, **settings)
+
+
+def test_each_source_gives_its_newest_population_or_the_reason_why_not(spark, tmp_path):
+    year, by_code = {"Year": {"a": "2020"}}, {"region_match": "code"}
+    areas = {AREA: {"0": "Country", "x": "..kalderun ", "y": "..Twin Gulf", "13": ".Somewhere"}}
+    titled = dataset({**year, **areas, "Sex": {"t": "Both"}}, value=[9, 2.5, 1, None])
+    titled["dimension"]["Year"]["label"] = "Census year"
+    px_metadata = metadata(areas | year)
+    px_metadata["variables"][1]["text"] = "Period"
+    later = {"fetched_at_utc": rows.NOON + timedelta(days=1)}
+    responses = [
+        census(2, "labels", dataset(areas)),
+        census(1, "labels", titled, **later),
+        census(3, "labels", dataset(year), expected_sha256=None, **later),
+        census(4, "codes", table(areas | year, ["1", "2", "3", ".."]), px_metadata, **by_code),
+        census(5, "no other dimension", dataset({AREA: {"04": "K"}}), **by_code),
+        census(6, "torn", "{"),
+        census(7, "renamed", dataset(areas), region_dimension="Area"),
+        census(8, "two years", dataset({**areas, "Year": {"a": "2020", "b": "2020"}})),
+        census(9, "twice", dataset({AREA: {"1": "Kalderun", "2": "Region IV-A"}})),
+        census(10, "other codes", dataset({AREA: {"x": "Kalderun"}}), **by_code),
+    ]
+    rows.write_table(tmp_path, "census_responses", responses)
+    rows.write_table(tmp_path, "geo_codes", rows.GEO_CODES)
+    kalderun, nothing = ("04", "Region IV-A (KALDERUN)"), [None] * 6
+    assert_same_rows(
+        statistics.population_from_responses(spark, str(tmp_path)).collect(),
+        [
+            ("labels", 1, "accepted", *kalderun, "kalderun", 2, "Census year: 2020; Sex: Both", ["Twin Gulf"]),
+            ("codes", 4, "accepted", "13", "Capital District (CD)", "Somewhere", None, "Period: 2020", []),
+            ("no other dimension", 5, "accepted", *kalderun, "K", 0, "", []),
+            ("torn", None, "nothing_stored", *nothing),
+            ("renamed", 7, "no_area_dimension", *nothing),
+            ("two years", 8, "several_values", *nothing),
+            ("twice", 9, "repeated_region", *nothing),
+            ("other codes", 10, "no_region", *nothing),
+        ],
+    )
+
+
+def test_a_damaged_response_is_neither_unchanged_nor_decoded(spark, warehouse):
+    responses = rows.frame(spark, "census_responses", [census(7, "national", dataset({AREA: {"04": "Kalderun"}}))])
+    garble(land_statistics(warehouse, responses, JobRun("first")).tables["content"])
+    with pytest.raises(ChecksumMismatch, match="response 7 of national"):
+        land_statistics(warehouse, responses, JobRun("second"))
+    with pytest.raises(ChecksumMismatch, match="response 7 of national"):
+        build_population(warehouse, GivenTable(rows.frame(spark, "geo_codes", rows.GEO_CODES)))
+    assert_same_rows(check_raw_stores(warehouse).collect(), [("statistics", "national", "7", 0, 1, "damaged")])
+
+
+def test_the_last_value_of_a_repeated_key_wins_in_any_session(spark):
+    dimensions, relabelled = {"d": {"y": "Y", "x": "X"}}, {"d": {"y": "last", "x": "X"}}
+
+    def repeating(document, member):
+        return json.dumps(document).replace(member.split(":")[0], f"{member}, {member.split(':')[0]}", 1)
+
+    cube = repeating(dataset(dimensions, index=None), '"dimension": {}').replace('"X"}', '"X", "y": "last"}')
+    responses = [
+        rows.response(1, "json-stat2", cube),
+        rows.response(1, "json", repeating(table(dimensions, "01"), '"data": []'), metadata(relabelled)),
+    ]
+    for reader in (jsonstat, pxweb):
+        found = reader.read_cells(rows.frame(spark.newSession(), "stat_cubes", responses)).collect()
+        assert_same_rows(found, cells_of(1, relabelled, [0.0, 1.0]))
+
+
+def test_a_large_sparse_cube_is_expanded_by_several_tasks(spark):
+    dimensions = {name: {f"{name}{code}": "x" for code in range(50)} for name in "abc"}
+    cube = rows.frame(spark, "stat_cubes", [rows.response(1, "json-stat2", dataset(dimensions, value={"77777": 5}))])
+    cells = jsonstat.read_cells(cube).withColumn("task", F.spark_partition_id())
+    totals = cells.agg(F.count_distinct("cell_index"), F.count("*"), F.sum("cell_value"), F.count_distinct("task"))
+    distinct_cells, all_cells, total, tasks = totals.first()
+    assert (distinct_cells, all_cells, total) == (50**3, 50**3, 5) and tasks > 1
 
 
 @pytest.mark.parametrize("read_cells", [statistics.jsonstat_cells, statistics.pxweb_cells])

@@ -14,12 +14,13 @@ from tests import rows
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, physical_plan, run_sql
 from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput, SchemaMismatch
 from worksledger.plans import formats, layout
+from worksledger.plans.curation import Curated
 from worksledger.plans.export import export_sample
 from worksledger.plans.partitioning import partition
 from worksledger.queries import analysis, inputs, storage
 from worksledger.settings import JobRun
 from worksledger.sources.keyed import KeyedTable
-from worksledger.sources.layers import GivenTable, fingerprint_of
+from worksledger.sources.layers import Draft, GivenTable, checking, fingerprint_of
 from worksledger.sources.partitions import Slice, read_slice
 from worksledger.sources.tables import read_table
 from worksledger.sources.text_formats import CSV, TEXT_FORMATS
@@ -66,8 +67,8 @@ def test_the_newest_commit_and_release_are_found(warehouse):
 
 def test_a_build_is_skipped_only_for_the_same_inputs(spark, warehouse):
     layer, write = warehouse.layer("things"), _writes(spark.range(1))
-    builds = [layer.build(write, {"a": "1"}), layer.build(write, {"a": "1"}), layer.build(write, {"a": "2"})]
-    builds.append(layer.build(write, {"a": "2"}, rebuild=True))
+    builds = [layer.build(write, lambda value=value: {"a": value}) for value in "112"]
+    builds.append(layer.build(write, lambda: {"a": "2"}, rebuild=True))
     assert [(build.number, build.reused) for build in builds] == [(1, False), (1, True), (2, False), (3, False)]
 
 
@@ -77,6 +78,20 @@ def test_lost_and_garbled_files_are_noticed(spark, warehouse, damage):
     damage(next(Path(*table.paths).glob("*.parquet")))
     with pytest.raises(ChecksumMismatch):
         table.verified()
+    with pytest.raises(ChecksumMismatch), checking(table) as watch:
+        watch(table.read()).collect()
+    assert 0 < table.salvage().count() < 10
+
+
+def test_an_appended_table_keeps_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("worksledger.sources.layers.MAX_SEGMENTS", 4)
+    layer = warehouse.layer("things")
+    for number in range(8):
+        added = spark.range(number, number + 1)
+        layer.publish(lambda draft, added=added: {"rows": draft.append("numbers", added).rows})
+        table = layer.current().tables["numbers"]
+        assert len(table.segments) <= 4
+    assert sorted(row.id for row in table.verified().collect()) == list(range(8))
 
 
 def test_rows_of_other_types_cannot_be_appended(spark, warehouse):
@@ -94,17 +109,32 @@ def test_a_fingerprint_sees_values_but_not_their_order(spark):
     assert len({fingerprint(("x", None)), fingerprint((None, "x")), fingerprint(("x", ""))}) == 3
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_through_merges(spark, warehouse):
-    keyed, layer, expected, segments = KeyedTable("rows", ("id",)), warehouse.layer("things"), {}, []
-    for step, ids in enumerate([range(50), range(3), range(2, 4), range(0), range(49, 52), range(1), range(200)]):
-        upserted = spark.range(ids.start, ids.stop).withColumn("step", F.lit(step))
-        version = layer.publish(lambda draft, upserted=upserted: {"written": keyed.upsert(draft, upserted).rows})
+def test_a_keyed_table_behaves_like_a_dictionary_as_it_grows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("worksledger.sources.keyed.MAX_BUCKET_ROWS", 30)
+    keyed, layer, expected, buckets = KeyedTable("rows", ("id",)), warehouse.layer("some things", "a/b"), {}, []
+    for step, ids in enumerate([range(0), range(50), range(2, 4), range(0), range(49, 52), range(200), range(1)]):
+        upserted = spark.range(ids.start, ids.stop).withColumn("step", F.lit(step or None).cast("int"))
+        version = layer.publish(lambda draft, upserted=upserted: {"written": keyed.upsert(draft, upserted)})
         expected |= dict.fromkeys(ids, step)
-        assert by_key(keyed.read(version), "id", "step") == expected
-        some = by_key(keyed.candidates_for(version, spark.range(2, 5)), "id", "step")
-        assert some == {key: expected[key] for key in range(2, 5)}
-        segments.append([segment.rows for segment in version.tables["rows"].segments])
-    assert segments == [[50], [50, 3], [50, 3, 2], [50, 3, 2], [50, 7], [50, 7, 1], [200]]
+        assert by_key(keyed.read(version), "id", "step") == expected and version.tables["rows"].is_intact()
+        some = by_key(keyed.rows_for(version, spark.range(2, 5)), "id", "step")
+        assert some == {key: expected[key] for key in range(2, 5) if key in expected}
+        buckets.append(version.tables["rows"].buckets)
+    assert buckets == [1, 2, 2, 2, 2, 16, 16] and spark.catalog.listTables() == []
+
+
+def test_neither_a_lookup_nor_an_upsert_shuffles_the_stored_rows(as_if_large, spark, warehouse, monkeypatch):
+    monkeypatch.setattr("worksledger.sources.keyed.MAX_BUCKET_ROWS", 30)
+    keyed, layer, written = KeyedTable("rows", ("id",)), warehouse.layer("things"), []
+    stored, batch = (spark.range(0, 200, step).selectExpr("string(id)", f"{step} AS step") for step in (1, 50))
+    version = layer.publish(lambda draft: {"written": keyed.upsert(draft, stored)})
+    write = Draft.write
+    monkeypatch.setattr(Draft, "write", lambda *given, **named: written.append(given[2]) or write(*given, **named))
+    upserted = layer.publish(lambda draft: {"written": keyed.upsert(draft, batch)}).tables["rows"]
+
+    for plan in map(physical_plan, [keyed.rows_for(version, batch), *written]):
+        assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
+    assert len(list(Path(*upserted.paths).glob("*.parquet"))) == upserted.buckets == 8
 
 
 def test_the_manifest_lists_every_start_month(spark, data_dir):
@@ -163,7 +193,7 @@ def test_every_format_returns_the_same_rows_in_the_benchmark(spark, warehouse, a
 
 def test_an_exported_sample_can_be_checked_without_spark(spark, warehouse, awkward_dir):
     contracts, population = inputs.curated_contracts(spark, awkward_dir), inputs.latest_population(spark, awkward_dir)
-    exported = export_sample(warehouse, contracts, population, size=50)
+    exported = export_sample(warehouse, Curated(contracts, population, "r1", rows.NOON.date()), 50, with_analysis=False)
     folder = Path(warehouse.layer(layout.SAMPLE).path, exported.report["folder"])
 
     sums = dict(reversed(line.split("  ")) for line in (folder / "SHA256SUMS").read_text().splitlines())
@@ -171,6 +201,8 @@ def test_an_exported_sample_can_be_checked_without_spark(spark, warehouse, awkwa
     assert {name.split("/")[0] for name in sums} == {"contracts", "contracts_csv", "population_csv", "manifest.json"}
     manifest = json.loads((folder / "manifest.json").read_text())
     assert (manifest["sample_rows"], manifest["curated_rows"]) == (50, contracts.count())
+    sources = [manifest[name] for name in ("curated_run_id", "as_of", "census_period")]
+    assert sources == ["r1", "2026-01-22", "Parameter: Total Population"]
 
     (parquet_file,) = folder.glob("contracts/*.parquet")
     ids = pq.read_table(parquet_file)["contract_id"].to_pylist()

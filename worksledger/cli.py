@@ -6,11 +6,12 @@ status 1 if the job refused to go on.
 
 from __future__ import annotations
 
+import inspect
 import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields
 from datetime import date
 from typing import Any
 
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from worksledger.errors import LedgerError, MissingInput
 from worksledger.functions.contracts import ONGOING
 from worksledger.operators.population import MATCH_MODES
-from worksledger.plans import analysis, export, formats, landing, layout, loading
+from worksledger.plans import export, formats, landing, layout, loading
+from worksledger.plans.curation import Curated
 from worksledger.plans.refresh import Refresh, backfill
 from worksledger.plans.validation import require_passed
 from worksledger.queries.catalog import all_queries
 from worksledger.queries.inputs import lookups
 from worksledger.session import build_session, local_session
-from worksledger.settings import DEFAULTS, JobRun, Settings
+from worksledger.settings import DEFAULTS, JobRun, Settings, StudySettings
 from worksledger.sources import deliveries
 from worksledger.sources.layers import Report, Version, Warehouse
 from worksledger.sources.partitions import Slice
@@ -58,26 +60,50 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--out": {"help": "new folder for the result as Parquet (default: show its first rows)"},
     "--local-cores": {"type": positive, "help": "run on this machine with so many cores"},
     "--job-run-id": {"help": "the id to stamp on what is written, such as the scheduler's"},
-    "--as-of": {"type": date.fromisoformat, "default": DEFAULTS.as_of, "help": "snapshot date for judging delay"},
-    "--source-name": {"default": DEFAULTS.source_name, "help": "name of the register in lineage columns"},
+    "--table": {"choices": ("stat_cubes", "census_responses"), "default": "stat_cubes", "help": "the responses"},
+    "--as-of": {"type": date.fromisoformat, "help": f"snapshot date for judging delay (default: {DEFAULTS.as_of})"},
+    "--source-name": {"help": "name of the register in lineage columns"},
     "--region-alias": {"nargs": 2, "action": "append", "metavar": ("LABEL", "NAME_PART"), "help": "may be repeated"},
-    "--population-match": {"choices": MATCH_MODES, "default": DEFAULTS.population_match},
+    "--population-match": {"choices": MATCH_MODES, "help": "how census cells find their region (default: code)"},
+    "--population-source": {"help": "take the population from this source of landed statistics"},
+    "--area-dimension": {"help": "the dimension of a cube that holds the areas"},
+    "--revision": {"help": "the source's revision, recorded with landed files"},
+    "--licence": {"help": "the source's licence, recorded with landed files"},
+    "--test-share": {"type": float, "help": f"held-out share of each class (default: {DEFAULTS.study.test_share})"},
+    "--folds": {"type": int, "help": f"folds of cross-validation (default: {DEFAULTS.study.folds})"},
+    "--kept-categories": {"type": int, "help": f"slots of a category (default: {DEFAULTS.study.kept_categories})"},
+    "--rounds": {"type": int, "help": f"trees of each fit (default: {DEFAULTS.study.rounds})"},
     "stream": {"choices": sorted(STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-COMMON_OPTIONS = ("--local-cores", "--job-run-id", "--as-of", "--source-name", "--region-alias", "--population-match")
+# A command takes only the options that it acts on.
+WRITING = ("--warehouse", "--job-run-id")
+CURATING = ("--as-of", "--region-alias", "--population-match", "--population-source")
+MODELLING = ("--test-share", "--folds", "--kept-categories", "--rounds")
 COMMANDS: dict[str, tuple[Callable[[Invocation], Any], tuple[str, ...]]] = {}
 
 
+def settings_of(arguments: Namespace) -> Settings:
+    """The default settings, changed by the options that were given."""
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    if "region_alias" in given:
+        given["region_aliases"] = tuple(map(tuple, given["region_alias"]))
+
+    def chosen(kind: type) -> dict[str, Any]:
+        return {field.name: given[field.name] for field in fields(kind) if field.name in given}
+
+    return Settings(**chosen(Settings), study=StudySettings(**chosen(StudySettings)))
+
+
 class Invocation:
     """The parsed arguments of one command, and what they stand for in a session."""
 
     def __init__(self, spark: SparkSession, arguments: Namespace):
         self.spark = spark
         self.arguments = arguments
-        aliases = tuple(map(tuple, arguments.region_alias or DEFAULTS.region_aliases))
-        self.settings = Settings(arguments.as_of, arguments.source_name, aliases, arguments.population_match)
-        self.job = JobRun(arguments.job_run_id) if arguments.job_run_id else JobRun.manual()
+        self.settings = settings_of(arguments)
+        self.named_job = JobRun(arguments.job_run_id) if getattr(arguments, "job_run_id", None) else None
+        self.job = self.named_job or JobRun.manual()
 
     @property
     def warehouse(self) -> Warehouse:
@@ -87,11 +113,11 @@ class Invocation:
     def scope(self) -> Slice | None:
         return None if self.arguments.year is None else Slice(self.arguments.year, self.arguments.month)
 
-    def table(self, name: str) -> DataFrame:
-        return read_checked_table(self.spark, self.arguments.data, name, spread=True)
+    def table(self, name: str, run_id: str | None = None) -> DataFrame:
+        return read_checked_table(self.spark, self.arguments.data, name, spread=True, run_id=run_id)
 
-    def release_inputs(self) -> tuple[DataFrame, dict[str, DataFrame]]:
-        return self.table("raw_contracts"), lookups(self.spark, self.arguments.data)
+    def release_inputs(self, run_id: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+        return self.table("raw_contracts", run_id), lookups(self.spark, self.arguments.data)
 
     def refresh(self, after: str | None = None) -> Refresh:
         """The refresh of the named release, or else of the newest in a layer or in the input."""
@@ -103,19 +129,15 @@ class Invocation:
                 raise MissingInput(f"{self.arguments.data} does not hold the release")
         else:
             run_id = self.arguments.run_id or self.warehouse.latest_run_id(after)
-        refresh = Refresh.of(self.warehouse, run_id, self.settings)
-        return replace(refresh, job=self.job) if self.arguments.job_run_id else refresh
+        return Refresh.of(self.warehouse, run_id, self.settings, self.named_job)
 
-    def curated(self) -> tuple[DataFrame, DataFrame | None, date]:
-        """The verified curated contracts, the region population if there is one, and their date."""
-        curated = self.refresh(after=layout.CURATED).stored(layout.CURATED)
-        population = curated.tables["population"].verified() if "population" in curated.tables else None
-        as_of = date.fromisoformat(curated.report["delay_as_of_date"])
-        return curated.tables["contracts"].verified(), population, as_of
+    def curated(self) -> Curated:
+        return Curated.stored(self.warehouse, self.refresh(after=layout.CURATED).run_id)
 
 
 def command(name: str, *options: str) -> Callable[[Callable[[Invocation], Any]], Callable[[Invocation], Any]]:
     """Make a function a command that takes the named ``OPTIONS``. Its docstring is the help text."""
+
     def register(run: Callable[[Invocation], Any]) -> Callable[[Invocation], Any]:
         COMMANDS[name] = run, options
         return run
@@ -129,37 +151,47 @@ def _require_loaded(attempt: Report) -> Report:
     return attempt
 
 
-@command("refresh", "--data", "--warehouse", "--run-id", "--mode", "--year", "--month")
+@command("refresh", "--data", *WRITING, "--run-id", "--mode", "--year", "--month", "--source-name", *CURATING)
 def _refresh(call: Invocation) -> list[Report]:
     """Land, stage, curate, partition, load and validate a release."""
-    return [_require_loaded(step) for step in call.refresh().run(*call.release_inputs(), call.scope)]
+    refresh = call.refresh()
+    return [_require_loaded(step) for step in refresh.run(*call.release_inputs(refresh.run_id), call.scope)]
 
 
-@command("backfill", "--data", "--warehouse")
+@command("backfill", "--data", *WRITING, "--source-name", *CURATING)
 def _backfill(call: Invocation) -> list[Report]:
     """Take every release to the target, oldest first."""
-    return backfill(call.warehouse, *call.release_inputs(), call.settings)
+    return list(backfill(call.warehouse, *call.release_inputs(), call.settings, call.named_job))
+
 
+@command("publish", "--data", *WRITING, "--run-id", "--as-of", "--region-alias", "--population-source", *MODELLING)
+def _publish(call: Invocation) -> Version:
+    """Land a release and the census responses, then stage, curate, analyse and sample it."""
+    refresh = call.refresh()
+    releases = call.table("raw_contracts", refresh.run_id)
+    return refresh.publish_product(releases, call.table("geo_codes"), call.table("census_responses"))
 
-@command("land", "--data", "--warehouse", "--run-id", "--rebuild")
+
+@command("land", "--data", *WRITING, "--run-id", "--rebuild")
 def _land(call: Invocation) -> Version:
     """Store a release unchanged, with the area codes and the newest census."""
-    return call.refresh().land(*call.release_inputs(), call.arguments.rebuild)
+    refresh = call.refresh()
+    return refresh.land(*call.release_inputs(refresh.run_id), call.arguments.rebuild)
 
 
-@command("stage", "--warehouse", "--run-id", "--rebuild")
+@command("stage", *WRITING, "--run-id", "--rebuild", "--source-name")
 def _stage(call: Invocation) -> Version:
     """Type a landed release, and quarantine the rows that cannot be used."""
     return call.refresh(after=layout.RAW).stage(call.arguments.rebuild)
 
 
-@command("curate", "--warehouse", "--run-id", "--rebuild")
+@command("curate", *WRITING, "--run-id", "--rebuild", *CURATING)
 def _curate(call: Invocation) -> Version:
     """Match regions, derive metrics and hash the staged contracts."""
     return call.refresh(after=layout.STAGED).curate(call.arguments.rebuild)
 
 
-@command("partition", "--warehouse", "--run-id", "--rebuild")
+@command("partition", *WRITING, "--run-id", "--rebuild")
 def _partition(call: Invocation) -> Version:
     """Write the curated contracts as year and month folders."""
     return call.refresh(after=layout.CURATED).partition(call.arguments.rebuild)
@@ -172,71 +204,70 @@ def _adopt(call: Invocation) -> Version:
     return loading.adopt_target(call.warehouse, call.table("loaded_contracts"))
 
 
-@command("load", "--warehouse", "--run-id")
+@command("load", *WRITING, "--run-id")
 def _load(call: Invocation) -> Version:
     """Upsert all curated contracts into the target."""
     return call.refresh(after=layout.CURATED).load()
 
 
-@command("load-slice", "--warehouse", "--run-id", "--year", "--month")
+@command("load-slice", *WRITING, "--run-id", "--year", "--month")
 def _load_slice(call: Invocation) -> Report:
     """Upsert one month or year, and log the attempt."""
     return _require_loaded(call.refresh(after=layout.CURATED).load_slice(call.scope))
 
 
-@command("retry", "--warehouse", "--run-id")
+@command("retry", *WRITING, "--run-id")
 def _retry(call: Invocation) -> Version:
     """Load again the slices whose last attempt failed."""
-    contracts, _, _ = call.curated()
-    loading.retry_failed_slices(call.warehouse, contracts, call.job)
+    curated = call.curated()
+    loading.retry_failed_slices(call.warehouse, curated.run_id, curated.contracts, call.job)
     return call.warehouse.layer(layout.TARGET).require()
 
 
-@command("validate", "--warehouse", "--run-id", "--year", "--month", "--skip-target")
+@command("validate", *WRITING, "--run-id", "--year", "--month", "--skip-target")
 def _validate(call: Invocation) -> Version:
-    """Check the stored layers of a release against each other."""
+    """Check the stored layers of a release against each other, and every raw store against its manifest."""
     return require_passed(call.refresh(after=layout.RAW).validate(call.scope, not call.arguments.skip_target))
 
 
-@command("analyze", "--warehouse", "--run-id", "--tune")
+@command("analyze", "--warehouse", "--run-id", "--tune", *MODELLING)
 def _analyze(call: Invocation) -> Version:
     """Publish the delay analysis of the curated contracts."""
-    return analysis.analyze(call.warehouse, *call.curated(), call.arguments.tune)
+    return call.refresh(after=layout.CURATED).analyze(call.arguments.tune)
 
 
 @command("export-sample", "--warehouse", "--run-id", "--rows")
 def _export_sample(call: Invocation) -> Version:
-    """Export a repeatable sample of the curated contracts with checksums."""
-    contracts, population, _ = call.curated()
-    return export.export_sample(call.warehouse, contracts, population, call.arguments.rows)
+    """Export a repeatable sample of the analysed contracts with checksums."""
+    return call.refresh(after=layout.CURATED).export_sample(call.arguments.rows)
 
 
 @command("benchmark", "--warehouse", "--run-id", "--runs")
 def _benchmark(call: Invocation) -> Version:
     """Time the curated contracts in four storage formats."""
-    contracts, _, _ = call.curated()
+    contracts = call.curated().contracts
     return formats.benchmark_formats(call.warehouse, contracts, F.col("status_name") == ONGOING, call.arguments.runs)
 
 
-@command("land-files", "--deliveries", "--warehouse")
+@command("land-files", "--deliveries", *WRITING, "--revision", "--licence")
 def _land_files(call: Invocation) -> Version:
     """Store the downloaded files that match their manifest and are new."""
     files = deliveries.read_delivered_files(call.spark, call.arguments.deliveries)
     manifest = deliveries.read_delivery_manifests(call.spark, call.arguments.deliveries)
-    return landing.land_files(call.warehouse, files, manifest, call.job)
+    return landing.land_files(call.warehouse, files, manifest, call.job, call.settings)
 
 
-@command("land-pages", "--deliveries", "--warehouse")
+@command("land-pages", "--deliveries", *WRITING)
 def _land_pages(call: Invocation) -> Version:
     """Store downloaded listings page by page, and note where each run should resume."""
     files = deliveries.read_delivered_files(call.spark, call.arguments.deliveries)
     return landing.land_pages(call.warehouse, files, call.job)
 
 
-@command("land-statistics", "--data", "--warehouse")
+@command("land-statistics", "--data", *WRITING, "--table")
 def _land_statistics(call: Invocation) -> Version:
     """Store the statistics responses that are valid and new."""
-    return landing.land_statistics(call.warehouse, call.table("stat_cubes"), call.job)
+    return landing.land_statistics(call.warehouse, call.table(call.arguments.table), call.job)
 
 
 @command("stream", "stream", "--data", "--warehouse", "--every")
@@ -245,10 +276,11 @@ def _stream(call: Invocation) -> Version:
     return STREAMS[call.arguments.stream].run(call.warehouse, call.arguments.data, call.arguments.every)
 
 
-@command("query", "query", "--data", "--out")
+@command("query", "query", "--data", "--out", *CURATING, "--area-dimension", *MODELLING)
 def _query(call: Invocation) -> Report:
     """Run one of the ready-made queries."""
-    result = all_queries()[call.arguments.query](call.spark, call.arguments.data)
+    chosen = {} if call.settings == DEFAULTS else {"settings": call.settings}
+    result = all_queries()[call.arguments.query](call.spark, call.arguments.data, **chosen)
     if call.arguments.out:
         result.write.parquet(call.arguments.out)
     else:
@@ -262,7 +294,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in (*options, *COMMON_OPTIONS):
+        for option in (*options, "--local-cores"):
             subparser.add_argument(option, **OPTIONS[option])
     arguments = parser.parse_args(argv)
     year, month, mode = (getattr(arguments, name, None) for name in ("year", "month", "mode"))
@@ -270,6 +302,13 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         parser.error("a slice needs --year")
     if year is not None and mode == "full":
         parser.error("--year needs --mode slice")
+    try:
+        settings = settings_of(arguments)
+    except ValueError as error:
+        parser.error(str(error))
+    query = all_queries().get(getattr(arguments, "query", None))
+    if query and settings != DEFAULTS and "settings" not in inspect.signature(query).parameters:
+        parser.error(f"{arguments.query} depends on no setting")
     return arguments
 
 

@@ -13,30 +13,26 @@ from pyspark.sql import functions as F
 
 from worksledger.functions.numeric import is_finite
 from worksledger.functions.text import holds
-from worksledger.models.features import CATEGORICAL_FEATURES, KEPT_VALUES, LABEL, NUMERIC_FEATURES, SEED, CategoryPools
-from worksledger.operators.sampling import lot
+from worksledger.models.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, CategoryPools
+from worksledger.settings import DEFAULTS
 
 PROBABILITY = "delay_probability"
 # Stands in for a missing number, below every real one, beside a flag that says it is missing.
 ABSENT = -1e30
-# One training row in this many only watches for the point where more trees stop helping.
-WATCH_ONE_IN = 10
-# Each tree costs several passes over the data, so it has to lower their loss by this share.
-MIN_IMPROVEMENT = 5e-4
-# With fewer rows the watchers are so noisy that they stop too early, and a fixed number does better.
-MIN_ROWS_TO_WATCH = 5000
-TREES_WITHOUT_WATCHING = 10
 MIN_LEAF_ROWS = 20
 MIN_LEAF_SHARE = 0.01
+BINS = 32
+# Every level of every tree is a pass, so a task must have enough rows to be worth starting.
+MIN_TASK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of one fit. It usually stops well before ``max_trees``."""
+    """The settings of one fit. It grows ``rounds`` trees on all the rows that it is given."""
 
     learning_rate: float = 0.1
     max_depth: int = 6
-    max_trees: int = 200
+    rounds: int = DEFAULTS.study.rounds
 
 
 @dataclass(frozen=True)
@@ -52,11 +48,12 @@ class Encoder:
         training: DataFrame,
         numbers: Sequence[str] = NUMERIC_FEATURES,
         categories: Sequence[str] = CATEGORICAL_FEATURES,
+        slots: int = DEFAULTS.study.kept_categories,
     ) -> Encoder:
-        return cls(numbers, CategoryPools.fit(training, categories))
+        return cls(numbers, CategoryPools.fit(training, slots, categories))
 
     def with_vector(self, examples: DataFrame) -> DataFrame:
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": KEPT_VALUES + 1}}
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.pools.slots}}
         inputs = [
             self.pools.slot(name).cast("double").alias(f"_slot_{name}", metadata=nominal) for name in self.pools.kept
         ]
@@ -82,22 +79,14 @@ class BoostedTrees:
         learner = GBTClassifier(
             stepSize=settings.learning_rate,
             maxDepth=settings.max_depth,
-            maxIter=settings.max_trees,
+            maxIter=settings.rounds,
+            maxBins=max(BINS, encoder.pools.slots),
             minInstancesPerNode=MIN_LEAF_ROWS,
             minWeightFractionPerNode=MIN_LEAF_SHARE,
-            validationTol=MIN_IMPROVEMENT,
             seed=SEED,
         )
-        if training.count() >= MIN_ROWS_TO_WATCH:
-            learner.setValidationIndicatorCol("is_watching")
-        else:
-            learner.setMaxIter(min(settings.max_trees, TREES_WITHOUT_WATCHING))
-        rows = encoder.with_vector(training).select(
-            "features",
-            F.col(label).cast("double").alias("label"),
-            (lot("contract_id", SEED + 1) % WATCH_ONE_IN == 0).alias("is_watching"),
-        )
-        return cls(encoder, learner.fit(rows))
+        rows = encoder.with_vector(training).select("features", F.col(label).cast("double").alias("label"))
+        return cls(encoder, learner.fit(rows.coalesce(training.count() // MIN_TASK_ROWS + 1)))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the probability of the positive class."""

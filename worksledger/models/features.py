@@ -12,10 +12,10 @@ from worksledger.functions.nested import record
 from worksledger.operators.delays import ongoing, or_unknown
 from worksledger.operators.sampling import stratified_split
 from worksledger.session import in_parallel
+from worksledger.settings import DEFAULTS
 
 LABEL = "is_delayed"
 SEED = 42
-TEST_SHARE = 0.2
 
 # The model's inputs, and the columns that are kept from it because they define the label or carry
 # the timeline that it is computed from.
@@ -41,7 +41,6 @@ EXCLUDED_COLUMNS = (
     "delay_as_of_date",
 )
 
-KEPT_VALUES = 9
 POOLED = "__infrequent__"
 
 
@@ -57,9 +56,9 @@ def delay_features(contracts: DataFrame) -> DataFrame:
     return derived.select("contract_id", LABEL, *numbers, *map(or_unknown, CATEGORICAL_FEATURES))
 
 
-def with_split(examples: DataFrame) -> DataFrame:
-    """Hold out a fifth of each class as 'test'."""
-    return stratified_split(examples, "contract_id", LABEL, TEST_SHARE, SEED)
+def with_split(examples: DataFrame, test_share: float = DEFAULTS.study.test_share) -> DataFrame:
+    """Hold out a share of each class as 'test'."""
+    return stratified_split(examples, "contract_id", LABEL, test_share, SEED)
 
 
 @dataclass(frozen=True)
@@ -67,28 +66,29 @@ class CategoryPools:
     """The frequent values of each categorical feature. All other values share one last slot."""
 
     kept: Mapping[str, Sequence[str]]
+    slots: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> CategoryPools:
+    def fit(cls, examples: DataFrame, slots: int, features: Sequence[str] = CATEGORICAL_FEATURES) -> CategoryPools:
         def most_frequent(feature: str) -> list[str]:
             counts = examples.groupBy(feature).count().orderBy(F.desc("count"), F.desc(feature))
-            return sorted(row[feature] for row in counts.take(KEPT_VALUES))
+            return sorted(row[feature] for row in counts.take(slots - 1))
 
         found = in_parallel(examples.sparkSession, *(lambda name=name: most_frequent(name) for name in features))
-        return cls(dict(zip(features, found)))
+        return cls(dict(zip(features, found)), slots)
 
     def slot(self, feature: str) -> Column:
         """The position of a row's single 1 among the feature's indicator columns."""
         kept = F.lit(list(self.kept[feature])).cast("array<string>")
         position = F.array_position(kept, F.col(feature)).cast("int")
-        return F.when(position > 0, position - 1).otherwise(KEPT_VALUES)
+        return F.when(position > 0, position - 1).otherwise(self.slots - 1)
 
     def encode(self, examples: DataFrame) -> DataFrame:
         """One row per contract and feature, with the value that the model sees and its slot."""
         encodings = (
             record(
                 feature=F.lit(feature),
-                encoded_value=F.when(self.slot(feature) == KEPT_VALUES, POOLED).otherwise(F.col(feature)),
+                encoded_value=F.when(self.slot(feature) == self.slots - 1, POOLED).otherwise(F.col(feature)),
                 slot=self.slot(feature),
             )
             for feature in self.kept

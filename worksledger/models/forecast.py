@@ -21,7 +21,7 @@ from worksledger.sources.tables import summary_table
 
 OUTCOME = "delayed_next"
 FORECAST_SCHEMA = f"contract_id string, {OUTCOME} boolean, {PROBABILITY} double"
-FORECAST_TREES = Boosting(learning_rate=0.2, max_depth=4, max_trees=8)
+FORECAST_TREES = Boosting(max_depth=3)
 CONTRACT_COLUMNS = ("contract_id", "status", "progress_pct", "start_date", "expiry_date", "budget_php", "bidder_count")
 
 

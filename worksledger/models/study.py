@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial, reduce
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,13 +21,13 @@ from worksledger.models.features import EXCLUDED_COLUMNS, FEATURES, LABEL, SEED,
 from worksledger.operators.ordering import with_rank
 from worksledger.operators.sampling import lot, lot_range
 from worksledger.session import in_parallel
+from worksledger.settings import DEFAULTS, StudySettings
 from worksledger.sources.scratch import checkpointed
 
 MIN_CONTRACTS = 100
-FOLDS = 3
 THRESHOLD = 0.5
-UNTUNED = Boosting()
-GRID = tuple(Boosting(learning_rate, max_depth) for learning_rate in (0.05, 0.1) for max_depth in (3, 6))
+# The learning rates and tree depths that tuning compares.
+GRID = tuple(product((0.05, 0.1), (3, 6)))
 SCORES_SCHEMA = f"""
     contract_id string, {LABEL} boolean, split_name string, {PROBABILITY} double, predicted_delayed boolean"""
 
@@ -39,14 +40,15 @@ class DelayStudy:
     contracts: int
     delayed: int
     test_rows: int
+    design: StudySettings
 
     @classmethod
-    def of(cls, contracts: DataFrame) -> DelayStudy | None:
+    def of(cls, contracts: DataFrame, design: StudySettings = DEFAULTS.study) -> DelayStudy | None:
         """The study of curated contracts; none if they are too few or all of one class."""
-        examples = checkpointed(with_split(delay_features(contracts)))
+        examples = checkpointed(with_split(delay_features(contracts), design.test_share))
         counts = examples.agg(F.count("*"), F.count_if(LABEL), F.count_if(F.col("split_name") == "test"))
         rows, delayed, test_rows = counts.first()
-        return cls(examples, rows, delayed, test_rows) if rows >= MIN_CONTRACTS and 0 < delayed < rows else None
+        return cls(examples, rows, delayed, test_rows, design) if rows >= MIN_CONTRACTS and 0 < delayed < rows else None
 
     @property
     def training(self) -> DataFrame:
@@ -58,19 +60,24 @@ class DelayStudy:
 
     @cached_property
     def encoder(self) -> Encoder:
-        return Encoder.fit(self.training)
+        return Encoder.fit(self.training, slots=self.design.kept_categories)
 
-    def fit(self, settings: Boosting = UNTUNED) -> BoostedTrees:
-        """Fit on the training rows only."""
-        return BoostedTrees.fit(self.training, self.encoder, settings)
+    @property
+    def untuned(self) -> Boosting:
+        return Boosting(rounds=self.design.rounds)
+
+    def fit(self, settings: Boosting | None = None) -> BoostedTrees:
+        """Fit on all training rows, and on no others."""
+        return BoostedTrees.fit(self.training, self.encoder, settings or self.untuned)
 
     def scores(self, model: BoostedTrees) -> DataFrame:
         """Every contract with its split, its probability of delay and the prediction."""
         predicted = (F.col(PROBABILITY) > THRESHOLD).alias("predicted_delayed")
         return model.score(self.examples).select("contract_id", LABEL, "split_name", PROBABILITY, predicted)
 
-    def cross_validate(self, grid: Sequence[Boosting] = GRID, folds: int = FOLDS) -> dict[Boosting, float | None]:
-        """The mean ROC AUC of each setting over stratified folds of the training rows."""
+    def cross_validate(self) -> dict[Boosting, float | None]:
+        """The mean ROC AUC of each setting of the ``GRID`` over stratified folds of the training rows."""
+        grid, folds = [Boosting(rate, depth, self.design.rounds) for rate, depth in GRID], self.design.folds
         drawn, encoder = lot("contract_id", SEED + 2), self.encoder
         ranked = with_rank(self.training, [drawn, "contract_id"], "fold", [LABEL], ranges=lot_range(drawn))
         rows = checkpointed(ranked.withColumn("fold", F.col("fold") % folds))
@@ -96,6 +103,9 @@ class DelayStudy:
             "positive_rate_pct": float(round(Fraction(100 * self.delayed, self.contracts), 2)),
             "learning_rate": settings.learning_rate,
             "max_depth": settings.max_depth,
+            "test_share": self.design.test_share,
+            "cv_folds": self.design.folds,
+            "kept_categories": self.design.kept_categories,
             "trees": model.trees.getNumTrees,
             "test_roc_auc": quality.roc_auc,
             "test_balanced_accuracy": quality.balanced_accuracy,

@@ -85,14 +85,10 @@ def with_action(rows: DataFrame, target: DataFrame) -> DataFrame:
 def failed_slices(audit_log: DataFrame) -> DataFrame:
     """The slices whose last attempt failed, each with that attempt's audit row."""
     last_attempts = audit_log.groupBy("load_year", "load_month").agg(
-        F.max(F.struct("load_id", "status", "curated_run_id", "partition_path")).alias("last")
+        F.max(F.struct("load_id", "status", "partition_path")).alias("last")
     )
     return last_attempts.where(F.col("last.status") == "failed").select(
-        F.col("last.load_id").alias("failed_load_id"),
-        "load_year",
-        "load_month",
-        "last.curated_run_id",
-        "last.partition_path",
+        F.col("last.load_id").alias("failed_load_id"), "load_year", "load_month", "last.partition_path"
     )
 
 
@@ -109,16 +105,16 @@ def slice_history(audit_log: DataFrame) -> DataFrame:
 
 
 def rows_of_slices(batch: DataFrame, slices: DataFrame) -> DataFrame:
-    """Each batch row once for every slice that holds it: its month, its year, both or neither.
+    """Each batch row once for every ``load_scope`` that holds it: its month, its year, both or neither.
 
     ``slices`` has ``load_year``, ``load_month`` (null for a year) and the ``turn`` of each.
     """
     year, month = F.year("start_date"), F.month("start_date")
     candidates = batch.where(F.col("start_date").isNotNull()).withColumn(
-        "slice", F.explode(F.array(F.concat_ws("/", year, month), F.concat_ws("/", year)))
+        "load_scope", F.explode(F.array(F.concat_ws("-", year, month), F.concat_ws("-", year)))
     )
-    wanted = slices.select(F.concat_ws("/", "load_year", "load_month").alias("slice"), "turn")
-    return join_lookup(candidates, wanted, ["slice"], "inner").drop("slice")
+    wanted = slices.select(F.concat_ws("-", "load_year", "load_month").alias("load_scope"), "turn")
+    return join_lookup(candidates, wanted, ["load_scope"], "inner")
 
 
 def with_action_in_turn(rows: DataFrame, target: DataFrame) -> DataFrame:

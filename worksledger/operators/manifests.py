@@ -14,6 +14,7 @@ from worksledger.sources.listings import RUN
 from worksledger.sources.scratch import checkpointed
 
 FILE = (*RUN, "file_name")
+RESPONSE = ("source_name", "cube_id")
 CONTENT = ("source_name", "sha256")
 STORED, UNCHANGED = "stored", "unchanged"
 
@@ -34,8 +35,8 @@ def latest_runs(files: DataFrame) -> DataFrame:
     )
 
 
-def verify_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Whether each file is 'ok', 'missing', 'modified' or 'unlisted', and whether its run holds up."""
+def file_verdicts(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Whether each file is 'ok', 'missing', 'modified' or 'unlisted'."""
     found = files.select(*FILE, sha256("content").alias("found"))
     listed = manifest.groupBy(*FILE).agg(
         F.count("*").alias("lines"), F.min("sha256").alias("least"), F.max("sha256").alias("greatest")
@@ -46,15 +47,47 @@ def verify_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
         .when((F.col("least") == F.col("found")) & (F.col("greatest") == F.col("found")), "ok")
         .otherwise("modified")
     )
-    verdicts = checkpointed(
-        found.join(listed, list(FILE), "full").select(
-            *FILE, verdict.alias("verdict"), F.zeroifnull("lines").alias("manifest_lines")
-        )
+    return found.join(listed, list(FILE), "full").select(
+        *FILE, verdict.alias("verdict"), F.zeroifnull("lines").alias("manifest_lines")
     )
-    runs = verdicts.groupBy(*RUN).agg(
-        holds(F.bool_and(F.when(F.col("verdict") != "unlisted", F.col("verdict") == "ok"))).alias("run_verified")
+
+
+def check_runs(verdicts: DataFrame) -> DataFrame:
+    """Each run's intact and damaged files. It is ``run_verified`` with some of the former and none of the latter."""
+    intact, damaged = F.count_if(F.col("verdict") == "ok"), F.count_if(F.col("verdict").isin("missing", "modified"))
+    return verdicts.groupBy(*RUN).agg(
+        intact.alias("files_intact"),
+        damaged.alias("files_damaged"),
+        ((intact > 0) & (damaged == 0)).alias("run_verified"),
     )
-    return join_lookup(verdicts, runs.where(~F.col("run_verified")), RUN).fillna({"run_verified": True})
+
+
+def verify_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``file_verdicts``, and whether each file's run holds up."""
+    verdicts = checkpointed(file_verdicts(files, manifest))
+    failed = check_runs(verdicts).where(~F.col("run_verified")).select(*RUN, "run_verified")
+    return join_lookup(verdicts, failed, RUN).fillna({"run_verified": True})
+
+
+def check_newest_runs(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``check_runs`` for the newest run that each source has in either table."""
+    return _last_of_each_source(check_runs(file_verdicts(files, manifest)), "run_id")
+
+
+def newest_responses(responses: DataFrame) -> DataFrame:
+    """The row of each source's last fetch."""
+    return _last_of_each_source(responses, "fetched_at_utc", "cube_id")
+
+
+def _last_of_each_source(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.groupBy("source_name").agg(F.max_by(F.struct("*"), F.struct(*order)).alias("last")).select("last.*")
+
+
+def with_intact_flag(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Say of each entry whether the responses hold a body with its ``sha256`` under its id."""
+    found = responses.select(*RESPONSE, sha256("response_body").alias("found"))
+    compared = entries.join(found, list(RESPONSE), "left")
+    return compared.select(*entries.columns, holds(F.col("found") == F.col("sha256")).alias("is_intact"))
 
 
 def run_fingerprints(files: DataFrame) -> DataFrame:
@@ -82,22 +115,29 @@ def run_fingerprints(files: DataFrame) -> DataFrame:
 
 
 def check_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Size and digest of each file, with a ``refusal`` if its manifest lines do not vouch for it."""
+    """Size, digest and first fetch of each file, with a ``refusal`` if its manifest lines do not vouch for it."""
     promised = F.lower(strip("sha256"))
-    expected = manifest.groupBy(*FILE).agg(F.min(promised).alias("least"), F.max(promised).alias("greatest"))
+    expected = manifest.groupBy(*FILE).agg(
+        F.min(promised).alias("least"),
+        F.max(promised).alias("greatest"),
+        F.min(F.struct("fetched_at_utc", "url")).alias("fetch"),
+    )
     refusal = F.when(F.col("least").isNull(), "no_checksum").when(
         (F.col("least") != F.col("sha256")) | (F.col("greatest") != F.col("sha256")), "checksum_mismatch"
     )
     digests = with_digest(files).select(*FILE, "size_bytes", "sha256")
-    return digests.join(expected, list(FILE), "left").select(*digests.columns, refusal.alias("refusal"))
+    return digests.join(expected, list(FILE), "left").select(*digests.columns, "fetch.*", refusal.alias("refusal"))
 
 
-def admit_new_content(offers: DataFrame, stored: DataFrame, arrival: Sequence[str]) -> DataFrame:
+def admit_new_content(
+    offers: DataFrame, stored: DataFrame, arrival: Sequence[str], store_twins: bool = False
+) -> DataFrame:
     """Add each offer's ``outcome`` and the ``holder`` that has its content in the store.
 
     An offer with a ``refusal`` keeps that as its outcome. Of the others, a source stores each
     content once: the first by the ``arrival`` columns is 'stored', unless the store's manifest
-    already lists that content, and the rest are 'unchanged'. ``holder`` has the arrival columns.
+    already lists that content, and the rest are 'unchanged'. With ``store_twins``, offers are
+    compared with the store alone. ``holder`` has ``is_new`` and the arrival columns.
     """
     is_accepted = F.col("refusal").isNull()
 
@@ -112,6 +152,8 @@ def admit_new_content(offers: DataFrame, stored: DataFrame, arrival: Sequence[st
         .where(F.col("last.is_new") & (F.col("holder") != F.col("last")))
         .drop("last")
     )
+    if store_twins:
+        contested = contested.where(~F.col("holder.is_new"))
     outcome = F.coalesce("refusal", F.when(F.col("holder") == claim(True), STORED), F.lit(UNCHANGED))
     return (
         join_lookup(offers, contested, CONTENT)

@@ -10,29 +10,37 @@ from worksledger.functions.text import strip
 from worksledger.operators.regions import Aliases, match_labels, with_region
 from worksledger.settings import DEFAULTS
 
-AREA_DIMENSION = "Geographic Location"
 MATCH_MODES = ("code", "label")
 USABLE_VERDICTS = ("ok", "incomplete")
 PERIOD_PREFIX = "Parameter: "
+ACCEPTED = "accepted"
+POPULATION_COLUMNS = ("region_code", "region_name", "source_label", "population", "census_period")
 POPULATION_SCHEMA = """
     region_code string, region_name string, source_label string, population bigint, census_period string"""
 
 
-def census_from_cubes(cube_cells: DataFrame, area_dimension: str = AREA_DIMENSION) -> DataFrame:
-    """The cells of decoded cubes as census cells, each cube a run. Cubes without areas give none.
+def census_from_cubes(cube_cells: DataFrame, run: str, area_dimension: Column, *carried: str) -> DataFrame:
+    """Decoded cells, with their ``titles``, as census cells whose ``run_id`` is the column ``run``.
 
-    A cell's measure is its place in all other dimensions, so a cube that selects more than one
-    value of any of them has several measures.
+    A cell's measure is its place in all other dimensions, so a cube that selects more than one value of
+    any of them has several measures. Its ``census_period`` is that place in words. The cells of a cube
+    without the area dimension have no code.
     """
     area_at = F.array_position("dimension_ids", area_dimension).cast("int") - 1
-    others = F.filter("labels", lambda _, position: position != area_at)
+
+    def others(per_dimension: Column) -> Column:
+        return F.filter(per_dimension, lambda _, position: position != area_at)
+
+    in_words = F.zip_with("titles", "labels", lambda title, label: F.concat_ws(": ", title, label))
     return cube_cells.select(
-        F.col("cube_id").cast("string").alias("run_id"),
+        F.col(run).cast("string").alias("run_id"),
         F.get("codes", area_at).alias("geo_code"),
         F.get("labels", area_at).alias("geo_label"),
-        F.array_join(others, "; ").alias("measure_name"),
+        F.to_json(others(F.col("codes"))).alias("measure_name"),
         F.col("cell_value").alias("figure"),
-    ).where(F.col("geo_code").isNotNull())
+        F.array_join(others(in_words), "; ").alias("census_period"),
+        *carried,
+    )
 
 
 def match_cells(
@@ -55,7 +63,9 @@ def match_cells(
 def population_guards(matched_cells: DataFrame, regions: DataFrame) -> DataFrame:
     """Per census run and match mode: coverage of the regions, and a verdict on the run."""
     run = ["run_id", "match_mode"]
-    measures = matched_cells.groupBy(*run).agg(F.count_distinct("measure_name").alias("measures"))
+    measures = matched_cells.groupBy(*run).agg(
+        F.count_distinct("measure_name").alias("measures"), F.count("geo_code").alias("areas")
+    )
     per_region = matched_cells.groupBy(*run, "region_code").agg(
         F.count("*").alias("cells"), F.count(without_nan("figure")).alias("figures")
     )
@@ -72,13 +82,14 @@ def population_guards(matched_cells: DataFrame, regions: DataFrame) -> DataFrame
         measures.join(coverage, run)
         .withColumn("uncovered_codes", F.sort_array(F.array_except(all_codes, "covered_codes")))
         .withColumn("verdict", _verdict())
-        .drop("covered_codes")
+        .drop("covered_codes", "areas")
     )
 
 
 def _verdict() -> Column:
     return (
-        F.when(F.col("measures") > 1, "several_measures")
+        F.when(F.col("areas") == 0, "no_area_dimension")
+        .when(F.col("measures") > 1, "several_measures")
         .when(F.col("regions_repeated") > 0, "repeated_region")
         .when(F.col("regions_matched") == 0, "no_region")
         .when((F.array_size("uncovered_codes") > 0) | (F.col("regions_without_value") > 0), "incomplete")
@@ -86,6 +97,29 @@ def _verdict() -> Column:
     )
 
 
+def source_report(sources: DataFrame, matched_cells: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add to each source whether the run of cells named after it is ``ACCEPTED``, or why not, and what it lacks.
+
+    Regions that are uncovered or without a value, and labels that fit several regions, are listed but
+    refuse no source.
+    """
+    is_ambiguous = F.col("match_status") == "ambiguous"
+    gaps = matched_cells.groupBy("run_id").agg(
+        F.sort_array(F.collect_set(F.when(F.isnull("population"), F.col("region_code")))).alias("codes_without_value"),
+        F.sort_array(F.collect_set(F.when(is_ambiguous, F.col("source_label")))).alias("ambiguous_labels"),
+    )
+    guards = population_guards(matched_cells, regions).select("run_id", "verdict", "uncovered_codes")
+    findings = guards.join(gaps, "run_id").withColumnRenamed("run_id", "source_name")
+    verdict = F.col("verdict")
+    return sources.join(findings, "source_name", "left").withColumn(
+        "verdict",
+        F.when(verdict.isNull(), "nothing_stored")
+        .when(verdict.isin(*USABLE_VERDICTS), ACCEPTED)
+        .when(verdict == "several_measures", "several_values")
+        .otherwise(verdict),
+    )
+
+
 def region_population(matched_cells: DataFrame) -> DataFrame:
     """One row per matched region of one census run; none if it mixes measures or repeats a region."""
     one_measure = F.min("measure_name") == F.max("measure_name")

@@ -6,7 +6,7 @@ read; everything else is kept and flagged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,14 @@ class Staging:
 
     Creating it finds the repeated ids. After that, every output is one pass that reads only the
     columns it needs, and shuffles nothing as long as those ids are few enough to broadcast.
+    ``watch`` gets to see the published rows within that pass.
     """
 
-    def __init__(self, releases: DataFrame):
+    def __init__(self, releases: DataFrame, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._releases = releases
         self._typing = Typing.of(releases, register.FIELDS)
         keyed = releases.withColumn("trimmed_id", clean_text("contract_id"))
-        flagged = with_repeated_flag(keyed, ["run_id", "trimmed_id"])
+        flagged = watch(with_repeated_flag(keyed, ["run_id", "trimmed_id"]))
         errors = sorted_codes(
             [
                 Rule("Q_MISSING_CONTRACT_ID", raw("trimmed_id").isNull()),
@@ -49,26 +50,35 @@ class Staging:
     def contracts(self) -> DataFrame:
         """One row per usable contract: typed fields, member and list counts, JSON and warnings."""
         usable = self._with_warnings(where_computed(self._judged, F.col("error_codes").isNull()))
+        return usable.select(*self._contract_columns())
+
+    def rejected(self) -> DataFrame:
+        """The unusable rows exactly as published, with ``error_codes``. No copy of an id survives."""
+        return where_computed(self._judged, F.col("error_codes").isNotNull()).select(*self._rejected_columns())
+
+    def both(self, rejected_as: str) -> DataFrame:
+        """Every row with the columns of ``contracts``, and an unusable one's ``rejected`` row as a struct."""
+        rejected = F.when(F.col("error_codes").isNotNull(), F.struct(*self._rejected_columns()))
+        return self._with_warnings(self._judged).select(*self._contract_columns(), rejected.alias(rejected_as))
+
+    def report(self) -> DataFrame:
+        """``staging_report`` straight from the published rows, in one pass."""
+        return staging_report(self._with_warnings(self._judged))
+
+    def _contract_columns(self) -> list[Column | str]:
         schema = self._releases.schema
-        lists = [column for name in register.LISTS for column in _list_columns(name, schema[name].dataType)]
-        return usable.select(
+        return [
             *(field.name for field in register.FIELDS),
             "contractor_count",
             "is_joint_venture",
             "revoked_member_count",
-            *lists,
+            *(column for name in register.LISTS for column in _list_columns(name, schema[name].dataType)),
             "warning_codes",
             "raw_run_id",
-        )
-
-    def rejected(self) -> DataFrame:
-        """The unusable rows exactly as published, with ``error_codes``. No copy of an id survives."""
-        unusable = where_computed(self._judged, F.col("error_codes").isNotNull())
-        return unusable.select("error_codes", *as_published(self._releases.columns), "raw_run_id")
+        ]
 
-    def report(self) -> DataFrame:
-        """``staging_report`` straight from the published rows, in one pass."""
-        return staging_report(self._with_warnings(self._judged))
+    def _rejected_columns(self) -> list[Column | str]:
+        return ["error_codes", *as_published(self._releases.columns), "raw_run_id"]
 
     def _with_warnings(self, typed: DataFrame) -> DataFrame:
         rules = [

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from datetime import date
 from decimal import Decimal
-from functools import partial
-from typing import Any
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from worksledger.errors import MissingInput
 from worksledger.models.importance import permutation_importance
-from worksledger.models.study import FOLDS, MIN_CONTRACTS, UNTUNED, DelayStudy, best_setting
+from worksledger.models.study import MIN_CONTRACTS, DelayStudy, best_setting
 from worksledger.operators import delays
 from worksledger.operators.population import POPULATION_SCHEMA
 from worksledger.plans import layout
+from worksledger.plans.curation import Curated
 from worksledger.plans.narrative import findings_in_words
 from worksledger.session import in_parallel
-from worksledger.sources.layers import Draft, Report, StoredTable, Version, Warehouse
+from worksledger.settings import DEFAULTS, StudySettings
+from worksledger.sources.layers import Draft, Report, Version, Warehouse
 from worksledger.sources.tables import summary_table
 
-# A table with more rows than this is named in the metrics document instead of being copied into it.
-MAX_INLINE_ROWS = 10_000
+METRICS, FINDINGS = "metrics.jsonl", "findings.md"
 SKIPPED = {"skipped": f"fewer than {MIN_CONTRACTS} ongoing contracts, or all of one class"}
 TUNING_SCHEMA = """
     learning_rate decimal(3,2), max_depth int, population bigint, positive_rate_pct double, cv_roc_auc double,
@@ -30,18 +31,19 @@ TUNING_SCHEMA = """
 
 
 def analyze(
-    warehouse: Warehouse, contracts: DataFrame, population: DataFrame | None, as_of: date, tune: bool = False
+    warehouse: Warehouse, curated: Curated, design: StudySettings = DEFAULTS.study, tune: bool = False
 ) -> Version:
     """Publish the analysis of curated contracts. ``tune`` chooses the model's settings first.
 
-    The report names the two documents, 'metrics.json' and 'findings.md'. Without a ``population``
-    the per-capita view is empty.
+    The folder named in the report holds a table for each section, the ``FINDINGS`` in words, and the
+    ``METRICS``: JSON Lines written by Spark, with the 'lineage', the 'model' and every row of every
+    table, each line under its ``section``. Without a population the per-capita view is empty.
     """
-    spark = warehouse.spark
+    spark, contracts, population = warehouse.spark, curated.contracts, curated.population
     if population is None:
         population = summary_table(spark, [], POPULATION_SCHEMA)
     sections: dict[str, Callable[[], DataFrame]] = {
-        "summary": partial(delays.delay_summary, contracts, as_of),
+        "summary": partial(delays.delay_summary, contracts, curated.as_of),
         "regional_delay_rates": partial(delays.ranked_delay_rates, contracts),
         "per_capita": partial(delays.per_capita, contracts, population),
         "status_counts": partial(delays.status_counts, contracts),
@@ -54,38 +56,52 @@ def analyze(
         draft.write("regional_findings", delays.regional_findings(*rankings))
 
     def write(draft: Draft) -> Report:
-        model, _ = in_parallel(spark, partial(_write_model, draft, contracts, tune), partial(describe, draft))
-        names = sorted(draft.tables)
-        metrics = dict(zip(names, in_parallel(spark, *(partial(_inline, draft.tables[name]) for name in names))))
-        metrics |= {"summary": metrics["summary"][0], "model": model}
-        documents = {
-            "metrics.json": json.dumps(metrics, indent=2, default=str),
-            "findings.md": findings_in_words(metrics),
-        }
-        return {"documents": {name: draft.write_text(name, text) for name, text in documents.items()}}
+        model, _ = in_parallel(spark, partial(_write_model, draft, contracts, design, tune), partial(describe, draft))
+        # These three have a row for the whole, for each official region or for each feature, at most.
+        headlines = draft.tables.keys() & {"summary", "regional_findings", "feature_importance"}
+        figures = {name: [row.asDict() for row in draft.tables[name].read().collect()] for name in headlines}
+        findings = findings_in_words({**figures, "summary": figures["summary"][0], "model": model})
+        metrics = draft.write("metrics", _metric_lines(draft, {"lineage": curated.lineage, "model": model}))
+        _write_documents(draft, metrics.read(), findings)
+        return {"folder": draft.folder.name, "lineage": curated.lineage, "findings": findings}
 
     return warehouse.layer(layout.ANALYSIS).publish(write)
 
 
-def read_documents(warehouse: Warehouse) -> dict[str, str]:
-    """The documents of the newest analysis by name; none if there has been no analysis."""
-    layer = warehouse.layer(layout.ANALYSIS)
-    paths = layer.current().report.get("documents", {})
-    return {name: layer.files.read_text(f"{layer.path}/{path}") for name, path in paths.items()}
+def require_analysis(warehouse: Warehouse, curated: Curated) -> Version:
+    """The newest analysis, which must be of exactly these contracts and this population."""
+    analysed = warehouse.layer(layout.ANALYSIS).current()
+    if analysed.report.get("lineage") != curated.lineage:
+        raise MissingInput(f"the curated run {curated.run_id} has not been analysed as it is now")
+    return analysed
 
 
-def _inline(table: StoredTable) -> list[dict[str, Any]] | dict[str, Any]:
-    if table.rows > MAX_INLINE_ROWS:
-        return {"rows": table.rows, "stored_in": table.paths}
-    return [row.asDict() for row in table.read().orderBy(table.schema.names).take(MAX_INLINE_ROWS)]
+def copy_documents(analysed: Version, draft: Draft) -> None:
+    """Put the verified metrics and the findings of an analysis into another layer's draft."""
+    _write_documents(draft, analysed.tables["metrics"].verified(), analysed.report["findings"])
 
 
-def _write_model(draft: Draft, contracts: DataFrame, tune: bool) -> Report:
-    study = DelayStudy.of(contracts)
+def _write_documents(draft: Draft, metric_lines: DataFrame, findings: str) -> None:
+    metric_lines.write.text(f"{draft.folder.path}/{METRICS}")
+    draft.write_text(FINDINGS, findings)
+
+
+def _metric_lines(draft: Draft, reports: dict[str, Report]) -> DataFrame:
+    reported = [{"line": json.dumps({"section": name, **report})} for name, report in reports.items()]
+    tabulated = (
+        table.read().select(F.to_json(F.struct(F.lit(name).alias("section"), "*"), {"ignoreNullFields": "false"}))
+        for name, table in draft.tables.items()
+    )
+    lines = reduce(DataFrame.union, tabulated, summary_table(draft.layer.spark, reported, "line string"))
+    return lines.hint("rebalance").sortWithinPartitions("line")
+
+
+def _write_model(draft: Draft, contracts: DataFrame, design: StudySettings, tune: bool) -> Report:
+    study = DelayStudy.of(contracts, design)
     if study is None:
         return SKIPPED
     validated = study.cross_validate() if tune else {}
-    settings = best_setting(validated) if tune else UNTUNED
+    settings = best_setting(validated) if tune else study.untuned
     model = study.fit(settings)
     metrics, _ = in_parallel(
         contracts.sparkSession,
@@ -95,15 +111,15 @@ def _write_model(draft: Draft, contracts: DataFrame, tune: bool) -> Report:
     return {**metrics, "cv_roc_auc": validated.get(settings)}
 
 
-def tune_delay_model(warehouse: Warehouse, contracts: DataFrame) -> Version:
+def tune_delay_model(warehouse: Warehouse, contracts: DataFrame, design: StudySettings = DEFAULTS.study) -> Version:
     """Choose settings by cross-validation; publish all 'settings' and report on the winner."""
 
     def write(draft: Draft) -> Report:
-        study, rows, report = DelayStudy.of(contracts), [], SKIPPED
+        study, rows, report = DelayStudy.of(contracts, design), [], SKIPPED
         if study is not None:
             validated = study.cross_validate()
             best = best_setting(validated)
-            report = {**study.metrics(study.fit(best), best), "cv_folds": FOLDS, "cv_roc_auc": validated[best]}
+            report = {**study.metrics(study.fit(best), best), "cv_roc_auc": validated[best]}
             shared = {name: report[name] for name in ("population", "positive_rate_pct")}
             rows = [
                 {

@@ -3,18 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from worksledger.errors import require_accounting
+from worksledger.errors import MissingInput, require_accounting
 from worksledger.operators import curation
 from worksledger.operators.population import USABLE_VERDICTS, match_cells, population_guards, region_population
 from worksledger.operators.regions import official_regions
 from worksledger.plans import layout
+from worksledger.plans.population import PROVENANCE
 from worksledger.session import in_parallel
 from worksledger.settings import DEFAULTS, JobRun, Settings
-from worksledger.sources.layers import Draft, Report, Table, Version, Warehouse, fingerprints
+from worksledger.sources.layers import SET_ASIDE, Draft, Report, Table, Version, Warehouse, checking, fingerprints
+
+
+@dataclass(frozen=True)
+class Curated:
+    """Curated contracts with their regions' population, if there is one, and where they came from."""
+
+    contracts: DataFrame
+    population: DataFrame | None
+    run_id: str
+    as_of: date
+    checksum: str | None = None
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse, run_id: str) -> Curated:
+        """The verified tables of a release's curated layer."""
+        version = warehouse.layer(layout.CURATED, run_id).require()
+        contracts, as_of = version.tables["contracts"], date.fromisoformat(version.report["delay_as_of_date"])
+        population = version.tables["population"].verified() if "population" in version.tables else None
+        return cls(contracts.verified(), population, run_id, as_of, str(contracts.fingerprint))
+
+    @cached_property
+    def lineage(self) -> Report:
+        """What an analysis or an export says about its sources. All rows of a population agree in that."""
+        first = self.population and self.population.first()
+        census = first.asDict() if first else {}
+        return {
+            "curated_run_id": self.run_id,
+            "curated_checksum": self.checksum,
+            "as_of": self.as_of.isoformat(),
+            "census_period": census.get("census_period"),
+            **{f"population_{name}": census.get(name) for name in PROVENANCE if name != "fetched_at_utc"},
+        }
 
 
 def curate(
@@ -28,47 +64,53 @@ def curate(
     """Publish the curated layer of one release.
 
     ``inputs`` holds the staged 'contracts', one row per id, and the 'geo_codes'. It may also hold
-    staged 'members' and the 'census_cells' of one census run.
+    staged 'members', and either the 'census_cells' of one census run or the 'populations' by landed
+    responses, of which the settings choose a source. A classification without regions stops the job.
     """
     spark = warehouse.spark
 
     def write(draft: Draft) -> Report:
-        given = dict(zip(inputs, in_parallel(spark, *(table.verified for table in inputs.values()))))
-        staged, regions = given["contracts"], official_regions(given["geo_codes"])
+        staged, regions = inputs["contracts"], official_regions(inputs["geo_codes"].verified())
+        if regions.isEmpty():
+            raise MissingInput("the classification of areas has no region")
         parts = [lambda: write_contracts(draft, staged, regions, job, settings)]
-        if "members" in given:
-            parts.append(lambda: write_members(draft, curation.with_disposition(given["members"], staged), job))
-        if "census_cells" in given:
-            parts.append(lambda: write_population(draft, given["census_cells"], regions, settings))
-        rows_in = inputs["contracts"].fingerprint.rows
-        report = {"job_run_id": job.run_id, "rows_in": rows_in}
+        if "members" in inputs:
+            parts.append(lambda: write_members(draft, inputs["members"], staged.read(), job))
+        if "populations" in inputs:
+            parts.append(lambda: _choose_population(draft, inputs["populations"].verified(), settings))
+        elif "census_cells" in inputs:
+            parts.append(lambda: write_population(draft, inputs["census_cells"].verified(), regions, settings))
+        report = {"job_run_id": job.run_id}
         for part in in_parallel(spark, *parts):
             report |= part
-        require_accounting("curation", rows_in, curated=report["rows_out"], quarantined=report["rows_quarantined"])
-        if "members" in given:
-            require_accounting("member curation", inputs["members"].fingerprint.rows, **report["member_rows"])
         return report
 
-    recipe = {**fingerprints(spark, inputs), "settings": repr(settings)}
+    def recipe() -> dict[str, str]:
+        choices = (settings.as_of, settings.region_aliases, settings.population_match, settings.population_source)
+        return {**fingerprints(spark, inputs), "settings": repr(choices)}
+
     return warehouse.layer(layout.CURATED, run_id).build(write, recipe, rebuild)
 
 
-def write_contracts(draft: Draft, staged: DataFrame, regions: DataFrame, job: JobRun, settings: Settings) -> Report:
-    """Write 'region_matches', the curated 'contracts' and the 'quarantine' of the others."""
-    matches, quarantine = in_parallel(
-        staged.sparkSession,
-        lambda: draft.write("region_matches", curation.region_matches(staged, regions, settings)),
-        lambda: draft.write("quarantine", layout.quarantined(curation.rejected(staged), job)),
-    )
-    curated = layout.stamped(curation.curate(staged, matches.read(), settings.as_of), job, "processed_at_utc")
+def write_contracts(draft: Draft, table: Table, regions: DataFrame, job: JobRun, settings: Settings) -> Report:
+    """Write 'region_matches', the curated 'contracts' and the 'quarantine' of the other staged ones."""
     counts = Observation()
-    counted = curated.sortWithinPartitions("contract_id").observe(
-        counts,
-        F.count_if("region_matched").alias("contracts_matched"),
-        F.count_if("is_delayed").alias("delayed_contracts"),
-    )
+    with checking(table) as watch:
+        staged = table.read()
+        matches = draft.write("region_matches", curation.region_matches(staged, regions, settings))
+        watched = watch(staged)
+        curated = layout.stamped(curation.curate(watched, matches.read(), settings.as_of), job, "processed_at_utc")
+        counted = curated.sortWithinPartitions("contract_id").observe(
+            counts,
+            F.count_if("region_matched").alias("contracts_matched"),
+            F.count_if("is_delayed").alias("delayed_contracts"),
+        )
+        rejected = layout.quarantined(curation.rejected(staged), job)
+        contracts, quarantine = draft.write_all({"contracts": counted, "quarantine": rejected}).values()
+    require_accounting("curation", table.rows, curated=contracts.rows, quarantined=quarantine.rows)
     return {
-        "rows_out": draft.write("contracts", counted).rows,
+        "rows_in": table.rows,
+        "rows_out": contracts.rows,
         "rows_quarantined": quarantine.rows,
         **counts.get,
         "delay_as_of_date": settings.as_of,
@@ -76,22 +118,28 @@ def write_contracts(draft: Draft, staged: DataFrame, regions: DataFrame, job: Jo
     }
 
 
-def write_members(draft: Draft, members: DataFrame, job: JobRun) -> Report:
-    """Write the curated 'members' and the 'member_quarantine', given members with their disposition.
+def write_members(draft: Draft, table: Table, staged: DataFrame, job: JobRun) -> Report:
+    """Write the curated 'members' and the 'member_quarantine' of a table of members.
 
     Members of a quarantined contract are set aside with the orphans, so that none goes unaccounted.
     """
-    is_curated = F.col("disposition") == "curated"
-    kept = members.where(is_curated).sortWithinPartitions("contract_id", "member_position")
-    curated, set_aside = draft.write_all(
-        {
-            "members": layout.stamped(kept.drop("disposition", "error_codes"), job, "processed_at_utc"),
-            "member_quarantine": layout.quarantined(members.where(~is_curated), job),
-        }
-    ).values()
+    with checking(table) as watch:
+        members = watch(curation.with_disposition(table.read(), staged))
+        sorted_out = members.withColumn(SET_ASIDE, F.when(F.col("disposition") != "curated", F.struct("*")))
+        sorted_out = layout.stamped(sorted_out.drop("disposition", "error_codes"), job, "processed_at_utc")
+        curated, others = draft.sieve("members", sorted_out, order=["contract_id", "member_position"])
+    set_aside = draft.write("member_quarantine", layout.quarantined(others, job))
+    require_accounting("member curation", table.rows, curated=curated.rows, quarantined=set_aside.rows)
     return {"member_rows": {"curated": curated.rows, "quarantined": set_aside.rows}}
 
 
+def _choose_population(draft: Draft, populations: DataFrame, settings: Settings) -> Report:
+    """Write the 'population' by the chosen source, unless that was refused or never landed."""
+    chosen = populations.where(F.col("source_name") == settings.population_source)
+    regions = 0 if chosen.isEmpty() else draft.write("population", chosen).rows
+    return {"population": {"source_name": settings.population_source, "regions_matched": regions}}
+
+
 def write_population(draft: Draft, census_run: DataFrame, regions: DataFrame, settings: Settings = DEFAULTS) -> Report:
     """Write 'population' unless the census run is refused; report the verdict and uncovered regions."""
     cells = match_cells(census_run, regions, settings.population_match, settings.region_aliases)

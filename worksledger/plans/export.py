@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions.hashing import sha256
+from worksledger.operators.joins import side_by_side
 from worksledger.operators.sampling import seeded_sample
 from worksledger.plans import layout
-from worksledger.plans.analysis import read_documents
+from worksledger.plans.analysis import METRICS, copy_documents, require_analysis
+from worksledger.plans.curation import Curated
 from worksledger.plans.formats import data_files
 from worksledger.session import in_parallel
 from worksledger.sources.layers import Draft, Report, Version, Warehouse
@@ -21,23 +23,32 @@ from worksledger.sources.text_formats import CSV
 
 SAMPLE_ROWS = 1000
 SAMPLE_SEED = 42
+# The fields of the manifest and of the metrics that describe a product at a glance.
+MANIFEST_FIGURES = """
+    curated_run_id string, curated_checksum string, as_of date, sample_rows bigint, population_cube_id bigint,
+    census_period string, population_revision string, population_licence string, population_sha256 string,
+    regions_with_population bigint"""
+METRICS_FIGURES = """
+    section string, contracts bigint, ongoing bigint, delayed bigint, fact string, region string, fact_value double"""
 
 
 def export_sample(
     warehouse: Warehouse,
-    contracts: DataFrame,
-    population: DataFrame | None,
+    curated: Curated,
     size: int = SAMPLE_ROWS,
     seed: int = SAMPLE_SEED,
     enrich: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+    with_analysis: bool = True,
 ) -> Version:
     """Publish one folder, named in the report, that holds everything needed to review the data.
 
-    That is the sample as Parquet and CSV, the region population, the documents of the newest
-    analysis if there is one, 'manifest.json', and 'SHA256SUMS' as ``sha256sum -c`` reads it.
-    ``enrich`` is for work that would be wasted on the contracts that are not drawn.
+    That is the sample as Parquet and CSV, the region population, the documents of the analysis, a
+    'manifest.json' that names the sources, and 'SHA256SUMS' as ``sha256sum -c`` reads it. Nothing is
+    published if the analysis is wanted but these contracts have none. ``enrich`` is for work that
+    would be wasted on the contracts that are not drawn.
     """
-    spark = warehouse.spark
+    spark, contracts, population = warehouse.spark, curated.contracts, curated.population
+    analysed = require_analysis(warehouse, curated) if with_analysis else None
 
     def in_order(sample: DataFrame) -> DataFrame:
         # Sorting under a limit yields one partition, and so one file in order of id.
@@ -50,12 +61,14 @@ def export_sample(
         if population is not None:
             as_csv["population_csv"] = population.orderBy("region_code")
         in_parallel(spark, *(partial(CSV.write, rows, f"{draft.folder.path}/{name}") for name, rows in as_csv.items()))
-        for name, text in read_documents(warehouse).items():
-            draft.write_text(name, text)
+        if analysed is not None:
+            copy_documents(analysed, draft)
 
         digests = _file_digests(draft)
         manifest = {
+            **curated.lineage,
             "curated_rows": curated_rows,
+            "regions_with_population": 0 if population is None else population.dropna(subset="population").count(),
             "sample_rows": sample.rows,
             "seed": seed,
             "columns": sample.schema.names,
@@ -70,6 +83,19 @@ def export_sample(
     return warehouse.layer(layout.SAMPLE).publish(write)
 
 
+def describe_product(warehouse: Warehouse) -> DataFrame:
+    """One row with the sources and headline figures of the newest export, read from its own files."""
+    spark, layer = warehouse.spark, warehouse.layer(layout.SAMPLE)
+    folder = f"{layer.path}/{layer.require().report['folder']}"
+    metrics = spark.read.schema(METRICS_FIGURES).json(f"{folder}/{METRICS}")
+    most_delayed = metrics.where(F.col("fact") == "most_delayed_per_100k").select("region", "fact_value")
+    return side_by_side(
+        spark.read.schema(MANIFEST_FIGURES).json(f"{folder}/manifest.json", multiLine=True),
+        metrics.where(F.col("section") == "summary").select("contracts", "ongoing", "delayed"),
+        most_delayed.toDF("most_delayed_region", "most_delayed_per_100k"),
+    )
+
+
 def _file_digests(draft: Draft) -> dict[str, str]:
     """The SHA-256 of the handful of files in a draft, by their names within its folder."""
     name = F.substring_index("path", f"/{draft.folder.name}/", -1)

@@ -1,7 +1,8 @@
 """Landing: putting what was delivered into a raw store that only ever grows.
 
 Small files are stored as rows of Parquet, ordered by source and run, because millions of files
-would overwhelm any file system. Content and manifest entries appear in one commit.
+would overwhelm any file system. Content and manifest entries appear in one commit. Nothing counts as
+already stored until its stored copy has been read back, and a damaged copy is never repaired.
 """
 
 from __future__ import annotations
@@ -15,17 +16,23 @@ from worksledger.errors import ChecksumMismatch, require_accounting
 from worksledger.functions.hashing import SHA256_HEX
 from worksledger.functions.text import holds, strip
 from worksledger.operators import manifests
+from worksledger.operators.joins import is_small, join_lookup
 from worksledger.operators.listings import run_outcomes, walk_pages
-from worksledger.operators.manifests import FILE, STORED
+from worksledger.operators.manifests import FILE, RESPONSE, STORED, UNCHANGED
 from worksledger.plans import layout
 from worksledger.session import in_parallel
-from worksledger.settings import JobRun
+from worksledger.settings import DEFAULTS, JobRun, Settings
 from worksledger.sources import jsonstat, pxweb
 from worksledger.sources.layers import Draft, GivenTable, Report, Version, Warehouse, fingerprints
 from worksledger.sources.listings import RUN, read_pages
 from worksledger.sources.scratch import checkpointed
 
 DIGEST = ("size_bytes", "sha256")
+FETCH = ("fetched_at_utc", "url")
+ORIGIN = ("url", "revision", "licence")
+# The settings of a source at the time of a fetch. A response that comes without them has nulls.
+RESPONSE_SETTINGS = ("region_dimension", "region_match", *ORIGIN)
+STORE_DAMAGED = "store_damaged"
 
 
 def land_release(
@@ -37,6 +44,7 @@ def land_release(
     if current.exists and not rebuild:
         offered = fingerprints(spark, {name: GivenTable(table) for name, table in tables.items()})
         if offered == fingerprints(spark, current.tables):
+            in_parallel(spark, *(table.verified for table in current.tables.values()))
             return current.as_reused()
 
     def write(draft: Draft) -> Report:
@@ -47,39 +55,96 @@ def land_release(
 
 
 def _store(draft: Draft, delivered: DataFrame, entries: DataFrame, keys: tuple[str, ...], job: JobRun) -> Report:
-    """Append the delivered rows that ``entries`` names, and the entries as their manifest."""
-    content = delivered.join(entries, list(keys), "left_semi").sortWithinPartitions(*keys)
-    stored, listed = in_parallel(
-        delivered.sparkSession,
-        lambda: draft.append("content", content),
-        lambda: draft.append("manifest", layout.stamped(entries, job, "landed_at_utc")),
-    )
+    """Append the delivered rows that ``entries`` names, and the entries as their manifest.
+
+    Usually nearly all rows are new or nearly none. Joining with the few spares the content a shuffle.
+    """
+    listed = draft.append("manifest", layout.stamped(entries, job, "landed_at_utc"))
+    new = listed.read().select(*keys)
+    if 2 * listed.rows > delivered.count():
+        left_out = delivered.select(*keys).subtract(new)
+        content = join_lookup(delivered, left_out, keys, "left_anti")
+    else:
+        content = join_lookup(delivered, new, keys, "left_semi")
+    stored = draft.append("content", content.sortWithinPartitions(*keys))
     require_accounting("landing", listed.rows, stored=stored.rows)
     return {"job_run_id": job.run_id, "stored": stored.rows}
 
 
-def land_files(warehouse: Warehouse, files: DataFrame, manifest: DataFrame, job: JobRun) -> Version:
+def _file_entries(lines: DataFrame, settings: Settings) -> DataFrame:
+    terms = (F.lit(getattr(settings, name)).cast("string").alias(name) for name in ("revision", "licence"))
+    return lines.select(*FILE, *DIGEST, *FETCH, *terms)
+
+
+def adopt_files(warehouse: Warehouse, files: DataFrame, manifest: DataFrame, job: JobRun) -> Version:
+    """Start the store of files as a copy of an existing one, faults included, unless there is a store already."""
+    entries = layout.stamped(_file_entries(manifest, DEFAULTS), job, "landed_at_utc")
+
+    def write(draft: Draft) -> Report:
+        copied = draft.write_all({"content": files.select(*FILE, "content"), "manifest": entries})
+        return {"job_run_id": job.run_id, "stored": copied["content"].rows}
+
+    return warehouse.layer(layout.DELIVERIES).create(write)
+
+
+def offer_files(
+    warehouse: Warehouse,
+    files: DataFrame,
+    manifest: DataFrame,
+    job: JobRun,
+    settings: Settings = DEFAULTS,
+    store_twins: bool = False,
+) -> Version:
     """Store the files that match their promised checksum and that their source lacks.
 
-    The table 'outcomes' says what became of each file. New content under a name that is already
-    stored is refused as 'name_taken'.
+    The table 'outcomes' says what became of each file, which run holds its content, and where and when
+    that was fetched. New content under a name that is already stored is refused as 'name_taken'.
+    Content whose holding run no longer fits its manifest is 'store_damaged' instead of 'unchanged'.
+    With ``store_twins``, equal new files of this delivery are each stored.
     """
 
     def write(draft: Draft) -> Report:
         offers = manifests.check_deliveries(files, manifest)
-        stored = draft.base.read_or_empty("manifest", like=offers)
-        taken = stored.select(*FILE, F.col("sha256").alias("taken_by"))
+        stored = draft.base.tables["manifest"].verified() if draft.base.exists else offers.limit(0)
+        taken = stored.groupBy(*FILE).agg(F.min("sha256").alias("taken_by"))
         refusal = F.coalesce("refusal", F.when(F.col("taken_by") != F.col("sha256"), "name_taken"))
-        offers = checkpointed(offers.join(taken, list(FILE), "left").select(*FILE, *DIGEST, refusal.alias("refusal")))
-        admitted = manifests.admit_new_content(offers, stored, arrival=["run_id", "file_name"])
-        holder = F.col("holder.run_id").alias("stored_run_id")
-        outcomes = draft.write("outcomes", admitted.select(*FILE, "outcome", holder, *DIGEST))
-        new = outcomes.read().where(F.col("outcome") == STORED).select(*FILE, *DIGEST)
+        offers = checkpointed(offers.join(taken, list(FILE), "left").withColumn("refusal", refusal))
+        # Within a run, new files take turns by name and stored ones by their fetch.
+        offers, stored = offers.withColumn("turn", F.col("file_name")), stored.withColumn("turn", F.lit(""))
+        admitted = manifests.admit_new_content(offers, stored, ["run_id", "turn", *FETCH], store_twins)
+        held = (F.col("holder.run_id").alias("stored_run_id"), *(f"holder.{name}" for name in FETCH))
+        judged = _with_damaged_holders(admitted, draft.base) if draft.base.exists else admitted
+        outcomes = draft.write("outcomes", judged.select(*FILE, "outcome", *held, *DIGEST))
+        new = _file_entries(outcomes.read().where(F.col("outcome") == STORED), settings)
         return {"offered": outcomes.rows, **_store(draft, files, new, FILE, job)}
 
     return warehouse.layer(layout.DELIVERIES).publish(write)
 
 
+def _with_damaged_holders(admitted: DataFrame, store: Version) -> DataFrame:
+    """Read back the stored runs that hold offered content, and mark the offers whose run is damaged."""
+    holder = ["source_name", "holding_run"]
+    admitted = checkpointed(admitted.withColumn("holding_run", F.when(~F.col("holder.is_new"), F.col("holder.run_id"))))
+    runs = checkpointed(admitted.select(*holder).dropna().distinct().toDF(*RUN))
+    tables = [store.tables["content"].salvage(), store.read("manifest")]
+    if is_small(runs):
+        tables = [table.join(F.broadcast(runs), list(RUN), "left_semi") for table in tables]
+    checked = manifests.check_runs(manifests.file_verdicts(*tables)).withColumnRenamed("run_id", "holding_run")
+    marked = join_lookup(admitted, checked.where(~F.col("run_verified")), holder)
+    return marked.withColumn("outcome", F.nvl2("run_verified", F.lit(STORE_DAMAGED), "outcome"))
+
+
+def land_files(
+    warehouse: Warehouse, files: DataFrame, manifest: DataFrame, job: JobRun, settings: Settings = DEFAULTS
+) -> Version:
+    """``offer_files``, failing afterwards with the name of a damaged run if an offer relied on one."""
+    landed = offer_files(warehouse, files, manifest, job, settings)
+    damaged = landed.read("outcomes").where(F.col("outcome") == STORE_DAMAGED).first()
+    if damaged is not None:
+        raise ChecksumMismatch(f"the stored run {damaged.stored_run_id} of {damaged.source_name} is damaged")
+    return landed
+
+
 def _checked_responses(responses: DataFrame) -> DataFrame:
     """Size, digest and cell count of each response, with a ``refusal`` if it may not be stored."""
     decoded = manifests.with_digest(pxweb.with_verdicts(jsonstat.with_datasets(responses)), "response_body")
@@ -91,29 +156,52 @@ def _checked_responses(responses: DataFrame) -> DataFrame:
         .when(promised != F.col("sha256"), "checksum_mismatch")
     )
     return decoded.withColumn("cell_count", F.coalesce("dataset_cells", table_rows)).select(
-        "cube_id", "source_name", "fetched_at_utc", "cell_count", *DIGEST, refusal.alias("refusal")
+        "cube_id", "source_name", "fetched_at_utc", "cell_count", *DIGEST, *ORIGIN, refusal.alias("refusal")
     )
 
 
+def require_intact_responses(entries: DataFrame, responses: DataFrame) -> None:
+    """Stop unless the stored responses hold the body of each manifest entry."""
+    damaged = manifests.with_intact_flag(entries, responses).where(~F.col("is_intact")).first()
+    if damaged is not None:
+        raise ChecksumMismatch(f"the stored response {damaged.cube_id} of {damaged.source_name} is damaged")
+
+
 def land_statistics(warehouse: Warehouse, responses: DataFrame, job: JobRun) -> Version:
-    """Store the statistics responses that decode, match their checksum and are new to their source."""
+    """Store the statistics responses that decode, match their checksum and are new to their source.
+
+    The table 'sources' has the digest that each source's last offer, stored or not, was expected to have.
+    """
+    absent = [name for name in RESPONSE_SETTINGS if name not in responses.columns]
+    responses = responses.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
     def write(draft: Draft) -> Report:
         offers = checkpointed(_checked_responses(responses))
-        stored = draft.base.read_or_empty("manifest", like=offers)
+        stored = draft.base.tables["manifest"].verified() if draft.base.exists else offers.limit(0)
         admitted = manifests.admit_new_content(offers, stored, arrival=["fetched_at_utc", "cube_id"])
-        admitted = admitted.withColumn("stored_cube_id", F.col("holder.cube_id")).drop("holder")
-        outcomes = draft.write("outcomes", admitted)
+        if draft.base.exists:
+            known = admitted.where((F.col("outcome") == UNCHANGED) & ~F.col("holder.is_new"))
+            holders = known.select("source_name", "holder.cube_id", "sha256").distinct()
+            require_intact_responses(holders, draft.base.tables["content"].salvage())
+        expected = responses.select(*RESPONSE, "fetched_at_utc", "expected_sha256")
+        earlier = draft.base.read_or_empty("sources", like=expected).join(expected, list(RESPONSE), "left_anti")
+        outcomes, _ = draft.write_all(
+            {
+                "outcomes": admitted.withColumn("stored_cube_id", F.col("holder.cube_id")).drop("holder"),
+                "sources": manifests.newest_responses(expected.union(earlier)),
+            }
+        ).values()
         new = outcomes.read().where(F.col("outcome") == STORED).drop("outcome", "stored_cube_id")
-        return {"offered": outcomes.rows, **_store(draft, responses, new, ("source_name", "cube_id"), job)}
+        return {"offered": outcomes.rows, **_store(draft, responses, new, RESPONSE, job)}
 
     return warehouse.layer(layout.STATISTICS).publish(write)
 
 
 def _verified_manifest(store: Version) -> DataFrame:
     """The manifest of a raw store, after checking every stored file against it."""
-    manifest = store.read("manifest")
-    damaged = manifests.verify_manifest(store.read("content"), manifest).where(F.col("verdict") != "ok").first()
+    manifest = store.tables["manifest"].verified()
+    verdicts = manifests.file_verdicts(store.tables["content"].salvage(), manifest)
+    damaged = verdicts.where(F.col("verdict") != "ok").first()
     if damaged is not None:
         raise ChecksumMismatch("{file_name} of {source_name}, run {run_id}, is {verdict}".format(**damaged.asDict()))
     return manifest

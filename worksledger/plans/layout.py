@@ -10,10 +10,10 @@ from worksledger.settings import JobRun
 from worksledger.sources.layers import Warehouse
 
 # Layers that exist once for each release of the register.
-RAW, STAGED, CURATED, PARTITIONED = "raw", "staged", "curated", "partitioned"
+RAW, STAGED, CURATED, PARTITIONED, LOADED = "raw", "staged", "curated", "partitioned", "loaded"
 # Layers that exist once.
 TARGET, AUDIT, VALIDATION = "target", "audit", "validation"
-DELIVERIES, LISTINGS, STATISTICS = "deliveries", "listings", "statistics"
+DELIVERIES, LISTINGS, STATISTICS, POPULATION = "deliveries", "listings", "statistics", "population"
 ANALYSIS, TUNING, SAMPLE, FORMATS = "analysis", "tuning", "sample", "formats"
 
 

@@ -1,6 +1,7 @@
 """Loading the keyed target: whole batches, audited slices, and the slices that an outage left failed.
 
-A load writes only the rows whose record hash is new to the target, and never deletes one.
+A load changes only the rows whose record hash is new to the target, and never deletes one. What it
+rejects is added to the target's 'quarantine', which so holds the rejected rows of all loads.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from worksledger.errors import require_accounting
 from worksledger.functions.parsing import timestamp_literal
 from worksledger.operators import loading
-from worksledger.operators.loading import INSERTED, KEY, LOAD_COLUMNS, UNCHANGED, UPDATED
+from worksledger.operators.loading import INSERTED, KEY, LOAD_COLUMNS, UNCHANGED, UPDATED, VALUE_COLUMNS
 from worksledger.operators.ordering import with_rank
 from worksledger.plans import layout
 from worksledger.session import in_parallel
 from worksledger.settings import JobRun, utc_now
 from worksledger.sources.keyed import KeyedTable
-from worksledger.sources.layers import Draft, Report, Version, Warehouse
+from worksledger.sources.layers import Draft, GivenTable, Report, Table, Version, Warehouse, checking
 from worksledger.sources.partitions import Slice, read_slice
 from worksledger.sources.scratch import checkpointed
 from worksledger.sources.tables import summary_table
@@ -55,7 +56,7 @@ def read_audit_log(warehouse: Warehouse) -> DataFrame:
 def adopt_target(warehouse: Warehouse, contracts: DataFrame) -> Version:
     """Start the target as a copy of an existing table, unless there is a target already."""
     layer = warehouse.layer(layout.TARGET)
-    return layer.create(lambda draft: {"target_rows": draft.write(TARGET.name, contracts).rows})
+    return layer.create(lambda draft: {"target_rows": TARGET.upsert(draft, contracts)})
 
 
 def adopt_audit_log(warehouse: Warehouse, attempts: DataFrame) -> Version:
@@ -74,57 +75,75 @@ def _last_load_id(audit_log: Version) -> int:
     return audit_log.report.get("last_load_id", 0)
 
 
-def _upsert(draft: Draft, rows: DataFrame, job: JobRun) -> None:
+def _upsert(draft: Draft, rows: DataFrame, job: JobRun, count: int | None = None) -> None:
     """Write changed rows with the load's stamp, in the column types that the target already has."""
     types = draft.base.tables.get(TARGET.name, rows).schema
     values = (F.col(name).cast(types[name].dataType) for name in LOAD_COLUMNS)
     stamp = F.lit(job.run_id).alias("load_run_id"), timestamp_literal(job.started_at).alias("loaded_at_utc")
-    TARGET.upsert(draft, rows.select(*values, *stamp))
-
-
-def _write_quarantine(draft: Draft, judged: DataFrame, job: JobRun) -> Report:
+    TARGET.upsert(draft, rows.select(*values, *stamp), count)
+
+
+def _write_quarantine(draft: Draft, rejected: DataFrame, job: JobRun) -> Report:
+    """Append rows that have their ``load_scope`` and ``load_id``. Batches differ in types, so values are JSON."""
+    entries = rejected.select(
+        KEY,
+        "error_codes",
+        F.to_json(F.struct(*LOAD_COLUMNS), {"ignoreNullFields": "false"}).alias("offered"),
+        "load_scope",
+        F.col("load_id").cast("bigint"),
+        F.lit(draft.base.number + 1).alias("target_version"),
+    )
     codes = Observation()
     per_code = (F.count_if(F.col("error_codes").contains(rule.code)).alias(rule.code) for rule in loading.load_rules())
-    rejected = layout.quarantined(loading.rejected(judged), job).observe(codes, *per_code)
-    rows = draft.write("quarantine", rejected).rows
+    rows = draft.append("quarantine", layout.quarantined(entries, job).observe(codes, *per_code)).rows
     return {"rows_quarantined": rows, "rejections": {code: count for code, count in codes.get.items() if count}}
 
 
 def load(
     warehouse: Warehouse,
-    batch: DataFrame,
+    batch: DataFrame | Table,
     job: JobRun,
     inputs: Mapping[str, str] | None = None,
     screen: Callable[[DataFrame], DataFrame] = loading.with_load_errors,
+    load_id: int | None = None,
 ) -> Load:
-    """Upsert a batch in one commit, with its report and the 'quarantine' of what ``screen`` rejects."""
-    layer = warehouse.layer(layout.TARGET)
-    before = layer.current()
-    judged, stored = in_parallel(warehouse.spark, lambda: screen(batch), lambda: TARGET.candidates_for(before, batch))
-    compared = loading.with_action(loading.loadable(judged), stored)
+    """Upsert a batch in one commit, with its report, its 'actions' and what ``screen`` rejects.
 
-    def write(draft: Draft) -> Report:
+    The batch is compared with the target once. If nothing differs, the target's files stay as they are.
+    """
+    table = GivenTable(batch) if isinstance(batch, DataFrame) else batch
+
+    def compare(draft: Draft, loadable: DataFrame) -> Report:
+        compared = loading.with_action(loadable, TARGET.read_or_empty(draft.base, table.read(), against=table.rows))
+        change = F.when(F.col("action") != UNCHANGED, F.struct(*VALUE_COLUMNS)).alias("change")
         actions = Observation()
         counts = (F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, UNCHANGED))
-        changed = compared.observe(actions, *counts).where(F.col("action") != UNCHANGED)
-        _, quarantine, rows_read = in_parallel(
-            warehouse.spark,
-            lambda: _upsert(draft, changed, job),
-            lambda: _write_quarantine(draft, judged, job),
-            batch.count,
-        )
-        done = actions.get
-        require_accounting("load", rows_read, quarantined=quarantine["rows_quarantined"], **done)
+        draft.write("actions", compared.select(KEY, "action", change).observe(actions, *counts))
+        return actions.get
+
+    def write(draft: Draft) -> Report:
+        this_load = {"load_scope": F.lit(draft.inputs.get("scope", "full")), "load_id": F.lit(load_id)}
+        with checking(table) as watch:
+            judged = screen(table.read())
+            done, quarantine = in_parallel(
+                warehouse.spark,
+                lambda: compare(draft, loading.loadable(watch(judged))),
+                lambda: _write_quarantine(draft, loading.rejected(judged).withColumns(this_load), job),
+            )
+        require_accounting("load", table.rows, quarantined=quarantine["rows_quarantined"], **done)
+        changes = draft.tables["actions"].read().where(F.col("action") != UNCHANGED).select(KEY, "change.*")
+        _upsert(draft, changes, job, done[INSERTED] + done[UPDATED])
         return {
             "job_run_id": job.run_id,
-            "rows_read": rows_read,
+            "rows_read": table.rows,
             "rows_loadable": sum(done.values()),
             **quarantine,
             **done,
-            "target_rows": draft.base.report.get("target_rows", 0) + done[INSERTED],
+            "target_rows": draft.tables[TARGET.name].rows,
         }
 
-    return Load(layer.publish(write, inputs, base=before), compared.select(KEY, "action"))
+    version = warehouse.layer(layout.TARGET).publish(write, inputs)
+    return Load(version, version.read("actions").select(KEY, "action"))
 
 
 def load_slice(warehouse: Warehouse, run_id: str, wanted: Slice, job: JobRun) -> Report:
@@ -133,7 +152,11 @@ def load_slice(warehouse: Warehouse, run_id: str, wanted: Slice, job: JobRun) ->
     The row is logged whatever happens. A failure leaves the target as it was and is reported in
     ``status`` and ``error_message``, so that the caller can go on with other slices.
     """
+    audit = warehouse.layer(layout.AUDIT)
+    log_before = audit.current()
+    load_id = _last_load_id(log_before) + 1
     attempt = {
+        "load_id": load_id,
         "load_run_id": job.run_id,
         "curated_run_id": run_id,
         "partition_path": wanted.path,
@@ -144,54 +167,53 @@ def load_slice(warehouse: Warehouse, run_id: str, wanted: Slice, job: JobRun) ->
     try:
         partitioned = warehouse.layer(layout.PARTITIONED, run_id).require()
         inputs = {**partitioned.inputs, "run_id": run_id, "scope": str(wanted)}
-        report = load(warehouse, read_slice(partitioned, wanted), job, inputs).version.report
+        report = load(warehouse, read_slice(partitioned, wanted), job, inputs, load_id=load_id).version.report
         counts = (report[name] for name in ("rows_read", INSERTED, UPDATED, "rows_quarantined"))
         attempt.update(zip(AUDIT_COUNTS, counts), status=SUCCESS, error_message=None)
     except Exception as error:
         attempt.update(dict.fromkeys(AUDIT_COUNTS, 0), status=FAILED, error_message=f"{type(error).__name__}: {error}")
 
-    def log(draft: Draft) -> Report:
-        attempt.update(load_id=_last_load_id(draft.base) + 1, finished_at_utc=utc_now())
-        return _append_attempts(draft, summary_table(warehouse.spark, [attempt], AUDIT_SCHEMA))
-
-    warehouse.layer(layout.AUDIT).publish(log)
+    attempt["finished_at_utc"] = utc_now()
+    logged = summary_table(warehouse.spark, [attempt], AUDIT_SCHEMA)
+    audit.publish(lambda draft: _append_attempts(draft, logged), base=log_before)
     return attempt
 
 
-def retry_failed_slices(warehouse: Warehouse, batch: DataFrame, job: JobRun) -> DataFrame:
-    """Load again each slice whose last attempt failed, and return what happened to each.
+def retry_failed_slices(warehouse: Warehouse, run_id: str, batch: DataFrame, job: JobRun) -> DataFrame:
+    """Load again, from the batch of a run, each slice whose last attempt failed; return what happened to each.
 
     The result is that of loading them one after the other by year, then month, the whole year
     last. But it takes one pass over the batch and one commit, however many slices there are.
     """
-    failed = loading.failed_slices(read_audit_log(warehouse))
+    audit = warehouse.layer(layout.AUDIT)
+    log_before = audit.require()
+    failed = loading.failed_slices(log_before.read("attempts"))
     order = ["load_year", F.asc_nulls_last("load_month")]
     slices = checkpointed(with_rank(failed, order, "turn", ranges=F.col("load_year")))
+    load_id = F.col("turn") + _last_load_id(log_before)
 
     def write(draft: Draft) -> Report:
-        judged = loading.with_load_errors(loading.rows_of_slices(batch, slices), "turn")
-        target = TARGET.candidates_for(draft.base, judged)
+        judged = loading.with_load_errors(loading.rows_of_slices(batch.select(*LOAD_COLUMNS), slices), "turn")
+        target = TARGET.read_or_empty(draft.base, like=batch, against=batch.count())
         accepted = checkpointed(loading.with_action_in_turn(loading.loadable(judged), target))
-        totals = Observation()
-        outcomes = _slice_outcomes(slices, accepted, loading.rejected(judged)).observe(
-            totals, F.zeroifnull(F.sum("records_inserted")).alias(INSERTED)
-        )
+        rejected = loading.rejected(judged)
         _, quarantine, written = in_parallel(
             warehouse.spark,
             lambda: _upsert(draft, loading.last_changes(accepted), job),
-            lambda: _write_quarantine(draft, judged, job),
-            lambda: draft.write("slices", outcomes),
+            lambda: _write_quarantine(draft, rejected.withColumn("load_id", load_id), job),
+            lambda: draft.write("slices", _slice_outcomes(slices, accepted, rejected)),
         )
-        target_rows = draft.base.report.get("target_rows", 0) + totals.get[INSERTED]
+        target_rows = draft.tables[TARGET.name].rows
         return {"job_run_id": job.run_id, "slices": written.rows, **quarantine, "target_rows": target_rows}
 
-    retried = warehouse.layer(layout.TARGET).publish(write).read("slices")
+    retried = warehouse.layer(layout.TARGET).publish(write, {"run_id": run_id, "scope": "retry"}).read("slices")
 
     def log(draft: Draft) -> Report:
         attempts = retried.withColumns(
             {
-                "load_id": F.col("turn") + _last_load_id(draft.base),
+                "load_id": load_id,
                 "load_run_id": F.lit(job.run_id),
+                "curated_run_id": F.lit(run_id),
                 "error_message": F.when(F.col("status") == FAILED, "the batch has no rows in this slice"),
                 "started_at_utc": timestamp_literal(job.started_at),
                 "finished_at_utc": timestamp_literal(utc_now()),
@@ -199,7 +221,7 @@ def retry_failed_slices(warehouse: Warehouse, batch: DataFrame, job: JobRun) ->
         )
         return _append_attempts(draft, attempts.select(draft.base.tables["attempts"].schema.names))
 
-    warehouse.layer(layout.AUDIT).publish(log)
+    audit.publish(log, base=log_before)
     return retried
 
 

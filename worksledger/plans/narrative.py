@@ -19,7 +19,7 @@ LEADING_FEATURES = 3
 
 
 def findings_in_words(metrics: Mapping[str, Any]) -> str:
-    """One bullet per finding of a metrics document."""
+    """One bullet per finding, from the 'summary', 'regional_findings', 'model' and 'feature_importance'."""
     bullets = "".join(f"- {sentence}\n" for sentence in _sentences(metrics))
     caveat = "All of this describes a single snapshot. None of it shows what causes a delay."
     return f"# Contract delays as of {metrics['summary']['as_of']}\n\n{bullets}\n{caveat}\n"
@@ -30,9 +30,8 @@ def _sentences(metrics: Mapping[str, Any]) -> Iterator[str]:
     yield HEADLINE.format(**summary)
     if summary["cost_comparison"]:
         yield COST.format(**summary)
-    if isinstance(findings, list):
-        for fact, sentence in REGIONAL.items():
-            yield from (sentence.format(**finding) for finding in findings if finding["fact"] == fact)
+    for fact, sentence in REGIONAL.items():
+        yield from sorted(sentence.format(**finding) for finding in findings if finding["fact"] == fact)
     if "skipped" in model:
         yield f"No model was fitted: {model['skipped']}."
     elif model["auc_band"]:

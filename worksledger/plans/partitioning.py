@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from worksledger.errors import ChecksumMismatch, require_accounting
 from worksledger.plans import layout
 from worksledger.settings import JobRun
-from worksledger.sources.layers import Draft, Report, Table, Version, Warehouse
-from worksledger.sources.partitions import manifest_of, write_folders
+from worksledger.sources.layers import Draft, Report, Table, Version, Warehouse, checking
+from worksledger.sources.partitions import MONTH, YEAR, in_folder_order, manifest_of
 
 
 def partition(warehouse: Warehouse, run_id: str, contracts: Table, job: JobRun, rebuild: bool = False) -> Version:
     """Publish the folders and their 'manifest', once what reads back adds up to the input."""
 
     def write(draft: Draft) -> Report:
+        with checking(contracts) as watch:
+            folders = draft.write("contracts", watch(in_folder_order(contracts.read(), contracts.rows)), (YEAR, MONTH))
         rows, checksum = contracts.fingerprint
-        folders = write_folders(draft, contracts.verified(), rows)
         read_back = Observation()
         totals = (
             F.zeroifnull(F.sum("row_count")).alias("rows"),
@@ -35,4 +36,5 @@ def partition(warehouse: Warehouse, run_id: str, contracts: Table, job: JobRun,
             "folders": manifest.rows,
         }
 
-    return warehouse.layer(layout.PARTITIONED, run_id).build(write, {"contracts": str(contracts.fingerprint)}, rebuild)
+    layer = warehouse.layer(layout.PARTITIONED, run_id)
+    return layer.build(write, lambda: {"contracts": str(contracts.fingerprint)}, rebuild)

@@ -6,19 +6,22 @@ steps can run in one process or as separate tasks, and a restart picks up where
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.operators.loading import with_value_errors
-from worksledger.plans import curation, landing, layout, loading, partitioning, staging, validation
+from worksledger.plans import analysis, curation, export, landing, layout, loading, partitioning, staging, validation
+from worksledger.plans.population import build_population
 from worksledger.session import in_parallel
 from worksledger.settings import DEFAULTS, JobRun, Settings
 from worksledger.sources.layers import Report, Version, Warehouse
 from worksledger.sources.partitions import Slice
+from worksledger.sources.scratch import scratch_folder
 
 # How many releases a backfill stages and curates at the same time.
 BACKFILL_WIDTH = 4
@@ -36,9 +39,9 @@ class Refresh:
     settings: Settings = DEFAULTS
 
     @classmethod
-    def of(cls, warehouse: Warehouse, run_id: str, settings: Settings = DEFAULTS) -> Refresh:
-        """A refresh whose job run is named after the release, so that a restart keeps the name."""
-        return cls(warehouse, run_id, JobRun(f"refresh__{run_id}"), settings)
+    def of(cls, warehouse: Warehouse, run_id: str, settings: Settings = DEFAULTS, job: JobRun | None = None) -> Refresh:
+        """A refresh whose job run is by default named after the release, so that a restart keeps the name."""
+        return cls(warehouse, run_id, job or JobRun(f"refresh__{run_id}"), settings)
 
     def stored(self, layer: str) -> Version:
         return self.warehouse.layer(layer, self.run_id).require()
@@ -56,6 +59,9 @@ class Refresh:
     def curate(self, rebuild: bool = False) -> Version:
         staged = self.stored(layout.STAGED).tables
         inputs = {**self.stored(layout.RAW).tables, "contracts": staged["contracts"], "members": staged["members"]}
+        if self.settings.population_source is not None:
+            populations = build_population(self.warehouse, inputs["geo_codes"], self.settings, rebuild)
+            inputs["populations"] = populations.tables["population"]
         return curation.curate(self.warehouse, self.run_id, inputs, self.job, self.settings, rebuild)
 
     def partition(self, rebuild: bool = False) -> Version:
@@ -64,8 +70,11 @@ class Refresh:
 
     def load(self) -> Version:
         """Upsert all curated contracts. Doing so again commits a load that changes nothing."""
-        curated = self.stored(layout.CURATED).tables["contracts"].verified()
-        return loading.load(self.warehouse, curated, self.job, self._load_inputs(None), with_value_errors).version
+        curated = self.stored(layout.CURATED).tables["contracts"]
+        loaded = loading.load(self.warehouse, curated, self.job, self._load_inputs(None), with_value_errors).version
+        receipt = {"run_id": self.run_id, "target_version": loaded.number, **loaded.report}
+        self.warehouse.layer(layout.LOADED, self.run_id).publish(lambda _: receipt)
+        return loaded
 
     def load_slice(self, wanted: Slice) -> Report:
         return loading.load_slice(self.warehouse, self.run_id, wanted, self.job)
@@ -73,6 +82,24 @@ class Refresh:
     def validate(self, scope: Slice | None = None, check_target: bool = True) -> Version:
         return validation.validate(self.warehouse, self.run_id, self.job, scope, check_target)
 
+    def analyze(self, tune: bool = False) -> Version:
+        curated = curation.Curated.stored(self.warehouse, self.run_id)
+        return analysis.analyze(self.warehouse, curated, self.settings.study, tune)
+
+    def export_sample(self, size: int = export.SAMPLE_ROWS) -> Version:
+        return export.export_sample(self.warehouse, curation.Curated.stored(self.warehouse, self.run_id), size)
+
+    def publish_product(self, releases: DataFrame, geo_codes: DataFrame, responses: DataFrame) -> Version:
+        """Land the three sources, then stage, curate, analyse and sample the release. Nothing is loaded."""
+        in_parallel(
+            self.warehouse.spark,
+            partial(landing.land_statistics, self.warehouse, responses, self.job),
+            partial(self.land, releases, {"geo_codes": geo_codes}),
+        )
+        for step in (self.stage, self.curate, self.analyze):
+            step()
+        return self.export_sample()
+
     def prepare(self, releases: DataFrame, lookups: Lookups) -> list[Version]:
         """Land, stage and curate, which touches nothing that another release uses."""
         return [self.land(releases, lookups), self.stage(), self.curate()]
@@ -104,38 +131,53 @@ class Refresh:
         return {"rows_in": report["rows_read"], "rows_out": report["rows_loadable"], **report}
 
 
-def _submission(loaded: Version, is_reused: bool) -> Report:
-    return {"run_id": loaded.inputs["run_id"], "outcome": "unchanged" if is_reused else "built", **loaded.report}
+def _submission(refresh: Refresh, is_reused: bool) -> Report:
+    return {"outcome": "unchanged" if is_reused else "built", **refresh.stored(layout.LOADED).report}
 
 
-def submit(refresh: Refresh, releases: DataFrame, lookups: Lookups) -> Report:
-    """Take one release to the target, reusing its stored layers if they are up to date."""
-    layers = refresh.prepare(releases, lookups)
-    return _submission(refresh.load(), all(layer.reused for layer in layers))
+def submit(refresh: Refresh, layers: list[Version]) -> Report:
+    """Load a release whose layers were just prepared, and say whether they had to be built."""
+    refresh.load()
+    return _submission(refresh, all(layer.reused for layer in layers))
 
 
 def backfill(
-    warehouse: Warehouse, releases: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
-) -> list[Report]:
-    """Take every release to the target, oldest first, and report on each.
-
-    The target's history shows which releases are finished. Work resumes at the first that is not,
-    and all later ones are loaded after it, so the newest release always has the last word.
+    warehouse: Warehouse,
+    releases: DataFrame,
+    lookups: Lookups,
+    settings: Settings = DEFAULTS,
+    job: JobRun | None = None,
+) -> Iterator[Report]:
+    """Take every release to the target, oldest first, and report on each as it is done.
+
+    Each load leaves a receipt with its release. Work resumes at the first release that has none, and
+    all later ones are loaded after it, so the newest always has the last word. Without a ``job``, each
+    release is stamped with a run of its own.
     """
-    run_ids = sorted(row.run_id for row in releases.select("run_id").distinct().toLocalIterator())
-    history = warehouse.layer(layout.TARGET).history()
-    last_load = {version.inputs["run_id"]: version for version in history if version.inputs.get("scope") == "full"}
-
-    submissions, reached = [], 0
-    for run_id in run_ids:
-        if run_id not in last_load or last_load[run_id].number < reached:
-            break
-        reached = last_load[run_id].number
-        submissions.append(_submission(last_load[run_id], is_reused=True))
-
-    for start in range(len(submissions), len(run_ids), BACKFILL_WIDTH):
-        refreshes = [Refresh.of(warehouse, run_id, settings) for run_id in run_ids[start : start + BACKFILL_WIDTH]]
-        prepared = in_parallel(warehouse.spark, *(partial(refresh.prepare, releases, lookups) for refresh in refreshes))
-        for refresh, layers in zip(refreshes, prepared):
-            submissions.append(_submission(refresh.load(), all(layer.reused for layer in layers)))
-    return submissions
+    in_order = releases.select("run_id").distinct().orderBy("run_id").toLocalIterator()
+    refreshes = (Refresh.of(warehouse, row.run_id, settings, job) for row in in_order)
+    reached = 0
+    for refresh in refreshes:
+        loaded_as = warehouse.layer(layout.LOADED, refresh.run_id).current().report.get("target_version", 0)
+        if loaded_as > reached:
+            reached = loaded_as
+            yield _submission(refresh, is_reused=True)
+        else:
+            unfinished = releases.where(F.col("run_id") >= refresh.run_id)
+            yield from _catch_up(chain([refresh], refreshes), unfinished, lookups)
+
+
+def _catch_up(refreshes: Iterator[Refresh], releases: DataFrame, lookups: Lookups) -> Iterator[Report]:
+    """Split the releases into a folder each in one pass, so that no refresh reads another's rows."""
+    spark, folder = releases.sparkSession, scratch_folder(releases.sparkSession, "releases")
+    keyed = releases.withColumn("release", F.xxhash64("run_id"))
+    keyed.write.partitionBy("release").parquet(folder.path)
+    split = spark.read.schema(keyed.schema).parquet(folder.path)
+
+    def prepare(refresh: Refresh) -> list[Version]:
+        own_rows = split.where(F.col("release") == F.xxhash64(F.lit(refresh.run_id)))
+        return refresh.prepare(own_rows.drop("release"), lookups)
+
+    while group := list(islice(refreshes, BACKFILL_WIDTH)):
+        yield from map(submit, group, in_parallel(spark, *(partial(prepare, refresh) for refresh in group)))
+    folder.discard()

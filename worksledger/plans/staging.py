@@ -10,15 +10,15 @@ from worksledger.operators.children import member_rows
 from worksledger.operators.staging import Staging, staging_report
 from worksledger.plans import layout
 from worksledger.settings import DEFAULTS, JobRun, Settings
-from worksledger.sources.layers import Draft, Report, Table, Version, Warehouse
+from worksledger.sources.layers import SET_ASIDE, Draft, Report, Table, Version, Warehouse, checking
 from worksledger.sources.tables import require_columns, schema_of
 
 MEMBER_LINEAGE = ("source_name", "raw_run_id", "job_run_id", "staged_at_utc")
 
 
-def quarantine_rows(staging: Staging, job: JobRun, settings: Settings = DEFAULTS) -> DataFrame:
+def quarantine_rows(rejected: DataFrame, job: JobRun, settings: Settings = DEFAULTS) -> DataFrame:
     """The rejected rows with their lineage, as the quarantine table holds them."""
-    return layout.quarantined(staging.rejected().withColumn("source_name", F.lit(settings.source_name)), job)
+    return layout.quarantined(rejected.withColumn("source_name", F.lit(settings.source_name)), job)
 
 
 def stage(
@@ -33,20 +33,18 @@ def stage(
     """Publish the tables 'contracts', 'members', 'quarantine' and 'report' of one release."""
 
     def write(draft: Draft) -> Report:
-        published = release.verified()
-        require_columns(published.columns, schema_of("raw_contracts").names)
-        staging = Staging(published)
+        require_columns(release.schema.names, schema_of("raw_contracts").names)
         lineage = {
             "source_name": F.lit(settings.source_name),
             "source_revision": F.lit(run_id),
             "ingested_at_utc": F.lit(ingested_at).cast("timestamp_ntz"),
         }
-        usable = layout.stamped(staging.contracts().withColumns(lineage), job, "staged_at_utc")
-        rejected = quarantine_rows(staging, job, settings)
-        contracts, quarantine = draft.write_all(
-            {"contracts": usable.sortWithinPartitions("contract_id"), "quarantine": rejected}
-        ).values()
-        require_accounting("staging", release.fingerprint.rows, staged=contracts.rows, quarantined=quarantine.rows)
+        with checking(release) as watch:
+            parsed = Staging(release.read(), watch).both(rejected_as=SET_ASIDE).withColumns(lineage)
+            parsed = layout.stamped(parsed, job, "staged_at_utc")
+            contracts, rejected = draft.sieve("contracts", parsed, order=["contract_id"])
+        quarantine = draft.write("quarantine", quarantine_rows(rejected, job, settings))
+        require_accounting("staging", release.rows, staged=contracts.rows, quarantined=quarantine.rows)
 
         staged = contracts.read()
         outcomes = staged.unionByName(quarantine.read().select("raw_run_id", "error_codes"), allowMissingColumns=True)
@@ -55,11 +53,13 @@ def stage(
         ).values()
         return {
             "job_run_id": job.run_id,
-            "rows_in": release.fingerprint.rows,
+            "rows_in": release.rows,
             "rows_out": contracts.rows,
             "rows_quarantined": quarantine.rows,
             "member_rows": members.rows,
         }
 
-    recipe = {"contracts": str(release.fingerprint), "source_name": settings.source_name}
+    def recipe() -> dict[str, str]:
+        return {"contracts": str(release.fingerprint), "source_name": settings.source_name}
+
     return warehouse.layer(layout.STAGED, run_id).build(write, recipe, rebuild)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from worksledger.errors import ValidationFailed
@@ -13,6 +15,7 @@ from worksledger.operators.invariants import violation_counts
 from worksledger.operators.regions import official_regions
 from worksledger.plans import layout
 from worksledger.plans.loading import TARGET
+from worksledger.plans.raw_stores import DAMAGED, OK, RAW_SOURCES_SCHEMA, check_raw_stores
 from worksledger.session import in_parallel
 from worksledger.settings import JobRun
 from worksledger.sources.layers import Draft, Report, Version, Warehouse
@@ -64,18 +67,39 @@ class _StoredRelease:
     def integrity(self) -> Findings:
         return {"output_checksums": Counts(0, list(self.intact.values()).count(False))}
 
-    def lineage(self) -> Findings:
-        """Count the layers that were not built from what the layers before them now hold."""
-        stale, upstream = 0, {}
+    def lineage(self, warehouse: Warehouse, run_id: str) -> Findings:
+        """Count the layers that were not built from the newest release, as the layers before them now hold it."""
+        newest = warehouse.latest_run_id(layout.RAW) if self.layers[layout.RAW].exists else run_id
+        populations = warehouse.layer(layout.POPULATION).current()
+        upstream = {"populations": str(populations.tables["population"].fingerprint)} if populations.exists else {}
+        stale = 0
         for before, name in zip(CHAIN, CHAIN[1:]):
             upstream |= {table: str(stored.fingerprint) for table, stored in self.layers[before].tables.items()}
             built = self.layers[name]
             if built.exists:
-                stale += any(built.inputs[table] != upstream[table] for table in built.inputs.keys() & upstream.keys())
+                shared = built.inputs.keys() & upstream.keys()
+                stale += run_id != newest or any(built.inputs[table] != upstream[table] for table in shared)
             else:
                 stale += name != layout.PARTITIONED
+        if "populations" in self.layers[layout.CURATED].inputs:
+            responses = warehouse.layer(layout.STATISTICS).require().tables["manifest"]
+            stale += populations.inputs["responses"] != str(responses.fingerprint)
+        if layout.TARGET in self.layers:
+            stale += self.layers[layout.TARGET].inputs.get("run_id", newest) != newest
         return {"lineage": Counts(0, stale)}
 
+    def as_raw_source(self, run_id: str) -> Report:
+        """The release's row among the checks of the raw stores. Each of its tables counts as a file."""
+        verdicts = [is_intact for (layer, _), is_intact in self.intact.items() if layer == layout.RAW]
+        return {
+            "store": "releases",
+            "source_name": self.layers[layout.STAGED].inputs.get("source_name"),
+            "run_id": run_id,
+            "files_intact": verdicts.count(True),
+            "files_damaged": verdicts.count(False),
+            "verdict": "no_run" if not verdicts else OK if all(verdicts) else DAMAGED,
+        }
+
     def accounting(self) -> Findings:
         """Rows of each layer against the next one's. Verifying a table has just recounted it."""
         findings = {}
@@ -126,15 +150,16 @@ def _status(check: str, counts: Counts | None) -> str:
 def validate(
     warehouse: Warehouse, run_id: str, job: JobRun, scope: Slice | None = None, check_target: bool = True
 ) -> Version:
-    """Publish the table 'checks' for one release. A ``scope`` limits the checks of the target.
+    """Publish the 'checks' of one release, and those of all 'raw_sources'.
 
-    A check whose input is absent or has failed its checksum is skipped, since its result would
-    mean nothing.
+    A ``scope`` limits the checks of the target. A check whose input is absent or has failed its
+    checksum is skipped, since its result would mean nothing.
     """
     release = _StoredRelease.read_back(warehouse, run_id, check_target)
-    inspections = [release.integrity, release.lineage, release.accounting, release.population, release.calculations]
+    inspections = [release.integrity, release.accounting, release.population, release.calculations]
+    inspections += [partial(release.lineage, warehouse, run_id), partial(release.target, scope)]
     findings: Findings = {}
-    for part in in_parallel(warehouse.spark, *inspections, lambda: release.target(scope)):
+    for part in in_parallel(warehouse.spark, *inspections):
         findings |= part
     statuses = {check: _status(check, findings.get(check)) for check in CHECKS}
     rows = [
@@ -143,7 +168,11 @@ def validate(
     ]
 
     def write(draft: Draft) -> Report:
-        draft.write("checks", summary_table(warehouse.spark, rows, CHECKS_SCHEMA))
+        landed = summary_table(warehouse.spark, [release.as_raw_source(run_id)], RAW_SOURCES_SCHEMA)
+        sources, failures = landed.union(check_raw_stores(warehouse)), Observation()
+        sources = sources.observe(failures, F.count_if(F.col("verdict") != OK).alias("sources"))
+        draft.write_all({"checks": summary_table(warehouse.spark, rows, CHECKS_SCHEMA), "raw_sources": sources})
+        statuses["raw_sources"] = FAIL if failures.get["sources"] else PASS
         return {"job_run_id": job.run_id, "run_id": run_id, "scope": str(scope or "full"), "statuses": statuses}
 
     return warehouse.layer(layout.VALIDATION).publish(write)

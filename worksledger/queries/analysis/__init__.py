@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worksledger.operators import delays, profiling, spending
 from worksledger.plans.analysis import analyze
-from worksledger.queries.inputs import contract_metrics, curated_contracts, latest_population
-from worksledger.settings import DEFAULTS
+from worksledger.plans.curation import Curated
+from worksledger.queries.inputs import contract_metrics, curated_contracts, latest_population, staged_run
+from worksledger.settings import DEFAULTS, Settings
 from worksledger.sources.layers import Warehouse
 from worksledger.sources.scratch import checkpointed
 from worksledger.sources.tables import read_table
 
 
-def analyze_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the whole delay analysis, model included, and return its headline figures."""
-    contracts, population = curated_contracts(spark, data_dir), latest_population(spark, data_dir)
-    return analyze(Warehouse.scratch(spark), contracts, population, DEFAULTS.as_of).read("summary")
+    contracts, population = curated_contracts(spark, data_dir, settings), latest_population(spark, data_dir, settings)
+    curated = Curated(contracts, population, staged_run(spark, data_dir), settings.as_of)
+    return analyze(Warehouse.scratch(spark), curated, settings.study).read("summary")
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,35 +31,36 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile(read_table(spark, data_dir, "staged_contracts"))
 
 
-def delayed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delayed_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ongoing contracts that are past their scheduled end on the snapshot date."""
-    return delays.overdue_contracts(contract_metrics(spark, data_dir))
+    return delays.overdue_contracts(contract_metrics(spark, data_dir, settings))
 
 
-def delay_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_rate_by_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Region labels ranked by the delayed share of their ongoing contracts, small groups left out."""
-    return delays.ranked_delay_rates(contract_metrics(spark, data_dir))
+    return delays.ranked_delay_rates(contract_metrics(spark, data_dir, settings))
 
 
-def delays_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+def delays_per_capita(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Contracts, ongoing and delayed ones per 100,000 people in each official region."""
-    return delays.per_capita(curated_contracts(spark, data_dir), latest_population(spark, data_dir))
+    population = latest_population(spark, data_dir, settings)
+    return delays.per_capita(curated_contracts(spark, data_dir, settings), population)
 
 
-def delay_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_insights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The regions with the highest and lowest delay rate, and the most and fewest delays per person."""
-    per_person = checkpointed(delays_per_capita(spark, data_dir))
-    return delays.regional_findings(delays.delay_rates(contract_metrics(spark, data_dir)), per_person)
+    per_person = checkpointed(delays_per_capita(spark, data_dir, settings))
+    return delays.regional_findings(delays.delay_rates(contract_metrics(spark, data_dir, settings)), per_person)
 
 
-def cost_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_log_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distribution of cost on a log scale, for delayed and for on-schedule contracts."""
-    return delays.cost_histogram(contract_metrics(spark, data_dir))
+    return delays.cost_histogram(contract_metrics(spark, data_dir, settings))
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cost_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimated median and spread of cost per region label, delayed against on schedule."""
-    return delays.cost_quantiles(contract_metrics(spark, data_dir))
+    return delays.cost_quantiles(contract_metrics(spark, data_dir, settings))
 
 
 def budget_basis_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,6 @@ def budget_basis_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.budget_basis(read_table(spark, data_dir, "staged_contracts"))
 
 
-def regional_spending_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_spending_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spending, award savings and delays by official region and year, with subtotals."""
-    return spending.spending_rollup(curated_contracts(spark, data_dir))
+    return spending.spending_rollup(curated_contracts(spark, data_dir, settings))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worksledger.operators import contractors
 from worksledger.queries.inputs import contract_metrics
+from worksledger.settings import DEFAULTS, Settings
 from worksledger.sources.tables import read_table
 
 
-def contractor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def contractor_portfolio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each firm's curated contracts: how many, how large, how many joint and how many delayed."""
-    return contractors.portfolios(read_table(spark, data_dir, "staged_members"), contract_metrics(spark, data_dir))
+    members = read_table(spark, data_dir, "staged_members")
+    return contractors.portfolios(members, contract_metrics(spark, data_dir, settings))
 
 
 def joint_venture_networks(spark: SparkSession, data_dir: str) -> DataFrame:

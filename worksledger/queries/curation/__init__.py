@@ -10,7 +10,7 @@ from worksledger.operators.regions import region_keys
 from worksledger.plans.curation import curate, write_members
 from worksledger.plans.layout import publish_table, quarantined
 from worksledger.queries import inputs
-from worksledger.settings import JobRun
+from worksledger.settings import DEFAULTS, JobRun, Settings
 from worksledger.sources.layers import GivenTable, Warehouse
 from worksledger.sources.scratch import checkpointed
 from worksledger.sources.tables import read_table
@@ -25,37 +25,35 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_contracts")
 
 
-def _members_with_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.with_disposition(read_table(spark, data_dir, "staged_members"), _staged(spark, data_dir))
-
-
-def curate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the curated layer, and return the main columns of its contracts."""
     tables = {
         "contracts": read_table(spark, data_dir, "staged_contracts", spread=True),
         "members": read_table(spark, data_dir, "staged_members"),
         **inputs.lookups(spark, data_dir),
     }
-    run_id = inputs.newest_run(_staged(spark, data_dir), "raw_run_id")
     given = {name: GivenTable(table) for name, table in tables.items()}
-    return curate(Warehouse.scratch(spark), run_id, given, JobRun.manual()).read("contracts").select(CURATED_OVERVIEW)
+    curated = curate(Warehouse.scratch(spark), inputs.staged_run(spark, data_dir), given, JobRun.manual(), settings)
+    return curated.read("contracts").select(CURATED_OVERVIEW)
 
 
 def curate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the members of curated contracts, set the others aside, and account for each."""
-    members, layer = _members_with_disposition(spark, data_dir), Warehouse.scratch(spark).layer("members")
-    published = layer.publish(lambda draft: write_members(draft, members, JobRun.manual()))
+    members = GivenTable(read_table(spark, data_dir, "staged_members"))
+    layer = Warehouse.scratch(spark).layer("members")
+    published = layer.publish(lambda draft: write_members(draft, members, _staged(spark, data_dir), JobRun.manual()))
     curated = published.read("members").withColumn("disposition", F.lit("curated"))
     return curated.unionByName(published.read("member_quarantine"), allowMissingColumns=True).select(
         "contract_id", "member_position", "contractor_name", "contractor_source_id", "disposition", "error_codes"
     )
 
 
-def curate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the row accounting, region coverage and delay count of curation."""
     staged = _staged(spark, data_dir)
-    matches = checkpointed(curation.region_matches(staged, inputs.regions(spark, data_dir)))
-    report = curation.curation_report(staged, _members_with_disposition(spark, data_dir), matches)
+    matches = checkpointed(curation.region_matches(staged, inputs.regions(spark, data_dir), settings))
+    members = curation.with_disposition(read_table(spark, data_dir, "staged_members"), staged)
+    report = curation.curation_report(staged, members, matches, settings.as_of)
     return publish_table(Warehouse.scratch(spark), "curation_report", report)
 
 
@@ -64,14 +62,14 @@ def region_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_keys(inputs.regions(spark, data_dir))
 
 
-def region_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_label_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The official region of each label in use, or that it is ambiguous or unknown."""
-    return curation.region_matches(_staged(spark, data_dir), inputs.regions(spark, data_dir))
+    return curation.region_matches(_staged(spark, data_dir), inputs.regions(spark, data_dir), settings)
 
 
-def record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_hashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hash of each curated contract's business values, by which loads skip unchanged rows."""
-    return inputs.curated_contracts(spark, data_dir, spread=True).select("contract_id", "record_hash")
+    return inputs.curated_contracts(spark, data_dir, settings, spread=True).select("contract_id", "record_hash")
 
 
 def curate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from worksledger.operators import curation
 from worksledger.operators.population import match_cells, region_population
 from worksledger.operators.regions import official_regions
-from worksledger.settings import DEFAULTS
+from worksledger.settings import DEFAULTS, Settings
 from worksledger.sources.tables import latest_run, latest_run_id, read_table
 
 # The name under which an input without any rows, and so without a run id, is processed.
@@ -33,18 +33,27 @@ def lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The population of each region by the newest census run; no rows if that run is refused."""
     census_run = latest_run(read_table(spark, data_dir, "census_cells"))
-    return region_population(match_cells(census_run, regions(spark, data_dir), DEFAULTS.population_match))
+    cells = match_cells(census_run, regions(spark, data_dir), settings.population_match, settings.region_aliases)
+    return region_population(cells)
 
 
-def contract_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The curated contracts without their official region, for queries that do not need it."""
-    return curation.with_metrics(read_table(spark, data_dir, "staged_contracts"))
+    return curation.with_metrics(read_table(spark, data_dir, "staged_contracts"), settings.as_of)
 
 
-def curated_contracts(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def curated_contracts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, spread: bool = False
+) -> DataFrame:
     """The curated contracts, not stored. Spark computes only the columns that a query uses."""
-    matches = curation.region_matches(read_table(spark, data_dir, "staged_contracts"), regions(spark, data_dir))
-    return curation.curate(read_table(spark, data_dir, "staged_contracts", spread=spread), matches)
+    staged = read_table(spark, data_dir, "staged_contracts")
+    matches = curation.region_matches(staged, regions(spark, data_dir), settings)
+    return curation.curate(read_table(spark, data_dir, "staged_contracts", spread=spread), matches, settings.as_of)
+
+
+def staged_run(spark: SparkSession, data_dir: str) -> str:
+    """The run that the staged contracts belong to."""
+    return newest_run(read_table(spark, data_dir, "staged_contracts"), "raw_run_id")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worksledger.operators import listings, manifests
+from worksledger.operators.joins import join_lookup
 from worksledger.plans import landing
-from worksledger.settings import JobRun
+from worksledger.plans.raw_stores import check_raw_stores
+from worksledger.session import in_parallel
+from worksledger.settings import DEFAULTS, JobRun, Settings
 from worksledger.sources.layers import Warehouse
 from worksledger.sources.listings import read_pages, read_records
 from worksledger.sources.tables import read_table
@@ -16,7 +20,36 @@ def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files whose checksum is right and whose content is new; say what became of each."""
     files, manifest = (read_table(spark, data_dir, name) for name in ("landed_files", "landing_manifest"))
     landed = landing.land_files(Warehouse.scratch(spark), files, manifest, JobRun.manual())
-    return landed.read("outcomes").drop(*landing.DIGEST)
+    return landed.read("outcomes").select(*manifests.FILE, "outcome", "stored_run_id")
+
+
+def land_onto_existing_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Land each source's newest run on a store of its earlier runs; say which run holds each file, and its fetch.
+
+    A file is 'unchanged' only if the run that holds it still fits its manifest.
+    """
+    warehouse, job = Warehouse.scratch(spark), JobRun.manual()
+    tables = [read_table(spark, data_dir, name) for name in ("landed_files", "landing_manifest")]
+    newest = tables[0].groupBy("source_name").agg(F.max("run_id").alias("newest"))
+    tables = [join_lookup(table, newest, ["source_name"], "inner") for table in tables]
+    earlier = (table.where(F.col("run_id") < F.col("newest")).drop("newest") for table in tables)
+    delivery = (table.where(F.col("run_id") == F.col("newest")).drop("newest") for table in tables)
+    landing.adopt_files(warehouse, *earlier, job)
+    outcomes = landing.offer_files(warehouse, *delivery, job, settings, store_twins=True).read("outcomes")
+    holder = F.col("stored_run_id").alias("holding_run_id")
+    return outcomes.select(*manifests.FILE, "outcome", holder, "url", "fetched_at_utc")
+
+
+def validate_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the newest stored run of each source of files and statistics is intact and is the expected one."""
+    warehouse, job = Warehouse.scratch(spark), JobRun.manual()
+    files, manifest = (read_table(spark, data_dir, name) for name in ("landed_files", "landing_manifest"))
+    in_parallel(
+        spark,
+        lambda: landing.adopt_files(warehouse, files, manifest, job),
+        lambda: landing.land_statistics(warehouse, read_table(spark, data_dir, "stat_cubes", spread=True), job),
+    )
+    return check_raw_stores(warehouse)
 
 
 def land_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

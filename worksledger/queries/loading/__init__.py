@@ -24,6 +24,8 @@ from worksledger.sources.partitions import Slice
 from worksledger.sources.tables import read_table, summary_table
 
 BUSY_MONTH = Slice(2023, 5)
+# The run under which the audit log records loads of the batch table.
+BATCH_RUN = "batch"
 # A month, its year, a month without rows, and the first month once more.
 AUDITED_SLICES = (BUSY_MONTH, Slice(2023), Slice(1999, 1), BUSY_MONTH)
 LOAD_REPORT_SCHEMA = """
@@ -68,14 +70,14 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_slices_audited(spark: SparkSession, data_dir: str, slices: tuple[Slice, ...] = AUDITED_SLICES) -> DataFrame:
     """Partition the batch, load some slices in turn, and return the audit log, failures included."""
-    warehouse, job, run_id = Warehouse.scratch(spark), JobRun.manual(), "batch"
+    warehouse, job = Warehouse.scratch(spark), JobRun.manual()
     in_parallel(
         spark,
         lambda: loading.adopt_target(warehouse, _target(spark, data_dir)),
-        lambda: partition(warehouse, run_id, GivenTable(_batch(spark, data_dir)), job),
+        lambda: partition(warehouse, BATCH_RUN, GivenTable(_batch(spark, data_dir)), job),
     )
     for wanted in slices:
-        loading.load_slice(warehouse, run_id, wanted, job)
+        loading.load_slice(warehouse, BATCH_RUN, wanted, job)
     return loading.read_audit_log(warehouse).select(
         F.col("load_id").cast("int").alias("attempt"),
         "partition_path",
@@ -95,7 +97,7 @@ def retry_failed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: loading.adopt_target(warehouse, _target(spark, data_dir)),
         lambda: loading.adopt_audit_log(warehouse, read_table(spark, data_dir, "partition_loads")),
     )
-    retried = loading.retry_failed_slices(warehouse, _batch(spark, data_dir), JobRun.manual())
+    retried = loading.retry_failed_slices(warehouse, BATCH_RUN, _batch(spark, data_dir), JobRun.manual())
     return retried.select("failed_load_id", "load_year", "load_month", *loading.AUDIT_COUNTS, "status")
 
 

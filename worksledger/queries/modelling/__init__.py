@@ -11,49 +11,51 @@ from worksledger.models.importance import IMPORTANCE_SCHEMA, permutation_importa
 from worksledger.models.study import SCORES_SCHEMA, DelayStudy
 from worksledger.plans.analysis import tune_delay_model
 from worksledger.queries.inputs import contract_metrics
-from worksledger.settings import DEFAULTS
+from worksledger.settings import DEFAULTS, Settings
 from worksledger.sources.layers import Warehouse
 from worksledger.sources.tables import read_table, summary_table
 
 
-def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The label and nine features of each ongoing contract, none of which defines the label."""
-    return features.delay_features(contract_metrics(spark, data_dir))
+    return features.delay_features(contract_metrics(spark, data_dir, settings))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ongoing contracts split 80 to 20, with the same share of delayed ones on both sides."""
-    return features.with_split(delay_features(spark, data_dir).select("contract_id", features.LABEL))
+    examples = delay_features(spark, data_dir, settings).select("contract_id", features.LABEL)
+    return features.with_split(examples, settings.study.test_share)
 
 
-def capped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Category and region as one of ten slots each, the rare values pooled in the last."""
-    examples = delay_features(spark, data_dir)
-    return features.CategoryPools.fit(examples).encode(examples)
+    examples = delay_features(spark, data_dir, settings)
+    return features.CategoryPools.fit(examples, settings.study.kept_categories).encode(examples)
 
 
-def delay_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit boosted trees on the training contracts, and score every ongoing contract."""
-    study = DelayStudy.of(contract_metrics(spark, data_dir))
+    study = DelayStudy.of(contract_metrics(spark, data_dir, settings), settings.study)
     return summary_table(spark, [], SCORES_SCHEMA) if study is None else study.scores(study.fit())
 
 
-def delay_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_tuning(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the model's settings by cross-validation, and judge the winner on held-out contracts."""
-    return tune_delay_model(Warehouse.scratch(spark), contract_metrics(spark, data_dir)).read("settings")
+    contracts = contract_metrics(spark, data_dir, settings)
+    return tune_delay_model(Warehouse.scratch(spark), contracts, settings.study).read("settings")
 
 
-def delay_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by how far held-out ROC AUC falls when each is shuffled."""
-    study = DelayStudy.of(contract_metrics(spark, data_dir))
+    study = DelayStudy.of(contract_metrics(spark, data_dir, settings), settings.study)
     if study is None:
         return summary_table(spark, [], IMPORTANCE_SCHEMA)
     return permutation_importance(study.fit(), study.held_out)
 
 
-def score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_evaluation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well a contract's age alone predicts delay: the baseline that a model has to beat."""
-    return age_baseline(contract_metrics(spark, data_dir), DEFAULTS.as_of.year)
+    return age_baseline(contract_metrics(spark, data_dir, settings), settings.as_of.year)
 
 
 def delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

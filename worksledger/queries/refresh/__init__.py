@@ -2,56 +2,91 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from worksledger.operators.loading import LOAD_COLUMNS
 from worksledger.plans import layout
+from worksledger.plans.export import describe_product
 from worksledger.plans.loading import read_target
 from worksledger.plans.refresh import Refresh, backfill, submit
 from worksledger.queries import inputs
 from worksledger.queries.loading import BUSY_MONTH
+from worksledger.settings import DEFAULTS, Settings
 from worksledger.sources.layers import Report, Warehouse
 from worksledger.sources.partitions import Slice
-from worksledger.sources.tables import read_checked_table, read_table, summary_table
+from worksledger.sources.tables import latest_run_id, read_checked_table, read_table, summary_table
 
 STEPS_SCHEMA = "step string, rows_in bigint, rows_out bigint, rows_quarantined bigint, status string"
 SUBMISSIONS_SCHEMA = """
     submission int, run_id string, outcome string, rows_loadable bigint, inserted bigint, updated bigint,
     unchanged bigint, target_rows bigint"""
+PRODUCT_SCHEMA = """
+    curated_run_id string, curated_checksum string, as_of date, contracts bigint, ongoing bigint, delayed bigint,
+    sample_rows bigint, population_cube_id bigint, census_period string, population_revision string,
+    population_licence string, population_sha256 string, regions_with_population bigint,
+    most_delayed_region string, most_delayed_per_100k double"""
+# The source of the product's population, unless the settings name another.
+NATIONAL_CENSUS = "census_0000000"
 
 
-def _refresh_newest(spark: SparkSession, data_dir: str, scope: Slice | None = None) -> tuple[Warehouse, list[Report]]:
+def _refresh_newest(
+    spark: SparkSession, data_dir: str, settings: Settings, scope: Slice | None = None
+) -> tuple[Warehouse, list[Report]]:
     warehouse = Warehouse.scratch(spark)
-    refresh = Refresh.of(warehouse, inputs.newest_run(read_table(spark, data_dir, "raw_contracts")))
-    releases = read_checked_table(spark, data_dir, "raw_contracts", spread=True)
+    refresh = Refresh.of(warehouse, inputs.newest_run(read_table(spark, data_dir, "raw_contracts")), settings)
+    releases = read_checked_table(spark, data_dir, "raw_contracts", spread=True, run_id=refresh.run_id)
     return warehouse, refresh.run(releases, inputs.lookups(spark, data_dir), scope)
 
 
-def daily_refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh_full(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land, stage, curate, partition, load and validate the newest release; return the target."""
-    warehouse, _ = _refresh_newest(spark, data_dir)
+    warehouse, _ = _refresh_newest(spark, data_dir, settings)
     return read_target(warehouse).select(*LOAD_COLUMNS)
 
 
-def daily_refresh_slice(spark: SparkSession, data_dir: str, scope: Slice = BUSY_MONTH) -> DataFrame:
+def daily_refresh_slice(
+    spark: SparkSession, data_dir: str, scope: Slice = BUSY_MONTH, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the daily chain but load only one start month; return each step's row accounting."""
-    _, steps = _refresh_newest(spark, data_dir, scope)
+    _, steps = _refresh_newest(spark, data_dir, settings, scope)
     return summary_table(spark, steps, STEPS_SCHEMA)
 
 
-def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_layers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the daily chain, and return the checks of the layers that it stored."""
-    warehouse, _ = _refresh_newest(spark, data_dir)
+    warehouse, _ = _refresh_newest(spark, data_dir, settings)
     return warehouse.layer(layout.VALIDATION).require().read("checks")
 
 
-def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_releases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take every release to the target in order, then the newest again, which must change nothing."""
     warehouse = Warehouse.scratch(spark)
     releases = read_checked_table(spark, data_dir, "raw_contracts", spread=True)
     lookups = {"geo_codes": read_table(spark, data_dir, "geo_codes")}
-    submissions = backfill(warehouse, releases, lookups)
+    submissions = list(backfill(warehouse, releases, lookups, settings))
     if submissions:
-        submissions.append(submit(Refresh.of(warehouse, submissions[-1]["run_id"]), releases, lookups))
+        again = Refresh.of(warehouse, submissions[-1]["run_id"], settings)
+        submissions.append(submit(again, again.prepare(releases, lookups)))
     numbered = [{"submission": number, **report} for number, report in enumerate(submissions, start=1)]
     return summary_table(spark, numbered, SUBMISSIONS_SCHEMA)
+
+
+def publish_data_product(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the newest release's analysis and sample with a landed census; return its sources and headlines.
+
+    There is no row if there is no release, or no region to curate it against.
+    """
+    nothing = summary_table(spark, [], PRODUCT_SCHEMA)
+    run_id = latest_run_id(read_table(spark, data_dir, "raw_contracts"))
+    if run_id is None or inputs.regions(spark, data_dir).isEmpty():
+        return nothing
+    settings = replace(settings, population_source=settings.population_source or NATIONAL_CENSUS)
+    refresh = Refresh.of(Warehouse.scratch(spark), run_id, settings)
+    refresh.publish_product(
+        read_checked_table(spark, data_dir, "raw_contracts", spread=True, run_id=run_id),
+        read_table(spark, data_dir, "geo_codes"),
+        read_table(spark, data_dir, "census_responses", spread=True),
+    )
+    return describe_product(refresh.warehouse).select(nothing.columns)

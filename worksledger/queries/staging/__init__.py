@@ -31,21 +31,21 @@ def _releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_contracts", spread=True)
 
 
-def _checked_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_checked_table(spark, data_dir, "raw_contracts", spread=True)
+def _checked_releases(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    return read_checked_table(spark, data_dir, "raw_contracts", spread=True, run_id=run_id)
 
 
 def stage_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the newest release, and return the main columns of its usable contracts."""
     run_id = inputs.newest_run(read_table(spark, data_dir, "raw_contracts"))
-    release = GivenTable(_checked_releases(spark, data_dir).where(F.col("run_id") == run_id))
+    release = GivenTable(_checked_releases(spark, data_dir, run_id).where(F.col("run_id") == run_id))
     staged = staging.stage(Warehouse.scratch(spark), run_id, release, JobRun.manual())
     return staged.read("contracts").select(STAGED_OVERVIEW)
 
 
 def stage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the unusable rows of every release, as published and with the reasons."""
-    rejected = staging.quarantine_rows(Staging(_checked_releases(spark, data_dir)), JobRun.manual())
+    rejected = staging.quarantine_rows(Staging(_checked_releases(spark, data_dir)).rejected(), JobRun.manual())
     stored = publish_by_release(Warehouse.scratch(spark), "quarantine", rejected)
     return stored.select(*ROW, "error_codes", "abc", "award_amount", "infra_year", "start_date")
 

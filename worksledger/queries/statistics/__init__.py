@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from worksledger.operators import population
 from worksledger.plans import curation, landing
+from worksledger.plans.population import build_population
 from worksledger.queries import inputs
-from worksledger.settings import JobRun
+from worksledger.settings import DEFAULTS, JobRun, Settings
 from worksledger.sources import jsonstat, pxweb
-from worksledger.sources.layers import Warehouse
+from worksledger.sources.layers import GivenTable, Warehouse
 from worksledger.sources.scratch import checkpointed
 from worksledger.sources.tables import latest_run, read_table, summary_table
 
@@ -37,34 +38,36 @@ def pxweb_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pxweb.completeness(read_table(spark, data_dir, "stat_cubes", spread=True))
 
 
-def region_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the population of each official region from the newest census run, matched by code."""
+def region_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the population of each official region from the newest census run, by default matched by code."""
     census_run, regions = latest_run(read_table(spark, data_dir, "census_cells")), inputs.regions(spark, data_dir)
     layer = Warehouse.scratch(spark).layer("population")
-    published = layer.publish(lambda draft: curation.write_population(draft, census_run, regions))
+    published = layer.publish(lambda draft: curation.write_population(draft, census_run, regions, settings))
     return published.read_or_empty("population", like=summary_table(spark, [], population.POPULATION_SCHEMA))
 
 
-def population_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_by_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match every census cell to a region by its label, for tables whose codes are of no use."""
     cells, regions = read_table(spark, data_dir, "census_cells"), inputs.regions(spark, data_dir)
-    return population.match_cells(cells, regions, "label").select(
+    return population.match_cells(cells, regions, "label", settings.region_aliases).select(
         "run_id", "geo_code", "measure_name", "source_label", "match_status", "region_code", "population"
     )
 
 
-def population_guards(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_guards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each census run could give the regions' population, by code and by label."""
     cells, regions = read_table(spark, data_dir, "census_cells"), inputs.regions(spark, data_dir)
-    by_code, by_label = (population.match_cells(cells, regions, mode) for mode in population.MATCH_MODES)
+    aliases = settings.region_aliases
+    by_code, by_label = (population.match_cells(cells, regions, mode, aliases) for mode in population.MATCH_MODES)
     return population.population_guards(by_code.unionByName(by_label), regions)
 
 
-def cube_population_guards(spark: SparkSession, data_dir: str) -> DataFrame:
+def cube_population_guards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each decoded statistics response, in either format, could give the regions' population."""
-    cells = jsonstat_cells(spark, data_dir).unionByName(pxweb_cells(spark, data_dir))
-    regions = inputs.regions(spark, data_dir)
-    matched = population.match_cells(checkpointed(population.census_from_cubes(cells)), regions, "code")
+    responses, regions = read_table(spark, data_dir, "stat_cubes", spread=True), inputs.regions(spark, data_dir)
+    decoded = jsonstat.read_cells(responses, "titles").unionByName(pxweb.read_cells(responses, "titles"))
+    cells = population.census_from_cubes(decoded, "cube_id", F.lit(settings.area_dimension)).drop("census_period")
+    matched = population.match_cells(checkpointed(cells), regions, "code")
     return population.population_guards(matched, regions).select(
         F.col("run_id").cast("bigint").alias("cube_id"),
         "measures",
@@ -73,3 +76,14 @@ def cube_population_guards(spark: SparkSession, data_dir: str) -> DataFrame:
         "regions_without_value",
         "verdict",
     )
+
+
+def population_from_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Land the census responses; give each source's population per region by its newest one, or why it has none."""
+    warehouse = Warehouse.scratch(spark)
+    landing.land_statistics(warehouse, read_table(spark, data_dir, "census_responses", spread=True), JobRun.manual())
+    built = build_population(warehouse, GivenTable(read_table(spark, data_dir, "geo_codes")), settings)
+    regions = built.read("population").select("source_name", *population.POPULATION_COLUMNS)
+    ambiguous = F.when(F.col("verdict") == population.ACCEPTED, F.col("ambiguous_labels")).alias("ambiguous_labels")
+    sources = built.read("report").join(regions, "source_name", "left")
+    return sources.select("source_name", "cube_id", "verdict", *population.POPULATION_COLUMNS, ambiguous)

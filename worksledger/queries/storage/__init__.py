@@ -12,12 +12,13 @@ from worksledger.errors import MissingInput
 from worksledger.functions.contracts import ONGOING
 from worksledger.operators.curation import accepted, curate, region_matches
 from worksledger.plans import formats
+from worksledger.plans.curation import Curated
 from worksledger.plans.export import export_sample
 from worksledger.plans.partitioning import partition
 from worksledger.queries import inputs
 from worksledger.queries.loading import BUSY_MONTH
 from worksledger.session import in_parallel
-from worksledger.settings import JobRun
+from worksledger.settings import DEFAULTS, JobRun, Settings
 from worksledger.sources.layers import GivenTable, Version, Warehouse
 from worksledger.sources.partitions import MONTH, YEAR, Slice, read_slice
 from worksledger.sources.scratch import scratch_folder
@@ -34,15 +35,14 @@ READ_BACK_OVERVIEW = """
     """.split()
 
 
-def _partitioned(spark: SparkSession, data_dir: str) -> Version:
-    contracts = inputs.contract_metrics(spark, data_dir)
-    run_id = inputs.newest_run(contracts, "raw_run_id")
-    return partition(Warehouse.scratch(spark), run_id, GivenTable(contracts), JobRun.manual())
+def _partitioned(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Version:
+    contracts = GivenTable(inputs.contract_metrics(spark, data_dir, settings))
+    return partition(Warehouse.scratch(spark), inputs.staged_run(spark, data_dir), contracts, JobRun.manual())
 
 
-def partition_by_start_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_by_start_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the curated contracts as year and month folders, and return the folders' manifest."""
-    return _partitioned(spark, data_dir).read("manifest")
+    return _partitioned(spark, data_dir, settings).read("manifest")
 
 
 def partition_slice_read(spark: SparkSession, data_dir: str, slices: tuple[Slice, ...] = MONTH_AND_YEAR) -> DataFrame:
@@ -77,10 +77,12 @@ def benchmark_storage_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.benchmark_formats(Warehouse.scratch(spark), contracts, F.col("status") == ONGOING).read("summary")
 
 
-def export_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_review_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export a repeatable sample of 1,000 curated contracts with a manifest and checksums."""
     staged = read_table(spark, data_dir, "staged_contracts")
-    curated = partial(curate, matches=region_matches(staged, inputs.regions(spark, data_dir)))
-    population = inputs.latest_population(spark, data_dir)
-    sample = export_sample(Warehouse.scratch(spark), accepted(staged), population, enrich=curated).read("contracts")
+    matches = region_matches(staged, inputs.regions(spark, data_dir), settings)
+    population = inputs.latest_population(spark, data_dir, settings)
+    curated = Curated(accepted(staged), population, inputs.staged_run(spark, data_dir), settings.as_of)
+    enrich = partial(curate, matches=matches, as_of=settings.as_of)
+    sample = export_sample(Warehouse.scratch(spark), curated, enrich=enrich, with_analysis=False).read("contracts")
     return sample.select("contract_id", "status_name", "region", "infra_year", "project_cost", "start_date")

@@ -10,7 +10,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,9 +17,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep their state for good, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One refresh generates more classes than the default cache holds, and would compile them twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM interprets longer methods instead of compiling them, which makes wide rows 3 times slower.

@@ -6,6 +6,26 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 
+@dataclass(frozen=True)
+class StudySettings:
+    """How the delay model is fitted and judged.
+
+    test_share: the share of each class that is held out.
+    folds: the parts into which tuning cuts the training rows.
+    kept_categories: the slots of a categorical feature, of which the last pools the rare values.
+    rounds: the trees of every fit, whatever the number of rows.
+    """
+
+    test_share: float = 0.2
+    folds: int = 3
+    kept_categories: int = 10
+    rounds: int = 50
+
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1 or min(self.folds, self.kept_categories) < 2 or self.rounds < 1:
+            raise ValueError("a study needs a test share between 0 and 1, two folds, two categories and a round")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Business settings shared by all jobs.
@@ -16,12 +36,21 @@ class Settings:
     region_aliases: pairs of a label and a part of the official name that it stands for, tried
         only when the label matches no region by itself.
     population_match: whether census rows find their region by ``code`` or by ``label``.
+    population_source: the source of landed statistics whose newest response gives the population.
+        Without one, curation takes the census cells that were landed with the release.
+    area_dimension: the dimension that holds the areas, in responses that do not name their own.
+    revision, licence: what is recorded about the source with newly landed files.
     """
 
     as_of: date = date(2026, 1, 22)
     source_name: str = "contract_register"
     region_aliases: tuple[tuple[str, str], ...] = (("Region IV-B", "SOLVETRA"),)
     population_match: str = "code"
+    population_source: str | None = None
+    area_dimension: str = "Geographic Location"
+    revision: str | None = None
+    licence: str | None = None
+    study: StudySettings = StudySettings()
 
 
 DEFAULTS = Settings()

@@ -22,6 +22,10 @@ class Files:
     def scheme(self) -> str:
         return self._system.getUri().getScheme()
 
+    def absolute(self, path: str) -> str:
+        """A path with its scheme and full folder, so that it means the same wherever it is recorded."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

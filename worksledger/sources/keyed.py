@@ -1,21 +1,22 @@
-"""Tables with one row per key that take upserts, on plain Parquet.
+"""Tables with one row per key, stored in Spark's own buckets.
 
-An upsert writes only the rows that changed, as a new segment, and a reader lays newer segments over
-older ones. A segment is merged with the newer ones once they outweigh it. So there are never many
-segments, a row is rewritten only a logarithmic number of times, and small upserts leave the bulk of
-the table alone.
+A join on the key moves only the other side, so neither comparing a batch with the table nor upserting
+it shuffles a stored row. Each version is a whole snapshot, which any Parquet reader can use as it is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worksledger.operators.joins import is_small
-from worksledger.sources.layers import Draft, Segment, StoredTable, Version
+from worksledger.sources.buckets import Buckets
+from worksledger.sources.layers import Draft, StoredTable, Version
+
+MAX_BUCKET_ROWS = 2_000_000
+# A smaller table still gets a bucket for each core, unless that leaves them fewer rows than this.
+MIN_BUCKET_ROWS = 25_000
 
 
 @dataclass(frozen=True)
@@ -25,57 +26,49 @@ class KeyedTable:
     name: str
     keys: tuple[str, ...]
 
-    def read(self, version: Version | Draft) -> DataFrame:
-        """The newest row of each key as of a version."""
-        return self._newest_rows(version.tables[self.name])
+    def read(self, version: Version, against: int = 0) -> DataFrame:
+        """The rows as of a version. Joined ``against`` far more rows, its few buckets would hold the join up."""
+        table = version.tables[self.name]
+        spark = table.layer.spark
+        if table.buckets < self._buckets(spark, against).count:
+            return table.read()
+        return Buckets(table.buckets, self.keys).read(spark, *table.paths, table.schema)
 
-    def read_or_empty(self, version: Version, like: DataFrame) -> DataFrame:
+    def read_or_empty(self, version: Version, like: DataFrame, against: int = 0) -> DataFrame:
         """Like ``read``, with no rows and the columns of ``like`` before the first upsert."""
-        return self.read(version) if self.name in version.tables else like.limit(0)
-
-    def candidates_for(self, version: Version, arrived: DataFrame) -> DataFrame:
-        """At least the stored rows whose key occurs in ``arrived``, a frame with the table's columns.
-
-        If those keys are few, they filter the scan, so that a small batch never shuffles the table.
-        """
-        keys = arrived.select(*self.keys)
-        if self.name in version.tables and is_small(keys):
-            return self._newest_rows(version.tables[self.name], among=F.broadcast(keys.distinct()))
-        return self.read_or_empty(version, like=arrived)
+        return self.read(version, against) if self.name in version.tables else like.limit(0)
 
     def rows_for(self, version: Version, arrived: DataFrame) -> DataFrame:
-        """Exactly the stored rows whose key occurs in ``arrived``."""
-        return self.candidates_for(version, arrived).join(arrived.select(*self.keys), list(self.keys), "left_semi")
-
-    def upsert(self, draft: Draft, rows: DataFrame) -> StoredTable:
-        """Insert or replace rows, of which there is one per key, and return them as stored."""
-        written = draft.append(self.name, rows.sortWithinPartitions(*self.keys))
-        table = draft.tables[self.name]
-        for position, segment in enumerate(table.segments):
-            tail = replace(table, segments=table.segments[position:])
-            if tail.rows > 2 * segment.rows:
-                merged = self._newest_rows(tail).hint("rebalance").sortWithinPartitions(*self.keys)
-                draft.append(self.name, merged, onto=table.segments[:position])
-                break
-        return written
-
-    def _newest_rows(self, table: StoredTable, among: DataFrame | None = None) -> DataFrame:
-        def rows_of(*segments: Segment) -> DataFrame:
-            rows = replace(table, segments=segments).read()
-            return rows if among is None else rows.join(among, list(self.keys), "left_semi")
-
-        oldest, *pending = table.segments
-        if not pending:
-            return rows_of(oldest)
-        untouched = rows_of(oldest).join(rows_of(*pending).select(*self.keys), list(self.keys), "left_anti")
-        return self._last_upserted([rows_of(segment) for segment in pending]).unionByName(untouched)
-
-    def _last_upserted(self, upserts: list[DataFrame]) -> DataFrame:
-        if len(upserts) == 1:
-            return upserts[0]
-        numbered = (
-            rows.select(*self.keys, F.struct("*").alias("row"), F.lit(number).alias("upsert"))
-            for number, rows in enumerate(upserts)
-        )
-        by_key = reduce(DataFrame.union, numbered).groupBy(*self.keys)
-        return by_key.agg(F.max_by("row", "upsert").alias("row")).select("row.*")
+        """The stored rows whose key occurs in ``arrived``, a frame with the table's columns."""
+        stored = self.read_or_empty(version, like=arrived, against=arrived.count())
+        return stored.join(arrived.select(*self.keys), list(self.keys), "left_semi")
+
+    def upsert(self, draft: Draft, rows: DataFrame, count: int | None = None) -> int:
+        """Insert or replace rows, one per key, and return their number. Pass that ``count`` if it is known."""
+        count = rows.count() if count is None else count
+        before = draft.base.tables.get(self.name)
+        if before is None:
+            self._write(draft, rows, count, arranged_in=0)
+        elif count == 0:
+            draft.keep(self.name)
+        else:
+            before.require_same_columns(rows)
+            self._write(draft, self._overlaid(self.read(draft.base, count), rows), before.rows + count, before.buckets)
+        return count
+
+    def _overlaid(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        joined = stored.join(rows.select(*self.keys, F.struct("*").alias("new")), list(self.keys), "full")
+        new = F.col("new")
+        return joined.select(*(F.nvl2(new, new[name], name).alias(name) for name in stored.columns))
+
+    def _write(self, draft: Draft, rows: DataFrame, at_most: int, arranged_in: int) -> StoredTable:
+        """Rows that come arranged in enough buckets keep them. The others are dealt out anew."""
+        needed = self._buckets(rows.sparkSession, at_most)
+        if arranged_in >= needed.count:
+            return draft.write(self.name, rows, buckets=Buckets(arranged_in, self.keys))
+        return draft.write(self.name, rows.repartition(needed.count, *self.keys), buckets=needed)
+
+    def _buckets(self, spark: SparkSession, rows: int) -> Buckets:
+        """A power of two, so that a growing table is dealt out anew only each time it doubles."""
+        needed = max(rows // MAX_BUCKET_ROWS + 1, min(rows // MIN_BUCKET_ROWS, spark.sparkContext.defaultParallelism))
+        return Buckets(1 << (needed - 1).bit_length(), self.keys)

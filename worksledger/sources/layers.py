@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from worksledger.errors import ChecksumMismatch, CommitConflict, MissingInput, SchemaMismatch
 from worksledger.functions.hashing import checksum, row_hash
 from worksledger.session import in_parallel
+from worksledger.sources.buckets import Buckets
 from worksledger.sources.files import Files, NewFolder
 from worksledger.sources.scratch import scratch_folder
 
@@ -36,6 +37,9 @@ Report = dict[str, Any]
 
 # Spark's error conditions for files that are gone or can no longer be decoded.
 DAMAGE_CONDITIONS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+# An appended table keeps no more folders than this, so that its commit records and scans stay short.
+MAX_SEGMENTS = 64
+SET_ASIDE = "set_aside"
 
 
 class Fingerprint(NamedTuple):
@@ -44,19 +48,36 @@ class Fingerprint(NamedTuple):
     rows: int
     checksum: int
 
+    @classmethod
+    def of(cls, totals: Mapping[str, Any]) -> Fingerprint:
+        """From the values of ``fingerprint_columns``."""
+        return cls(totals["rows"], int(totals["checksum"]))
+
     def __str__(self) -> str:
         return f"{self.rows}:{self.checksum}"
 
 
-def fingerprint_columns(schema: StructType) -> tuple[Column, Column]:
-    """The aggregates ``rows`` and ``checksum``."""
-    return F.expr("count(*) AS rows"), checksum(row_hash(schema)).alias("checksum")
+def fingerprint_columns(schema: StructType, where: Column | None = None) -> tuple[Column, Column]:
+    """The aggregates ``rows`` and ``checksum``, over all rows or those ``where`` a condition holds."""
+    if where is None:
+        return F.expr("count(*) AS rows"), checksum(row_hash(schema)).alias("checksum")
+    return F.count_if(where).alias("rows"), checksum(F.when(where, row_hash(schema))).alias("checksum")
 
 
 def fingerprint_of(frame: DataFrame) -> Fingerprint:
     """Scan a frame for its row count and checksum."""
-    rows, total = frame.agg(*fingerprint_columns(frame.schema)).first()
-    return Fingerprint(rows, int(total))
+    return Fingerprint.of(frame.agg(*fingerprint_columns(frame.schema)).first())
+
+
+@contextmanager
+def _damage_as_mismatch() -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        for line in str(error).splitlines():
+            if any(condition in line for condition in DAMAGE_CONDITIONS):
+                raise ChecksumMismatch(f"an input changed after it was written: {line}") from error
+        raise
 
 
 class GivenTable:
@@ -64,15 +85,28 @@ class GivenTable:
 
     def __init__(self, frame: DataFrame):
         self._frame = frame
+        self.schema = frame.schema
+
+    @cached_property
+    def rows(self) -> int:
+        return self._frame.count()
 
     @cached_property
     def fingerprint(self) -> Fingerprint:
         return fingerprint_of(self._frame)
 
+    def read(self) -> DataFrame:
+        return self._frame
+
     def verified(self) -> DataFrame:
         """The rows as given: there is no earlier record to compare them with."""
         return self._frame
 
+    def confirm(self, seen: Fingerprint | None) -> None:
+        """Take over the fingerprint of a pass that saw each row once."""
+        if seen is not None and seen.rows == self.rows:
+            self.fingerprint = seen
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -90,6 +124,7 @@ class StoredTable:
     layer: Layer
     schema: StructType
     segments: tuple[Segment, ...]
+    buckets: int = 0
 
     @property
     def rows(self) -> int:
@@ -103,18 +138,22 @@ class StoredTable:
     def paths(self) -> list[str]:
         return [f"{self.layer.path}/{segment.folder}" for segment in self.segments]
 
-    def read(self) -> DataFrame:
-        table = self.layer.spark.read.schema(self.schema).parquet(*self.paths)
+    def read(self, **options: Any) -> DataFrame:
+        table = self.layer.spark.read.schema(self.schema).options(**options).parquet(*self.paths)
         return table if table.columns == self.schema.names else table.select(self.schema.names)
 
+    def salvage(self) -> DataFrame:
+        """The rows that can still be read, for checks that report damage row by row."""
+        found = tuple(segment for segment, path in zip(self.segments, self.paths) if self.layer.files.exists(path))
+        return replace(self, segments=found).read(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+
     def is_intact(self) -> bool:
         """Whether the files can still be read and hold exactly what was written."""
         try:
-            return fingerprint_of(self.read()) == self.fingerprint
-        except (PySparkException, Py4JJavaError) as error:
-            if any(condition in str(error) for condition in DAMAGE_CONDITIONS):
-                return False
-            raise
+            with _damage_as_mismatch():
+                return fingerprint_of(self.read()) == self.fingerprint
+        except ChecksumMismatch:
+            return False
 
     def verified(self) -> DataFrame:
         """The rows, after a full check against the recorded fingerprint."""
@@ -122,8 +161,32 @@ class StoredTable:
             raise ChecksumMismatch(f"{', '.join(self.paths)} changed after it was written")
         return self.read()
 
+    def confirm(self, seen: Fingerprint | None) -> None:
+        """Stop unless a pass saw what was written. A retried stage may have counted twice, so a scan decides."""
+        if seen != self.fingerprint:
+            self.verified()
+
+    def require_same_columns(self, frame: DataFrame) -> None:
+        held, offered = self.schema.simpleString(), frame.schema.simpleString()
+        if held != offered:
+            raise SchemaMismatch(f"{self.paths[-1]} holds {held}, not {offered}")
+
 
 Table = GivenTable | StoredTable
+Watch = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def checking(table: Table) -> Iterator[Watch]:
+    """Verify a table in a pass that reads it anyway, instead of scanning it first.
+
+    Within the block, hand the function a frame with all the table's rows and columns, and run an action
+    on what it returns. Leaving the block stops the job, before its commit, if the table was damaged.
+    """
+    seen = Observation()
+    with _damage_as_mismatch():
+        yield lambda rows: rows.observe(seen, *fingerprint_columns(table.schema))
+    table.confirm(Fingerprint.of(seen.get) if seen.get else None)
 
 
 def fingerprints(spark: SparkSession, tables: Mapping[str, Table]) -> dict[str, str]:
@@ -188,17 +251,16 @@ class Layer:
             raise MissingInput(f"nothing has been published to {self.path}")
         return version
 
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self.version(number) for number in range(1, self.current().number + 1)]
-
     def version(self, number: int) -> Version:
         if number == 0:
             return Version()
         commit = json.loads(self.files.read_text(self.commit_path(number)))
         tables = {
             name: StoredTable(
-                self, StructType.fromJson(table["schema"]), tuple(Segment(**part) for part in table["segments"])
+                self,
+                StructType.fromJson(table["schema"]),
+                tuple(Segment(**part) for part in table["segments"]),
+                table.get("buckets", 0),
             )
             for name, table in commit["tables"].items()
         }
@@ -212,14 +274,18 @@ class Layer:
         A caller that has already read the layer passes that version as ``base``, so that a commit
         by someone else in the meantime is a conflict.
         """
-        draft = Draft(self, base or self.current())
+        draft = Draft(self, base or self.current(), inputs)
         with _discarded_on_error(draft.folder):
             report = write(draft)
         tables = {
-            name: {"schema": table.schema.jsonValue(), "segments": [asdict(part) for part in table.segments]}
+            name: {
+                "schema": table.schema.jsonValue(),
+                "segments": [asdict(part) for part in table.segments],
+                "buckets": table.buckets,
+            }
             for name, table in draft.tables.items()
         }
-        commit = json.dumps({"report": report, "inputs": dict(inputs or {}), "tables": tables}, default=str)
+        commit = json.dumps({"report": report, "inputs": draft.inputs, "tables": tables}, default=str)
         number = draft.base.number + 1
         try:
             self.files.create_text(self.commit_path(number), commit)
@@ -233,12 +299,23 @@ class Layer:
         current = self.current()
         return current.as_reused() if current.exists else self.publish(write)
 
-    def build(self, write: Callable[[Draft], Report], inputs: Mapping[str, str], rebuild: bool = False) -> Version:
-        """Like ``publish``, but reuse the newest version if it was built from the same inputs."""
+    def build(
+        self, write: Callable[[Draft], Report], inputs: Callable[[], Mapping[str, str]], rebuild: bool = False
+    ) -> Version:
+        """Like ``publish``, but reuse the newest version if it was built from the same inputs.
+
+        A first build asks for its inputs only after writing, when their fingerprints cost nothing more.
+        """
         current = self.current()
-        if current.exists and current.inputs == inputs and not rebuild:
+        if current.exists and not rebuild and current.inputs == inputs():
             return current.as_reused()
-        return self.publish(write, inputs)
+
+        def write_and_record(draft: Draft) -> Report:
+            report = write(draft)
+            draft.inputs.update(inputs())
+            return report
+
+        return self.publish(write_and_record)
 
 
 @contextmanager
@@ -253,37 +330,66 @@ def _discarded_on_error(folder: NewFolder) -> Iterator[None]:
 class Draft:
     """The next version of a layer while it is being written. No reader can see it yet."""
 
-    def __init__(self, layer: Layer, base: Version):
+    def __init__(self, layer: Layer, base: Version, inputs: Mapping[str, str] | None = None):
         self.layer = layer
         self.base = base
+        self.inputs = dict(inputs or {})
         self.folder = NewFolder(layer.spark, layer.path, "data")
         self.tables: dict[str, StoredTable] = {}
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> StoredTable:
         """Make a frame the whole of a table. Its fingerprint is taken in the same pass."""
-        folder = f"{self.folder.name}/{name}{'-rewritten' if name in self.tables else ''}"
+        folder = f"{self.folder.name}/{name}{'-merged' if name in self.tables else ''}"
         written = Observation()
         observed = frame.observe(written, *fingerprint_columns(frame.schema))
-        observed.write.partitionBy(*partition_by).parquet(f"{self.layer.path}/{folder}")
-        totals = written.get
-        segment = Segment(folder, totals["rows"], int(totals["checksum"]))
-        self.tables[name] = StoredTable(self.layer, frame.schema, (segment,))
+        if buckets:
+            buckets.write(observed, f"{self.layer.path}/{folder}")
+        else:
+            observed.write.partitionBy(*partition_by).parquet(f"{self.layer.path}/{folder}")
+        segment = Segment(folder, *Fingerprint.of(written.get))
+        self.tables[name] = StoredTable(self.layer, frame.schema, (segment,), buckets.count if buckets else 0)
         return self.tables[name]
 
+    def sieve(self, name: str, frame: DataFrame, order: Sequence[str]) -> tuple[StoredTable, DataFrame]:
+        """In one pass, make a table of the rows whose struct ``SET_ASIDE`` is null, and store the others' structs.
+
+        Returns the table, each of its files in the given order, and the fields of those structs.
+        """
+        folder, schema = f"{self.folder.name}/{name}", frame.drop(SET_ASIDE).schema
+        written, passes = Observation(), F.col("passes")
+        split = frame.withColumn("passes", F.isnull(SET_ASIDE)).sortWithinPartitions(passes, *order)
+        observed = split.observe(written, *fingerprint_columns(schema, where=passes))
+        observed.write.partitionBy("passes").parquet(f"{self.layer.path}/{folder}")
+        segment = Segment(f"{folder}/passes=true", *Fingerprint.of(written.get))
+        table = self.tables[name] = StoredTable(self.layer, schema, (segment,))
+        if not table.rows:
+            frame.drop(SET_ASIDE).limit(0).write.parquet(*table.paths)
+        both = self.layer.spark.read.schema(split.schema).parquet(f"{self.layer.path}/{folder}")
+        return table, both.where(~passes).select(f"{SET_ASIDE}.*")
+
+    def keep(self, name: str) -> None:
+        """Carry a table over from the version before, without touching its files."""
+        self.tables[name] = self.base.tables[name]
+
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
         """Write several tables at the same time."""
         writes = (partial(self.write, name, frame) for name, frame in frames.items())
         return dict(zip(frames, in_parallel(self.layer.spark, *writes)))
 
-    def append(self, name: str, frame: DataFrame, onto: tuple[Segment, ...] | None = None) -> StoredTable:
-        """Add rows to what the table held before, or ``onto`` some of that, and return the added part."""
+    def append(self, name: str, frame: DataFrame) -> StoredTable:
+        """Add rows to what the table held before, and return the added part."""
         before = self.base.tables.get(name)
-        if before and frame.dtypes != [(column.name, column.dataType.simpleString()) for column in before.schema]:
-            raise SchemaMismatch(f"{name} holds {before.schema.simpleString()}, not {frame.schema.simpleString()}")
-        if onto is None:
-            onto = before.segments if before else ()
+        if before:
+            before.require_same_columns(frame)
         added = self.write(name, frame)
-        filled = tuple(segment for segment in onto + added.segments if segment.rows)
+        earlier = before.segments if before else ()
+        if len(earlier) >= MAX_SEGMENTS:
+            by_size = sorted(earlier, key=lambda segment: segment.rows)
+            smaller_half = replace(before, segments=tuple(by_size[: MAX_SEGMENTS // 2]))
+            earlier = (*by_size[MAX_SEGMENTS // 2 :], *self.write(name, smaller_half.verified()).segments)
+        filled = tuple(segment for segment in earlier + added.segments if segment.rows)
         self.tables[name] = replace(added, segments=filled or added.segments)
         return added
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from worksledger.errors import ChecksumMismatch, MissingInput
 from worksledger.functions.hashing import checksum, row_hash
-from worksledger.sources.layers import Draft, StoredTable, Version
+from worksledger.sources.layers import Version
 
 YEAR, MONTH = "start_year", "start_month"
 # The folder name that Spark and Hive give to a null partition value.
@@ -43,8 +43,8 @@ class Slice:
         return self.covers(F.year(day), F.month(day))
 
 
-def write_folders(draft: Draft, contracts: DataFrame, rows: int) -> StoredTable:
-    """Write the table 'contracts', which has so many rows, as folders with each file in order of id.
+def in_folder_order(contracts: DataFrame, rows: int) -> DataFrame:
+    """So many contracts with their year and month, ready to be written as folders of files in order of id.
 
     Tasks take equal ranges of month and id, so a quiet month gets one file and a busy one is split.
     The partition that a row was read from splits even the copies of a single id.
@@ -53,7 +53,7 @@ def write_folders(draft: Draft, contracts: DataFrame, rows: int) -> StoredTable:
     dated = contracts.withColumns({YEAR: F.year("start_date"), MONTH: F.month("start_date")})
     order = [YEAR, MONTH, "contract_id"]
     arranged = dated.withColumn("_split", F.spark_partition_id()).repartitionByRange(tasks, *order, "_split")
-    return draft.write("contracts", arranged.drop("_split").sortWithinPartitions(*order), partition_by=[YEAR, MONTH])
+    return arranged.drop("_split").sortWithinPartitions(*order)
 
 
 def manifest_of(stored: DataFrame) -> DataFrame:

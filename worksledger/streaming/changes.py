@@ -24,7 +24,7 @@ def adopt_contracts(layer: Layer, contracts: DataFrame) -> Version:
         F.lit(None).cast("bigint").alias("last_change_id"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at_utc"),
     )
-    return layer.create(lambda draft: {"contracts_changed": draft.write(LIVE_CONTRACTS.name, snapshot).rows})
+    return layer.create(lambda draft: {"contracts_changed": LIVE_CONTRACTS.upsert(draft, snapshot)})
 
 
 def with_event_errors(events: DataFrame) -> DataFrame:
@@ -52,11 +52,11 @@ def apply_changes(draft: Draft, events: DataFrame) -> Report:
     """
     judged, is_valid, recency = with_event_errors(events), F.col("error_codes").isNull(), _recency("last_change_id")
     latest = checkpointed(latest_events(judged.where(is_valid)))
-    stored = LIVE_CONTRACTS.candidates_for(draft.base, latest).select(KEY, recency.alias("stored"))
+    stored = LIVE_CONTRACTS.read_or_empty(draft.base, latest, latest.count()).select(KEY, recency.alias("stored"))
     newer = latest.join(stored, KEY, "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
     changed, invalid = in_parallel(
         events.sparkSession,
-        lambda: LIVE_CONTRACTS.upsert(draft, newer.drop("stored")),
-        lambda: INVALID_EVENTS.upsert(draft, judged.where(~is_valid).distinct()),
+        lambda: LIVE_CONTRACTS.upsert(draft, checkpointed(newer.drop("stored"))),
+        lambda: INVALID_EVENTS.upsert(draft, checkpointed(judged.where(~is_valid).distinct())),
     )
-    return {"contracts_changed": changed.rows, "invalid_events": invalid.rows}
+    return {"contracts_changed": changed, "invalid_events": invalid}

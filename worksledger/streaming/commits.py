@@ -4,7 +4,7 @@ Spark replays a batch that it could not finish, under the same number. A layer's
 last number applied, so a replay of a batch that did get committed is recognised and passed over.
 
 The jobs here must count an event however late it comes, so no watermark could ever expire their
-state. Most keep it in the layer's own tables, where it can be queried and is compacted.
+state. They keep it in the layer's own tables, where it can be queried.
 """
 
 from __future__ import annotations
@@ -24,11 +24,8 @@ def run_stream(stream: DataFrame, layer: Layer, write_batch: BatchWriter, every:
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > layer.current().report.get("batch_id", -1):
             layer.publish(lambda draft: {**write_batch(draft, batch), "batch_id": batch_id})
-        else:
-            # The batch still has to run, because that is what advances a stateful stream's state.
-            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{layer.path}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{layer.path}/_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.foreachBatch(commit).trigger(**trigger).start().awaitTermination()
     # A stream in which nothing has arrived yet still gets its tables, empty.

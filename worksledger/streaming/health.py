@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksledger.operators.joins import join_lookup
 from worksledger.sources.keyed import KeyedTable
 from worksledger.sources.layers import Draft, Report
+from worksledger.sources.scratch import checkpointed
 
 HOUR = ("shard_id", "window_start")
-EVENT_BLOCKS = KeyedTable("event_blocks", (*HOUR, "block"))
 HOURLY_HEALTH = KeyedTable("hours", HOUR)
 LATE_AFTER_SECONDS = 3600
 # The counts that take each event once, however often it is delivered.
@@ -18,10 +17,10 @@ DISTINCT_COUNTS = ("events", "tombstones", "late_events")
 
 
 def event_blocks(changes: DataFrame) -> DataFrame:
-    """A streaming aggregation that remembers which events were seen: one bit each, 64 to a block.
+    """Which events were delivered in each hour: one bit each, 64 to a block.
 
     Setting a bit twice changes nothing, so repeats need no step of their own. Unlike
-    ``dropDuplicates`` this combines rows before the shuffle, and its state is far smaller.
+    ``dropDuplicates`` this combines rows before the shuffle, and what it stores is far smaller.
     """
     logged_at = F.col("logged_at_utc")
     lag = (logged_at - F.col("changed_at_utc")).cast("decimal(18,6)").cast("double")
@@ -38,16 +37,24 @@ def event_blocks(changes: DataFrame) -> DataFrame:
 
 
 def hourly_health(blocks: DataFrame) -> DataFrame:
-    """The metrics of each shard and hour, from all of its blocks."""
-    return blocks.groupBy(*HOUR).agg(
-        F.sum("deliveries").alias("deliveries"),
-        *(F.sum(F.bit_count(name)).alias(name) for name in DISTINCT_COUNTS),
-        F.max("max_lag_seconds").alias("max_lag_seconds"),
+    """The metrics of each shard and hour, from all the blocks that any batch stored for it."""
+    totals = F.sum("deliveries").alias("deliveries"), F.max("max_lag_seconds").alias("max_lag_seconds")
+    return (
+        blocks.groupBy(*HOUR, "block")
+        .agg(*totals, *(F.bit_or(name).alias(name) for name in DISTINCT_COUNTS))
+        .groupBy(*HOUR)
+        .agg(*totals, *(F.sum(F.bit_count(name)).alias(name) for name in DISTINCT_COUNTS))
+        .select(*HOUR, "deliveries", *DISTINCT_COUNTS, "max_lag_seconds")
     )
 
 
-def update_health(draft: Draft, changed_blocks: DataFrame) -> Report:
-    """Store the blocks that ``event_blocks`` updated, and work out again the hours that they touch."""
-    touched_hours = EVENT_BLOCKS.upsert(draft, changed_blocks).read().select(*HOUR).distinct()
-    blocks = join_lookup(EVENT_BLOCKS.read(draft), touched_hours, HOUR, "left_semi")
-    return {"hours_updated": HOURLY_HEALTH.upsert(draft, hourly_health(blocks)).rows}
+def update_health(draft: Draft, changes: DataFrame) -> Report:
+    """Append a batch's 'event_blocks', and work out again the 'hours' of the days that it touches.
+
+    Blocks are stored in order of their day, so the scan skips the other days by Parquet's statistics.
+    An event counts however late it is.
+    """
+    blocks = event_blocks(changes).withColumn("day", F.to_date("window_start")).sortWithinPartitions("day")
+    days = [row.day for row in draft.append("event_blocks", blocks).read().select("day").distinct().collect()]
+    touched = draft.tables["event_blocks"].read().where(F.col("day").isin(days))
+    return {"hours_updated": HOURLY_HEALTH.upsert(draft, checkpointed(hourly_health(touched)))}

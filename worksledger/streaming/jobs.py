@@ -6,8 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
-
 from worksledger.sources.layers import Layer, Version, Warehouse
 from worksledger.sources.tables import read_table, stream_table
 from worksledger.streaming import changes, evolution, gaps, health, listings, quality
@@ -21,14 +19,13 @@ MAX_BATCH_BYTES = 256 * 1024**3
 class StreamJob:
     """A table to follow and the writer of its micro-batches.
 
-    ``prepare`` shapes the stream before it is cut into batches, ``seed`` fills a new layer, and
-    ``parses`` says that the work per row is worth sharing out even a small input.
+    ``seed`` fills a new layer, and ``parses`` says that the work per row is worth sharing out even a
+    small input.
     """
 
     name: str
     table: str
     write_batch: BatchWriter
-    prepare: Callable[[DataFrame], DataFrame] | None = None
     seed: Callable[[Layer, str], Version] | None = None
     parses: bool = False
 
@@ -39,7 +36,7 @@ class StreamJob:
             self.seed(layer, data_dir)
         options = source_options or {"maxBytesPerTrigger": MAX_BATCH_BYTES}
         stream = stream_table(warehouse.spark, data_dir, self.table, spread=self.parses and not every, **options)
-        return run_stream(self.prepare(stream) if self.prepare else stream, layer, self.write_batch, every)
+        return run_stream(stream, layer, self.write_batch, every)
 
 
 def _copy_target(layer: Layer, data_dir: str) -> Version:
@@ -50,7 +47,7 @@ LANDED_PAGES = StreamJob("landed-pages", "landed_files", listings.ingest_pages,
 SCHEMA_EVOLUTION = StreamJob("schema-evolution", "landed_files", evolution.ingest_evolving, parses=True)
 RELEASE_QUALITY = StreamJob("release-quality", "raw_contracts", quality.count_release_rows, parses=True)
 CHANGE_UPSERT = StreamJob("change-upsert", "contract_changes", changes.apply_changes, seed=_copy_target)
-FEED_HEALTH = StreamJob("feed-health", "contract_changes", health.update_health, prepare=health.event_blocks)
+FEED_HEALTH = StreamJob("feed-health", "contract_changes", health.update_health)
 SEQUENCE_GAPS = StreamJob("sequence-gaps", "contract_changes", gaps.track_gaps)
 
 STREAMS = {

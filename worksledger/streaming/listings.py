@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worksledger.functions.documents import parse_document
+from worksledger.functions.documents import accept_repeated_keys, parse_document
 from worksledger.operators.listings import merge_sightings, newest_records
 from worksledger.session import in_parallel
 from worksledger.sources.keyed import KeyedTable
@@ -18,6 +18,7 @@ LISTED_CONTRACTS = KeyedTable("contracts", ("contract_id",))
 
 def invalid_pages(files: DataFrame) -> DataFrame:
     """The pages whose content is not JSON."""
+    accept_repeated_keys(files.sparkSession)
     return page_files(files).where(parse_document(F.col("content")).isNull())
 
 
@@ -31,7 +32,7 @@ def ingest_pages(draft: Draft, files: DataFrame) -> Report:
     def update_contracts() -> int:
         arrived = checkpointed(newest_records(read_records(read_pages(files))))
         merged = merge_sightings(arrived.unionByName(LISTED_CONTRACTS.rows_for(draft.base, arrived)))
-        return LISTED_CONTRACTS.upsert(draft, merged).rows
+        return LISTED_CONTRACTS.upsert(draft, merged, arrived.count())
 
     contracts, invalid = in_parallel(
         files.sparkSession, update_contracts, lambda: draft.append("invalid_pages", invalid_pages(files))

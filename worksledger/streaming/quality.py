@@ -58,6 +58,8 @@ def count_release_rows(draft: Draft, rows: DataFrame) -> Report:
     change = _contributions(after, 1).union(_contributions(before, -1))
     counts = _summed(draft.base.read_or_empty("counts", like=change).unionByName(change), "run_id")
     touched, _ = in_parallel(
-        rows.sparkSession, lambda: ID_TALLIES.upsert(draft, after), lambda: draft.write("counts", counts)
+        rows.sparkSession,
+        lambda: ID_TALLIES.upsert(draft, after, arrived.count()),
+        lambda: draft.write("counts", counts),
     )
-    return {"ids_seen": touched.rows}
+    return {"ids_seen": touched}
