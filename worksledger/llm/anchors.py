@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.llm.components import LINK_SCHEMA, contract
+from worksledger.llm.documents import kept_as
 from worksledger.llm.workers import ship_library
 from worksledger.operators.joins import join_lookup
 
@@ -118,7 +119,9 @@ def near_links(
     ship_library(spark)
     spread = fingerprints.repartition(max(spark.sparkContext.defaultParallelism, count // FINGERPRINTS_PER_TASK))
     visits = reduce(DataFrame.union, (band.visits(spread) for band in bands or plan_bands(max_distance, count)))
-    return _tiles(visits, tile_side).mapInArrow(partial(_link_tiles, max_distance), LINK_SCHEMA)
+    links = _tiles(visits, tile_side).mapInArrow(partial(_link_tiles, max_distance), LINK_SCHEMA)
+    # A retried task may choose other links for the same pairs. Stored, two attempts cannot mix in a shuffle.
+    return kept_as(links, "near-links")
 
 
 def _tiles(visits: DataFrame, side: int) -> DataFrame:
