@@ -29,8 +29,9 @@ PRECISION = 0.001
 MAX_WHOLE_GROUP = 0.05
 
 SPLIT_BYTES = 64
-SLOT_RANGE_BYTES = 16 << 20
-MIN_SLOT_RANGES = 256
+# A shard's slots are numbered in ranges of about one file each, but all shards together have at least so many.
+SLOT_RANGE_BYTES = 128 << 20
+MIN_SLOT_RANGES = 2048
 
 
 def assign_shards(
@@ -60,10 +61,10 @@ def assign_shards(
     points = kept_as(points, "points")
     total = extent.get["bytes"] or 1
     shards = shards or ceil(total / target_bytes)
-    slot_ranges = max(MIN_SLOT_RANGES, total // shards // SLOT_RANGE_BYTES)
+    slot_ranges = ceil(max(MIN_SLOT_RANGES, total / SLOT_RANGE_BYTES) / shards)
     at_root = {
         "coordinates": F.array(*(_scaled(axis, extent.get[f"min_{axis}"], extent.get[f"max_{axis}"]) for axis in axes)),
-        "slot_range": F.pmod(F.xxhash64("id"), F.lit(slot_ranges)),
+        "slot_range": F.pmod(F.xxhash64("id", "tie"), F.lit(slot_ranges)),
         "shard": F.lit(0),
         "leaves": F.lit(shards),
     }
