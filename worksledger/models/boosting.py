@@ -15,6 +15,7 @@ from worksledger.functions.numeric import is_finite
 from worksledger.functions.text import holds
 from worksledger.models.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, CategoryPools
 from worksledger.settings import DEFAULTS
+from worksledger.sources.scratch import checkpointed
 
 PROBABILITY = "delay_probability"
 # Stands in for a missing number, below every real one, beside a flag that says it is missing.
@@ -86,7 +87,8 @@ class BoostedTrees:
             seed=SEED,
         )
         rows = encoder.with_vector(training).select("features", F.col(label).cast("double").alias("label"))
-        return cls(encoder, learner.fit(rows.coalesce(training.count() // MIN_TASK_ROWS + 1)))
+        # Without the checkpoint, each of the fit's many tasks would be sent the whole plan behind the rows.
+        return cls(encoder, learner.fit(checkpointed(rows.coalesce(training.count() // MIN_TASK_ROWS + 1))))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the probability of the positive class."""
