@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def hash_mismatches(curated: DataFrame) -> DataFrame:
     return curated.where(_hash_is_stale(curated))
 
 
-def violation_counts(curated: DataFrame) -> DataFrame:
-    """One row: ``rows_checked`` and the number of offending rows for each invariant."""
+def violation_counts(curated: DataFrame, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """One row: ``rows_checked`` and the offending rows of each invariant. ``watch`` sees the one wide pass."""
     expected = derived_metrics(curated.schema["abc_php"].dataType)
     wrong_savings = differs(F.col("award_savings_php"), expected["award_savings_php"])
     wrong_percentage = differs(F.col("award_to_abc_pct"), F.col("expected_pct"))
@@ -34,9 +36,8 @@ def violation_counts(curated: DataFrame) -> DataFrame:
         "delay_rule": ~F.col("is_delayed").eqNullSafe(expected["is_delayed"]),
         "region_flag": ~F.col("region_matched").eqNullSafe(F.col("region_code").isNotNull()),
     }
-    flagged = curated.withColumn("expected_pct", expected["award_to_abc_pct"]).select(
-        *(offence.alias(name) for name, offence in offences.items())
-    )
+    recomputed = watch(curated).withColumn("expected_pct", expected["award_to_abc_pct"])
+    flagged = recomputed.select(*(offence.alias(name) for name, offence in offences.items()))
     row_checks = flagged.agg(F.count("*").alias("rows_checked"), *(F.count_if(name).alias(name) for name in offences))
     bad_ids = curated.groupBy("contract_id").count().where(F.col("contract_id").isNull() | (F.col("count") > 1))
     return side_by_side(bad_ids.agg(F.zeroifnull(F.sum("count")).alias("unique_ids")), row_checks)

@@ -118,7 +118,7 @@ def load(
         change = F.when(F.col("action") != UNCHANGED, F.struct(*VALUE_COLUMNS)).alias("change")
         actions = Observation()
         counts = (F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, UNCHANGED))
-        draft.write("actions", compared.select(KEY, "action", change).observe(actions, *counts))
+        draft.write("actions", compared.select(KEY, "action", change).observe(actions, *counts), ["action"])
         return actions.get
 
     def write(draft: Draft) -> Report:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Observation
+from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
-from worksledger.errors import ValidationFailed
+from worksledger.errors import ChecksumMismatch, ValidationFailed
 from worksledger.operators import loading
 from worksledger.operators.invariants import violation_counts
 from worksledger.operators.regions import official_regions
@@ -18,7 +18,7 @@ from worksledger.plans.loading import TARGET
 from worksledger.plans.raw_stores import DAMAGED, OK, RAW_SOURCES_SCHEMA, check_raw_stores
 from worksledger.session import in_parallel
 from worksledger.settings import JobRun
-from worksledger.sources.layers import Draft, Report, Version, Warehouse
+from worksledger.sources.layers import Draft, Report, StoredTable, Version, Warehouse, checking
 from worksledger.sources.partitions import Slice
 from worksledger.sources.tables import summary_table
 
@@ -47,10 +47,11 @@ Findings = dict[str, Counts]
 
 @dataclass(frozen=True)
 class _StoredRelease:
-    """The layers of one release, and which of their tables still hold what was written."""
+    """The layers of one release, which of their tables still hold what was written, and the curated one's faults."""
 
     layers: dict[str, Version]
     intact: dict[tuple[str, str], bool]
+    violations: Row | None
 
     @classmethod
     def read_back(cls, warehouse: Warehouse, run_id: str, with_target: bool) -> _StoredRelease:
@@ -58,8 +59,14 @@ class _StoredRelease:
         if with_target:
             layers[layout.TARGET] = warehouse.layer(layout.TARGET).current()
         tables = {(layer, name): table for layer, version in layers.items() for name, table in version.tables.items()}
-        verdicts = in_parallel(warehouse.spark, *(table.is_intact for table in tables.values()))
-        return cls(layers, dict(zip(tables, verdicts)))
+        curated = tables.pop((layout.CURATED, "contracts"), None)
+        violations, *verdicts = in_parallel(
+            warehouse.spark, lambda: curated and _violations(curated), *(table.is_intact for table in tables.values())
+        )
+        intact = dict(zip(tables, verdicts))
+        if curated:
+            intact[layout.CURATED, "contracts"] = violations is not None
+        return cls(layers, intact, violations)
 
     def has(self, layer: str, table: str = "contracts") -> bool:
         return self.intact.get((layer, table), False)
@@ -120,10 +127,9 @@ class _StoredRelease:
         return {"population_coverage": Counts(regions, covered)}
 
     def calculations(self) -> Findings:
-        if not self.has(layout.CURATED):
+        if self.violations is None:
             return {}
-        violations = violation_counts(self.layers[layout.CURATED].read("contracts")).first()
-        return {check: Counts(0, violations[check]) for check in CALCULATION_CHECKS}
+        return {check: Counts(0, self.violations[check]) for check in CALCULATION_CHECKS}
 
     def target(self, scope: Slice | None) -> Findings:
         target = self.layers.get(layout.TARGET)
@@ -139,6 +145,15 @@ class _StoredRelease:
         return findings if scope else {**findings, "target_extra_rows": Counts(0, extra)}
 
 
+def _violations(curated: StoredTable) -> Row | None:
+    """Recompute a curated table's values and its checksum in one pass; nothing if it is damaged."""
+    try:
+        with checking(curated) as watch:
+            return violation_counts(curated.read(), watch).first()
+    except ChecksumMismatch:
+        return None
+
+
 def _status(check: str, counts: Counts | None) -> str:
     if counts is None:
         return SKIP
