@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import shutil
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -83,7 +84,7 @@ def test_lost_and_garbled_files_are_noticed(spark, warehouse, damage):
     assert 0 < table.salvage().count() < 10
 
 
-def test_an_appended_table_keeps_few_folders(spark, warehouse, monkeypatch):
+def test_an_appended_table_keeps_few_folders_and_names_those_it_can_spare(spark, warehouse, monkeypatch):
     monkeypatch.setattr("worksledger.sources.layers.MAX_SEGMENTS", 4)
     layer = warehouse.layer("things")
     for number in range(8):
@@ -91,6 +92,10 @@ def test_an_appended_table_keeps_few_folders(spark, warehouse, monkeypatch):
         layer.publish(lambda draft, added=added: {"rows": draft.append("numbers", added).rows})
         table = layer.current().tables["numbers"]
         assert len(table.segments) <= 4
+    unused = layer.unused_folders()
+    assert unused
+    for folder in unused:
+        shutil.rmtree(folder)
     assert sorted(row.id for row in table.verified().collect()) == list(range(8))
 
 

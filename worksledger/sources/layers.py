@@ -39,6 +39,7 @@ Report = dict[str, Any]
 DAMAGE_CONDITIONS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 # An appended table keeps no more folders than this, so that its commit records and scans stay short.
 MAX_SEGMENTS = 64
+DATA_FOLDER = "data"
 SET_ASIDE = "set_aside"
 
 
@@ -251,6 +252,13 @@ class Layer:
             raise MissingInput(f"nothing has been published to {self.path}")
         return version
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the newest version does not need. While a job is writing, they include its draft."""
+        current = self.current()
+        used = {part.folder.partition("/")[0] for table in current.tables.values() for part in table.segments}
+        names = (name for name in self.files.names(self.path) if name.startswith(f"{DATA_FOLDER}-"))
+        return [f"{self.path}/{name}" for name in names if name not in used]
+
     def version(self, number: int) -> Version:
         if number == 0:
             return Version()
@@ -334,7 +342,7 @@ class Draft:
         self.layer = layer
         self.base = base
         self.inputs = dict(inputs or {})
-        self.folder = NewFolder(layer.spark, layer.path, "data")
+        self.folder = NewFolder(layer.spark, layer.path, DATA_FOLDER)
         self.tables: dict[str, StoredTable] = {}
 
     def write(
