@@ -7,11 +7,14 @@ repeated rows, empty tables and extra columns are treated as ``worksledger.llm``
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.llm import decontamination, mixing, quality, sharding, simhash
 from worksledger.llm.queries import SHARDS, SOURCE_WEIGHTS
+from worksledger.session import build_session
 from worksledger.sources.scratch import scratch_folder, stored
 from worksledger.sources.tables import read_as_stored
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into shards of training data.")
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("out", help="new folder for the shards")
+    arguments = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus-pipeline"), arguments.data), arguments.out)
+
+
+if __name__ == "__main__":
+    main()
