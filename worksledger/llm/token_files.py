@@ -52,7 +52,7 @@ BLOCK_FILE_OPTIONS = {
 
 
 def write_tokens(tokens: Tokens, path: str, block_ids: int = BLOCK_IDS, part_ids: int = PART_IDS) -> None:
-    """Write a new store. Null ids come first, and rows that share an id are all kept, ordered by their tokens.
+    """Write a new store. Null ids come first, and rows that share an id are all kept, in a repeatable order.
 
     The tokens are computed once and staged, counted over the whole corpus, and shuffled once into
     ranges. A document longer than ``block_ids`` makes its block as long as it needs.
@@ -61,13 +61,19 @@ def write_tokens(tokens: Tokens, path: str, block_ids: int = BLOCK_IDS, part_ids
     ship_library(spark)
     staging = scratch_folder(spark, "tokens")
     try:
-        rows = tokens.rows.select(F.col("doc_id").cast("long"), "ids")
+        # With the hash and the number, even an id that most rows share is split over parts.
+        order = {
+            "doc_id": F.col("doc_id").cast("long"),
+            "hash": F.xxhash64("ids"),
+            "number": F.monotonically_increasing_id(),
+        }
+        rows = tokens.rows.withColumns(order)
         rows.write.parquet(staging.path, compression="zstd")
         staged = spark.read.schema(rows.schema).parquet(staging.path)
         counts = _count_ids(staged, tokens.id_type, tokens.vocabulary_size)
         frequencies, total = rans.normalise(counts), int(counts.sum())
         parts = max(total // part_ids + 1, min(spark.sparkContext.defaultParallelism, total // block_ids))
-        in_order = staged.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+        in_order = staged.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         encode = partial(_encode_part, frequencies, tokens.id_type, block_ids)
         blocks = in_order.mapInArrow(encode, from_arrow_schema(BLOCKS))
         blocks.write.options(**BLOCK_FILE_OPTIONS).parquet(_blocks(path))
