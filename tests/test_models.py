@@ -1,6 +1,5 @@
 """Estimates against exact figures, and models against held-out contracts."""
 
-import json
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal

@@ -78,7 +78,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 # A command takes only the options that it acts on.
 WRITING = ("--warehouse", "--job-run-id")
-CURATING = ("--as-of", "--region-alias", "--population-match", "--population-source")
+MATCHING = ("--as-of", "--region-alias", "--population-match")
+CURATING = (*MATCHING, "--population-source")
 MODELLING = ("--test-share", "--folds", "--kept-categories", "--rounds")
 COMMANDS: dict[str, tuple[Callable[[Invocation], Any], tuple[str, ...]]] = {}
 
@@ -276,7 +277,7 @@ def _stream(call: Invocation) -> Version:
     return STREAMS[call.arguments.stream].run(call.warehouse, call.arguments.data, call.arguments.every)
 
 
-@command("query", "query", "--data", "--out", *CURATING, "--area-dimension", *MODELLING)
+@command("query", "query", "--data", "--out", *MATCHING, "--area-dimension", *MODELLING)
 def _query(call: Invocation) -> Report:
     """Run one of the ready-made queries."""
     chosen = {} if call.settings == DEFAULTS else {"settings": call.settings}

@@ -5,7 +5,6 @@ This is exploratory: it establishes no causes and forecasts nothing. See ``forec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial, reduce

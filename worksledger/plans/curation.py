@@ -42,7 +42,7 @@ class Curated:
     @cached_property
     def lineage(self) -> Report:
         """What an analysis or an export says about its sources. All rows of a population agree in that."""
-        first = self.population and self.population.first()
+        first = None if self.population is None else self.population.first()
         census = first.asDict() if first else {}
         return {
             "curated_run_id": self.run_id,
