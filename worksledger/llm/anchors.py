@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from worksledger.llm.components import LINK_SCHEMA, contract
 from worksledger.llm.documents import kept_as
-from worksledger.llm.workers import ship_library
+from worksledger.llm.workers import prepare_workers
 from worksledger.operators.joins import join_lookup
 
 BITS = 64
@@ -116,7 +116,7 @@ def near_links(
     themselves never leave a task.
     """
     spark, count = fingerprints.sparkSession, fingerprints.count()
-    ship_library(spark)
+    prepare_workers(spark)
     spread = fingerprints.repartition(max(spark.sparkContext.defaultParallelism, count // FINGERPRINTS_PER_TASK))
     visits = reduce(DataFrame.union, (band.visits(spread) for band in bands or plan_bands(max_distance, count)))
     links = _tiles(visits, tile_side).mapInArrow(partial(_link_tiles, max_distance), LINK_SCHEMA)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from worksledger.llm.workers import ship_library
+from worksledger.llm.workers import prepare_workers
 from worksledger.operators.joins import join_by_size
 from worksledger.sources.scratch import scratch_folder, stored
 
@@ -25,7 +25,7 @@ LINKS_AT_ONCE = 500_000
 
 def star_forest(links: DataFrame) -> DataFrame:
     """From links of a ``high`` to a ``low`` node, one link from each node to the least of its component."""
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     previous_state = previous_folder = None
     while True:
         folder, measured = scratch_folder(links.sparkSession, "stars"), Observation()

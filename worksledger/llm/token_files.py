@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from worksledger.errors import ChecksumMismatch, MissingInput
 from worksledger.llm import rans
 from worksledger.llm.tokenizing import Tokens
-from worksledger.llm.workers import ship_library
+from worksledger.llm.workers import prepare_workers
 from worksledger.sources.files import Files
 from worksledger.sources.scratch import scratch_folder
 
@@ -58,7 +58,7 @@ def write_tokens(tokens: Tokens, path: str, block_ids: int = BLOCK_IDS, part_ids
     ranges. A document longer than ``block_ids`` makes its block as long as it needs.
     """
     spark = tokens.rows.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     staging = scratch_folder(spark, "tokens")
     try:
         # With the hash and the number, even an id that most rows share is split over parts.
@@ -89,7 +89,7 @@ def read_tokens(spark: SparkSession, path: str, between: tuple[int, int] | None
     ``between`` gives the least and greatest ``doc_id`` wanted; other blocks are then not read, and
     decoding starts at the nearest checkpoint. A lost part or a damaged block is an error.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = Files(spark, path)
     if not files.exists(_manifest(path)):
         raise MissingInput(f"there is no finished token store at {path}")

@@ -21,12 +21,23 @@ from worksledger.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 4 << 20
 MEMO_BYTES = 32 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKAGE = Path(__file__).resolve().parents[1]
 
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Unless it has chosen a batch size, they get one block at a time.
+
+    Spark's default of 64 MB is held several times over, on both sides and outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it came as an archive that they have too."""
     application = spark.sparkContext.applicationId
     if application in _supplied_applications or not PACKAGE.is_dir():
@@ -46,10 +57,12 @@ def map_blocks(
     texts: Column, transform: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result: pa.DataType
 ) -> Column:
     """A column computed by a generator that turns each block of a task's texts into as many values."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return transform(block for batch in batches for block in _blocks(batch))
+        yield from transform(block for batch in batches for block in _blocks(batch))
+        # The worker lives on, and would keep what this task no longer needs.
+        pa.default_memory_pool().release_unused()
 
     # The values are deterministic. The mark only keeps Spark from repeating the call in a filter.
     return F.arrow_udf(over_blocks, from_arrow_type(result)).asNondeterministic()(texts)
@@ -67,7 +80,8 @@ def map_texts(texts: Column, function: Callable[[Any], Any], result: pa.DataType
 
 def _blocks(batch: pa.Array) -> Iterator[pa.Array]:
     """Slices of whole texts that exceed ``BLOCK_BYTES`` by at most one text."""
-    numbers = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+    lengths = pc.binary_length(batch).to_numpy()
+    numbers = (np.cumsum(lengths, dtype=np.int64) - lengths) // BLOCK_BYTES
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1), len(batch)]):
         yield batch[start:stop]
 
