@@ -20,6 +20,11 @@ def tokenizer(tokenizer_dir):
     return Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}")
 
 
+@pytest.fixture(scope="module")
+def encode_word(tokenizer):
+    return tokenizing._encoder(tokenizer, by_word=True)
+
+
 def packed_ids(tokenizer, text):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
 
@@ -60,13 +65,19 @@ FRAGMENTS = [*" \n\t\r,.'sAé漢1!\x1c\x85\xa0", "  ", "the", "'ll", "\N{EM SPAC
 
 @settings(max_examples=1000, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=3))
-def test_cutting_after_words_changes_no_id(tokenizer, texts):
+def test_cutting_after_words_changes_no_id(tokenizer, encode_word, texts):
     pieces, firsts = tokenizing._cut_after_words(pa.array(["skipped", *texts])[1:])
     for text, first, stop in zip(texts, firsts[:-1], firsts[1:], strict=True):
-        in_pieces = [token for piece in pieces[first:stop].to_pylist() for token in tokenizer.encode(piece).ids]
+        in_pieces = [token for piece in pieces[first:stop].to_pylist() for token in encode_word(piece)]
         assert in_pieces == tokenizer.encode(text).ids
 
 
+def test_every_letter_gives_the_same_ids_on_the_short_way(tokenizer, encode_word):
+    for word in (f" the{letter}s{letter}" for letter in tokenizing.LETTERS):
+        assert len(tokenizer.pre_tokenizer.pre_tokenize_str(word)) == 1
+        assert encode_word(word) == tokenizer.encode(word).ids
+
+
 def test_a_memo_that_forgets_still_answers(monkeypatch):
     asked = []
     memo = workers.WordMemo(lambda word: asked.append(word) or len(word), pa.int64())

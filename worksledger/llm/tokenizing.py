@@ -1,14 +1,16 @@
-"""Token ids from a tokenizer of the ``tokenizers`` library, which sees each distinct word once per task."""
+"""Token ids from a tokenizer of the ``tokenizers`` library, which is not asked about the same word again and again."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,6 +18,8 @@ from worksledger.llm.documents import whole_text
 from worksledger.llm.workers import WordMemo, map_blocks
 
 MAX_TOKENIZER_BYTES = 128 << 20
+# The Latin, Greek and Cyrillic letters.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 
 @dataclass(frozen=True)
@@ -46,9 +50,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> Tokens:
     end = np.array([end_id], id_type).tobytes()
 
     def transform(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Tokenizer.from_str(shared.value)
-        id_lists = pa.list_(pa.from_numpy_dtype(id_type))
-        encode = WordMemo(lambda text: encoder.encode(text, add_special_tokens=False).ids, id_lists)
+        encode = _worker_memo(shared, by_word, id_type)
         for block in blocks:
             pieces, firsts = _cut_after_words(block) if by_word else (block, np.arange(len(block) + 1))
             encoded = encode(pieces)
@@ -62,18 +64,40 @@ def _id_type(vocabulary_size: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
 
 
+@lru_cache(maxsize=1)
+def _worker_memo(definition: Broadcast, by_word: bool, id_type: np.dtype) -> WordMemo:
+    """One memo for all the tasks of a job that a Python worker runs."""
+    return WordMemo(_encoder(Tokenizer.from_str(definition.value), by_word), pa.list_(pa.from_numpy_dtype(id_type)))
+
+
+def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[str], list[int]]:
+    """The ids of a text. A word of letters is never split further, so it goes straight to the tokenizer's model."""
+
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not by_word:
+        return encode_text
+    split, tokenize_word = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    spelling = {ord(character): split(character)[0][0] for character in f" {LETTERS}"}
+    is_word = re.compile(f" ?[{LETTERS}]+").fullmatch
+
+    def encode(text: str) -> list[int]:
+        return [token.id for token in tokenize_word(text.translate(spelling))] if is_word(text) else encode_text(text)
+
+    return encode
+
+
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, which itself splits wherever ``_cut_after_words`` does."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s,.]", token["content"])
-            for token in definition["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() or re.search(r"[\s,.]", token["content"]) for token in added)
     )
 
 

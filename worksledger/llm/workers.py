@@ -87,7 +87,7 @@ def _blocks(batch: pa.Array) -> Iterator[pa.Array]:
 
 
 class WordMemo:
-    """Applies a costly function once to each distinct word that a task meets.
+    """Applies a costly function once to each distinct word that it is shown.
 
     Words and results are held in Arrow arrays, and forgotten when they outgrow ``MEMO_BYTES``.
     """
