@@ -32,6 +32,13 @@ def test_a_cluster_takes_a_local_path_only_if_it_is_declared_a_mount():
     assert shared_folder(_session("yarn", {**conf, SHARED_MOUNT_SETTING: "true"})) == "file:///mnt/shared"
 
 
+def test_a_path_without_a_scheme_is_judged_by_the_default_file_system(spark):
+    cluster = _session("yarn", {SHARED_FOLDER_SETTING: "/mnt/shared"})
+    cluster.sparkContext._jvm, cluster.sparkContext._jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
+    with pytest.raises(LedgerError, match=SHARED_FOLDER_SETTING):
+        shared_folder(cluster)
+
+
 @pytest.mark.parametrize(("text", "size"), [("10485760b", 10 * 2**20), ("64MB", 2**26), ("1g", 2**30), ("-1", -1)])
 def test_sizes_are_read_in_any_unit(text, size):
     assert byte_setting(_session("local", {"size": text}), "size") == size
