@@ -29,6 +29,7 @@ SPOILED = {
     "garbled": prose(6).replace("e", "\N{REPLACEMENT CHARACTER}"),
     "placeholder_text": f"Lorem ipsum {prose(7)}",
     "abusive": f"{prose(8)} you stupid, worthless idiot!",
+    "abusive_by_lexicon": f"{prose(11)} Grumpfwicht!",
 }
 
 
@@ -50,7 +51,7 @@ def test_the_base_measurements_follow_their_definitions(text):
 
 def test_each_rule_catches_its_fault_and_none_a_clean_text(spark, tmp_path):
     docs = documents(spark, [*SPOILED.values(), prose(9, 50), f"{prose(10)} took out the trash"])
-    ledger = quality.write_ledger(docs, str(tmp_path / "ledger"))
+    ledger = quality.write_ledger(docs, str(tmp_path / "ledger"), lexicon={b"grumpfwicht": 13})
     failed = by_key(quality.apply_policy(ledger), "doc_id", "failed_rules")
     assert list(SPOILED) == [rule.name for rule in quality.RULES]
     assert all(name in failed[number].split(",") for number, name in enumerate(SPOILED))

@@ -6,6 +6,7 @@ policy, or asking what a rule is worth, never reads a text again.
 
 Words are the runs between ASCII white space. A null or empty text measures zero throughout and fails
 ``too_few_words`` alone. The shape rules follow Rae et al., "Scaling Language Models" (2021).
+``abuse_bits`` adds up the evidence of a text's distinct words in a learned lexicon; without one it is zero.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import operator
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,24 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.llm.documents import packed, whole_text
+from worksledger.llm.insults import ENGLISH_INSULTS, WHITE_SPACE, Lexicon, plain_words
 from worksledger.llm.workers import map_texts
 
 SYMBOLS = b"#*$%&|<>"
-WHITE_SPACE = b" \t\n\v\f\r"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
 CONTROLS = bytes(code for code in range(32) if code not in WHITE_SPACE)
-NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and code not in WHITE_SPACE)
 # In UTF-8 these bytes continue a character, so the others count the code points.
 CONTINUATIONS = bytes(range(0x80, 0xC0))
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}".encode()
 BULLETS = (b"- ", b"* ", "\N{BULLET}".encode())
 ELLIPSES = (b"...", "\N{HORIZONTAL ELLIPSIS}".encode())
-# Common English terms of abuse. Many have harmless uses, so only their density counts.
-INSULTS = frozenset(
-    b"""asshole bastard bitch clown cretin disgusting dumb dumbass fool fuck fucking idiot idiots imbecile jerk
-    loser losers moron morons pathetic scum scumbag shit stupid trash worthless""".split()
-)
 
 
 class Measurements(NamedTuple):
@@ -62,6 +57,7 @@ class Measurements(NamedTuple):
     n_garbled: int
     n_placeholders: int
     n_insults: int
+    abuse_bits: int
 
 
 @dataclass(frozen=True)
@@ -92,6 +88,8 @@ RULES = (
     Rule(11, "garbled", "100 * n_garbled > word_chars"),
     Rule(12, "placeholder_text", "n_placeholders > 0"),
     Rule(13, "abusive", "n_insults >= 3 AND 200 * n_insults > n_words"),
+    # Thirteen bits turn odds of one to eight into a thousand to one. A long text gathers some by chance.
+    Rule(14, "abusive_by_lexicon", "abuse_bits >= 13 AND 40 * abuse_bits > n_words"),
 )
 
 
@@ -116,15 +114,15 @@ class Policy:
 
 BASE_POLICY = Policy(1, RULES[:2])
 SHAPE_POLICY = Policy(2, RULES[:11])
-CURRENT_POLICY = Policy(3, RULES[:14])
+CONTENT_POLICY = Policy(3, RULES[:14])
+CURRENT_POLICY = Policy(4, RULES[:15])
 
 
-def measure(text: bytes) -> Measurements:
+def measure(text: bytes, lexicon: Lexicon | None = None) -> Measurements:
     """Measure a UTF-8 text. Lines count if they have a word, and repeat if an earlier one is equal."""
     words = text.split()
     lines = Counter(line for line in text.split(b"\n") if line.strip())
-    lowered = text.lower()
-    alphabetic_words = lowered.translate(None, NON_LETTERS).split()
+    alphabetic_words = plain_words(text)
 
     def count_of(characters: bytes) -> int:
         return len(text) - len(text.translate(None, characters))
@@ -144,8 +142,9 @@ def measure(text: bytes) -> Measurements:
         n_capitals=count_of(CAPITALS),
         n_digits=count_of(DIGITS),
         n_garbled=count_of(CONTROLS) + text.count(REPLACEMENT_CHARACTER),
-        n_placeholders=lowered.count(b"lorem ipsum"),
-        n_insults=sum(map(INSULTS.__contains__, alphabetic_words)),
+        n_placeholders=text.lower().count(b"lorem ipsum"),
+        n_insults=sum(map(ENGLISH_INSULTS.__contains__, alphabetic_words)),
+        abuse_bits=sum(lexicon[term] for term in lexicon.keys() & alphabetic_words) if lexicon else 0,
     )
 
 
@@ -158,9 +157,12 @@ def _words_in_repeated_triples(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.convolve(is_repeated, [1, 1, 1])))
 
 
-def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+def write_ledger(
+    docs: DataFrame, path: str, rules: Sequence[Rule] = RULES, lexicon: Lexicon | None = None
+) -> DataFrame:
     """Store and return a row per input row: ``doc_id``, the ``Measurements`` and ``failure_bits``."""
-    entries = _entries(docs.select("doc_id", "text"), rules).select("row.doc_id", *Measurements._fields, "failure_bits")
+    measured = _entries(docs.select("doc_id", "text"), rules, lexicon)
+    entries = measured.select("row.doc_id", *Measurements._fields, "failure_bits")
     entries.write.parquet(path)
     return docs.sparkSession.read.schema(entries.schema).parquet(path)
 
@@ -196,16 +198,17 @@ def ablate(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     )
 
 
-def drop_rejected(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def drop_rejected(docs: DataFrame, policy: Policy = CURRENT_POLICY, lexicon: Lexicon | None = None) -> DataFrame:
     """The input rows that a policy keeps. Each row's ledger entry stays beside it, so nothing is shuffled."""
-    return _entries(docs, policy.rules).where(policy.keeps()).select("row.*")
+    return _entries(docs, policy.rules, lexicon).where(policy.keeps()).select("row.*")
 
 
-def _entries(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _entries(docs: DataFrame, rules: Sequence[Rule], lexicon: Lexicon | None) -> DataFrame:
     if len({rule.bit for rule in rules if 0 <= rule.bit < 63}) != len(rules):
         raise ValueError("each rule needs a bit of its own, from 0 to 62")
     result = pa.struct([(name, pa.int64()) for name in Measurements._fields])
-    measured = packed(docs, map_texts(whole_text().cast("binary"), measure, result).alias("measured"))
+    measurements = map_texts(whole_text().cast("binary"), partial(measure, lexicon=lexicon), result)
+    measured = packed(docs, measurements.alias("measured"))
     bits = (F.when(F.expr(rule.fails_if), rule.mask).otherwise(0) for rule in rules)
     failure_bits = reduce(Column.bitwiseOR, bits, F.lit(0).cast("long"))
     return measured.select("row", "measured.*").withColumn("failure_bits", failure_bits)

@@ -21,6 +21,7 @@ from worksledger.llm import (
     wordpiece,
 )
 from worksledger.llm.documents import whole_text
+from worksledger.llm.insults import Lexicon, learn_lexicon
 from worksledger.llm.license_templates import BASE_NAMES, TEMPLATES
 from worksledger.llm.tokenizing import tokenize
 from worksledger.sources.scratch import scratch_folder
@@ -91,7 +92,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, and whether the base policy and the current one keep it."""
     docs = read_as_stored(spark, data_dir, "documents", spread=True)
-    ledger = quality.write_ledger(docs, scratch_folder(spark, "quality-ledger").path)
+    folder = scratch_folder(spark, "quality-ledger")
+    ledger = quality.write_ledger(docs, folder.path, lexicon=abuse_lexicon(spark, data_dir))
     return quality.apply_policy(ledger).select(
         "doc_id",
         "n_words",
@@ -143,6 +145,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.count_copies(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def abuse_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The terms of abuse that the folder's labelled documents teach; none if it has no ``labels``."""
+    try:
+        labels, docs = (read_as_stored(spark, data_dir, name) for name in ("labels", "documents"))
+    except MissingInput:
+        return {}
+    return learn_lexicon(docs, labels)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     folder = folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE)
     if not folder:
