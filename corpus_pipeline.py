@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worksledger.llm import decontamination, mixing, quality, sharding, simhash
-from worksledger.llm.queries import SHARDS, SOURCE_WEIGHTS
+from worksledger.llm.queries import SHARDS, SOURCE_WEIGHTS, abuse_lexicon
 from worksledger.session import build_session
 from worksledger.sources.scratch import scratch_folder, stored
 from worksledger.sources.tables import read_as_stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the current quality policy. Null and empty texts do not."""
-    return quality.drop_rejected(docs)
+    """The documents that pass the current quality policy. Null, empty and abusive texts do not."""
+    return quality.drop_rejected(docs, lexicon=abuse_lexicon(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
