@@ -54,6 +54,8 @@ def test_leaks_are_caught_and_look_alikes_are_not(spark, benchmark, request, joi
         (within("why is the sky so grey, and too short"), ([], False)),
         (within("5 6 7 8 " * 5), ([], False)),
         (within("1 2 3 4 " * 5), ([6], False)),
+        (within("1 2 3 4 " * 2), ([], False)),
+        (within("1 2 3 4 " * 2) + " " + " ".join(words[:8]), ([], False)),
         (" ".join(words[:7]), ([], False)),
         (" ".join(words[7:14]), ([], False)),
         *((text, ([], False)) for text in ODD_TEXTS),
@@ -74,6 +76,21 @@ def test_a_full_filter_loses_nothing(spark, benchmark, monkeypatch):
     assert by_key(leaks, "doc_id", "item_id") == {1: 2}
 
 
+def test_a_stock_phrase_of_many_items_and_documents_casts_no_votes(spark, monkeypatch):
+    phrase, voters = "which of the following is the best way to describe", set()
+    items = spark.createDataFrame([(n, f"{phrase} {prose(n, 20)}") for n in range(200)], "item_id bigint, text string")
+    docs = documents(spark, [f"{phrase} {prose(7, 20)}", *(f"{phrase} {number}" for number in range(200))])
+    merge_diagonals = decontamination.merge_diagonals
+
+    def note_voters(votes, *arguments):
+        voters.update(row.doc_id for row in votes.select("doc_id").distinct().collect())
+        return merge_diagonals(votes, *arguments)
+
+    monkeypatch.setattr(decontamination, "merge_diagonals", note_voters)
+    assert by_key(decontamination.find_leaks(docs, items), "doc_id", "item_id") == {0: 7}
+    assert voters == {0}
+
+
 def test_only_the_leaking_rows_go(spark, benchmark):
     rows = [(1, prose(5)), (1, prose(5)), (None, prose(6)), (2, None), (1, ORIGINAL), (None, ORIGINAL)]
     docs = with_clashing_columns(documents(spark, rows))

@@ -5,7 +5,9 @@ passage. A passage that is long enough is a leak if it is a copy, or if its slot
 consistently: wherever the item repeats a value, the document repeats one too.
 
 A Bloom filter of the benchmark, which never misses, keeps all but a trickle of the corpus's windows
-out of the join. No text is shuffled, and the benchmark may be of any size.
+out of the join. A document whose remaining windows span too few tokens for a leak casts no votes, so a
+stock phrase of many items is not multiplied by the documents that have nothing else in common with them.
+No text is shuffled, and the benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -51,9 +53,16 @@ def find_leaks(
     known = kept_as(_item_windows(benchmark), "benchmark-windows")
     count, sizes = known.agg(F.count("*"), F.collect_set(F.size("expected"))).first()
     suspect = windows(whole_text(), sorted(sizes), _bloom_filter(known, count))
-    seen = docs.select(*key_columns(), suspect.alias("windows")).select(*KEY, F.inline("windows"))
+    seen = (
+        docs.select(*key_columns(), suspect.alias("windows"))
+        .withColumn("suspect_tokens", _tokens_covered(F.col("windows")))
+        .select(*KEY, "suspect_tokens", F.inline("windows"))
+    )
+    length = F.col("item_tokens")
+    needed = F.least(F.lit(min_tokens), length, F.greatest(length * min_share, F.lit(WINDOW_TOKENS)))
+    matches = seen.join(known, "hash").where(F.col("suspect_tokens") >= needed)
     pair = [*KEY, "item_id", "item_hash", "item_tokens"]
-    votes = seen.join(known, "hash").select(*pair, F.explode(_token_votes()).alias("vote"))
+    votes = matches.select(*pair, F.explode(_token_votes()).alias("vote"))
 
     def distinct(keep: Callable[[Column], Column], *fields: str) -> Column:
         chosen = F.filter("votes", keep)
@@ -70,8 +79,8 @@ def find_leaks(
             "consistency": F.coalesce(consistency, F.lit(1.0)),
         }
     )
-    length = F.col("item_tokens")
-    needed = F.least(F.lit(min_tokens), length, F.greatest(length * min_share, F.lit(WINDOW_TOKENS)))
+    # One window of a document can match all over an item that repeats itself, so both sides must be long enough.
+    passages = passages.where(F.size(F.array_distinct("votes.position")) >= needed)
     is_variant = (F.col("matched") >= needed) & (F.col("consistency") >= min_consistency)
     return passages.where((F.col("copied") >= needed) | is_variant).select(
         *KEY,
@@ -120,6 +129,15 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _tokens_covered(found: Column) -> Column:
+    """How many of a text's tokens lie in at least one of an array of its windows."""
+
+    def positions(window: Column) -> Column:
+        return F.sequence(window["position"], window["position"] + F.size(window["tokens"]) - 1)
+
+    return F.size(F.array_distinct(F.flatten(F.transform(found, positions))))
+
+
 def _token_votes() -> Column:
     """What a joined pair of windows says about each of its tokens."""
 
