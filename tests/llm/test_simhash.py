@@ -103,3 +103,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, as_if_large):
     assert kept.columns == docs.columns
     expected = [(10, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (5, None)]
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
+
+
+def test_a_repeated_row_does_not_move_the_other_documents(spark):
+    rows = [(number, prose(number)) for number in range(50)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows + rows[-1:] * 100))
+    assert [row.doc_id for row in kept.collect()] == list(range(50))

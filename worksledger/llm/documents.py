@@ -40,10 +40,19 @@ def packed(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``KEY`` is not among the unwanted ones."""
+    return _filtered(docs, unwanted, "left_anti").select("row.*")
+
+
+def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document for each ``KEY`` among the wanted ones. Tasks drop their own repeats before the shuffle."""
+    return _filtered(docs, wanted, "left_semi").dropDuplicates(list(KEY)).select("row.*")
+
+
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     # Stored, their size is known: a list that fits a broadcast spares the texts a shuffle.
-    keys = kept_as(unwanted.select(*KEY), "unwanted")
+    keys = kept_as(listed.select(*KEY), "keys")
     rows = packed(docs, *key_columns())
-    return rows.join(keys, same_key(rows, keys), "left_anti").select("row.*")
+    return rows.join(keys, same_key(rows, keys), how)
 
 
 def kept_as(frame: DataFrame, label: str) -> DataFrame:

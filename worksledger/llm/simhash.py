@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from worksledger.llm.anchors import near_links
 from worksledger.llm.components import star_forest
-from worksledger.llm.documents import KEY, kept_as, key_columns, packed, whole_text, without
+from worksledger.llm.documents import KEY, kept_as, key_columns, once_each, whole_text, without
 from worksledger.llm.workers import map_texts
 from worksledger.operators.joins import join_lookup
 
@@ -76,7 +76,6 @@ def drop_near_duplicates(
     """One input row for each of the ``near_duplicate_groups``, even where that row is repeated."""
     groups = near_duplicate_groups(docs, shingle_words, max_differing_bits)
     copies = kept_as(groups.where(F.col("group_size") > 1).groupBy(*KEY, "is_kept").count(), "copies")
-    survivors = without(docs, copies.where(~F.col("is_kept")))
-    if copies.where(F.col("is_kept") & (F.col("count") > 1)).isEmpty():
-        return survivors
-    return packed(survivors, *key_columns()).dropDuplicates(list(KEY)).select("row.*")
+    is_kept, is_repeated = F.col("is_kept"), F.col("count") > 1
+    unique, repeated = without(docs, copies.where(~is_kept | is_repeated)), copies.where(is_kept & is_repeated)
+    return unique if repeated.isEmpty() else unique.union(once_each(docs, repeated))
