@@ -69,7 +69,11 @@ def derived_metrics(amount_type: DataType) -> dict[str, Column]:
 
 def with_metrics(staged: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
     """Accepted contracts under their curated names, with everything that needs no other table."""
-    renamed = accepted(staged).withColumnsRenamed(RENAMED).withColumn("delay_as_of_date", date_literal(as_of))
+    return _with_metrics(accepted(staged), as_of)
+
+
+def _with_metrics(staged: DataFrame, as_of: date) -> DataFrame:
+    renamed = staged.withColumnsRenamed(RENAMED).withColumn("delay_as_of_date", date_literal(as_of))
     return renamed.withColumns(derived_metrics(staged.schema["abc_php"].dataType))
 
 
@@ -86,6 +90,16 @@ def business_hash(contracts: DataFrame) -> Column:
 
 def curate(staged: DataFrame, matches: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
     """The curated table: business columns, merged warnings, lineage and the record hash."""
+    return _curate(accepted(staged), matches, as_of)
+
+
+def curate_or_reject(staged: DataFrame, matches: DataFrame, as_of: date, rejected_as: str) -> DataFrame:
+    """Every staged row with the columns of ``curate``, and an unacceptable one's ``rejected`` row as a struct."""
+    as_rejected = F.struct(F.lit(OUT_OF_RANGE).alias("error_codes"), *staged.columns)
+    return _curate(staged.withColumn(rejected_as, F.when(_is_out_of_range(), as_rejected)), matches, as_of, rejected_as)
+
+
+def _curate(staged: DataFrame, matches: DataFrame, as_of: date, *passed_on: str) -> DataFrame:
     match_status = F.col("match_status")
     region_warnings = codes_in_order(
         [
@@ -93,7 +107,7 @@ def curate(staged: DataFrame, matches: DataFrame, as_of: date = DEFAULTS.as_of)
             Rule("W_REGION_AMBIGUOUS_IN_PSGC", match_status == "ambiguous"),
         ]
     )
-    located = with_region(with_metrics(staged, as_of), "region", matches).withColumn(
+    located = with_region(_with_metrics(staged, as_of), "region", matches).withColumn(
         "region_matched", F.col("region_code").isNotNull()
     )
     return located.select(
@@ -101,6 +115,7 @@ def curate(staged: DataFrame, matches: DataFrame, as_of: date = DEFAULTS.as_of)
         merge_codes(F.col("warning_codes"), region_warnings).alias("warning_codes"),
         *(name for name in LINEAGE_COLUMNS if name in staged.columns),
         business_hash(located).alias("record_hash"),
+        *passed_on,
     )
 
 

@@ -98,15 +98,14 @@ def write_contracts(draft: Draft, table: Table, regions: DataFrame, job: JobRun,
     with checking(table) as watch:
         staged = table.read()
         matches = draft.write("region_matches", curation.region_matches(staged, regions, settings))
-        watched = watch(staged)
-        curated = layout.stamped(curation.curate(watched, matches.read(), settings.as_of), job, "processed_at_utc")
-        counted = curated.sortWithinPartitions("contract_id").observe(
+        judged = curation.curate_or_reject(watch(staged), matches.read(), settings.as_of, SET_ASIDE)
+        counted = layout.stamped(judged, job, "processed_at_utc").observe(
             counts,
-            F.count_if("region_matched").alias("contracts_matched"),
-            F.count_if("is_delayed").alias("delayed_contracts"),
+            F.count_if(F.isnull(SET_ASIDE) & F.col("region_matched")).alias("contracts_matched"),
+            F.count_if(F.isnull(SET_ASIDE) & F.col("is_delayed")).alias("delayed_contracts"),
         )
-        rejected = layout.quarantined(curation.rejected(staged), job)
-        contracts, quarantine = draft.write_all({"contracts": counted, "quarantine": rejected}).values()
+        contracts, rejected = draft.sieve("contracts", counted, order=["contract_id"])
+    quarantine = draft.write("quarantine", layout.quarantined(rejected, job))
     require_accounting("curation", table.rows, curated=contracts.rows, quarantined=quarantine.rows)
     return {
         "rows_in": table.rows,
