@@ -93,6 +93,21 @@ def test_contractor_field(apply):
     ]
 
 
+def test_a_tally_finds_the_first_place_and_count_of_each_key(apply):
+    lists = [[], [None], ["b", None, "a", "b", "", "b"], [str(Random(seed).randrange(50)) for seed in range(500)]]
+    expected = [[(key, (keys.index(key), keys.count(key))) for key in sorted(set(keys) - {None})] for keys in lists]
+    assert apply(nested.tally, [*lists, None], "array<string>") == [*expected, None]
+
+
+def test_a_very_long_contractor_field_keeps_the_first_listing_of_each_firm(apply):
+    numbers = Random(1).choices(range(30_000), k=60_000)
+
+    def member_numbers(value):
+        return nested.let(contractors.listed_firms(value), contractors.distinct_firms)["contractor_source_id"]
+
+    assert apply(member_numbers, [" / ".join(f"FIRM ({n})" for n in numbers)]) == [list(dict.fromkeys(numbers))]
+
+
 def test_region_keys(check):
     expected = {
         "Region\xa0 IV-A ( Kalderun)": ["KALDERUN", "REGION IV-A"],

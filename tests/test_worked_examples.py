@@ -241,6 +241,18 @@ def test_a_component_takes_its_first_finite_point(run):
     )
 
 
+def test_thousands_of_components_find_their_own_points(run):
+    parts = range(20_000)
+    contract = published(
+        "a",
+        components=[{"component_id": str(n), "work_type": "road"} for n in parts],
+        coordinates=[{"component_id": str(n // 2), "latitude": float(n), "longitude": 1.0} for n in reversed(parts)],
+    )
+    located = [(2, 2.0 * n + 1, 1.0) if 2 * n in parts else (0, None, None) for n in parts]
+    expected = [(RUN, "a", n + 1, str(n), "road", *located[n]) for n in parts]
+    assert_same_rows(run("component_locations", raw_contracts=[contract]), expected)
+
+
 def test_a_month_is_reconciled_against_the_whole_target(run):
     batch = [
         offered("moved", start_date=date(2023, 5, 1)),

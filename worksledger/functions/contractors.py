@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from worksledger.functions.nested import let, record
+from worksledger.functions.nested import let, record, tally
 from worksledger.functions.text import clean_text, name_key, strip
 
 # The publisher's notation for several firms, a registration number and a former name.
@@ -40,9 +40,8 @@ def distinct_firms(firms: Column) -> Column:
         return F.concat_ws(":", F.coalesce(firm["contractor_source_id"], F.lit(-1)), firm["display_name"])
 
     def first_listings(identities: Column) -> Column:
-        distinct = F.array_distinct(identities)
-        firsts = F.transform(distinct, lambda known: firms[F.array_position(identities, known).cast("int") - 1])
-        return F.when(F.array_size(distinct) < F.array_size(firms), firsts).otherwise(firms)
+        firsts = F.transform(F.sort_array(tally(identities)["value"]["first"]), lambda first: firms[first])
+        return F.when(F.array_size(F.array_distinct(identities)) < F.array_size(firms), firsts).otherwise(firms)
 
     return F.when(F.array_size(firms) > 1, let(F.transform(firms, identity), first_listings)).otherwise(firms)
 

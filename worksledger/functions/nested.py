@@ -42,6 +42,29 @@ def sorted_index(keys: Column, values: Column) -> Column:
     return F.sort_array(F.transform(pairs, lambda pair, at: record(key=pair["key"], at=at, value=pair["value"])))
 
 
+def tally(keys: Column) -> Column:
+    """The distinct keys of an array, arranged for ``look_up``: where each ``first`` occurs, and its ``count``.
+
+    Null keys are left out. The array is sorted once, where a search for each key would read it again.
+    """
+    numbered = F.transform(keys, lambda key, at: record(key=key, at=at))
+
+    def runs(entries: Column) -> Column:
+        def start_of_run(entry: Column, at: Column) -> Column:
+            return F.when(~entry["key"].eqNullSafe(F.get(entries, at - 1)["key"]), at)
+
+        def run(start: Column, next_start: Column) -> Column:
+            count = F.coalesce(next_start, F.array_size(entries)) - start
+            return record(key=entries[start]["key"], value=record(first=entries[start]["at"], count=count))
+
+        return let(
+            F.filter(F.transform(entries, start_of_run), F.isnotnull),
+            lambda starts: F.transform(starts, lambda start, number: run(start, F.get(starts, number + 1))),
+        )
+
+    return let(F.sort_array(numbered), runs)
+
+
 def look_up(index: Column, key: Column) -> Column:
     """The value of a key in a ``sorted_index``, by bisection; the last one if the key repeats."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worksledger.functions import contractors
-from worksledger.functions.nested import first_item, let, record
+from worksledger.functions.nested import let, look_up, record, tally
 from worksledger.functions.numeric import is_finite
 from worksledger.functions.reuse import built_once
 from worksledger.functions.text import clean_text
@@ -79,19 +79,25 @@ def component_rows(releases: DataFrame) -> DataFrame:
     """One row per component, with the number of its usable points and the first of them."""
     usable_points = F.filter("coordinates", lambda point: is_finite(point["latitude"]) & is_finite(point["longitude"]))
 
-    def locate(component: Column, points: Column) -> Column:
+    def locate(component: Column, points: Column, index: Column) -> Column:
         return let(
-            F.filter(points, lambda point: point["component_id"] == component["component_id"]),
+            look_up(index, component["component_id"]),
             lambda own: record(
                 component_id=component["component_id"],
                 work_type=component["work_type"],
-                points=F.coalesce(F.array_size(own), F.lit(0)).cast("bigint"),
-                latitude=first_item(own)["latitude"],
-                longitude=first_item(own)["longitude"],
+                points=F.coalesce(own["count"], F.lit(0)).cast("bigint"),
+                latitude=F.get(points, own["first"])["latitude"],
+                longitude=F.get(points, own["first"])["longitude"],
             ),
         )
 
-    located = let(usable_points, lambda points: F.transform("components", lambda component: locate(component, points)))
+    def locate_all(points: Column) -> Column:
+        return let(
+            tally(points["component_id"]),
+            lambda index: F.transform("components", lambda component: locate(component, points, index)),
+        )
+
+    located = let(usable_points, locate_all)
     return releases.select("run_id", "contract_id", F.posexplode(located).alias("index", "component")).select(
         "run_id", "contract_id", (F.col("index") + 1).alias("component_position"), "component.*"
     )
