@@ -51,6 +51,23 @@ def test_the_labels_of_a_folder_decide_about_unseen_texts(spark, tmp_path):
     assert [row.doc_id for row in quality.drop_rejected(unseen, lexicon=lexicon).collect()] == [0]
 
 
+def test_abuse_is_judged_by_its_density_however_long_the_text(spark):
+    def with_insults(length, every, insults=("Grumpfwicht", "blörkling")):
+        words = prose(7, length).split()
+        for number, place in enumerate(range(0, length, every)):
+            words[place] = insults[number % len(insults)]
+        return " ".join(words)
+
+    texts = [
+        with_insults(20_000, 2000),
+        with_insults(400, 66),
+        with_insults(20_000, 66),
+        with_insults(20_000, 66, ["blörkling"]),
+    ]
+    docs = documents(spark, [(number, text, "de", "web") for number, text in enumerate(texts)])
+    assert [row.doc_id for row in quality.drop_rejected(docs, lexicon=dict.fromkeys(LEARNED, 8)).collect()] == [0]
+
+
 def test_held_out_toxic_documents_are_caught_in_other_languages_too(spark, large_sample_dir, tmp_path):
     docs, labels = (spark.read.parquet(f"{large_sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     lexicon = learn_lexicon(docs, labels.where("doc_id % 5 != 0"))

@@ -30,6 +30,7 @@ SPOILED = {
     "placeholder_text": f"Lorem ipsum {prose(7)}",
     "abusive": f"{prose(8)} you stupid, worthless idiot!",
     "abusive_by_lexicon": f"{prose(11)} Grumpfwicht!",
+    "abusive_repeatedly": " Grumpfwicht! ".join(prose(seed, 200) for seed in range(12, 16)),
 }
 
 

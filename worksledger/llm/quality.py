@@ -6,7 +6,8 @@ policy, or asking what a rule is worth, never reads a text again.
 
 Words are the runs between ASCII white space. A null or empty text measures zero throughout and fails
 ``too_few_words`` alone. The shape rules follow Rae et al., "Scaling Language Models" (2021).
-``abuse_bits`` adds up the evidence of a text's distinct words in a learned lexicon; without one it is zero.
+``abuse_bits`` adds up the evidence of a text's distinct words in a learned lexicon. ``n_abuse_uses`` and
+``abuse_use_bits`` count every use of such a word, so they grow with the text. Without a lexicon all are zero.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ class Measurements(NamedTuple):
     n_placeholders: int
     n_insults: int
     abuse_bits: int
+    n_abuse_uses: int
+    abuse_use_bits: int
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,8 @@ RULES = (
     Rule(13, "abusive", "n_insults >= 3 AND 200 * n_insults > n_words"),
     # Thirteen bits turn odds of one to eight into a thousand to one. A long text gathers some by chance.
     Rule(14, "abusive_by_lexicon", "abuse_bits >= 13 AND 40 * abuse_bits > n_words"),
+    # A long text runs out of new terms, so repeats count too, once there are too many uses for an accident.
+    Rule(15, "abusive_repeatedly", "n_abuse_uses >= 3 AND abuse_use_bits >= 13 AND 40 * abuse_use_bits > n_words"),
 )
 
 
@@ -115,7 +120,8 @@ class Policy:
 BASE_POLICY = Policy(1, RULES[:2])
 SHAPE_POLICY = Policy(2, RULES[:11])
 CONTENT_POLICY = Policy(3, RULES[:14])
-CURRENT_POLICY = Policy(4, RULES[:15])
+LEXICON_POLICY = Policy(4, RULES[:15])
+CURRENT_POLICY = Policy(5, RULES[:16])
 
 
 def measure(text: bytes, lexicon: Lexicon | None = None) -> Measurements:
@@ -123,6 +129,7 @@ def measure(text: bytes, lexicon: Lexicon | None = None) -> Measurements:
     words = text.split()
     lines = Counter(line for line in text.split(b"\n") if line.strip())
     alphabetic_words = plain_words(text)
+    abuse = list(filter(lexicon.__contains__, alphabetic_words)) if lexicon else []
 
     def count_of(characters: bytes) -> int:
         return len(text) - len(text.translate(None, characters))
@@ -144,7 +151,9 @@ def measure(text: bytes, lexicon: Lexicon | None = None) -> Measurements:
         n_garbled=count_of(CONTROLS) + text.count(REPLACEMENT_CHARACTER),
         n_placeholders=text.lower().count(b"lorem ipsum"),
         n_insults=sum(map(ENGLISH_INSULTS.__contains__, alphabetic_words)),
-        abuse_bits=sum(lexicon[term] for term in lexicon.keys() & alphabetic_words) if lexicon else 0,
+        abuse_bits=sum(lexicon[term] for term in set(abuse)),
+        n_abuse_uses=len(abuse),
+        abuse_use_bits=sum(lexicon[term] for term in abuse),
     )
 
 
