@@ -65,6 +65,37 @@ def test_leaks_are_caught_and_look_alikes_are_not(spark, benchmark, request, joi
     assert by_key(report, "doc_id", "item_ids", "reparameterised") == {n: case[1] for n, case in enumerate(cases)}
 
 
+def test_questions_dense_in_slots_are_caught_and_rows_of_figures_are_not(spark):
+    def figures(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    # The questions and the people in them are made up for the test.
+    items = [
+        "Tom ran 5 km in 30 minutes and Ann ran 8 km in 45 minutes. Who is faster?",
+        "What is 15 percent of 240 dollars?",
+        f"Find the mean of {figures(1, 20)}",
+        f"{figures(30, 20)}: which is prime?",
+        "Who lifts most of Tom 5 kg, Ann 8 kg, Bob 9 kg, Sue 3 kg, Max 4 kg?",
+        f"{figures(60, 7)} and {figures(70, 7)}",
+    ]
+    cases = [
+        ("Raj ran 7 km in 40 minutes and Eva ran 9 km in 50 minutes. Who is faster?", ([0], True, 1.0)),
+        ("What is 20 percent of 360 euros?", ([1], True, 1.0)),
+        (f"Find the mean of {figures(101, 20)}", ([2], True, 1.0)),
+        (f"{figures(201, 20)}: which is prime?", ([3], True, 1.0)),
+        ("Who lifts most of Raj 6 lb, Eva 7 lb, Cem 2 lb, Fay 1 lb, Gus 11 lb?", ([4], True, 1.0)),
+        *((item, ([number], False, 1.0)) for number, item in enumerate(items)),
+        (figures(101, 40), ([], False, 0.0)),
+        (f"a table of {figures(101, 20)}", ([], False, 0.0)),
+        (f"{figures(160, 7)} and {figures(170, 7)}", ([], False, 0.0)),
+    ]
+    docs = documents(spark, [within(text) for text, _ in cases])
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame(enumerate(items), "item_id bigint, text string"))
+    report = decontamination.contamination_report(docs, leaks)
+    found = by_key(report, "doc_id", "item_ids", "reparameterised", "coverage")
+    assert found == {number: case[1] for number, case in enumerate(cases)}
+
+
 def test_a_leak_says_where_it_is(spark, benchmark):
     (leak,) = decontamination.find_leaks(documents(spark, [(7, within(LONG_ITEM))] * 2), benchmark).collect()
     assert (leak.doc_id, leak.item_id, leak.first_token, leak.last_token, leak.coverage) == (7, 2, 30, 89, 1.0)

@@ -74,8 +74,8 @@ def tokens_of(text: str) -> list[int]:
 def windows(texts: Column, sizes: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Column:
     """For each text an array of its ``WINDOW``s of the given sizes, or of those whose hashes are ``wanted``.
 
-    Every window is hashed by its folded words. One with slots is also hashed as a template, unless
-    they make up more than half of it: such a template would fit any row of figures.
+    Every window is hashed by its folded words. One with slots is also hashed as a template. A template
+    of slots alone would fit any row of figures, so it is tied to the nearest word on either side.
     """
 
     def transform(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -95,7 +95,7 @@ def _block_windows(
     """The windows of texts whose tokens lie end to end, each from one of the bounds to the next."""
     owners, found = [np.empty(0, np.int64)], [pa.array([], WINDOW)]
     for size in sizes:
-        for starts, hashes in _hashed(tokens, size):
+        for starts, hashes in _hashed(tokens, bounds, size):
             if wanted is not None:
                 chosen = wanted(hashes)
                 starts, hashes = starts[chosen], hashes[chosen]
@@ -117,14 +117,29 @@ def _block_windows(
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(found).take(order))
 
 
-def _hashed(tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The starts and hashes of all windows by their words, and then of the usable templates."""
+def _hashed(tokens: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and hashes of all windows by their words, and then of their templates."""
     words, kinds = tokens >> KIND_BITS, tokens & KIND_MASK
     hashes = _rolling(words, size, ROLLING_FACTOR)
     yield np.arange(len(hashes)), hashes
     slots = _rolling((kinds != Kind.WORD).astype(np.int8), size, 1)
-    starts = np.flatnonzero((slots > 0) & (slots <= size // 2))
-    yield starts, _rolling(np.where(kinds == Kind.WORD, words, kinds), size, ROLLING_FACTOR)[starts]
+    templates = _rolling(np.where(kinds == Kind.WORD, words, kinds), size, ROLLING_FACTOR)
+    starts = np.flatnonzero((slots > 0) & (slots < size))
+    yield starts, templates[starts]
+    for starts, nearest in _nearest_words(kinds, bounds, np.flatnonzero(slots == size)):
+        ties = words[nearest] * ROLLING_FACTOR + (nearest - starts)
+        yield starts, (templates[starts] * ROLLING_FACTOR ^ ties) * ROLLING_FACTOR
+
+
+def _nearest_words(
+    kinds: np.ndarray, bounds: np.ndarray, slots: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those of the slots that have a word before them in their own text, and where the nearest is; then after them."""
+    words = np.concatenate([[-1], np.flatnonzero(kinds == Kind.WORD), [len(kinds)]])
+    following, owner = np.searchsorted(words, slots), np.searchsorted(bounds, slots, side="right") - 1
+    for nearest in (words[following - 1], words[following]):
+        inside = (bounds[owner] <= nearest) & (nearest < bounds[owner + 1])
+        yield slots[inside], nearest[inside]
 
 
 def _rolling(values: np.ndarray, size: int, factor: int) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates, whose windows are joined by hash. Matches along a diagonal form a
 passage. A passage that is long enough is a leak if it is a copy, or if its slots are filled
-consistently: wherever the item repeats a value, the document repeats one too.
+consistently: wherever the item repeats a value, the document repeats one too. Such a variant must also
+keep a few of the item's words or names, or any row of figures would be one.
 
 A Bloom filter of the benchmark, which never misses, keeps all but a trickle of the corpus's windows
 out of the join. A document whose remaining windows span too few tokens for a leak casts no votes, so a
@@ -15,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worksledger.llm.canonical import KIND_BITS, KIND_MASK, windows
+from worksledger.llm.canonical import KIND_BITS, KIND_MASK, Kind, windows
 from worksledger.llm.diagonals import merge_diagonals
 from worksledger.llm.documents import KEY, kept_as, key_columns, same_key, whole_text, without
 
@@ -29,6 +30,7 @@ MAX_SHIFT = 4
 MIN_TOKENS = 13
 MIN_SHARE = 0.7
 MIN_CONSISTENCY = 0.8
+MIN_LITERAL_WORDS = 3
 
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 1 << 27
@@ -62,26 +64,30 @@ def find_leaks(
     needed = F.least(F.lit(min_tokens), length, F.greatest(length * min_share, F.lit(WINDOW_TOKENS)))
     matches = seen.join(known, "hash").where(F.col("suspect_tokens") >= needed)
     pair = [*KEY, "item_id", "item_hash", "item_tokens"]
-    votes = matches.select(*pair, F.explode(_token_votes()).alias("vote"))
+    support = F.count("*").over(Window.partitionBy(*pair, F.col("position") - F.col("place")))
+    votes = matches.withColumn("support", support).select(*pair, F.explode(_token_votes()).alias("vote"))
 
-    def distinct(keep: Callable[[Column], Column], *fields: str) -> Column:
-        chosen = F.filter("votes", keep)
+    def distinct(keep: Callable[[Column], Column], *fields: str, among: str = "aligned") -> Column:
+        chosen = F.filter(among, keep)
         return F.size(F.array_distinct(F.transform(chosen, lambda vote: F.xxhash64(*map(vote.getField, fields)))))
 
     def is_slot(vote: Column) -> Column:
         return vote["is_slot"]
 
     consistency = F.try_divide(distinct(is_slot, "expected"), distinct(is_slot, "expected", "found"))
-    passages = merge_diagonals(votes, pair, F.lit(MAX_SHIFT)).withColumns(
+    merged = merge_diagonals(votes, pair, F.lit(MAX_SHIFT)).withColumn("aligned", _aligned(F.col("votes")))
+    passages = merged.withColumns(
         {
             "matched": F.size(F.array_distinct("votes.place")),
-            "copied": distinct(lambda vote: vote["is_copy"], "place"),
+            "copied": distinct(lambda vote: vote["is_copy"], "place", among="votes"),
+            "literal_words": distinct(lambda vote: vote["is_literal"], "position"),
             "consistency": F.coalesce(consistency, F.lit(1.0)),
         }
     )
     # One window of a document can match all over an item that repeats itself, so both sides must be long enough.
     passages = passages.where(F.size(F.array_distinct("votes.position")) >= needed)
     is_variant = (F.col("matched") >= needed) & (F.col("consistency") >= min_consistency)
+    is_variant &= F.col("literal_words") >= MIN_LITERAL_WORDS
     return passages.where((F.col("copied") >= needed) | is_variant).select(
         *KEY,
         "item_id",
@@ -145,18 +151,37 @@ def _token_votes() -> Column:
         return F.shiftright(token, KIND_BITS)
 
     def vote(token: Column, offset: Column) -> Column:
+        kind, found = token.bitwiseAND(KIND_MASK), word(F.col("tokens")[offset])
         return F.struct(
             (F.col("position") + offset).alias("position"),
             (F.col("place") + offset).alias("place"),
             word(token).alias("expected"),
-            word(F.col("tokens")[offset]).alias("found"),
-            (token.bitwiseAND(KIND_MASK) != 0).alias("is_slot"),
+            found.alias("found"),
+            (kind != Kind.WORD.value).alias("is_slot"),
+            (kind.isin(Kind.WORD.value, Kind.NAME.value) & (word(token) == found)).alias("is_literal"),
             (F.transform("expected", word) == F.transform("tokens", word)).alias("is_copy"),
+            F.col("support"),
         )
 
     return F.transform("expected", vote)
 
 
+def _aligned(votes: Column) -> Column:
+    """For each place in the item, the vote of the diagonal on which most windows match.
+
+    A list of like entries also fits itself shifted by one entry, which would pair the wrong values.
+    """
+
+    def ranked(vote: Column) -> Column:
+        return F.struct(vote["place"].alias("place"), (-vote["support"]).alias("rank"), vote.alias("vote"))
+
+    def first_of_each_place(ranks: Column) -> Column:
+        return F.filter(ranks, lambda one, index: ~one["place"].eqNullSafe(F.get(ranks, index - 1)["place"]))
+
+    # As the argument of a lambda the votes are sorted once, not once for each of them.
+    return F.transform(F.array(F.sort_array(F.transform(votes, ranked))), first_of_each_place)[0]["vote"]
+
+
 def _bloom_filter(known: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
     """A test that all known hashes pass. A full filter only lets more of the others through to the join."""
     bits = min(1 << ((count + 1) * FILTER_BITS_PER_WINDOW).bit_length(), MAX_FILTER_BITS)
