@@ -71,6 +71,21 @@ def test_the_model_judges_unseen_urls_in_one_native_projection(spark):
     assert not any(step in physical_plan(judged) for step in ("Exchange", "EvalPython", "UDF"))
 
 
+def test_every_domain_of_the_training_set_is_judged_by_its_own_statistics(spark):
+    chance = random.Random(3)
+    hosts = {f"{word}é.test": chance.random() < 0.5 for word in chance.sample(sorted(set(VOCABULARY)), 400)}
+
+    def pages(paths):
+        rows = [(f"https://{host}/{path}", blocked) for host, blocked in hosts.items() for path in paths]
+        return spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], LABELLED_SCHEMA)
+
+    model = urls.train_model(pages("012345"), trees=4)
+    assert model.suffix_counts["domain"] == {host: (6, 6 * blocked) for host, blocked in hosts.items()}
+    judged = urls.judge_urls(pages("6"), model)
+    assert {row.host: row.verdict == "block" for row in judged.collect()} == hosts
+    assert "from_json" not in physical_plan(judged)
+
+
 def test_the_query_blocks_unwanted_hosts_that_no_rule_covers(spark, large_sample_dir):
     labels = urls.label_by_terms(spark.read.parquet(f"{large_sample_dir}/pages.parquet"))
     unwanted = {row.host for row in url_features.split_urls(labels.where("blocked")).collect()}

@@ -6,7 +6,9 @@ column, with no shuffle and no Python.
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,8 +22,9 @@ from worksledger.sources.scratch import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 MAX_TRAINING_URLS = 20_000
-# Only this many of the most frequent suffixes of each kind have statistics. The rest look like new ones.
-KNOWN_SUFFIXES = 100
+# A training URL gets its suffixes' blocked shares from the other folds, or a rare suffix would give its label away.
+FOLDS = 5
+SUFFIXES_PER_BUCKET = 8
 # A suffix's share of blocked URLs is smoothed as if it also had this many average ones.
 SMOOTHING_URLS = 20
 
@@ -58,7 +61,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The training set's ``blocked_share``, each known suffix's URLs and blocked URLs, and the trees as SQL."""
+    """The training set's ``blocked_share``, the URLs and blocked URLs of all its suffixes, and the trees as SQL."""
 
     blocked_share: float
     suffix_counts: Mapping[str, Mapping[str, tuple[int, int]]]
@@ -67,13 +70,19 @@ class UrlModel:
     def features(self) -> dict[str, Column]:
         features = lexical_features()
         for kind, suffix in suffixes().items():
-            known = self.suffix_counts[kind]
-            counts = F.lit([0, 0])
-            if known:
-                table = F.map_from_arrays(F.lit(list(known)), F.lit([list(pair) for pair in known.values()]))
-                counts = F.coalesce(F.try_element_at(table, suffix), counts)
-            blocked = counts[1] + SMOOTHING_URLS * self.blocked_share
-            features |= {f"{kind}_urls": counts[0], f"{kind}_blocked": blocked / (counts[0] + SMOOTHING_URLS)}
+            urls, blocked = _looked_up(self.suffix_counts[kind], suffix)
+            features |= {f"{kind}_urls": urls, f"{kind}_blocked": self._smoothed(urls, blocked)}
+        return features
+
+    def training_features(self, sample: DataFrame) -> dict[str, Column]:
+        """The ``features`` of the training set's own URLs, none of which may count itself."""
+        features, fold = lexical_features(), F.pmod(F.xxhash64("url"), F.lit(FOLDS))
+        for kind, suffix in suffixes().items():
+            in_fold = F.concat_ws(":", fold, suffix)
+            urls, blocked = _looked_up(self.suffix_counts[kind], suffix)
+            fold_urls, fold_blocked = _looked_up(_counts(sample, in_fold), in_fold)
+            share = self._smoothed(urls - fold_urls, blocked - fold_blocked)
+            features |= {f"{kind}_urls": urls - 1, f"{kind}_blocked": share}
         return features
 
     def score(self) -> Column:
@@ -82,6 +91,9 @@ class UrlModel:
             return F.lit(self.blocked_share)
         return 1 / (1 + F.exp(-2 * F.expr(" + ".join(self.trees))))
 
+    def _smoothed(self, urls: Column, blocked: Column) -> Column:
+        return (blocked + SMOOTHING_URLS * self.blocked_share) / (urls + SMOOTHING_URLS)
+
 
 def label_by_terms(pages: DataFrame, terms: Sequence[str] = UNWANTED_TERMS) -> DataFrame:
     """Labels for where nobody has reviewed any URL: a ``url`` is ``blocked`` if its host has one of the words."""
@@ -100,11 +112,12 @@ def train_model(
     urls = labelled.where(F.col("url") != "").groupBy("url").agg(F.max(F.col("blocked").cast("int")).alias("label"))
     shuffled = (urls.where(F.col("label") == label).orderBy(F.xxhash64("url", F.lit(seed)), "url") for label in (0, 1))
     sample = checkpointed(split_urls(DataFrame.union(*(one.limit(max_urls // 2) for one in shuffled)), "label"))
-    model = UrlModel(sample.agg(F.avg("label")).first()[0] or 0.0, _suffix_counts(sample))
+    suffix_counts = {kind: _counts(sample, suffix) for kind, suffix in suffixes().items()}
+    model = UrlModel(sample.agg(F.avg("label")).first()[0] or 0.0, suffix_counts)
     if model.blocked_share in (0, 1):
         return model
 
-    features = model.features()
+    features = model.training_features(sample)
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(sample.withColumns(features))
     fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(
         checkpointed(examples.select("features", "label"))
@@ -137,13 +150,22 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     )
 
 
-def _suffix_counts(sample: DataFrame) -> dict[str, dict[str, tuple[int, int]]]:
-    counts = {}
-    for kind, suffix in suffixes().items():
-        counted = sample.groupBy(suffix.alias("suffix")).agg(F.count("*").alias("urls"), F.sum("label"))
-        frequent = counted.orderBy(F.desc("urls"), "suffix").take(KNOWN_SUFFIXES)
-        counts[kind] = {name: (urls, blocked) for name, urls, blocked in frequent}
-    return counts
+def _counts(sample: DataFrame, key: Column) -> dict[str, tuple[int, int]]:
+    """The URLs and blocked URLs of every key. There are no more keys than the sample's ``max_urls``."""
+    counted = sample.groupBy(key.alias("key")).agg(F.count("*"), F.sum("label"))
+    return {name: (urls, blocked) for name, urls, blocked in sorted(counted.collect())}
+
+
+def _looked_up(counts: Mapping[str, tuple[int, int]], key: Column) -> tuple[Column, Column]:
+    """A key's two counts, or zeros. Spark searches a map entry by entry, so they are hashed into many small ones."""
+    buckets = [{} for _ in range(len(counts) // SUFFIXES_PER_BUCKET + 1)]
+    for name, pair in counts.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = pair
+    # As JSON the table reaches the JVM in one call, and the optimizer turns it into a constant.
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<int>>>")
+    bucket = F.get(table, (F.crc32(key) % len(buckets)).cast("int"))
+    found = F.coalesce(F.try_element_at(bucket, key), F.lit([0, 0]))
+    return found[0], found[1]
 
 
 def _tree_sql(lines: Iterator[str], features: Sequence[str]) -> str:
