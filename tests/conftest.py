@@ -53,6 +53,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def as_if_on_cluster(spark, monkeypatch, tmp_path_factory):
+    """Make the session look like that of a cluster whose shared folder is a mounted drive."""
+    folder = tmp_path_factory.mktemp("mount").as_uri()
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://master:7077")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folder)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, many partitions, hot keys."""

@@ -1,6 +1,7 @@
 """Settings that come from the session."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,6 +16,15 @@ def _session(master, conf):
     return SimpleNamespace(sparkContext=context, conf=conf)
 
 
+def _cluster(spark, conf, lost_tasks=0):
+    """A stand-in that runs real jobs. The rows of its first tasks go missing, as on a disk that is not shared."""
+    cluster = _session("yarn", conf)
+    for name in ("_jvm", "_jsc", "applicationId", "defaultParallelism"):
+        setattr(cluster.sparkContext, name, getattr(spark.sparkContext, name))
+    cluster.range = lambda *bounds: spark.range(*bounds).where(f"spark_partition_id() >= {lost_tasks}")
+    return cluster
+
+
 def test_the_shared_folder_is_the_one_that_the_cluster_names():
     assert shared_folder(_session("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
 
@@ -25,18 +35,29 @@ def test_a_cluster_never_gets_a_local_folder(master):
         shared_folder(_session(master, {}))
 
 
-def test_a_cluster_takes_a_local_path_only_if_it_is_declared_a_mount():
-    conf = {SHARED_FOLDER_SETTING: "file:///mnt/shared"}
+def test_a_cluster_takes_a_local_path_only_if_it_is_declared_a_mount(spark, tmp_path):
+    """Either the setting or a trial that loses no row declares it one."""
+    conf = {SHARED_FOLDER_SETTING: tmp_path.as_uri()}
     with pytest.raises(LedgerError, match=SHARED_FOLDER_SETTING):
-        shared_folder(_session("yarn", conf))
-    assert shared_folder(_session("yarn", {**conf, SHARED_MOUNT_SETTING: "true"})) == "file:///mnt/shared"
+        shared_folder(_cluster(spark, conf, lost_tasks=1))
+    assert shared_folder(_session("yarn", {**conf, SHARED_MOUNT_SETTING: "true"})) == tmp_path.as_uri()
+    assert shared_folder(_cluster(spark, conf)) == tmp_path.as_uri()
 
 
-def test_a_path_without_a_scheme_is_judged_by_the_default_file_system(spark):
-    cluster = _session("yarn", {SHARED_FOLDER_SETTING: "/mnt/shared"})
-    cluster.sparkContext._jvm, cluster.sparkContext._jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
+def test_a_path_without_a_scheme_is_judged_by_the_default_file_system(spark, tmp_path):
+    conf = {SHARED_FOLDER_SETTING: str(tmp_path)}
     with pytest.raises(LedgerError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
+        shared_folder(_cluster(spark, conf, lost_tasks=1))
+    assert shared_folder(_cluster(spark, conf)) == str(tmp_path)
+
+
+def test_a_mount_is_tried_out_once_and_left_as_it_was(spark, tmp_path):
+    (tmp_path / "earlier").touch()
+    cluster = _cluster(spark, {SHARED_FOLDER_SETTING: str(tmp_path)})
+    cluster.range = Mock(wraps=cluster.range)
+    assert shared_folder(cluster) == shared_folder(cluster) == str(tmp_path)
+    assert cluster.range.call_count == 1
+    assert [path.name for path in tmp_path.iterdir()] == ["earlier"]
 
 
 @pytest.mark.parametrize(("text", "size"), [("10485760b", 10 * 2**20), ("64MB", 2**26), ("1g", 2**30), ("-1", -1)])

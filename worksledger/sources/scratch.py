@@ -12,9 +12,10 @@ from worksledger.errors import LedgerError
 from worksledger.sources.files import Files, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Set this to true if the shared folder is a network drive that every machine mounts at the same path.
+# Set this to true to take a local path as a drive that every machine mounts, without trying it out first.
 SHARED_MOUNT_SETTING = "spark.worksledger.sharedMount"
-ONE_MACHINE = ("local", "local-cluster")
+
+_proven_mounts: set[tuple[str, str]] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,10 +23,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    manager = context.master.partition("[")[0]
-    if folder is None and manager == "local":
+    is_local = context.master.partition("[")[0] == "local"
+    if folder is None and is_local:
         folder = _folder_of_this_process().name
-    if folder is None or not (manager in ONE_MACHINE or _is_reachable(spark, folder)):
+    if folder is None or not (is_local or _is_reachable(spark, folder)):
         raise LedgerError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     if in_use is None:
         context.setCheckpointDir(folder)
@@ -34,7 +35,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _is_reachable(spark: SparkSession, folder: str) -> bool:
     is_mounted = spark.conf.get(SHARED_MOUNT_SETTING, "false").lower() == "true"
-    return is_mounted or (urlsplit(folder).scheme or Files(spark, folder).scheme) != "file"
+    if is_mounted or (urlsplit(folder).scheme or Files(spark, folder).scheme) != "file":
+        return True
+    mount = spark.sparkContext.applicationId, folder
+    if mount not in _proven_mounts and _keeps_what_tasks_write(spark, folder):
+        _proven_mounts.add(mount)
+    return mount in _proven_mounts
+
+
+def _keeps_what_tasks_write(spark: SparkSession, folder: str) -> bool:
+    """Write a row for each core and read them back. Those that went to a machine's own disk are missing."""
+    trial, tasks = NewFolder(spark, folder, "trial"), spark.sparkContext.defaultParallelism
+    try:
+        return stored(spark.range(0, tasks, 1, tasks), trial).count() == tasks
+    finally:
+        trial.discard()
 
 
 @cache
