@@ -3,8 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from tests.compare import by_key
 from tests.llm.corpus import documents, prose
 from tests.llm.test_pipeline import write_tables
+from worksledger.llm import queries
 
 # The texts, the benchmark item and the pages are made up for the tests.
 ITEM = prose(999, 30)
@@ -26,3 +28,8 @@ def executors_without_the_library(as_if_on_cluster, monkeypatch):
 
 def test_the_stages_drop_the_copy_and_the_leak(spark, corpus_dir):
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()) == list(range(10))
+
+
+def test_a_copy_joins_its_original(spark, corpus_dir):
+    groups = by_key(queries.near_duplicates(spark, corpus_dir), "doc_id", "component_id")
+    assert groups == {number: TEXTS.index(text) for number, text in enumerate(TEXTS)}
