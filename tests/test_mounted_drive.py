@@ -10,6 +10,7 @@ pytestmark = pytest.mark.usefixtures("as_if_on_cluster")
 QUERIES = all_queries()
 WITH_SQL = [
     "backfill_releases",
+    "contractor_identity_groups",
 ]
 
 
