@@ -11,6 +11,7 @@ QUERIES = all_queries()
 WITH_SQL = [
     "backfill_releases",
     "contractor_identity_groups",
+    "bidder_rows",
 ]
 
 
