@@ -12,6 +12,7 @@ WITH_SQL = [
     "backfill_releases",
     "contractor_identity_groups",
     "bidder_rows",
+    "curate_members",
 ]
 
 
