@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import rows
 from tests.compare import assert_matches_sql
 from worksledger.queries.catalog import all_queries
 
@@ -19,3 +20,9 @@ WITH_SQL = [
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_returns_what_its_sql_states(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
+def test_every_format_is_read_back_whole(spark, tmp_path):
+    rows.write_table(tmp_path, "staged_contracts", [rows.staged("A", status="On-Going"), rows.staged("B", status=None)])
+    summary = QUERIES["benchmark_storage_formats"](spark, str(tmp_path))
+    assert summary.select("rows_read", "rows_filtered").collect() == [(2, 1)] * 4
