@@ -14,6 +14,7 @@ WITH_SQL = [
     "contractor_identity_groups",
     "bidder_rows",
     "curate_members",
+    "component_locations",
 ]
 
 
