@@ -15,6 +15,7 @@ WITH_SQL = [
     "bidder_rows",
     "curate_members",
     "component_locations",
+    "curate_quarantine",
 ]
 
 
