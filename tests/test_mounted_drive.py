@@ -4,6 +4,7 @@ import pytest
 
 from tests import rows
 from tests.compare import assert_matches_sql
+from tests.test_statistics import dataset
 from worksledger.queries.catalog import all_queries
 
 pytestmark = pytest.mark.usefixtures("as_if_on_cluster")
@@ -29,3 +30,9 @@ def test_every_format_is_read_back_whole(spark, tmp_path):
     rows.write_table(tmp_path, "staged_contracts", [rows.staged("A", status="On-Going"), rows.staged("B", status=None)])
     summary = QUERIES["benchmark_storage_formats"](spark, str(tmp_path))
     assert summary.select("rows_read", "rows_filtered").collect() == [(2, 1)] * 4
+
+
+def test_a_cube_gets_its_verdict(spark, tmp_path):
+    rows.write_table(tmp_path, "stat_cubes", [rows.response(1, "json-stat2", dataset())])
+    rows.write_table(tmp_path, "geo_codes", rows.GEO_CODES)
+    assert QUERIES["cube_population_guards"](spark, str(tmp_path)).collect() == [(1, 2, 3, 3, 0, "several_measures")]
