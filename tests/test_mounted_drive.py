@@ -36,3 +36,8 @@ def test_a_cube_gets_its_verdict(spark, tmp_path):
     rows.write_table(tmp_path, "stat_cubes", [rows.response(1, "json-stat2", dataset())])
     rows.write_table(tmp_path, "geo_codes", rows.GEO_CODES)
     assert QUERIES["cube_population_guards"](spark, str(tmp_path)).collect() == [(1, 2, 3, 3, 0, "several_measures")]
+
+
+def test_a_refresh_reaches_the_target(spark, awkward_dir):
+    target = QUERIES["daily_refresh_full"](spark, awkward_dir)
+    assert_matches_sql(target.drop("record_hash"), "refreshed_target", awkward_dir)
