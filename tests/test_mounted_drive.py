@@ -18,6 +18,7 @@ WITH_SQL = [
     "component_locations",
     "curate_quarantine",
     "curate_report",
+    "curate_contracts",
 ]
 
 
