@@ -19,6 +19,7 @@ WITH_SQL = [
     "curate_quarantine",
     "curate_report",
     "curate_contracts",
+    "daily_refresh_slice",
 ]
 
 
