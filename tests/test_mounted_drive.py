@@ -20,6 +20,7 @@ WITH_SQL = [
     "curate_report",
     "curate_contracts",
     "daily_refresh_slice",
+    "delay_rate_by_region",
 ]
 
 
