@@ -21,6 +21,7 @@ WITH_SQL = [
     "curate_contracts",
     "daily_refresh_slice",
     "delay_rate_by_region",
+    "delay_insights",
 ]
 
 
