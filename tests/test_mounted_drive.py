@@ -22,6 +22,7 @@ WITH_SQL = [
     "daily_refresh_slice",
     "delay_rate_by_region",
     "delay_insights",
+    "delays_per_capita",
 ]
 
 
