@@ -23,6 +23,7 @@ WITH_SQL = [
     "delay_rate_by_region",
     "delay_insights",
     "delays_per_capita",
+    "duplicate_contract_ids",
 ]
 
 
