@@ -24,6 +24,7 @@ WITH_SQL = [
     "delay_insights",
     "delays_per_capita",
     "duplicate_contract_ids",
+    "joint_venture_networks",
 ]
 
 
