@@ -25,6 +25,7 @@ WITH_SQL = [
     "delays_per_capita",
     "duplicate_contract_ids",
     "joint_venture_networks",
+    "land_onto_existing_store",
 ]
 
 
