@@ -26,6 +26,7 @@ WITH_SQL = [
     "duplicate_contract_ids",
     "joint_venture_networks",
     "land_onto_existing_store",
+    "analyze_delays",
 ]
 
 
