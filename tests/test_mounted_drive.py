@@ -5,7 +5,9 @@ import pytest
 from tests import rows
 from tests.compare import assert_matches_sql
 from tests.test_statistics import dataset
+from worksledger.models.features import FEATURES
 from worksledger.queries.catalog import all_queries
+from worksledger.settings import Settings, StudySettings
 
 pytestmark = pytest.mark.usefixtures("as_if_on_cluster")
 
@@ -50,3 +52,8 @@ def test_a_cube_gets_its_verdict(spark, tmp_path):
 def test_a_refresh_reaches_the_target(spark, awkward_dir):
     target = QUERIES["daily_refresh_full"](spark, awkward_dir)
     assert_matches_sql(target.drop("record_hash"), "refreshed_target", awkward_dir)
+
+
+def test_every_feature_is_ranked(spark, awkward_dir):
+    ranking = QUERIES["delay_feature_importance"](spark, awkward_dir, Settings(study=StudySettings(rounds=2)))
+    assert sorted(row.feature for row in ranking.collect()) == sorted(FEATURES)
