@@ -3,6 +3,7 @@
 import pytest
 
 from tests import rows
+from tests.awkward import RELEASES
 from tests.compare import assert_matches_sql
 from tests.test_statistics import dataset
 from worksledger.models.features import FEATURES
@@ -57,3 +58,17 @@ def test_a_refresh_reaches_the_target(spark, awkward_dir):
 def test_every_feature_is_ranked(spark, awkward_dir):
     ranking = QUERIES["delay_feature_importance"](spark, awkward_dir, Settings(study=StudySettings(rounds=2)))
     assert sorted(row.feature for row in ranking.collect()) == sorted(FEATURES)
+
+
+def test_overdue_contracts_are_forecast_to_stay_delayed(spark, tmp_path):
+    ends = {f"C{number}": "2024-01-01" if number % 2 else "2030-01-01" for number in range(200)}
+    releases = [
+        rows.published(contract_id, run_id=run, status="On-Going", progress=10.0, expiry_date=end)
+        for run in RELEASES
+        for contract_id, end in ends.items()
+    ]
+    rows.write_table(tmp_path, "raw_contracts", releases)
+    forecast = QUERIES["delay_forecast"](spark, str(tmp_path)).collect()
+    assert {row.contract_id: row.delay_probability > 0.5 for row in forecast} == {
+        contract_id: end == "2024-01-01" for contract_id, end in ends.items()
+    }
