@@ -72,3 +72,8 @@ def test_overdue_contracts_are_forecast_to_stay_delayed(spark, tmp_path):
     assert {row.contract_id: row.delay_probability > 0.5 for row in forecast} == {
         contract_id: end == "2024-01-01" for contract_id, end in ends.items()
     }
+
+
+def test_tuning_finds_one_winner(spark, awkward_dir):
+    grid = QUERIES["delay_model_tuning"](spark, awkward_dir, Settings(study=StudySettings(rounds=2)))
+    assert sorted(row.is_best for row in grid.collect()) == [False, False, False, True]
