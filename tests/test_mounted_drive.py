@@ -77,3 +77,9 @@ def test_overdue_contracts_are_forecast_to_stay_delayed(spark, tmp_path):
 def test_tuning_finds_one_winner(spark, awkward_dir):
     grid = QUERIES["delay_model_tuning"](spark, awkward_dir, Settings(study=StudySettings(rounds=2)))
     assert sorted(row.is_best for row in grid.collect()) == [False, False, False, True]
+
+
+def test_every_ongoing_contract_is_scored(spark, awkward_dir):
+    scores = QUERIES["delay_model_scores"](spark, awkward_dir, Settings(study=StudySettings(rounds=2)))
+    ongoing = QUERIES["delay_features"](spark, awkward_dir)
+    assert scores.where("delay_probability BETWEEN 0 AND 1").count() == ongoing.count() > 0
