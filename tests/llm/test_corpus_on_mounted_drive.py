@@ -33,3 +33,8 @@ def test_the_stages_drop_the_copy_and_the_leak(spark, corpus_dir):
 def test_a_copy_joins_its_original(spark, corpus_dir):
     groups = by_key(queries.near_duplicates(spark, corpus_dir), "doc_id", "component_id")
     assert groups == {number: TEXTS.index(text) for number, text in enumerate(TEXTS)}
+
+
+def test_urls_are_judged(spark, corpus_dir):
+    verdicts = by_key(queries.url_verdicts(spark, corpus_dir), "page_id", "rule", "verdict")
+    assert verdicts == {1: ("com/", "allow"), 2: ("net/es/", "block")}
