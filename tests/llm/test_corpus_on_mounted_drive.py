@@ -38,3 +38,8 @@ def test_a_copy_joins_its_original(spark, corpus_dir):
 def test_urls_are_judged(spark, corpus_dir):
     verdicts = by_key(queries.url_verdicts(spark, corpus_dir), "page_id", "rule", "verdict")
     assert verdicts == {1: ("com/", "allow"), 2: ("net/es/", "block")}
+
+
+def test_every_document_gets_a_slot_of_its_own(spark, corpus_dir):
+    places = by_key(queries.document_shards(spark, corpus_dir), "doc_id", "shard", "slot")
+    assert len(set(places.values())) == len(TEXTS)
