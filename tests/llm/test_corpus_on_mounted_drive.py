@@ -43,3 +43,7 @@ def test_urls_are_judged(spark, corpus_dir):
 def test_every_document_gets_a_slot_of_its_own(spark, corpus_dir):
     places = by_key(queries.document_shards(spark, corpus_dir), "doc_id", "shard", "slot")
     assert len(set(places.values())) == len(TEXTS)
+
+
+def test_pages_are_read(spark, corpus_dir):
+    assert by_key(queries.page_texts(spark, corpus_dir), "page_id", "title") == {1: "One", 2: "Two"}
