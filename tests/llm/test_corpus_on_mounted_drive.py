@@ -47,3 +47,8 @@ def test_every_document_gets_a_slot_of_its_own(spark, corpus_dir):
 
 def test_pages_are_read(spark, corpus_dir):
     assert by_key(queries.page_texts(spark, corpus_dir), "page_id", "title") == {1: "One", 2: "Two"}
+
+
+def test_the_quality_ledger_is_read_back(spark, corpus_dir):
+    verdicts = by_key(queries.quality_verdicts(spark, corpus_dir), "doc_id", "n_words", "kept")
+    assert verdicts == dict.fromkeys(range(len(TEXTS)), (120, True))
