@@ -52,3 +52,8 @@ def test_pages_are_read(spark, corpus_dir):
 def test_the_quality_ledger_is_read_back(spark, corpus_dir):
     verdicts = by_key(queries.quality_verdicts(spark, corpus_dir), "doc_id", "n_words", "kept")
     assert verdicts == dict.fromkeys(range(len(TEXTS)), (120, True))
+
+
+def test_the_leak_is_found(spark, corpus_dir):
+    report = by_key(queries.benchmark_contamination(spark, corpus_dir), "doc_id", "contaminated")
+    assert report == {number: ITEM in text for number, text in enumerate(TEXTS)}
