@@ -57,3 +57,8 @@ def test_the_quality_ledger_is_read_back(spark, corpus_dir):
 def test_the_leak_is_found(spark, corpus_dir):
     report = by_key(queries.benchmark_contamination(spark, corpus_dir), "doc_id", "contaminated")
     assert report == {number: ITEM in text for number, text in enumerate(TEXTS)}
+
+
+def test_words_are_counted(spark, corpus_dir, tokenizer_dir):
+    counts = by_key(queries.token_counts(spark, corpus_dir, tokenizer_dir), "doc_id", "n_words")
+    assert counts == dict.fromkeys(range(len(TEXTS)), 120)
