@@ -62,3 +62,10 @@ def test_the_leak_is_found(spark, corpus_dir):
 def test_words_are_counted(spark, corpus_dir, tokenizer_dir):
     counts = by_key(queries.token_counts(spark, corpus_dir, tokenizer_dir), "doc_id", "n_words")
     assert counts == dict.fromkeys(range(len(TEXTS)), 120)
+
+
+def test_token_files_are_read_back_without_gaps(spark, corpus_dir, tokenizer_dir):
+    found = sorted(queries.stored_token_ids(spark, corpus_dir, tokenizer_dir).collect())
+    assert [row.doc_id for row in found] == list(range(len(TEXTS)))
+    assert [row.start for row in found] == [0, *(row.start + row.n_tokens for row in found[:-1])]
+    assert len({row.ids_crc32 for row in found}) == len(set(TEXTS))
