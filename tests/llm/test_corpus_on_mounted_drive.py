@@ -69,3 +69,7 @@ def test_token_files_are_read_back_without_gaps(spark, corpus_dir, tokenizer_dir
     assert [row.doc_id for row in found] == list(range(len(TEXTS)))
     assert [row.start for row in found] == [0, *(row.start + row.n_tokens for row in found[:-1])]
     assert len({row.ids_crc32 for row in found}) == len(set(TEXTS))
+
+
+def test_a_single_source_is_taken_once(spark, corpus_dir):
+    assert by_key(queries.source_mix(spark, corpus_dir), "doc_id", "taken") == dict.fromkeys(range(len(TEXTS)), 120)
