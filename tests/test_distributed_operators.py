@@ -114,7 +114,11 @@ def _shuffled_records(spark):
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     jobs = tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # A long session forgets skipped stages first. They wrote nothing, but none that ran may be missing.
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    completed = sum(store.job(job).numCompletedStages() for job in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in known) == completed
+    return sum(stage.shuffleWriteRecords() for stage in known)
 
 
 def test_partner_counts_grow_with_the_seats_when_every_firm_has_other_contracts(spark):
