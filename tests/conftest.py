@@ -61,6 +61,17 @@ def as_if_on_cluster(spark, monkeypatch, tmp_path_factory):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folder)
 
 
+@pytest.fixture
+def as_if_on_bare_cluster(spark, monkeypatch):
+    """Make the session look like that of a cluster without a checkpoint folder. The settings returned are hidden."""
+    hidden, get = {SHARED_FOLDER_SETTING}, spark.conf.get
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://master:7077")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda key, *default: None if key in hidden else get(key, *default))
+    monkeypatch.setattr("worksledger.llm.workers._supplied_applications", set())
+    return hidden
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, many partitions, hot keys."""

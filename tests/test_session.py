@@ -60,6 +60,31 @@ def test_a_mount_is_tried_out_once_and_left_as_it_was(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["earlier"]
 
 
+def test_a_cluster_without_a_checkpoint_folder_uses_its_warehouse():
+    cluster = _session("yarn", {"spark.sql.warehouse.dir": "hdfs:///tables/"})
+    cluster.sparkContext.setCheckpointDir = Mock()
+    assert shared_folder(cluster) == "hdfs:///tables/worksledger-scratch"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///tables/worksledger-scratch")
+
+
+def test_the_checkpoint_folder_comes_before_the_warehouse():
+    conf = {SHARED_FOLDER_SETTING: "hdfs:///shared", "spark.sql.warehouse.dir": "hdfs:///tables"}
+    assert shared_folder(_session("yarn", conf)) == "hdfs:///shared"
+
+
+def test_a_local_warehouse_is_taken_only_if_it_loses_no_rows(spark, tmp_path):
+    conf = {"spark.sql.warehouse.dir": tmp_path.as_uri()}
+    with pytest.raises(LedgerError, match=SHARED_FOLDER_SETTING):
+        shared_folder(_cluster(spark, conf, lost_tasks=1))
+    assert shared_folder(_cluster(spark, conf)) == f"{tmp_path.as_uri()}/worksledger-scratch"
+
+
+def test_a_warehouse_that_cannot_be_written_names_the_setting_to_make(spark, tmp_path):
+    (tmp_path / "file").touch()
+    with pytest.raises(LedgerError, match=SHARED_FOLDER_SETTING):
+        shared_folder(_cluster(spark, {"spark.sql.warehouse.dir": str(tmp_path / "file")}))
+
+
 @pytest.mark.parametrize(("text", "size"), [("10485760b", 10 * 2**20), ("64MB", 2**26), ("1g", 2**30), ("-1", -1)])
 def test_sizes_are_read_in_any_unit(text, size):
     assert byte_setting(_session("local", {"size": text}), "size") == size

@@ -6,6 +6,7 @@ import tempfile
 from functools import cache
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from worksledger.errors import LedgerError
@@ -14,25 +15,34 @@ from worksledger.sources.files import Files, NewFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Set this to true to take a local path as a drive that every machine mounts, without trying it out first.
 SHARED_MOUNT_SETTING = "spark.worksledger.sharedMount"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+# With its hyphen, this cannot be the folder of a table.
+FOLDER_IN_WAREHOUSE = "worksledger-scratch"
 
 _proven_mounts: set[tuple[str, str]] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named in ``spark.checkpoint.dir``. Without it, a cluster uses one in its SQL warehouse."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     is_local = context.master.partition("[")[0] == "local"
     if folder is None and is_local:
-        folder = _folder_of_this_process().name
+        folder = folder_of_this_process().name
+    elif folder is None and (warehouse := spark.conf.get(WAREHOUSE_SETTING, None)):
+        folder = f"{warehouse.rstrip('/')}/{FOLDER_IN_WAREHOUSE}"
     if folder is None or not (is_local or _is_reachable(spark, folder)):
-        raise LedgerError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        raise _not_shared()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _not_shared() -> LedgerError:
+    return LedgerError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+
+
 def _is_reachable(spark: SparkSession, folder: str) -> bool:
     is_mounted = spark.conf.get(SHARED_MOUNT_SETTING, "false").lower() == "true"
     if is_mounted or (urlsplit(folder).scheme or Files(spark, folder).scheme) != "file":
@@ -48,12 +58,14 @@ def _keeps_what_tasks_write(spark: SparkSession, folder: str) -> bool:
     trial, tasks = NewFolder(spark, folder, "trial"), spark.sparkContext.defaultParallelism
     try:
         return stored(spark.range(0, tasks, 1, tasks), trial).count() == tasks
+    except Py4JJavaError as error:
+        raise _not_shared() from error
     finally:
         trial.discard()
 
 
 @cache
-def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+def folder_of_this_process() -> tempfile.TemporaryDirectory:
     """It is removed when the process ends."""
     return tempfile.TemporaryDirectory(prefix="worksledger-", ignore_cleanup_errors=True)
 
