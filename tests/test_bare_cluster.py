@@ -6,6 +6,15 @@ from tests import test_mounted_drive as mounted
 
 pytestmark = pytest.mark.usefixtures("as_if_on_bare_cluster")
 
+WITH_SQL = [
+    "backfill_releases",
+]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_returns_what_its_sql_states(spark, awkward_dir, name):
+    mounted.test_query_returns_what_its_sql_states(spark, awkward_dir, name)
+
 
 def test_daily_refresh_full(spark, awkward_dir):
     mounted.test_a_refresh_reaches_the_target(spark, awkward_dir)
