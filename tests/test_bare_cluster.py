@@ -9,6 +9,7 @@ pytestmark = pytest.mark.usefixtures("as_if_on_bare_cluster")
 WITH_SQL = [
     "backfill_releases",
     "bidder_rows",
+    "curate_members",
 ]
 
 
