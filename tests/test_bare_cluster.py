@@ -12,6 +12,7 @@ WITH_SQL = [
     "curate_members",
     "component_locations",
     "curate_quarantine",
+    "curate_report",
 ]
 
 
