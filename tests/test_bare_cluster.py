@@ -21,5 +21,9 @@ def test_query_returns_what_its_sql_states(spark, awkward_dir, name):
     mounted.test_query_returns_what_its_sql_states(spark, awkward_dir, name)
 
 
+def test_cube_population_guards(spark, tmp_path):
+    mounted.test_a_cube_gets_its_verdict(spark, tmp_path)
+
+
 def test_daily_refresh_full(spark, awkward_dir):
     mounted.test_a_refresh_reaches_the_target(spark, awkward_dir)
