@@ -14,6 +14,7 @@ WITH_SQL = [
     "curate_quarantine",
     "curate_report",
     "delay_rate_by_region",
+    "delay_insights",
 ]
 
 
