@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -16,8 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from worksledger.sources.files import Files
-from worksledger.sources.scratch import scratch_folder
+from worksledger.sources.scratch import folder_of_this_process
 
 BLOCK_BYTES = 4 << 20
 MEMO_BYTES = 32 << 20
@@ -42,14 +41,12 @@ def _ship_library(spark: SparkSession) -> None:
     application = spark.sparkContext.applicationId
     if application in _supplied_applications or not PACKAGE.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+    # Spark hands the file out itself, also to executors that start later, so it needs no shared folder.
+    path = Path(folder_of_this_process().name, f"library-{uuid.uuid4().hex}.zip").resolve()
+    with zipfile.ZipFile(path, "x", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in PACKAGE.rglob("*.py"):
             archive.write(source, source.relative_to(PACKAGE.parent))
-    folder = scratch_folder(spark, "library")
-    path = f"{folder.path}/{folder.name}.zip"
-    Files(spark, path).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(str(path))
     _supplied_applications.add(application)
 
 
