@@ -9,6 +9,10 @@ pytestmark = pytest.mark.usefixtures("as_if_on_bare_cluster")
 corpus_dir = mounted.corpus_dir
 
 
+def test_url_verdicts(spark, corpus_dir):
+    mounted.test_urls_are_judged(spark, corpus_dir)
+
+
 def test_page_texts_need_no_warehouse_either(spark, corpus_dir, as_if_on_bare_cluster):
     as_if_on_bare_cluster.add("spark.sql.warehouse.dir")
     mounted.test_pages_are_read(spark, corpus_dir)
