@@ -13,6 +13,10 @@ def test_url_verdicts(spark, corpus_dir):
     mounted.test_urls_are_judged(spark, corpus_dir)
 
 
+def test_document_shards(spark, corpus_dir):
+    mounted.test_every_document_gets_a_slot_of_its_own(spark, corpus_dir)
+
+
 def test_page_texts_need_no_warehouse_either(spark, corpus_dir, as_if_on_bare_cluster):
     as_if_on_bare_cluster.add("spark.sql.warehouse.dir")
     mounted.test_pages_are_read(spark, corpus_dir)
