@@ -20,3 +20,7 @@ def test_document_shards(spark, corpus_dir):
 def test_page_texts_need_no_warehouse_either(spark, corpus_dir, as_if_on_bare_cluster):
     as_if_on_bare_cluster.add("spark.sql.warehouse.dir")
     mounted.test_pages_are_read(spark, corpus_dir)
+
+
+def test_quality_verdicts(spark, corpus_dir):
+    mounted.test_the_quality_ledger_is_read_back(spark, corpus_dir)
