@@ -24,3 +24,7 @@ def test_page_texts_need_no_warehouse_either(spark, corpus_dir, as_if_on_bare_cl
 
 def test_quality_verdicts(spark, corpus_dir):
     mounted.test_the_quality_ledger_is_read_back(spark, corpus_dir)
+
+
+def test_benchmark_contamination(spark, corpus_dir):
+    mounted.test_the_leak_is_found(spark, corpus_dir)
