@@ -28,3 +28,8 @@ def test_quality_verdicts(spark, corpus_dir):
 
 def test_benchmark_contamination(spark, corpus_dir):
     mounted.test_the_leak_is_found(spark, corpus_dir)
+
+
+def test_token_counts_need_no_warehouse_either(spark, corpus_dir, tokenizer_dir, as_if_on_bare_cluster):
+    as_if_on_bare_cluster.add("spark.sql.warehouse.dir")
+    mounted.test_words_are_counted(spark, corpus_dir, tokenizer_dir)
