@@ -33,3 +33,7 @@ def test_benchmark_contamination(spark, corpus_dir):
 def test_token_counts_need_no_warehouse_either(spark, corpus_dir, tokenizer_dir, as_if_on_bare_cluster):
     as_if_on_bare_cluster.add("spark.sql.warehouse.dir")
     mounted.test_words_are_counted(spark, corpus_dir, tokenizer_dir)
+
+
+def test_stored_token_ids(spark, corpus_dir, tokenizer_dir):
+    mounted.test_token_files_are_read_back_without_gaps(spark, corpus_dir, tokenizer_dir)
