@@ -7,6 +7,7 @@ from tests import test_mounted_drive as mounted
 pytestmark = pytest.mark.usefixtures("as_if_on_bare_cluster")
 
 WITH_SQL = [
+    "analyze_delays",
     "backfill_releases",
     "bidder_rows",
     "curate_members",
