@@ -27,6 +27,10 @@ def test_query_returns_what_its_sql_states(spark, awkward_dir, name):
     mounted.test_query_returns_what_its_sql_states(spark, awkward_dir, name)
 
 
+def test_benchmark_storage_formats(spark, tmp_path):
+    mounted.test_every_format_is_read_back_whole(spark, tmp_path)
+
+
 def test_cube_population_guards(spark, tmp_path):
     mounted.test_a_cube_gets_its_verdict(spark, tmp_path)
 
