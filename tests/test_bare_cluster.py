@@ -15,6 +15,7 @@ WITH_SQL = [
     "component_locations",
     "curate_quarantine",
     "curate_report",
+    "curate_contracts",
     "delay_rate_by_region",
     "delay_insights",
     "delays_per_capita",
