@@ -39,3 +39,7 @@ def test_cube_population_guards(spark, tmp_path):
 
 def test_daily_refresh_full(spark, awkward_dir):
     mounted.test_a_refresh_reaches_the_target(spark, awkward_dir)
+
+
+def test_delay_feature_importance(spark, awkward_dir):
+    mounted.test_every_feature_is_ranked(spark, awkward_dir)
