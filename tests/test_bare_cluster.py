@@ -43,3 +43,7 @@ def test_daily_refresh_full(spark, awkward_dir):
 
 def test_delay_feature_importance(spark, awkward_dir):
     mounted.test_every_feature_is_ranked(spark, awkward_dir)
+
+
+def test_delay_forecast(spark, tmp_path):
+    mounted.test_overdue_contracts_are_forecast_to_stay_delayed(spark, tmp_path)
