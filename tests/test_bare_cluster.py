@@ -47,3 +47,7 @@ def test_delay_feature_importance(spark, awkward_dir):
 
 def test_delay_forecast(spark, tmp_path):
     mounted.test_overdue_contracts_are_forecast_to_stay_delayed(spark, tmp_path)
+
+
+def test_delay_model_tuning(spark, awkward_dir):
+    mounted.test_tuning_finds_one_winner(spark, awkward_dir)
