@@ -51,3 +51,7 @@ def test_delay_forecast(spark, tmp_path):
 
 def test_delay_model_tuning(spark, awkward_dir):
     mounted.test_tuning_finds_one_winner(spark, awkward_dir)
+
+
+def test_delay_model_scores(spark, awkward_dir):
+    mounted.test_every_ongoing_contract_is_scored(spark, awkward_dir)
