@@ -39,5 +39,9 @@ def test_stored_token_ids(spark, corpus_dir, tokenizer_dir):
     mounted.test_token_files_are_read_back_without_gaps(spark, corpus_dir, tokenizer_dir)
 
 
+def test_near_duplicates(spark, corpus_dir):
+    mounted.test_a_copy_joins_its_original(spark, corpus_dir)
+
+
 def test_source_mix(spark, corpus_dir):
     mounted.test_a_single_source_is_taken_once(spark, corpus_dir)
