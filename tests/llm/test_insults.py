@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import by_key
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.test_distributed_operators import _shuffled_records
 from worksledger.llm import quality
 from worksledger.llm.insults import learn_lexicon
 from worksledger.llm.queries import abuse_lexicon
@@ -40,6 +41,18 @@ def test_the_fit_and_the_lexicon_are_bounded_and_need_both_labels(spark):
     assert learn_lexicon(docs.limit(0), labels.limit(0)) == {}
 
 
+def test_texts_outside_the_sample_are_not_shuffled(as_if_large, spark):
+    unlabelled = [(1000 + number, f"unlabelled {number}") for number in range(5000)]
+    shuffled = []
+    for others in ([], unlabelled):
+        docs = documents(spark, HARMLESS + TOXIC).union(documents(spark, others))
+        spark.sparkContext.setJobGroup(f"lexicon {len(others)}", "")
+        assert learn_lexicon(docs, labels_of(spark, LABELS)) == dict.fromkeys(LEARNED, 8)
+        shuffled.append(_shuffled_records(spark))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < shuffled[0] == shuffled[1]
+
+
 def test_the_labels_of_a_folder_decide_about_unseen_texts(spark, tmp_path):
     documents(spark, HARMLESS + TOXIC).write.parquet(str(tmp_path / "documents.parquet"))
     assert abuse_lexicon(spark, str(tmp_path)) == {}

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from worksledger.llm.documents import kept_as, whole_text
 from worksledger.llm.workers import map_texts
-from worksledger.operators.joins import join_by_size
 
 Lexicon = Mapping[bytes, int]
 
@@ -30,7 +29,6 @@ NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and c
 MAX_LABELS = 20_000
 MAX_TERMS = 10_000
 MAX_TERM_BYTES = 64
-LABEL_BYTES = 32
 MIN_TOXIC_TEXTS = 5
 # A word that more of the harmless texts use is ordinary, however many near copies of a toxic text hold it.
 MAX_HARMLESS_SHARE = 0.001
@@ -52,7 +50,8 @@ def learn_lexicon(
     """
     sample = _agreed(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    labelled = join_by_size(texts, sample, ["doc_id"], max_labels * LABEL_BYTES, "inner")
+    # The sample is bounded by max_labels. Any other join would shuffle every text of the corpus to find it.
+    labelled = texts.join(F.broadcast(sample), "doc_id")
     examples = kept_as(labelled.select("text", "toxic").distinct(), "labelled-texts")
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
